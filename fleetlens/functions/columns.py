@@ -1,5 +1,7 @@
 """General column helpers."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,5 +25,11 @@ def is_filled(text: Column) -> Column:
     return F.coalesce(text != "", F.lit(False))
 
 
-def null_if_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+def first_match(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match. Unlike ``regexp_extract``, no match gives null."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
+def constant(value: list | dict, schema: str) -> Column:
+    """An array or map as one literal, where ``lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import null_if_empty
+from fleetlens.functions.columns import constant, first_match
 from fleetlens.functions.json_text import SPACE, STRING
 
 # Operator names by network code, spelt as the reports publish them.
@@ -38,13 +38,13 @@ OPERATOR_NAMES = {
 NO_SERVICE = "No Service"
 
 _LONE_STRING = rf"\A{SPACE}(?:{STRING}|\[{SPACE}{STRING}{SPACE}\]){SPACE}\z"
-# Nine messages in ten are spelt exactly like this. Reading them without the JSON parser is four times as fast.
-_PLAIN_REPLY = r'"\+QNWINFO: \\"[ #-Z]*+\\",\\"[0-9]{5}\\",\\"[ #-Z]*+\\",[#-Z]++"'
-_PLAIN_FIELD = rf"\A(?:{_PLAIN_REPLY}|\[{_PLAIN_REPLY}\])\z"
-_ESCAPED_QUOTE = '\\"'
+# Nine messages in ten are spelt exactly like this. Reading them without the JSON parser is three times as fast.
+_PLAIN_REPLY = r'"\+QNWINFO: \\"[ #-Z]*+\\",\\"([0-9]{5})\\",\\"[ #-Z]*+\\",[#-Z]++"'
+_PLAIN_FIELDS = (rf"\A{_PLAIN_REPLY}\z", rf"\A\[{_PLAIN_REPLY}\]\z")
 
 
 def _reply_pattern(digits: int = 5) -> str:
+    """Captures the access technology, the network code and, with its quotes, the band."""
     return rf'\+QNWINFO:\s*"([^"]*)","([0-9]{{{digits}}})",("[^"]*")?'
 
 
@@ -55,35 +55,35 @@ def _parsed_reply(qnwinfo: Column) -> Column:
 
 def reply_of(qnwinfo: Column) -> Column:
     """The text of a JSON string, or of a list of exactly one string. Any other value gives null."""
-    unescaped = F.replace(F.btrim(qnwinfo, F.lit('[]"')), F.lit(_ESCAPED_QUOTE), F.lit('"'))
-    return F.when(qnwinfo.rlike(_PLAIN_FIELD), unescaped).otherwise(_parsed_reply(qnwinfo))
+    alone, in_list = map(qnwinfo.rlike, _PLAIN_FIELDS)
+    unescaped = F.replace(F.btrim(qnwinfo, F.lit('[]"')), F.lit("\\"))
+    return F.when(alone | in_list, unescaped).otherwise(_parsed_reply(qnwinfo))
 
 
 def code_in_reply(reply: Column, digits: int = 5) -> Column:
     """The first network code of exactly that many digits, or null."""
-    return null_if_empty(F.regexp_extract(reply, _reply_pattern(digits), 2))
+    return first_match(reply, _reply_pattern(digits), 2)
 
 
 def access_in_reply(reply: Column) -> Column:
-    """The access technology in front of the network code; empty if there is no code."""
-    return F.regexp_extract(reply, _reply_pattern(), 1)
+    """The access technology in front of the network code, or null."""
+    return first_match(reply, _reply_pattern(), 1)
 
 
 def band_in_reply(reply: Column) -> Column:
     """The complete quoted field that follows the network code, or null."""
-    return F.btrim(null_if_empty(F.regexp_extract(reply, _reply_pattern(), 3)), F.lit('"'))
+    return first_match(first_match(reply, _reply_pattern(), 3), '"([^"]*)"')
 
 
 def code_of(qnwinfo: Column) -> Column:
     """The same as ``code_in_reply(reply_of(qnwinfo))``, without building the reply where that can be avoided."""
-    plain_code = F.substring_index(F.substring_index(qnwinfo, _ESCAPED_QUOTE, 4), _ESCAPED_QUOTE, -1)
-    return F.when(qnwinfo.rlike(_PLAIN_FIELD), plain_code).otherwise(code_in_reply(_parsed_reply(qnwinfo)))
+    plain_codes = (first_match(qnwinfo, pattern) for pattern in _PLAIN_FIELDS)
+    return F.coalesce(*plain_codes, code_in_reply(_parsed_reply(qnwinfo)))
 
 
 def operator_of(code: Column, names: Mapping[str, str] = OPERATOR_NAMES) -> Column:
     """The operator behind a network code. A code without a name stands for itself."""
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(lookup, code), code)
+    return F.coalesce(F.try_element_at(constant(dict(names), "MAP<STRING, STRING>"), code), code)
 
 
 def country_of(code: Column) -> Column:

@@ -10,6 +10,7 @@ from itertools import count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,26 +30,29 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
 
 
-def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """Regroup Arrow batches into frames of about ``size`` rows."""
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup Arrow batches into ones of up to ``size`` rows."""
     for batch in batches:
-        rows = pd.concat([batch, *islice(batches, size // max(len(batch), 1))], ignore_index=True)
-        yield from (rows.iloc[start : start + size] for start in range(0, len(rows), size))
+        gathered = pa.Table.from_batches([batch, *islice(batches, max(size // len(batch) - 1, 0))])
+        yield from gathered.combine_chunks().to_batches(size)
 
 
-def _leaders_within_blocks(batches: Iterator[pd.DataFrame], size: int, seed: int) -> Iterator[pd.DataFrame]:
-    """Name for each node the one with the lowest hash that a block's own edges connect it to."""
+def _leaders_within_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Name for each node the one with the lowest ticket that a block's own edges connect it to."""
     for edges in _blocks(batches, size):
-        ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        hashes = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
-        by_hash = np.argsort(hashes)
-        a, b = np.argsort(by_hash)[ends].reshape(2, -1)
-        leader = np.arange(len(nodes))
+        encoded = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        ends = encoded.indices.to_numpy()
+        tickets = np.empty(len(encoded.dictionary), np.int64)
+        tickets[ends] = np.concatenate([edges["ticket_a"], edges["ticket_b"]])
+        by_ticket = np.argsort(tickets)
+        a, b = np.argsort(by_ticket)[ends].reshape(2, -1)
+        leader = np.arange(len(tickets))
         while (leader[a] != leader[b]).any():
             np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
             while (leader[leader] != leader).any():
                 leader = leader[leader]
-        yield pd.DataFrame({"node": nodes[by_hash], "leader": nodes[by_hash[leader]], "hash": hashes[by_hash[leader]]})
+        nodes = encoded.dictionary.take(by_ticket)
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader), "ticket": tickets[by_ticket[leader]]})
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -66,14 +70,14 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     """
     contractions = []
     for seed in count():
-        propose = partial(_leaders_within_blocks, size=block_edges, seed=seed)
         leaders = materialize(
             _both_ways(edges)
             .hint("rebalance", "a")
             .sortWithinPartitions("a")
-            .mapInPandas(propose, "node STRING, leader STRING, hash BIGINT")
+            .withColumns({f"ticket_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+            .mapInArrow(partial(_leaders_within_blocks, size=block_edges), "node STRING, leader STRING, ticket BIGINT")
             .groupBy("node")
-            .agg(F.min_by("leader", "hash").alias("component"))
+            .agg(F.min_by("leader", "ticket").alias("component"))
         )
         contractions.append(leaders)
         contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders)

@@ -2,9 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources.scratch import materialize, materialize_and_measure
+
+BROADCAST_BYTES_SETTING = "spark.fleetlens.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+SLICE_ROWS_SETTING = "spark.fleetlens.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+# These bound the broadcast list of hot keys, and how often the row of one is repeated.
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 10_000
+SAMPLES_PER_SLICE = 8
+_ROW_OVERHEAD_BYTES = 64
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """About how many rows of one key a task should get."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the keys so that adaptive execution can always split a hot key across tasks. Null matches null.
@@ -35,3 +52,31 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     """
     unmatched = balanced_join(left, right.select(*keys).distinct(), keys, "left_anti")
     return balanced_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """Join unaggregated facts to a table with one row per key.
+
+    The table is measured, and broadcast if it is small. Otherwise the keys that a sample shows to be hot are salted:
+    their facts are spread by the column ``spread_by``, and their one row is repeated for each salt.
+    """
+    spark = facts.sparkSession
+    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns))) + _ROW_OVERHEAD_BYTES
+    lookup, size = materialize_and_measure(lookup, F.sum(row_bytes))
+    if (size or 0) <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return balanced_join(facts, F.broadcast(lookup), keys, how)
+
+    hot_keys = materialize(
+        facts.select(*keys)
+        .sample(min(SAMPLES_PER_SLICE / slice_rows(spark), 1.0), seed=0)
+        .groupBy(*keys)
+        .agg(F.least(F.ceil(F.count("*") / SAMPLES_PER_SLICE), F.lit(MAX_SALTS)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_HOT_KEYS)
+    )
+    facts, lookup = (balanced_join(side, F.broadcast(hot_keys), keys, "left") for side in (facts, lookup))
+    salts = F.coalesce("_salts", F.lit(1))
+    facts = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_salts")
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return balanced_join(facts, lookup, [*keys, "_salt"], how).drop("_salt")

@@ -77,11 +77,12 @@ def span_per_thing(links: DataFrame, *aggregates: Column) -> DataFrame:
 
 def trusted_periods(pairs: DataFrame, messages: DataFrame) -> DataFrame:
     """Date the distinct pairs by only those messages whose clock is plausible. Pairs without any are left out."""
+    # Not a semi-join: Catalyst would move that below the aggregation and shuffle every message by its pair.
     return (
         msg.trusted(messages)
         .groupBy(*PAIR)
         .agg(F.min("time_stamp").alias("link_date"), F.max("time_stamp").alias("unlink_date"))
-        .join(pairs, PAIR, "left_semi")
+        .join(pairs, PAIR)
     )
 
 
@@ -109,7 +110,7 @@ def corrected(pairs: DataFrame, messages: DataFrame) -> DataFrame:
             F.max("time_stamp").alias("last_time"),
         )
         .where(F.col("link_date").isNotNull())
-        .join(pairs, PAIR, "left_semi")
+        .join(pairs, PAIR)
         .withColumn("link_operator", modem.operator_of(F.col("first_known.plmn_code")))
         .select(
             *LINK_COLUMNS,

@@ -5,28 +5,27 @@ are cut into consecutive slices. The window runs within each slice, and a one-ro
 result across the cuts. The cuts only balance the work: any choice of them gives the same, exact answer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import SAMPLES_PER_SLICE, balanced_join, slice_rows
 
-SLICE_ROWS_SETTING = "spark.fleetlens.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-# Bounds what is collected and broadcast. Beyond it slices grow longer instead of more numerous.
+# Bounds what is collected and broadcast. Beyond it, slices grow longer instead of more numerous.
 MAX_CUTS = 100_000
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A window aggregate, with the way to summarise it per slice and to join the two halves."""
+    """A window aggregate, how a slice is summarised for it, and how its own and the carried part combine."""
 
     value: Column
     running: Callable[[Column], Column]
     summary: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    counts_rows: bool = False
     whole_group: bool = False
 
     def over(self, value: Column, window: WindowSpec) -> Column:
@@ -55,7 +54,8 @@ def count_before(condition: Column | bool = True) -> Measure:
         F.lit(condition).cast("long"),
         running=F.sum,
         summary=lambda column, _: F.sum(column),
-        combine=lambda within, carried: F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0)),
+        combine=lambda own, carried: F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0)),
+        counts_rows=True,
     )
 
 
@@ -65,77 +65,86 @@ def count_in_group(condition: Column | bool = True) -> Measure:
         F.lit(condition).cast("long"),
         running=F.sum,
         summary=lambda column, _: F.sum(column),
-        combine=lambda within, carried: F.coalesce(carried, within, F.lit(0)),
+        combine=lambda own, carried: F.coalesce(carried, own, F.lit(0)),
+        counts_rows=True,
         whole_group=True,
     )
 
 
-def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, drop_copies: bool = False, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, computed within each group of ``keys`` in ascending ``order``.
 
-    The order must tell the rows of a group apart. The rows are read up to three times, so materialize them first if
-    they are costly to compute.
+    The order must tell the rows of a group apart, except for identical rows if ``drop_copies`` is set. The rows are
+    read up to three times, so materialize them first if they are costly to compute.
     """
-    placed = rows.withColumn("_place", F.struct(*order))
-    cuts, cut_count = _draw_cuts(rows, keys, order)
-    if cut_count:
+    cuts, most_cuts = _draw_cuts(rows, keys, order)
+    distinct_rows = rows.distinct() if drop_copies else rows
+    if most_cuts:
         slice_keys = [*keys, "_slice"]
-        cut_groups = _with_slice(balanced_join(placed, cuts, keys), cut_count)
-        carried = _carried_into_slices(cut_groups, keys, measures)
-        sliced = _with_slice(balanced_join(placed, cuts, keys, "left"), cut_count)
+        summarised = distinct_rows if any(measure.counts_rows for measure in measures.values()) else rows
+        carried = _carried(_with_slice(balanced_join(summarised, cuts, keys), order, most_cuts), keys, order, measures)
+        sliced = _with_slice(balanced_join(distinct_rows, cuts, keys, "left"), order, most_cuts)
         result = balanced_join(_within(sliced, slice_keys, order, measures), F.broadcast(carried), slice_keys, "left")
     else:
-        result = _within(rows, keys, order, measures).withColumns({f"_carried_{name}": F.lit(None) for name in measures})
+        nothing = {f"_carried_{name}": F.lit(None) for name in measures}
+        result = _within(distinct_rows, keys, order, measures).withColumns(nothing)
     combined = (m.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items())
     return result.select(*rows.columns, *combined)
 
 
 def with_median_flag(rows: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str]) -> DataFrame:
     """Add ``is_median``: true for the one row per group that holds its middle non-null value, the lower of two."""
-    is_known = F.col(value).isNotNull()
-    ranked = over_groups(rows, keys, [value, *tie_breakers], _below=count_before(is_known), _all=count_in_group(is_known))
-    is_middle = F.col("_below") == F.shiftright(F.col("_all") - 1, 1)
-    return ranked.select(*rows.columns, (is_known & is_middle).alias("is_median"))
+    known = F.col(value).isNotNull()
+    ranked = over_groups(rows, keys, [value, *tie_breakers], _below=count_before(known), _all=count_in_group(known))
+    is_middle = F.col("_below") == F.floor((F.col("_all") - 1) / 2)
+    return ranked.select(*rows.columns, (known & is_middle).alias("is_median"))
 
 
-def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
 
 def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Pick about one row per slice as a cut. Returns the sorted ``_cuts`` of each group, and their total number.
+    """The sorted ``_cuts`` of each large group, taken from a sample, and the most that any group has.
 
-    Rows are drawn by their hash, so groups get cuts in proportion to their size, and retries draw the same ones.
+    Rows are drawn by their hash, so a flood of identical rows counts as one.
     """
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     ticket = F.xxhash64(*keys, *order)
-    drawn = rows.select(*keys, *order).where(ticket % slice_rows == 0).orderBy(ticket).limit(MAX_CUTS)
-    collected = drawn.toArrow()
+    samples = F.sort_array(F.collect_list(F.struct(*order)))
     cuts = (
-        spark.createDataFrame(collected, drawn.schema)
+        rows.select(*keys, *order)
+        .where(ticket % max(slice_rows(spark) // SAMPLES_PER_SLICE, 1) == 0)
+        .distinct()
+        .orderBy(ticket)
+        .limit(MAX_CUTS * SAMPLES_PER_SLICE)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .agg(F.filter(samples, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0).alias("_cuts"))
+        .where(F.size("_cuts") > 0)
     )
-    return F.broadcast(cuts), collected.num_rows
+    collected = cuts.toArrow()
+    return F.broadcast(spark.createDataFrame(collected, cuts.schema)), max(map(len, collected["_cuts"]), default=0)
 
 
-def _with_slice(rows: DataFrame, cut_count: int) -> DataFrame:
+def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Number each row by the cuts of its group that lie before it, found by bisection."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(cut_count.bit_length())):
+    rows = rows.withColumns({"_slice": F.lit(0), "_place": F.struct(*order)})
+    for power in reversed(range(most_cuts.bit_length())):
         ahead = F.col("_slice") + 2**power
         is_passed = F.get("_cuts", ahead - 1) < F.col("_place")
         rows = rows.withColumn("_slice", F.when(is_passed, ahead).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
+    return rows.drop("_cuts", "_place")
 
 
-def _carried_into_slices(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """What the other slices of a group add to each slice: at most two rows per cut."""
+def _carried(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """What the other slices of a group add to each slice. At most two rows per cut."""
     window = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (measure.over(F.col(name), window).alias(f"_carried_{name}") for name, measure in measures.items())
     return (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(m.summary(m.value, F.col("_place")).alias(name) for name, m in measures.items()))
-        .select(*keys, "_slice", *(m.over(F.col(name), window).alias(f"_carried_{name}") for name, m in measures.items()))
+        rows.groupBy(*keys, "_slice")
+        .agg(*(measure.summary(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items()))
+        .select(*keys, "_slice", *carried)
     )

@@ -68,7 +68,8 @@ def close_spellings(probes: DataFrame, entries: DataFrame, bucket_size: int = 25
         probed = balanced_join(_refine(entries, [(0, 0)]), probes.select("bucket").distinct(), ["bucket"], "left_semi")
         entries = materialize(probed.distinct())
         buckets = entries.groupBy("bucket").agg(is_crowded.alias("crowded"))
-        probes, unsettled = materialize_and_count(balanced_join(probes, buckets, ["bucket"]).distinct(), F.col("crowded"))
+        filed = balanced_join(probes, buckets, ["bucket"]).distinct()
+        probes, unsettled = materialize_and_count(filed, F.col("crowded"))
         settled = probes.where(~F.col("crowded")).select("bucket", F.col("text").alias("probe"))
         candidates.append(balanced_join(settled, entries.select("bucket", F.col("text").alias("entry")), ["bucket"]))
         probes = probes.where("crowded")

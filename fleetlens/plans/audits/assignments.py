@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.names import folded_name
 from fleetlens.operators import messages as msg
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import balanced_join, lookup_join
 from fleetlens.operators.sensors import PAIR, names
 from fleetlens.operators.spelling import close_spellings
 from fleetlens.plans.fleet import Fleet
@@ -14,7 +14,7 @@ from fleetlens.sources.scratch import materialize
 
 def pairs_outside_history(messages: DataFrame, pairs: DataFrame, sensors: DataFrame, things: DataFrame) -> DataFrame:
     """The pairs that send messages but are not listed, with the first ``cause`` that explains it."""
-    strays = balanced_join(msg.of_pairs(messages), pairs, PAIR, "left_anti")
+    strays = lookup_join(msg.of_pairs(messages), pairs, PAIR, "left_anti", "seq")
     known_names = names(sensors).withColumn("is_sensor", F.lit(True))
     known_things = things.select("prod_name").distinct().withColumn("is_thing", F.lit(True))
     cause = (
@@ -45,7 +45,7 @@ def unlisted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_names(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each unregistered name in the messages with the closest registered one, if that is at most two edits away."""
     folded = folded_name(F.col("human_name"))
-    strays = balanced_join(messages.dropna(subset="human_name"), names(sensors), ["human_name"], "left_anti")
+    strays = lookup_join(messages.dropna(subset="human_name"), names(sensors), ["human_name"], "left_anti", "seq")
     unknown = materialize(
         strays.groupBy("human_name").agg(F.count_distinct("seq").alias("messages")).withColumn("probe", folded)
     )

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import null_if_empty
 from fleetlens.functions.names import folded_serial
 from fleetlens.operators import links
 from fleetlens.operators.joins import balanced_join
@@ -69,12 +68,12 @@ def registry_integrity(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def serial_findings(devices: DataFrame) -> DataFrame:
     """One row per device and fault of its serial number, with the number of ``holders`` of that serial."""
-    serials = devices.withColumn("folded", null_if_empty(folded_serial(F.col("serial_number"))))
-    is_present = F.col("folded").isNotNull()
-    shared = serials.groupBy("folded").agg(F.count("folded").alias("holders")).where(F.col("holders") > 1)
+    serials = devices.withColumn("folded", F.nullif(folded_serial(F.col("serial_number")), F.lit("")))
+    is_present, is_shared = F.col("folded").isNotNull(), F.col("holders") > 1
+    shared = serials.groupBy("folded").agg(F.count("folded").alias("holders")).where(is_shared)
     return balanced_join(serials, shared, ["folded"], "left").select(
         "prod_name",
-        _each_issue(missing=~is_present, no_version=is_present & F.col("version").isNull(), shared=F.col("holders") > 1),
+        _each_issue(missing=~is_present, no_version=is_present & F.col("version").isNull(), shared=is_shared),
         "serial_number",
         F.when(is_present, F.coalesce("holders", F.lit(1))).alias("holders"),
     )

@@ -1,6 +1,6 @@
 -- uses: decoded_messages
 WITH readings AS (
-    SELECT *, date_diff('microsecond', max(time_stamp) OVER (PARTITION BY human_name, prod_name), time_stamp) / 8.64e10 AS day
+    SELECT *, epoch(time_stamp - max(time_stamp) OVER (PARTITION BY human_name, prod_name)) / 86400 AS day
     FROM decoded_messages
     WHERE is_trusted AND isfinite(battery) AND human_name IS NOT NULL AND prod_name IS NOT NULL
     QUALIFY seq = min(seq) OVER (PARTITION BY human_name, prod_name, time_stamp)

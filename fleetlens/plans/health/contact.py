@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import SECONDS_PER_HOUR, day_of, month_of, seconds
 from fleetlens.operators import messages as msg
-from fleetlens.operators.joins import balanced_join
 from fleetlens.operators.ordered import last_before, over_groups, with_median_flag
 from fleetlens.operators.sensors import ACTIVE, PAIR, names, restrict
 from fleetlens.plans.fleet import Fleet
@@ -44,14 +43,15 @@ def unusual_gaps(messages: DataFrame, factor: int, shortest: timedelta) -> DataF
     intervals = materialize(
         msg.trusted(messages)
         .select(*PAIR, F.col("time_stamp").alias("gap_end"))
-        .distinct()
-        .transform(over_groups, PAIR, ["gap_end"], gap_start=last_before(F.col("gap_end")))
+        .transform(over_groups, PAIR, ["gap_end"], drop_copies=True, gap_start=last_before(F.col("gap_end")))
         .where(F.col("gap_start").isNotNull())
         .select(*PAIR, "gap_start", (F.col("gap_end") - F.col("gap_start")).alias("gap"))
     )
     medians = with_median_flag(intervals, PAIR, "gap", ["gap_start"]).where("is_median")
+    # The calendar limits how many long intervals a pair can have, so this join has no hot key.
     return (
-        balanced_join(intervals.where(gap > F.lit(shortest)), medians.select(*PAIR, gap.alias("usual")), PAIR)
+        intervals.where(gap > F.lit(shortest))
+        .join(medians.select(*PAIR, gap.alias("usual")), PAIR)
         .where(gap > usual * factor)
         .select(
             *PAIR,
@@ -97,7 +97,7 @@ def monthly_availability(sensors: DataFrame, messages: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("month", "heard"))).alias("heard"),
             F.min("first_day").alias("first_day"),
         )
-        .join(names(sensors), "human_name", "left_semi")
+        .join(names(sensors), "human_name")
         .withColumn("today", day_of(msg.last_arrival(messages)))
         .withColumn("month", F.explode(F.sequence(month_of(F.col("first_day")), "today", F.expr("INTERVAL 1 MONTH"))))
         .withColumn("calendar", calendar)

@@ -7,7 +7,7 @@ from fleetlens.functions.columns import is_finite
 from fleetlens.functions.hardware import capabilities_of
 from fleetlens.functions.times import SECONDS_PER_DAY, day_of, seconds, since_epoch
 from fleetlens.operators import messages as msg
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import balanced_join, lookup_join
 from fleetlens.operators.ordered import with_median_flag
 from fleetlens.operators.sensors import PAIR
 from fleetlens.plans.fleet import Fleet
@@ -22,21 +22,16 @@ MIN_DRAIN_PER_DAY = 0.0001
 
 def daily_series(messages: DataFrame, pairs: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per sensor and day of measurement. A value counts only if the device's version can measure it."""
-    delivered, capable = msg.delivered(), capabilities_of(F.col("version"))
-    versions = balanced_join(pairs, devices.select("prod_name", "version"), ["prod_name"], "left")
+    counted = {name: F.col(f"can_{name}") & has_value for name, has_value in msg.delivered().items()}
+    equipment = balanced_join(pairs, devices.select("prod_name", "version"), ["prod_name"], "left").select(
+        *PAIR, *(capable.alias(f"can_{name}") for name, capable in capabilities_of(F.col("version")).items())
+    )
     readings = materialize(
-        msg.trusted(messages)
-        .withColumn("has_image", delivered["image"])
+        lookup_join(msg.trusted(messages), equipment, PAIR, "inner", "seq")
+        .withColumns({name: F.when(counted[name], F.col(name)) for name in ("hauteur", "temperature")})
+        .withColumn("has_image", counted["image"])
         .transform(msg.without_resends, "hauteur", "temperature", "has_image")
-        .transform(balanced_join, versions, PAIR)
-        .select(
-            *PAIR,
-            "time_stamp",
-            day_of(F.col("time_stamp")).alias("day"),
-            (capable["image"] & F.col("has_image")).alias("has_image"),
-            *(F.when(capable[name] & delivered[name], F.col(name)).alias(name) for name in ("hauteur", "temperature")),
-        )
-    )
+    ).withColumn("day", day_of(F.col("time_stamp")))
     return (
         with_median_flag(readings, ["human_name", "day"], "hauteur", ["time_stamp", "prod_name"])
         .groupBy("human_name", "day")

@@ -11,30 +11,26 @@ from fleetlens.sources.scratch import materialize, output_folder
 from fleetlens.sources.versions import publish_table
 
 
-def _distinct_changes(updates: DataFrame) -> DataFrame:
-    return (
-        devices.with_version(updates.where(F.col("prod_name").isNotNull()))
-        .select("update_id", "prod_name", "changed_at", "status", "version")
-        .dropDuplicates(["update_id"])
-    )
+def _states(updates: DataFrame) -> DataFrame:
+    identified = updates.where(F.col("prod_name").isNotNull())
+    return devices.with_version(identified).select("update_id", "prod_name", "changed_at", "status", "version")
 
 
 def status_periods(updates: DataFrame) -> DataFrame:
     """One row per run of consecutive changes that leave a device's status and version as they are."""
     state = F.struct("status", "version")
     numbered = over_groups(
-        _distinct_changes(updates),
+        _states(updates),
         ["prod_name"],
         ["changed_at", "update_id"],
+        drop_copies=True,
         previous=last_before(state),
         place=count_before(),
         changes=count_in_group(),
     )
     starts = materialize(numbered.where(~state.eqNullSafe(F.col("previous"))).drop("previous", "update_id"))
     periods = over_groups(starts, ["prod_name"], ["place"], earlier=count_before())
-    ends = periods.select(
-        "prod_name", F.col("earlier").alias("period"), F.col("changed_at").alias("valid_to"), F.col("place").alias("end")
-    )
+    ends = periods.selectExpr("prod_name", "earlier AS period", "changed_at AS valid_to", "place AS end")
     return (
         periods.withColumn("period", F.col("earlier") + 1)
         .join(ends, ["prod_name", "period"], "left")
@@ -62,23 +58,21 @@ def with_state_in_force(messages: DataFrame, updates: DataFrame) -> DataFrame:
     Messages and changes are laid on one timeline per device, so no message is compared with more than its
     neighbour. Undated messages sort first and therefore meet no change.
     """
-    changes = _distinct_changes(updates).select(
+    changes = _states(updates).select(
         F.col("update_id").alias("seq"),
         "prod_name",
         F.col("changed_at").alias("time_stamp"),
         F.lit(False).alias("is_message"),
-        F.struct("update_id", "status", "version").alias("state"),
-    )
-    timeline = (
-        msg.without_copies(messages, "prod_name", "time_stamp")
-        .withColumn("is_message", F.lit(True))
-        .unionByName(changes, allowMissingColumns=True)
+        "status",
+        "version",
     )
+    in_force = last_before(F.when(~F.col("is_message"), F.struct(F.col("seq").alias("update_id"), "status", "version")))
     return (
-        materialize(timeline)
-        .transform(over_groups, ["prod_name"], ["time_stamp", "is_message", "seq"], found=last_before(F.col("state")))
+        messages.select("seq", "prod_name", "time_stamp", F.lit(True).alias("is_message"))
+        .unionByName(changes, allowMissingColumns=True)
+        .transform(over_groups, ["prod_name"], ["time_stamp", "is_message", "seq"], drop_copies=True, state=in_force)
         .where("is_message")
-        .select("seq", "prod_name", "time_stamp", "found.*")
+        .select("seq", "prod_name", "time_stamp", "state.*")
     )
 
 

@@ -62,9 +62,9 @@ class Crawl:
                 F.lit(endpoint).alias("endpoint"), F.lit(None).cast("string").alias("human_name")
             )
             pages = materialize(fetch(request, self._registry))
-            failure = registry_export.check_responses(pages).select("reason", "http_status").dropna(subset="reason").first()
-            if failure:
-                raise RegistryError(f"The list '{endpoint}' is unusable: {failure.reason}, status {failure.http_status}.")
+            rejected = registry_export.check_responses(pages).where(F.col("reason").isNotNull())
+            if page := rejected.select("reason", "http_status").first():
+                raise RegistryError(f"The list '{endpoint}' is unusable: {page.reason}, status {page.http_status}.")
             self._store(pages.coalesce(1))
 
     def fetch_details(self, names: DataFrame, tasks: int, names_per_wave: int) -> None:

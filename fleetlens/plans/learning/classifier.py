@@ -18,8 +18,9 @@ def fit_logits(examples: DataFrame, features: Sequence[str], label: Column, fami
     The ``binomial`` family gives the log-odds of label 1, and ``multinomial`` one score per label. At least two
     labels must occur. Expressions score inside generated code, which the model's own ``transform`` would not.
     """
-    vectors = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    model = LogisticRegression(family=family, regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+    vector = array_to_vector(F.array(*features))
+    regression = LogisticRegression(family=family, regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = regression.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
     return [
         sum((float(weight) * F.col(name) for weight, name in zip(weights, features)), F.lit(float(intercept)))
         for weights, intercept in zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())

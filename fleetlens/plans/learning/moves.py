@@ -52,8 +52,12 @@ def with_evidence(days: DataFrame) -> DataFrame:
         middle = F.least(F.greatest(name, F.least(previous, following)), F.greatest(previous, following))
         return F.when(F.col(name).isNotNull(), middle)
 
-    def shift(name: str) -> Column:
-        return F.avg(name).over(after) - F.avg(name).over(before)
+    def lasting_shift(name: str) -> Column:
+        """How far every day on one side lies beyond the mean of the other, so that a short excursion gives zero."""
+        mean_before, mean_after = F.avg(name).over(before), F.avg(name).over(after)
+        rise = F.least(F.min(name).over(after) - mean_before, mean_after - F.max(name).over(before))
+        fall = F.least(mean_before - F.max(name).over(after), F.min(name).over(before) - mean_after)
+        return F.greatest(rise, F.lit(0.0)) - F.greatest(fall, F.lit(0.0))
 
     def reading_evidence(name: str) -> Column:
         sudden, lasting = F.col(f"{name}_step") / F.col("elapsed"), F.col(f"{name}_shift")
@@ -73,7 +77,8 @@ def with_evidence(days: DataFrame) -> DataFrame:
             F.count("*").over(before).alias("days_before"),
             F.count("*").over(after).alias("days_after"),
             *((F.col(name) - F.lag(name).over(link)).alias(f"{name}_step") for name in NOISE_FLOORS),
-            *(shift(name).alias(f"{name}_shift") for name in (*NOISE_FLOORS, "network")),
+            *(lasting_shift(name).alias(f"{name}_shift") for name in NOISE_FLOORS),
+            (F.avg("network").over(after) - F.avg("network").over(before)).alias("network_shift"),
         )
         .withColumns({f"{name}_score": reading_evidence(name) for name in NOISE_FLOORS})
         .where(F.least("days_before", "days_after") >= MIN_DAYS)
@@ -89,7 +94,7 @@ def move_candidates(messages: DataFrame, pairs: DataFrame, threshold: float = SU
         with_evidence(daily_signals(messages))
         .groupBy(*PAIR)
         .agg(F.max(F.struct(score.alias("score"), F.col("day").alias("shift_day"), *scores)).alias("best"))
-        .join(pairs, PAIR, "left_semi")
+        .join(pairs, PAIR)
         .select(*PAIR, (F.col("best.score") >= threshold).alias("suspected"), "best.*")
     )
 

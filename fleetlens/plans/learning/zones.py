@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import geo
+from fleetlens.functions.columns import constant
 from fleetlens.plans.fleet import Fleet
 from fleetlens.sources.scratch import materialize
 
@@ -21,12 +22,7 @@ _GRAIN = 2.0**-40
 
 def _with_centres(points: DataFrame, **centres: np.ndarray) -> DataFrame:
     """Add each set of centres as an array column. Unlike single literals, arrays do not change the generated code."""
-    return points.withColumns(
-        {
-            name: F.from_json(F.lit(str(values.tolist())), "array<array<double>>").alias(name)
-            for name, values in centres.items()
-        }
-    )
+    return points.withColumns({name: constant(rows.tolist(), "ARRAY<ARRAY<DOUBLE>>") for name, rows in centres.items()})
 
 
 def _cost(centre: Column) -> Column:

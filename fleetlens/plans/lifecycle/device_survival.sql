@@ -1,6 +1,7 @@
 -- uses: device_lives, current_devices
 WITH aged AS (
-    SELECT version, status, (last_day - first_day)::INT AS age_days FROM current_devices JOIN device_lives USING (prod_name)
+    SELECT version, status, (last_day - first_day)::INT AS age_days
+    FROM current_devices JOIN device_lives USING (prod_name)
 ), steps AS (
     SELECT version, age_days,
            (SELECT count(*) FROM aged b WHERE b.version IS NOT DISTINCT FROM a.version AND b.age_days >= a.age_days)

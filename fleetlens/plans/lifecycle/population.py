@@ -34,7 +34,9 @@ def installed_base(periods: DataFrame, devices: DataFrame) -> DataFrame:
         .withColumns({"first_day": day_of(F.col("link_date")), "last_day": day_of(F.col("unlink_date"))})
         .drop("link_date", "unlink_date")
     )
-    lives = spans.groupBy("prod_name", "version").agg(F.min("first_day").alias("first"), F.max("last_day").alias("last"))
+    lives = spans.groupBy("prod_name", "version").agg(
+        F.min("first_day").alias("first"), F.max("last_day").alias("last")
+    )
     counted = {
         "things": _uncovered_days(spans, "prod_name", "human_name"),
         "sensors": _uncovered_days(spans, "human_name", "prod_name"),

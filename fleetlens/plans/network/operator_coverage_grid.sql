@@ -1,5 +1,6 @@
 -- uses: decoded_messages, flatten_sensors, current_devices
-SELECT *, (row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY things DESC, messages DESC, operator))::INT AS place
+SELECT *,
+       (row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY things DESC, messages DESC, operator))::INT AS place
 FROM (SELECT floor(2 * latitude)::INT AS cell_lat, floor(2 * longitude)::INT AS cell_lon, operator,
              count(*) AS messages, count(DISTINCT prod_name) AS things
       FROM decoded_messages

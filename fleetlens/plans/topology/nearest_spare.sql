@@ -2,8 +2,8 @@
 WITH candidates AS (
     SELECT b.prod_name, s.prod_name AS spare,
            2 * 6371000 * asin(sqrt(least(1, sin(radians(s.latitude - b.latitude) / 2) ** 2
-               + cos(radians(s.latitude)) * cos(radians(b.latitude)) * sin(radians(s.longitude - b.longitude) / 2) ** 2)))
-               AS metres
+               + cos(radians(s.latitude)) * cos(radians(b.latitude))
+                 * sin(radians(s.longitude - b.longitude) / 2) ** 2))) AS metres
     FROM current_devices b
     JOIN (SELECT * FROM current_devices ANTI JOIN flatten_sensors USING (prod_name) WHERE status = 'In stock') s
         ON s.latitude BETWEEN b.latitude - 0.5 AND b.latitude + 0.5

@@ -65,13 +65,14 @@ class Ledger:
     def add(self, records: DataFrame, load_id: str | None = None) -> str:
         """Insert the new records, counting copies once, and return the id of the load."""
         load_id = load_id or uuid.uuid4().hex
-        identity = [self._key, self._partition]
+        identity = [self._partition, self._key]
         new = self._partitioned(records).dropDuplicates(identity)
         if files.exists(self._spark, self._path):
-            new = new.join(self.around(records), identity, "left_anti")
+            # Not an anti-join, which Catalyst could move in front of the removal of copies.
+            stored = self.around(records).select(*identity, "load_id")
+            new = new.join(stored, identity, "left").where(F.col("load_id").isNull())
         (
-            new.hint("rebalance", self._partition)
-            .withColumn("load_id", F.lit(load_id))
+            new.withColumn("load_id", F.lit(load_id))
             .select(self._empty.columns)
             .sortWithinPartitions(self._partition, self._key)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

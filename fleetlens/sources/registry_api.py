@@ -88,8 +88,10 @@ class HttpRegistry:
 
 def _may_pass(answer: Answer) -> bool:
     """Timeouts, overload, server errors and cut-off bodies are worth another try."""
-    if answer.status is None or answer.status >= HTTPStatus.BAD_REQUEST:
-        return answer.status in (None, HTTPStatus.TOO_MANY_REQUESTS) or answer.status >= HTTPStatus.INTERNAL_SERVER_ERROR
+    if answer.status is None or answer.status >= HTTPStatus.INTERNAL_SERVER_ERROR:
+        return True
+    if answer.status >= HTTPStatus.BAD_REQUEST:
+        return answer.status == HTTPStatus.TOO_MANY_REQUESTS
     try:
         json.loads(answer.body)
     except ValueError:

@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from fleetlens.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from fleetlens.session import build_session
+from fleetlens.sources.schemas import INPUT_SCHEMAS
+from tests.support.awkward import awkward_tables
+from tests.support.fleets import write_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +64,19 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(configure):
+    """Take the paths meant for large data: broadcast no input, and treat a few rows as a hot key."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0", SLICE_ROWS_SETTING: "8"})
+
+
+@pytest.fixture(scope="session")
+def awkward_fleet(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{table: [] for table in INPUT_SCHEMAS})
