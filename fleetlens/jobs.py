@@ -24,5 +24,10 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def offline_jobs() -> dict[str, Job]:
+    """The jobs that need only the input tables, and not the live registry."""
+    return {name: job for name, job in all_jobs().items() if "registry" not in inspect.signature(job).parameters}
+
+
 def summary_of(job: Job) -> str:
     return inspect.getdoc(job).partition("\n")[0]

@@ -15,15 +15,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import balanced_join, slice_rows
 from fleetlens.sources.scratch import materialize, materialize_and_count
 
 # Ship the task helpers with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About as many edges as one task holds in memory at a time.
-BLOCK_EDGES = 500_000
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
@@ -61,13 +58,14 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of an edge with its ``component``, which is named after an arbitrary member.
 
     Randomised contraction: tasks find what their own blocks of edges connect, each node joins the best leader
     proposed for it, and the edges between different leaders are the next, smaller graph. The number of iterations is
     logarithmic even for long chains, and the edges of a hub are spread over tasks.
     """
+    block_edges = slice_rows(edges.sparkSession)
     contractions = []
     for seed in count():
         leaders = materialize(
@@ -122,13 +120,14 @@ def _search_by_joins(arcs: DataFrame, frontier: DataFrame) -> Iterator[DataFrame
         yield frontier
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that a source reaches, the fewest ``steps``, and the smallest ``source`` at that distance.
 
     ``sources`` holds distinct nodes. Components that fit in a block are searched in one pass, however deep they
     are. Larger ones are searched level by level across the cluster.
     """
-    components = connected_components(edges, block_edges)
+    block_edges = slice_rows(edges.sparkSession)
+    components = connected_components(edges)
     arcs = balanced_join(_both_ways(edges), components.withColumnRenamed("node", "a"), ["a"])
     arcs = balanced_join(arcs, sources.select(F.col("node").alias("a"), F.lit(True).alias("is_source")), ["a"], "left")
     arcs = arcs.fillna({"is_source": False})

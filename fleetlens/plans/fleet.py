@@ -8,6 +8,15 @@ from fleetlens.operators import devices, links, messages, sensors
 from fleetlens.sources.tables import read_input
 
 
+@dataclass(frozen=True)
+class RegistryState:
+    """What the registry held at one reading."""
+
+    things: DataFrame
+    sensors: DataFrame
+    history: DataFrame
+
+
 @dataclass(frozen=True)
 class Fleet:
     """A table is opened when it is first asked for, so a job needs only the inputs that it reads."""
@@ -43,6 +52,10 @@ class Fleet:
         """Every entry of every sensor's device list."""
         return sensors.explode_history(self.table("sensor_details"))
 
+    @property
+    def registry(self) -> RegistryState:
+        return RegistryState(self.things, self.sensors, self.history)
+
     @property
     def pairs(self) -> DataFrame:
         """The distinct pairs in the histories of listed sensors."""

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import links, report, sensors
-from fleetlens.plans.fleet import Fleet
-from fleetlens.plans.ingest.next_run import read_exports
+from fleetlens.operators.devices import RECORD_COLUMNS
+from fleetlens.plans.fleet import Fleet, RegistryState
+from fleetlens.plans.ingest.next_run import new_messages, read_registry
+from fleetlens.sources.payload_export import check_lines
 from fleetlens.sources.scratch import materialize, output_folder
 from fleetlens.sources.versions import publish_table
 
@@ -54,6 +56,14 @@ def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _identified_report(registry: RegistryState, observed_links: DataFrame) -> DataFrame:
+    """The report rows that name a device. Repeated records are dropped before the joins can multiply them."""
+    things = registry.things.select(*RECORD_COLUMNS).dropna(subset="prod_name").distinct()
+    assignments = registry.sensors.select(*sensors.PAIR).dropna(subset="prod_name").distinct()
+    link_rows = links.date_pairs(sensors.distinct_pairs(registry.sensors, registry.history), observed_links)
+    return report.assemble(things, assignments, materialize(link_rows))
+
+
 def fleet_report_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the devices whose report rows the raw exports change; publish the table ``report_changes``.
 
@@ -61,13 +71,11 @@ def fleet_report_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     fleet = Fleet(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
-    exports = read_exports(fleet)
+    checked = materialize(check_lines(fleet.table("payload_lines")))
     observed_before = materialize(links.observed(fleet.messages))
-    observed_after = links.merge_observed(observed_before, links.observed(exports.new_messages))
-
-    def report_of(registry, observed: DataFrame) -> DataFrame:
-        link_rows = links.date_pairs(sensors.distinct_pairs(registry.sensors, registry.history), observed)
-        return report.assemble(registry.things.dropna(subset="prod_name"), registry.sensors, materialize(link_rows))
-
-    changes = compare_reports(report_of(fleet, observed_before), report_of(exports, observed_after))
+    observed_after = links.merge_observed(observed_before, links.observed(new_messages(checked, fleet.messages)))
+    changes = compare_reports(
+        _identified_report(fleet.registry, observed_before),
+        _identified_report(read_registry(fleet.table("registry_responses")), observed_after),
+    )
     return publish_table(changes, f"{output_dir}/report_changes")

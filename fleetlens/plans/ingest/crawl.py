@@ -5,6 +5,7 @@ The stored responses are also the crawl's memory: a rerun on the same folder ask
 
 import math
 import os
+from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.errors import MissingInputError, MissingSettingError, RegistryError
-from fleetlens.operators import sensors
+from fleetlens.operators import links, sensors
+from fleetlens.plans.fleet import Fleet
+from fleetlens.plans.ingest.next_run import read_registry
+from fleetlens.plans.reporting.reports import publish_report
 from fleetlens.sources import registry_export
 from fleetlens.sources.registry_api import LIST_PATHS, HttpRegistry, Registry, fetch
 from fleetlens.sources.schemas import INPUT_SCHEMAS
@@ -103,3 +107,23 @@ def crawl_registry(
     crawl.fetch_lists()
     crawl.fetch_details(registry_export.exported_sensors(crawl.responses()), tasks, names_per_wave)
     return crawl.responses()
+
+
+def fleet_report_from_registry(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry: Registry | None = None,
+    reading: str = "",
+    tasks: int = 8,
+) -> DataFrame:
+    """Crawl the live registry, date its links from the stored payloads, and publish both CSV outputs.
+
+    The crawl is kept in ``crawls/<reading>``, by default named after today. A rerun of that reading resumes it.
+    """
+    observed = links.observed(Fleet(spark, data_dir).messages)
+    output_dir = output_folder(spark, output_dir)
+    crawl_dir = f"{output_dir}/crawls/{reading or datetime.now(timezone.utc).date()}"
+    crawled = read_registry(crawl_registry(spark, crawl_dir, registry=registry, tasks=tasks))
+    return publish_report(crawled, observed, output_dir)

@@ -1,49 +1,36 @@
 """The fleet report of the next run, made from the raw exports."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import links, messages, sensors
-from fleetlens.plans.fleet import Fleet
+from fleetlens.operators import links, messages
+from fleetlens.plans.fleet import Fleet, RegistryState
 from fleetlens.plans.reporting.reports import publish_report
 from fleetlens.sources import payload_export, registry_export
 from fleetlens.sources.ledger import quarantine_in
 from fleetlens.sources.scratch import materialize, output_folder
 
 
-@dataclass(frozen=True)
-class Exports:
-    """The content of both raw exports, parsed once."""
-
-    things: DataFrame
-    sensors: DataFrame
-    history: DataFrame
-    new_messages: DataFrame
-    rejects: DataFrame
-
-
-def read_exports(fleet: Fleet) -> Exports:
-    """Parse the exports. Of the payload lines, only messages that the store does not hold yet are kept."""
-    responses, lines, stored = fleet.table("registry_responses"), fleet.table("payload_lines"), fleet.messages
-    checked = materialize(payload_export.check_lines(lines))
-    return Exports(
+def read_registry(responses: DataFrame) -> RegistryState:
+    """Parse the registry's raw answers. The lists that the report reads more than once are parsed only once."""
+    return RegistryState(
         things=materialize(registry_export.exported_things(responses)),
         sensors=materialize(registry_export.exported_sensors(responses)),
         history=registry_export.exported_history(responses),
-        new_messages=messages.not_yet_in(messages.from_payloads(payload_export.accepted_lines(checked)), stored),
-        rejects=registry_export.rejected_responses(responses).unionByName(payload_export.rejected_lines(checked)),
     )
 
 
+def new_messages(checked_lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The usable messages of a payload export that the store does not hold yet."""
+    return messages.not_yet_in(messages.from_payloads(payload_export.accepted_lines(checked_lines)), stored)
+
+
 def fleet_report_from_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole fleet report from raw JSON: quarantine bad records and publish both CSV outputs."""
     fleet = Fleet(spark, data_dir)
+    responses, lines, stored = fleet.table("registry_responses"), fleet.table("payload_lines"), fleet.messages
     output_dir = output_folder(spark, output_dir)
-    exports = read_exports(fleet)
-    quarantine_in(spark, output_dir).add(exports.rejects)
-    link_rows = links.date_pairs(
-        sensors.listed_pairs(exports.sensors, exports.history),
-        links.observed(fleet.messages.unionByName(exports.new_messages)),
-    )
-    return publish_report(exports.things, exports.sensors, link_rows, output_dir)
+    checked = materialize(payload_export.check_lines(lines))
+    rejects = registry_export.rejected_responses(responses).unionByName(payload_export.rejected_lines(checked))
+    quarantine_in(spark, output_dir).add(rejects)
+    observed = links.observed(stored.unionByName(new_messages(checked, stored)))
+    return publish_report(read_registry(responses), observed, output_dir)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import devices, links, messages, report
-from fleetlens.plans.fleet import Fleet
+from fleetlens.operators import devices, links, messages, report, sensors
+from fleetlens.plans.fleet import Fleet, RegistryState
 from fleetlens.sources.csv_files import publish_csv, read_raw_records
 from fleetlens.sources.scratch import materialize, output_folder
 from fleetlens.sources.versions import publish_table
@@ -20,9 +20,11 @@ def publish_link_history(link_rows: DataFrame, output_dir: str) -> DataFrame:
     return link_rows
 
 
-def publish_report(things: DataFrame, sensors: DataFrame, link_rows: DataFrame, output_dir: str) -> DataFrame:
+def publish_report(registry: RegistryState, observed_links: DataFrame, output_dir: str) -> DataFrame:
     """Write ``link_dates`` and the fleet report, ``things``, and return the report."""
-    rows = materialize(report.assemble(things, sensors, publish_link_history(link_rows, output_dir)))
+    pairs = sensors.listed_pairs(registry.sensors, registry.history)
+    link_rows = publish_link_history(links.date_pairs(pairs, observed_links), output_dir)
+    rows = materialize(report.assemble(registry.things, registry.sensors, link_rows))
     publish_csv(rows, f"{output_dir}/things")
     return rows
 
@@ -33,7 +35,7 @@ def fleet_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The messages are read once. A missing input stops the job before anything is written.
     """
     fleet = Fleet(spark, data_dir)
-    return publish_report(fleet.things, fleet.sensors, fleet.link_history, output_folder(spark, output_dir))
+    return publish_report(fleet.registry, links.observed(fleet.messages), output_folder(spark, output_dir))
 
 
 def device_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

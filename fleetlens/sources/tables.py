@@ -1,4 +1,6 @@
-"""Read the input tables: ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
+"""Read the input tables: ``<data_dir>/<table>.parquet``, or else ``.jsonl`` or ``.json``; each a file or a folder."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.errors import MissingInputError, MissingSettingError
 from fleetlens.sources import files
+from fleetlens.sources.json_files import read_json_table
 from fleetlens.sources.schemas import INPUT_SCHEMAS
 
 
@@ -14,23 +17,26 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def input_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where a table lies. Raises if it is not there."""
+def _find(spark: SparkSession, data_dir: str, table: str, formats: Sequence[str]) -> str:
     if not data_dir:
         raise MissingSettingError("No input folder was given.")
-    path = f"{data_dir}/{table}.parquet"
-    if not files.exists(spark, path):
-        raise MissingInputError(f"The input table '{table}' is missing: expected it at {path}.")
-    return path
+    names = [f"{table}.{extension}" for extension in formats]
+    for name in names:
+        if files.exists(spark, f"{data_dir}/{name}"):
+            return f"{data_dir}/{name}"
+    raise MissingInputError(f"The input table '{table}' is missing: {data_dir} holds no {' or '.join(names)}.")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(spark, data_dir, table))
+    path = _find(spark, data_dir, table, ["parquet", "jsonl", "json"])
+    if path.endswith(".parquet"):
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    return read_json_table(spark, path, table)
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its files, present and future."""
-    path = input_path(spark, data_dir, table)
+    """Read a Parquet table as a stream of its files, present and future."""
+    path = _find(spark, data_dir, table, ["parquet"])
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only itself.
         path = f"{data_dir}/{{{table}.parquet}}"

@@ -10,7 +10,10 @@ from datetime import datetime, timedelta
 from tests.support.fleets import at, detail, line_of, payload, reply, response, sensor, thing
 
 IDS = [None, "", "T1 ", "t1", "é", "\uffff", "😀", "#7", "alpha", *(f"T{n}" for n in range(1, 25))]
-NAMES = [None, "", "alpha", "Alpha", "alpha ", "gué", "gue\u0301", 'a;"b"', "😀", "\uffff", *(f"S{n}" for n in range(8))]
+NAMES = [
+    *(None, "", "alpha", "Alpha", "alpha ", "gué", "gue\u0301", 'a;"b"', "😀", "\uffff"),
+    *(f"S{n}" for n in range(8)),
+]
 SERIALS = [
     *(None, "", "  ", "other", "MUVTX_021_a", " muvtx_021_a ", "muvtx_021_a", 'muvtx_030_;"\r\n', "muvtx_21_a"),
     *(f"muvtx_{model}_{n}" for model in ("012", "020", "121", "030") for n in range(5)),

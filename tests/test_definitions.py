@@ -4,11 +4,11 @@ import json
 
 import pytest
 
-from fleetlens.jobs import all_jobs
+from fleetlens.jobs import offline_jobs
 from fleetlens.sql_definitions import defined_names
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
 
-JOBS = all_jobs()
+JOBS = offline_jobs()
 # The loaded modem field may be spelt in any equivalent way, so it is compared by value below.
 DEFINED = [name for name in defined_names() if name in JOBS and name != "scan_payloads"]
 
@@ -33,6 +33,6 @@ def test_loaded_payloads(spark, request, fleet):
     assert_same_rows(by_value(loaded), by_value(defined_rows(data_dir, "scan_payloads")))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"crawl_registry"}))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_empty_tables_give_an_empty_result(spark, empty_fleet, name):
     assert JOBS[name](spark, empty_fleet).collect() == []

@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from fleetlens.operators import graphs
+from fleetlens.operators.joins import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
 from fleetlens.plans.topology import circulation
 from tests.support.brute_force import components_of, nearest_sources_of
 from tests.support.compare import assert_same_rows, defined_rows
@@ -27,21 +28,23 @@ def tangle() -> list[tuple[str, str]]:
     return [*(("hub", f"spoke{n}") for n in range(150)), *sparse, *odd]
 
 
-@pytest.mark.parametrize("block_edges", [64, graphs.BLOCK_EDGES])
-def test_components(spark, block_edges):
+@pytest.mark.parametrize("block_edges", [64, DEFAULT_SLICE_ROWS])
+def test_components(spark, configure, block_edges):
+    configure({SLICE_ROWS_SETTING: str(block_edges)})
     edges = chain("c", 500) + tangle()
     members = defaultdict(list)
-    for node, component in graphs.connected_components(frame(spark, edges, EDGES), block_edges).collect():
+    for node, component in graphs.connected_components(frame(spark, edges, EDGES)).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_of(edges)))
 
 
-@pytest.mark.parametrize(("block_edges", "depth"), [(100, 40), (graphs.BLOCK_EDGES, 3000)])
-def test_nearest_sources(spark, block_edges, depth):
+@pytest.mark.parametrize(("block_edges", "depth"), [(100, 40), (DEFAULT_SLICE_ROWS, 3000)])
+def test_nearest_sources(spark, configure, block_edges, depth):
+    configure({SLICE_ROWS_SETTING: str(block_edges)})
     edges = [*chain("c", depth), *tangle(), *chain("spoke", 4), ("spoke0000", "spoke5"), ("spoke5", "spoke6")]
     sources = ["c0000", "c0010", "spoke9", "spoke10", "r1", "r2", "r3", "\uffff", "", "alone"]
     source_rows = frame(spark, [(node,) for node in sources], "node STRING")
-    found = graphs.nearest_sources(frame(spark, edges, EDGES), source_rows, block_edges)
+    found = graphs.nearest_sources(frame(spark, edges, EDGES), source_rows)
     assert_same_rows(found, [(node, *best) for node, best in nearest_sources_of(edges, sources).items()])
 
 

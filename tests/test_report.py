@@ -10,10 +10,12 @@ from fleetlens.cli import main
 from fleetlens.errors import MissingInputError, MissingSettingError
 from fleetlens.operators import messages
 from fleetlens.plans.fleet import Fleet
+from fleetlens.plans.ingest.crawl import fleet_report_from_registry
 from fleetlens.plans.ingest.next_run import fleet_report_from_exports
 from fleetlens.plans.reporting import link_steps, message_steps, registry_steps, reports
 from fleetlens.sources.csv_files import read_csv
 from fleetlens.sources.ledger import quarantine_in
+from fleetlens.sources.registry_api import Answer, path_of
 from fleetlens.sources.versions import Versions, read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.fleets import detail, frame, line_of, payload, reply, response, sensor, thing, write_tables
@@ -125,6 +127,39 @@ def test_raw_exports_give_the_same_outputs(spark, tmp_path):
     assert_same_rows(rejects, [("registry_responses", 2, "failed_request"), ("payload_lines", 9, "bad_json")])
 
 
+def as_item(record: dict) -> dict:
+    """A message as a DynamoDB export spells it, without the fields that the store does not have."""
+
+    def attribute(value) -> dict:
+        if isinstance(value, list):
+            return {"L": list(map(attribute, value))}
+        return {"NULL": True} if value is None else {"S": value}
+
+    return {"Item": {name: attribute(value) for name, value in record.items()}}
+
+
+@pytest.mark.parametrize("spell", [dict, as_item])
+def test_json_files_give_the_same_outputs(spark, tmp_path, spell):
+    records = [spell(json.loads(line_of(message)["line"])) for message in PAYLOADS]
+    (tmp_path / "things.json").write_text(json.dumps(THINGS, indent=1).replace('"48.85"', "48.85"))
+    (tmp_path / "sensors.json").write_text(json.dumps({"count": 5, "data": SENSORS}, indent=1))
+    (tmp_path / "sensor_details.jsonl").write_text("\n".join(map(json.dumps, DETAILS)))
+    (tmp_path / "payloads.jsonl").write_text("\n".join(map(json.dumps, records)))
+    reports.fleet_report(spark, str(tmp_path), str(tmp_path))
+    assert_both_outputs(spark, tmp_path)
+
+
+def test_the_live_registry_gives_the_same_outputs(spark, tmp_path):
+    lists = {"things": THINGS, "sensors": {"data": SENSORS}, "active_sensors": {}}
+    answers = {
+        **{path_of(endpoint, None): Answer(200, json.dumps(body)) for endpoint, body in lists.items()},
+        **{path_of("sensor", record["human_name"]): Answer(200, json.dumps(record)) for record in DETAILS},
+    }
+    data_dir = write_tables(tmp_path / "in", payloads=PAYLOADS)
+    fleet_report_from_registry(spark, data_dir, str(tmp_path), registry=lambda paths: [answers[path] for path in paths])
+    assert_both_outputs(spark, tmp_path)
+
+
 def test_link_history_is_sorted_across_files(spark, configure, sample_fleet, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     links = reports.link_history(spark, sample_fleet, str(tmp_path))
