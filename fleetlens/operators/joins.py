@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.scratch import materialize, materialize_and_measure
+from fleetlens.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.fleetlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -62,7 +62,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     spark = facts.sparkSession
     row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns))) + _ROW_OVERHEAD_BYTES
-    lookup, size = materialize_and_measure(lookup, F.sum(row_bytes))
+    lookup = materialize(lookup)
+    (size,) = lookup.agg(F.sum(row_bytes)).first()
     if (size or 0) <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return balanced_join(facts, F.broadcast(lookup), keys, how)
 

@@ -25,7 +25,8 @@ def to_payloads(messages: DataFrame) -> DataFrame:
 
 def without_copies(messages: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per message, with ``seq`` and the given columns. Only those are shuffled."""
-    return messages.select("seq", *columns).dropDuplicates(["seq"])
+    # One struct is cheaper to carry through the aggregation than the column by column of dropDuplicates.
+    return messages.groupBy("seq").agg(F.first(F.struct(*columns)).alias("message")).select("seq", "message.*")
 
 
 def without_resends(messages: DataFrame, *columns: str) -> DataFrame:

@@ -45,7 +45,7 @@ def best_in_reach(
     """
     reach = geo.chord_of_arc(metres)
     query = ["group", "point"]
-    targets = targets.withColumnRenamed("point", "target")
+    targets = targets.groupBy("group", F.col("point").alias("target")).agg(F.min("name").alias("name"))
 
     def merit(chord: Column) -> Column:
         return F.when(chord <= reach, F.struct(cost(geo.arc_of_chord(chord)).alias("cost"), "name"))

@@ -109,5 +109,5 @@ def payload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
         table.add(fleet.table("payloads"))
     with cached(payload_export.check_lines(lines)) as checked:
         quarantine_in(spark, output_dir).add(payload_export.rejected_lines(checked))
-        load_id = table.add(payload_export.accepted_lines(checked))
+        load_id = table.add(payload_export.accepted_lines(checked), by_key_alone=True)
     return daily_load(table.read(), load_id)

@@ -69,7 +69,7 @@ class Crawl:
             rejected = registry_export.check_responses(pages).where(F.col("reason").isNotNull())
             if page := rejected.select("reason", "http_status").first():
                 raise RegistryError(f"The list '{endpoint}' is unusable: {page.reason}, status {page.http_status}.")
-            self._store(pages.coalesce(1))
+            self._store(pages.coalesce(MAX_TASKS))
 
     def fetch_details(self, names: DataFrame, tasks: int, names_per_wave: int) -> None:
         """Ask for the names that have no usable detail record yet. A stop loses at most the current wave."""

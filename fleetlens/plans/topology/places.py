@@ -25,12 +25,8 @@ def spares_for_broken(devices: DataFrame, sensors: DataFrame, metres: float) ->
         .select("prod_name", "status", rank.alias("group"), point.alias("point"))
     )
     broken = relevant.where(is_broken)
-    needs = [row.group for row in broken.select("group").distinct().collect()]
-    spares = (
-        relevant.where(is_stocked & F.col("point").isNotNull())
-        .withColumn("need", F.explode(F.lit(needs).cast("array<int>")))
-        .where(F.col("need") <= F.col("group"))
-        .select(F.col("need").alias("group"), "point", F.col("prod_name").alias("name"))
+    spares = relevant.where(is_stocked & F.col("point").isNotNull()).select(
+        F.explode(F.sequence(F.lit(0), "group")).alias("group"), "point", F.col("prod_name").alias("name")
     )
     nearest = spatial.best_in_reach(broken.dropna(subset="point"), spares, metres, lambda arc: F.floor(arc + 0.5))
     return balanced_join(broken, nearest, ["group", "point"], "left").select(

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs cycle through more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep one state row per device or link, which outgrows the heap in a large fleet.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

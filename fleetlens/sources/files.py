@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# The file that says a write is complete, and the option that writes it even where a cluster has turned it off.
+SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

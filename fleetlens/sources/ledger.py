@@ -35,7 +35,7 @@ class Ledger:
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return files.exists(self._spark, f"{self._path}/_SUCCESS")
+        return files.exists(self._spark, f"{self._path}/{files.SUCCESS_MARKER}")
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows with their partition and ``load_id``. Partitions left out are not even listed."""
@@ -52,30 +52,32 @@ class Ledger:
         """All records, with just their declared columns."""
         return self.read().select(*self._columns)
 
-    def around(self, records: DataFrame, column: str | None = None) -> DataFrame:
-        """The stored rows in the partitions of the given records, and in their range of the key or another column."""
-        column = column or self._key
+    def around(self, records: DataFrame, column: str, *, in_any_partition: bool = False) -> DataFrame:
+        """The stored rows that lie in the partitions of the given records and in their range of a column."""
         extent = records.agg(F.min(column), F.max(column), F.collect_set(self._partition_value))
         lowest, highest, partitions = extent.first()
         kind = extent.schema[0].dataType
-        # Times are passed as text because a datetime literal would be read in the local time zone.
+        # Bounds are passed as text because a datetime literal would be read in the local time zone.
         bounds = (F.lit(None if bound is None else str(bound)).cast(kind) for bound in (lowest, highest))
-        return self.read(partitions).where(F.col(column).between(*bounds))
+        return self.read(None if in_any_partition else partitions).where(F.col(column).between(*bounds))
 
-    def add(self, records: DataFrame, load_id: str | None = None) -> str:
-        """Insert the new records, counting copies once, and return the id of the load."""
+    def add(self, records: DataFrame, load_id: str | None = None, *, by_key_alone: bool = False) -> str:
+        """Insert the new records, counting copies once, and return the id of the load.
+
+        ``by_key_alone`` is for records from another source, which may file a stored record under another partition.
+        """
         load_id = load_id or uuid.uuid4().hex
-        identity = [self._partition, self._key]
+        identity = [self._key] if by_key_alone else [self._key, self._partition]
         new = self._partitioned(records).dropDuplicates(identity)
         if files.exists(self._spark, self._path):
             # Not an anti-join, which Catalyst could move in front of the removal of copies.
-            stored = self.around(records).select(*identity, "load_id")
+            stored = self.around(records, self._key, in_any_partition=by_key_alone).select(*identity, "load_id")
             new = new.join(stored, identity, "left").where(F.col("load_id").isNull())
         (
             new.withColumn("load_id", F.lit(load_id))
             .select(self._empty.columns)
             .sortWithinPartitions(self._partition, self._key)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .write.options(**files.MARK_SUCCESS)
             .parquet(self._path, mode="append", partitionBy=self._partition)
         )
         return load_id

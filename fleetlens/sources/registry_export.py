@@ -41,7 +41,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(~_succeeded(), "failed_request")
         .when(F.col("reason") == "bad_json", "bad_json")
-        .when(~F.ltrim("body", F.lit(" \t\r\n")).startswith(opening), "wrong_shape")
+        .when(~F.btrim("body", F.lit(" \t\r\n")).startswith(opening), "wrong_shape")
     )
     return with_json(responses, F.col("body"), "VARIANT").select(*responses.columns, reason.alias("reason"))
 

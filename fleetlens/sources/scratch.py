@@ -5,9 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.errors import MissingSettingError
@@ -56,15 +55,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, and compute an aggregate of the rows in the same pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
-
-
 def materialize_and_count(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows that meet the condition in the same pass."""
-    return materialize_and_measure(rows, F.count_if(F.lit(condition)))
+    """Like ``materialize``, and count the stored rows that meet the condition."""
+    stored = materialize(rows)
+    return stored, stored.where(F.lit(condition)).count()
 
 
 @contextmanager

@@ -56,7 +56,7 @@ class Versions:
         """The newest complete full version, followed by the complete change sets written since."""
         live = []
         for version in reversed(self._all()):
-            if files.exists(self._spark, f"{version.path}/_SUCCESS"):
+            if files.exists(self._spark, f"{version.path}/{files.SUCCESS_MARKER}"):
                 live.insert(0, version)
                 if version.is_full:
                     break
@@ -79,7 +79,7 @@ class Versions:
         number = max((version.number for version in self._all()), default=0) + 1
         suffix = ("" if batch_id is None else f"-batch{batch_id}") + ("" if is_full else "-changes")
         path = self._own.claim(f"{self._path}/v{number:08d}{suffix}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        writer.options(**files.MARK_SUCCESS).save(path)
         for old_path in expired:
             self._own.remove_if_own(old_path)
         return path

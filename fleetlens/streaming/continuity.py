@@ -51,7 +51,7 @@ def stream_link_sessions(
         if table.last_batch_id() == batch_id:
             return
         load_id = seen.add(batch, load_id=str(batch_id))
-        first_arrivals = seen.around(batch).where(F.col("load_id") == load_id)
+        first_arrivals = seen.around(batch, "seq").where(F.col("load_id") == load_id)
         table.upsert(revised_sessions(table.read(), first_arrivals), batch_id)
 
     job.run(Flow("sessions", msg.trusted(job.messages).select("seq", *PAIR, "time_stamp", "received_at"), store))

@@ -26,6 +26,13 @@ def test_a_half_finished_payload_merge_is_completed(spark, awkward_fleet, tmp_pa
     assert merges.payload_merge(spark, awkward_fleet, str(tmp_path)).agg(F.sum("inserted")).first()[0] == 0
 
 
+def test_a_stored_message_is_recognised_whenever_the_export_says_it_arrived(spark, tmp_path):
+    lines = [line_of(payload(seq, "S", "A", at(30))) for seq in (1, 2)]
+    data_dir = write_tables(tmp_path, payloads=[payload(1, None, None, None)], payload_lines=lines)
+    days = merges.payload_merge(spark, data_dir)
+    assert_same_rows(days, [(at().date(), 1, 0, 1, 0, 1, 1), (at(30).date(), 0, 1, 1, 1, 2, 2)])
+
+
 def test_only_the_newest_change_is_a_candidate(spark, tmp_path):
     things = [thing("stale", updated_at="5"), thing("equal", updated_at="5"), thing("blank", "muvtx_021_")]
     updates = [

@@ -65,7 +65,7 @@ def test_a_ledger_never_changes_or_repeats_a_record(spark, tmp_path):
     ledger.add(batch, "third")
     stored = ledger.read().select("seq", "note", "load_id")
     assert_same_rows(stored, [(1, "old", "first"), (2, None, "first"), (3, "new", "second")])
-    assert {Path(file).parent.name for file in ledger.around(batch).inputFiles()} == {f"week={at(7).date()}"}
+    assert {Path(file).parent.name for file in ledger.around(batch, "seq").inputFiles()} == {f"week={at(7).date()}"}
 
 
 def test_csv_quotes_only_where_needed_and_reads_back(spark, tmp_path):
