@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from fleetlens.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from fleetlens.session import build_session
 from fleetlens.sources.schemas import INPUT_SCHEMAS
 from tests.support.awkward import awkward_tables
 from tests.support.fleets import write_tables
+from tests.support.plans import AS_IF_HUGE
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -68,8 +68,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Take the paths meant for large data: broadcast no input, and treat a few rows as a hot key."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0", SLICE_ROWS_SETTING: "8"})
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,15 @@
-"""Look at the physical plans that a job runs."""
+"""Steer and inspect the physical plans that a job runs."""
 
 import contextlib
 import io
 
 from pyspark.sql import DataFrame
 
+from fleetlens.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
+
+# Settings that take the paths meant for large data: broadcast no input, and treat a few rows as a hot key.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0", SLICE_ROWS_SETTING: "8"}
+
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on this very frame, the one that adaptive execution settled on."""

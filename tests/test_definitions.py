@@ -1,26 +1,50 @@
 """Every job returns what its SQL definition says."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetlens.jobs import offline_jobs
 from fleetlens.sql_definitions import defined_names
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
+from tests.support.plans import AS_IF_HUGE
 
 JOBS = offline_jobs()
 # The loaded modem field may be spelt in any equivalent way, so it is compared by value below.
 DEFINED = [name for name in defined_names() if name in JOBS and name != "scan_payloads"]
+CASES = [
+    *((fleet, name) for fleet in ("sample", "awkward") for name in DEFINED),
+    *(("empty", name) for name in sorted(JOBS)),
+]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_fleet_on_the_paths_for_large_data(spark, as_if_huge, awkward_fleet, name):
-    assert_matches_definition(JOBS[name](spark, awkward_fleet), name, awkward_fleet)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_fleet, awkward_fleet, empty_fleet):
+    """Run the selected cases side by side, because one small job leaves most cores idle.
 
+    The awkward fleet takes the code paths for large data, and empty tables must give an empty result.
+    """
+    as_if_huge = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(key, value)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_fleet(spark, sample_fleet, name):
-    assert_matches_definition(JOBS[name](spark, sample_fleet), name, sample_fleet)
+    def check(fleet: str, name: str) -> None:
+        if fleet == "empty":
+            assert JOBS[name](spark, empty_fleet).collect() == []
+        else:
+            session, data_dir = (as_if_huge, awkward_fleet) if fleet == "awkward" else (spark, sample_fleet)
+            assert_matches_definition(JOBS[name](session, data_dir), name, data_dir)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_result(checks, case):
+    checks[case].result()
 
 
 @pytest.mark.parametrize("fleet", ["awkward_fleet", "sample_fleet"])
@@ -31,8 +55,3 @@ def test_loaded_payloads(spark, request, fleet):
     data_dir = request.getfixturevalue(fleet)
     loaded = rows_of(JOBS["scan_payloads"](spark, data_dir))
     assert_same_rows(by_value(loaded), by_value(defined_rows(data_dir, "scan_payloads")))
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables_give_an_empty_result(spark, empty_fleet, name):
-    assert JOBS[name](spark, empty_fleet).collect() == []
