@@ -25,7 +25,7 @@ def to_payloads(messages: DataFrame) -> DataFrame:
 
 def without_copies(messages: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per message, with ``seq`` and the given columns. Only those are shuffled."""
-    # One struct is cheaper to carry through the aggregation than the column by column of dropDuplicates.
+    # Faster than dropDuplicates, which runs one aggregate per column.
     return messages.groupBy("seq").agg(F.first(F.struct(*columns)).alias("message")).select("seq", "message.*")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import messages
+from fleetlens.session import side_by_side
 from fleetlens.sources import payload_export, registry_export
 from fleetlens.sources.ledger import message_ledger, quarantine_in
 from fleetlens.sources.scratch import cached, output_folder
@@ -19,8 +20,12 @@ def _load(responses: DataFrame, endpoint: str, records: DataFrame, output_dir: s
     spark = responses.sparkSession
     output_dir = output_folder(spark, output_dir)
     rejects = registry_export.rejected_responses(responses.where(F.col("endpoint") == endpoint))
-    quarantine_in(spark, output_dir).add(rejects)
-    return publish_table(records, f"{output_dir}/{table}")
+    _, loaded = side_by_side(
+        spark,
+        lambda: quarantine_in(spark, output_dir).add(rejects),
+        lambda: publish_table(records, f"{output_dir}/{table}"),
+    )
+    return loaded
 
 
 def scan_things(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

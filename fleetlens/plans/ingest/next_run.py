@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import links, messages
 from fleetlens.plans.fleet import Fleet, RegistryState
 from fleetlens.plans.reporting.reports import publish_report
+from fleetlens.session import side_by_side
 from fleetlens.sources import payload_export, registry_export
 from fleetlens.sources.ledger import quarantine_in
 from fleetlens.sources.scratch import materialize, output_folder
@@ -12,11 +13,21 @@ from fleetlens.sources.scratch import materialize, output_folder
 
 def read_registry(responses: DataFrame) -> RegistryState:
     """Parse the registry's raw answers. The lists that the report reads more than once are parsed only once."""
-    return RegistryState(
-        things=materialize(registry_export.exported_things(responses)),
-        sensors=materialize(registry_export.exported_sensors(responses)),
-        history=registry_export.exported_history(responses),
+    things, sensors = side_by_side(
+        responses.sparkSession,
+        lambda: materialize(registry_export.exported_things(responses)),
+        lambda: materialize(registry_export.exported_sensors(responses)),
     )
+    return RegistryState(things, sensors, registry_export.exported_history(responses))
+
+
+def read_exports(fleet: Fleet) -> tuple[RegistryState, DataFrame]:
+    """The registry and the checked payload lines, as the raw exports have them."""
+    responses, lines = fleet.table("registry_responses"), fleet.table("payload_lines")
+    registry, checked_lines = side_by_side(
+        fleet.spark, lambda: read_registry(responses), lambda: materialize(payload_export.check_lines(lines))
+    )
+    return registry, checked_lines
 
 
 def new_messages(checked_lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -27,10 +38,14 @@ def new_messages(checked_lines: DataFrame, stored: DataFrame) -> DataFrame:
 def fleet_report_from_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole fleet report from raw JSON: quarantine bad records and publish both CSV outputs."""
     fleet = Fleet(spark, data_dir)
-    responses, lines, stored = fleet.table("registry_responses"), fleet.table("payload_lines"), fleet.messages
-    output_dir = output_folder(spark, output_dir)
-    checked = materialize(payload_export.check_lines(lines))
-    rejects = registry_export.rejected_responses(responses).unionByName(payload_export.rejected_lines(checked))
-    quarantine_in(spark, output_dir).add(rejects)
-    observed = links.observed(stored.unionByName(new_messages(checked, stored)))
-    return publish_report(read_registry(responses), observed, output_dir)
+    stored, output_dir = fleet.messages, output_folder(spark, output_dir)
+    registry, checked_lines = read_exports(fleet)
+    rejected_responses = registry_export.rejected_responses(fleet.table("registry_responses"))
+    rejects = rejected_responses.unionByName(payload_export.rejected_lines(checked_lines))
+    observed = links.observed(stored.unionByName(new_messages(checked_lines, stored)))
+    _, report = side_by_side(
+        spark,
+        lambda: quarantine_in(spark, output_dir).add(rejects),
+        lambda: publish_report(registry, observed, output_dir),
+    )
+    return report

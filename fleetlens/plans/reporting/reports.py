@@ -5,28 +5,34 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import devices, links, messages, report, sensors
 from fleetlens.plans.fleet import Fleet, RegistryState
+from fleetlens.session import side_by_side
 from fleetlens.sources.csv_files import publish_csv, read_raw_records
 from fleetlens.sources.scratch import materialize, output_folder
 from fleetlens.sources.versions import publish_table
 
 
-def publish_link_history(link_rows: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``link_dates``, sorted by sensor, and return the links without their lineage.
-
-    The links are stored first because sorting samples its input, which would read the messages a second time.
-    """
-    link_rows = materialize(link_rows)
+def _publish_links(link_rows: DataFrame, output_dir: str) -> None:
+    """Pass the links materialized: sorting samples its input, which would read the messages a second time."""
     publish_csv(links.in_published_order(link_rows), f"{output_dir}/link_dates")
-    return link_rows
+
+
+def _publish_and_keep(rows: DataFrame, path: str) -> DataFrame:
+    """Publish a CSV and return its rows from a table, as the CSV itself cannot tell empty text from null."""
+    rows = materialize(rows)
+    publish_csv(rows, path)
+    return rows
 
 
 def publish_report(registry: RegistryState, observed_links: DataFrame, output_dir: str) -> DataFrame:
     """Write ``link_dates`` and the fleet report, ``things``, and return the report."""
-    pairs = sensors.listed_pairs(registry.sensors, registry.history)
-    link_rows = publish_link_history(links.date_pairs(pairs, observed_links), output_dir)
-    rows = materialize(report.assemble(registry.things, registry.sensors, link_rows))
-    publish_csv(rows, f"{output_dir}/things")
-    return rows
+    link_rows = materialize(links.date_pairs(sensors.listed_pairs(registry.sensors, registry.history), observed_links))
+    rows = report.assemble(registry.things, registry.sensors, link_rows)
+    _, published = side_by_side(
+        rows.sparkSession,
+        lambda: _publish_links(link_rows, output_dir),
+        lambda: _publish_and_keep(rows, f"{output_dir}/things"),
+    )
+    return published
 
 
 def fleet_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +53,10 @@ def device_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def link_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Date every past or present link by its first and last message; publish the CSV ``link_dates``."""
-    return publish_link_history(Fleet(spark, data_dir).link_history, output_folder(spark, output_dir))
+    output_dir = output_folder(spark, output_dir)
+    link_rows = materialize(Fleet(spark, data_dir).link_history)
+    _publish_links(link_rows, output_dir)
+    return link_rows
 
 
 def current_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,10 +70,8 @@ def device_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     Unlike in the fleet report, a replaced device keeps its own last link.
     """
     fleet = Fleet(spark, data_dir)
-    output_dir = output_folder(spark, output_dir)
-    summary = materialize(report.summary(fleet.devices, fleet.sensors, fleet.links))
-    publish_csv(summary, f"{output_dir}/device_summary")
-    return summary
+    summary = report.summary(fleet.devices, fleet.sensors, fleet.links)
+    return _publish_and_keep(summary, f"{output_folder(spark, output_dir)}/device_summary")
 
 
 def export_csv(
