@@ -6,6 +6,7 @@ Parquet table under the job's name.
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -67,6 +68,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("fleetlens").setLevel(logging.INFO)
     try:
         run(SparkSession.getActiveSession() or build_session(), options)
     except FleetError as error:

@@ -15,12 +15,17 @@ MAX_CLOCK_LEAD = timedelta(hours=1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def since_epoch(moment: Column) -> Column:
-    return moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return moment - F.expr(_EPOCH)
+
+
+def from_epoch_seconds(count: Column) -> Column:
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=count)
 
 
 def latest_first(moment: Column) -> Column:

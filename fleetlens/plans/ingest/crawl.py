@@ -6,6 +6,7 @@ The stored responses are also the crawl's memory: a rerun on the same folder ask
 import math
 import os
 from datetime import datetime, timezone
+from http import HTTPStatus
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.errors import MissingInputError, MissingSettingError, RegistryError
 from fleetlens.operators import links, sensors
+from fleetlens.operators.joins import balanced_join
 from fleetlens.plans.fleet import Fleet
 from fleetlens.plans.ingest.next_run import read_registry
 from fleetlens.plans.reporting.reports import publish_report
@@ -24,7 +26,8 @@ from fleetlens.sources.scratch import materialize, materialize_and_count, output
 from fleetlens.sources.tables import empty_table, read_input
 
 URL_VARIABLE, TOKEN_VARIABLE = "FLEET_REGISTRY_URL", "FLEET_REGISTRY_TOKEN"
-MAX_TASKS = 1024
+DEFAULT_TASKS, MAX_TASKS = 8, 1024
+NAMES_PER_WAVE = 1_000_000
 # A response id is the number of its wave above 43 bits that hold the task and the row, so later ones are greater.
 _WAVE_SHIFT = 43
 
@@ -71,14 +74,24 @@ class Crawl:
                 raise RegistryError(f"The list '{endpoint}' is unusable: {page.reason}, status {page.http_status}.")
             self._store(pages.coalesce(MAX_TASKS))
 
-    def fetch_details(self, names: DataFrame, tasks: int, names_per_wave: int) -> None:
+    def _unanswered(self) -> DataFrame:
+        """The listed sensors that have no usable detail record."""
+        responses = self.responses()
+        answered = sensors.names(registry_export.accepted_responses(responses, "sensor"))
+        listed = sensors.names(registry_export.exported_sensors(responses))
+        return balanced_join(listed, answered, ["human_name"], "left_anti")
+
+    def require_complete(self) -> None:
+        """Raise unless every listed sensor has its detail record, or the registry has said that it has none."""
+        unknown = sensors.names(self.responses().where(F.col("http_status") == HTTPStatus.NOT_FOUND.value))
+        if failed := balanced_join(self._unanswered(), unknown, ["human_name"], "left_anti").count():
+            raise RegistryError(f"The detail records of {failed} sensors could not be fetched. Run again to resume.")
+
+    def fetch_details(self, tasks: int, names_per_wave: int = NAMES_PER_WAVE) -> None:
         """Ask for the names that have no usable detail record yet. A stop loses at most the current wave."""
         if not 1 <= tasks <= MAX_TASKS:
             raise ValueError(f"Use between 1 and {MAX_TASKS} tasks; got {tasks}.")
-        answered = registry_export.accepted_responses(self.responses(), "sensor")
-        missing, count = materialize_and_count(
-            sensors.names(names).join(sensors.names(answered), "human_name", "left_anti")
-        )
+        missing, count = materialize_and_count(self._unanswered())
         waves = math.ceil(count / names_per_wave)
         for wave in range(waves):
             requests = (
@@ -95,8 +108,8 @@ def crawl_registry(
     output_dir: str | None = None,
     *,
     registry: Registry | None = None,
-    tasks: int = 8,
-    names_per_wave: int = 1_000_000,
+    tasks: int = DEFAULT_TASKS,
+    names_per_wave: int = NAMES_PER_WAVE,
 ) -> DataFrame:
     """Fetch the registry's lists and one detail record per listed sensor, resuming where an earlier run stopped.
 
@@ -105,7 +118,7 @@ def crawl_registry(
     """
     crawl = Crawl(spark, output_folder(spark, output_dir), registry or registry_from_environment())
     crawl.fetch_lists()
-    crawl.fetch_details(registry_export.exported_sensors(crawl.responses()), tasks, names_per_wave)
+    crawl.fetch_details(tasks, names_per_wave)
     return crawl.responses()
 
 
@@ -116,14 +129,18 @@ def fleet_report_from_registry(
     *,
     registry: Registry | None = None,
     reading: str = "",
-    tasks: int = 8,
+    tasks: int = DEFAULT_TASKS,
 ) -> DataFrame:
     """Crawl the live registry, date its links from the stored payloads, and publish both CSV outputs.
 
     The crawl is kept in ``crawls/<reading>``, by default named after today. A rerun of that reading resumes it.
+    Nothing is published while a request keeps failing.
     """
     observed = links.observed(Fleet(spark, data_dir).messages)
     output_dir = output_folder(spark, output_dir)
     crawl_dir = f"{output_dir}/crawls/{reading or datetime.now(timezone.utc).date()}"
-    crawled = read_registry(crawl_registry(spark, crawl_dir, registry=registry, tasks=tasks))
-    return publish_report(crawled, observed, output_dir)
+    crawl = Crawl(spark, crawl_dir, registry or registry_from_environment())
+    crawl.fetch_lists()
+    crawl.fetch_details(tasks)
+    crawl.require_complete()
+    return publish_report(read_registry(crawl.responses()), observed, output_dir)

@@ -87,7 +87,7 @@ def with_evidence(days: DataFrame) -> DataFrame:
 
 
 def move_candidates(messages: DataFrame, pairs: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
-    """Each listed link that is long enough to judge, with the likeliest day of a move and whether it is suspected."""
+    """Each listed link that is long enough to test, with the likeliest day of a move and whether it is suspected."""
     scores = [f"{name}_score" for name in (*NOISE_FLOORS, "network")]
     score = F.sqrt(sum(F.col(name) ** 2 for name in scores))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.json_text import json_value
+from fleetlens.functions.times import from_epoch_seconds
 from fleetlens.sources.schemas import INPUT_SCHEMAS
 
 
@@ -33,14 +34,16 @@ def _attribute(path: str, kind: str = "variant") -> Column:
 def _typed_payloads(records: DataFrame, schema: StructType) -> DataFrame:
     """Type plain messages, or the items of a DynamoDB table export such as ``{"Item": {"id": {"S": "T1"}}}``.
 
-    A store need not number its messages or note their arrival. A message without ``seq`` is numbered by a hash of
-    its content, and one without ``received_at`` counts as received when it was measured.
+    Times are ISO text in UTC, or seconds since 1970. A message without ``seq`` is numbered by a hash of its content,
+    and one without ``received_at`` counts as received when it was measured.
     """
     values = {
         field.name: F.coalesce(field.name, _attribute(f"{field.name}.S"), _attribute(f"{field.name}.N"))
         for field in schema
     }
     typed = {field.name: values[field.name].try_cast(field.dataType) for field in schema}
+    for name in ("time_stamp", "received_at"):
+        typed[name] = F.coalesce(from_epoch_seconds(values[name].try_cast("decimal(16,6)")), typed[name])
     replies = _attribute("qnwinfo.L", "ARRAY<STRUCT<S: STRING>>")["S"]
     typed["qnwinfo"] = F.coalesce(json_value(values["qnwinfo"]), F.to_json(replies))
     return records.select(*(value.alias(name) for name, value in typed.items())).withColumns(

@@ -8,6 +8,7 @@ A run removes only versions that it wrote itself. Those of earlier runs are left
 ``Versions.superseded`` lists them.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from fleetlens.errors import MissingInputError
 from fleetlens.sources import files
 from fleetlens.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"v(?P<number>[0-9]{8})(?:-batch(?P<batch>[0-9]+))?(?P<changes>-changes)?")
 
 
@@ -80,6 +83,7 @@ class Versions:
         suffix = ("" if batch_id is None else f"-batch{batch_id}") + ("" if is_full else "-changes")
         path = self._own.claim(f"{self._path}/v{number:08d}{suffix}")
         writer.options(**files.MARK_SUCCESS).save(path)
+        logger.info("Published %s", path)
         for old_path in expired:
             self._own.remove_if_own(old_path)
         return path

@@ -14,6 +14,7 @@ from fleetlens.sources import registry_api
 from fleetlens.sources.registry_api import LIST_PATHS, Answer, HttpRegistry, path_of
 from tests.support.compare import assert_same_rows
 from tests.support.fleets import detail, sensor, thing
+from tests.support.registry import answering
 
 URL, TOKEN = "https://registry.invalid", "made-up-token"
 NAMES = ["alpha", "gué ", "a/b?c#d", "😀"]
@@ -30,11 +31,6 @@ def healthy_answers() -> dict[str, Answer]:
     }
 
 
-def answering(answers: dict[str, Answer]):
-    """A registry that fails the job when asked for any other path."""
-    return lambda paths: [answers[path] for path in paths]
-
-
 def test_crawl_resumes_with_only_the_missing_requests(spark, tmp_path):
     answers, folder = healthy_answers(), str(tmp_path)
     failures = {path_of("sensor", NAMES[0]): Answer(None, None), path_of("sensor", NAMES[1]): Answer(200, '{"sens')}

@@ -6,8 +6,9 @@ import pytest
 
 from fleetlens.plans.ingest import loads
 from fleetlens.sources.ledger import quarantine_in
+from fleetlens.sources.tables import read_input
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.fleets import START, detail, response, thing, write_tables
+from tests.support.fleets import START, at, detail, response, thing, write_tables
 
 KEYS = '"id":"T1","human_name":"alpha","time_stamp":"2025-03-03T00:00:00Z"'
 
@@ -100,3 +101,22 @@ def test_loading_again_adds_nothing(spark, awkward_fleet, tmp_path, load):
     loaded, rejected = rows_of(load(spark, awkward_fleet, str(tmp_path))), rows_of(quarantine.records())
     assert_same_rows(load(spark, awkward_fleet, str(tmp_path)), loaded)
     assert_same_rows(quarantine.records(), rejected)
+
+
+def test_items_of_a_table_export_are_typed(spark, tmp_path):
+    item = {
+        "id": {"S": "T1"},
+        "human_name": {"NULL": True},
+        "time_stamp": {"N": "1740960000.5"},
+        "qnwinfo": {"L": [{"S": "OK"}, {"N": "1"}]},
+        "battery": {"N": "3.70"},
+    }
+    (tmp_path / "payloads.jsonl").write_text(json.dumps({"Item": item}))
+    measured = at(seconds=0.5)
+    expected = ("T1", None, measured, '["OK",null]', measured, None, None, None, 3.7)
+    assert rows_of(read_input(spark, str(tmp_path), "payloads").drop("seq")) == [expected]
+
+
+def test_a_sensor_file_without_data_gives_no_rows(spark, tmp_path):
+    (tmp_path / "sensors.json").write_text('{"count": 0}')
+    assert rows_of(read_input(spark, str(tmp_path), "sensors")) == []

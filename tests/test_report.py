@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from fleetlens.cli import main
-from fleetlens.errors import MissingInputError, MissingSettingError
+from fleetlens.errors import MissingInputError, MissingSettingError, RegistryError
 from fleetlens.operators import messages
 from fleetlens.plans.fleet import Fleet
 from fleetlens.plans.ingest.crawl import fleet_report_from_registry
@@ -19,6 +19,7 @@ from fleetlens.sources.registry_api import Answer, path_of
 from fleetlens.sources.versions import Versions, read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.fleets import detail, frame, line_of, payload, reply, response, sensor, thing, write_tables
+from tests.support.registry import answering
 
 THINGS = [
     thing("T1", "muvtx_012_fr_1", lat="48.85", lon="2.35", created_at="2023-01-01", updated_at="2024-05-01"),
@@ -156,7 +157,11 @@ def test_the_live_registry_gives_the_same_outputs(spark, tmp_path):
         **{path_of("sensor", record["human_name"]): Answer(200, json.dumps(record)) for record in DETAILS},
     }
     data_dir = write_tables(tmp_path / "in", payloads=PAYLOADS)
-    fleet_report_from_registry(spark, data_dir, str(tmp_path), registry=lambda paths: [answers[path] for path in paths])
+    overloaded = answers | {path_of("sensor", "bravo"): Answer(503, "")}
+    with pytest.raises(RegistryError, match="1 sensors"):
+        fleet_report_from_registry(spark, data_dir, str(tmp_path), registry=answering(overloaded), reading="first")
+    assert not (tmp_path / "things").exists()
+    fleet_report_from_registry(spark, data_dir, str(tmp_path), registry=answering(answers), reading="first")
     assert_both_outputs(spark, tmp_path)
 
 
