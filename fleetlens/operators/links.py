@@ -50,8 +50,8 @@ def date_pairs(pairs: DataFrame, observed_links: DataFrame) -> DataFrame:
 
 
 def in_published_order(links: DataFrame) -> DataFrame:
-    """Sort by sensor. The device is part of the key so that a sensor with a long history spans tasks."""
-    return links.orderBy(*PAIR)
+    """Sort by sensor. The further keys let a long history, and even a flood of equal rows, span several tasks."""
+    return links.withColumn("_origin", F.spark_partition_id()).orderBy(*PAIR, "_origin").drop("_origin")
 
 
 def latest_link(tie_breaker: str) -> Column:

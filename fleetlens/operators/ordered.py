@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import evaluated_once
 from fleetlens.operators.joins import SAMPLES_PER_SLICE, balanced_join, slice_rows
 
 # Bounds what is collected and broadcast. Beyond it, slices grow longer instead of more numerous.
@@ -79,14 +80,14 @@ def over_groups(
     The order must tell the rows of a group apart, except for identical rows if ``drop_copies`` is set. The rows are
     read up to three times, so materialize them first if they are costly to compute.
     """
-    cuts, most_cuts = _draw_cuts(rows, keys, order)
+    cuts = _draw_cuts(rows, keys, order)
     distinct_rows = rows.distinct() if drop_copies else rows
-    if most_cuts:
+    if cuts.most_per_group:
         slice_keys = [*keys, "_slice"]
         summarised = distinct_rows if any(measure.counts_rows for measure in measures.values()) else rows
-        carried = _carried(_with_slice(balanced_join(summarised, cuts, keys), order, most_cuts), keys, order, measures)
-        sliced = _with_slice(balanced_join(distinct_rows, cuts, keys, "left"), order, most_cuts)
-        result = balanced_join(_within(sliced, slice_keys, order, measures), F.broadcast(carried), slice_keys, "left")
+        carried = _carried(cuts.number(summarised.where(cuts.may_apply()), "inner"), keys, order, measures)
+        own = _within(cuts.number(distinct_rows, "left"), slice_keys, order, measures)
+        result = balanced_join(own, F.broadcast(carried), slice_keys, "left")
     else:
         nothing = {f"_carried_{name}": F.lit(None) for name in measures}
         result = _within(distinct_rows, keys, order, measures).withColumns(nothing)
@@ -107,15 +108,38 @@ def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures
     return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
 
-def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The sorted ``_cuts`` of each large group, taken from a sample, and the most that any group has.
-
-    Rows are drawn by their hash, so a flood of identical rows counts as one.
-    """
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the large groups are cut: ``table`` holds their keys, each with its sorted array of ``_cuts``."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    key_hashes: list[int]
+    most_per_group: int
+
+    def may_apply(self) -> Column:
+        """True for the rows of the large groups. Unlike a join, this filter is pushed down to the scan."""
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.key_hashes)})")
+
+    def number(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add ``_slice``: how many cuts of the row's group lie before it, found by bisection."""
+        rows = balanced_join(rows, F.broadcast(self.table), self.keys, how)
+        rows = rows.withColumns({"_slice": F.lit(0), "_place": F.struct(*self.order)})
+        for power in reversed(range(self.most_per_group.bit_length())):
+            ahead = F.col("_slice") + 2**power
+            is_passed = F.get("_cuts", ahead - 1) < F.col("_place")
+            # As plain columns, the steps would be inlined into each other, tripling the expression at every step.
+            rows = rows.withColumn("_slice", evaluated_once(F.when(is_passed, ahead).otherwise(F.col("_slice"))))
+        return rows.drop("_cuts", "_place")
+
+
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
+    """Take cuts from a sample. Rows are drawn by their hash, so a flood of identical rows counts as one."""
     spark = rows.sparkSession
     ticket = F.xxhash64(*keys, *order)
     samples = F.sort_array(F.collect_list(F.struct(*order)))
-    cuts = (
+    drawn = (
         rows.select(*keys, *order)
         .where(ticket % max(slice_rows(spark) // SAMPLES_PER_SLICE, 1) == 0)
         .distinct()
@@ -124,19 +148,11 @@ def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
         .groupBy(*keys)
         .agg(F.filter(samples, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0).alias("_cuts"))
         .where(F.size("_cuts") > 0)
+        .withColumn("_hash", F.xxhash64(*keys))
     )
-    collected = cuts.toArrow()
-    return F.broadcast(spark.createDataFrame(collected, cuts.schema)), max(map(len, collected["_cuts"]), default=0)
-
-
-def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Number each row by the cuts of its group that lie before it, found by bisection."""
-    rows = rows.withColumns({"_slice": F.lit(0), "_place": F.struct(*order)})
-    for power in reversed(range(most_cuts.bit_length())):
-        ahead = F.col("_slice") + 2**power
-        is_passed = F.get("_cuts", ahead - 1) < F.col("_place")
-        rows = rows.withColumn("_slice", F.when(is_passed, ahead).otherwise(F.col("_slice")))
-    return rows.drop("_cuts", "_place")
+    collected = drawn.toArrow()
+    table = spark.createDataFrame(collected, drawn.schema).drop("_hash")
+    return _Cuts(table, keys, order, collected["_hash"].to_pylist(), max(map(len, collected["_cuts"]), default=0))
 
 
 def _carried(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import SECONDS_PER_HOUR, day_of, month_of, seconds
 from fleetlens.operators import messages as msg
+from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.ordered import last_before, over_groups, with_median_flag
 from fleetlens.operators.sensors import ACTIVE, PAIR, names, restrict
 from fleetlens.plans.fleet import Fleet
@@ -48,10 +49,9 @@ def unusual_gaps(messages: DataFrame, factor: int, shortest: timedelta) -> DataF
         .select(*PAIR, "gap_start", (F.col("gap_end") - F.col("gap_start")).alias("gap"))
     )
     medians = with_median_flag(intervals, PAIR, "gap", ["gap_start"]).where("is_median")
-    # The calendar limits how many long intervals a pair can have, so this join has no hot key.
     return (
         intervals.where(gap > F.lit(shortest))
-        .join(medians.select(*PAIR, gap.alias("usual")), PAIR)
+        .transform(lookup_join, medians.select(*PAIR, gap.alias("usual")), PAIR, "inner", "gap_start")
         .where(gap > usual * factor)
         .select(
             *PAIR,

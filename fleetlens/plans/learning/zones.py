@@ -20,33 +20,22 @@ SETTLED_GAIN = 0.002
 _GRAIN = 2.0**-40
 
 
-def _with_centres(points: DataFrame, **centres: np.ndarray) -> DataFrame:
-    """Add each set of centres as an array column. Unlike single literals, arrays do not change the generated code."""
-    return points.withColumns({name: constant(rows.tolist(), "ARRAY<ARRAY<DOUBLE>>") for name, rows in centres.items()})
+def _costs(centres: np.ndarray) -> Column:
+    """The squared distance from ``point`` to each centre."""
+    squares = (" + ".join(f"pow(point.{axis} - {at}D, 2)" for axis, at in zip(geo.AXES, centre)) for centre in centres)
+    return F.expr(f"array({', '.join(squares)})").cast("array<double>")
 
 
-def _cost(centre: Column) -> Column:
-    return sum((F.col("point")[axis] - centre[i]) ** 2 for i, axis in enumerate(geo.AXES))
-
-
-def _costs(centres: str) -> Column:
-    return F.transform(centres, _cost)
-
-
-def _zone(centres: str) -> Column:
-    return (F.array_position(_costs(centres), F.array_min(_costs(centres))) - 1).cast("int")
+def _nearest(costs: str) -> Column:
+    return (F.array_position(costs, F.array_min(costs)) - 1).cast("int")
 
 
 def _draw_centre(positions: DataFrame, centres: np.ndarray) -> np.ndarray | None:
     """Draw a position with odds in proportion to its cost (k-means++), or nothing if all lie on centres."""
-    cost = F.array_min(_costs("centres")) if len(centres) else F.lit(1.0)
+    cost = F.coalesce(F.array_min(_costs(centres)), F.lit(1.0))
     luck = (F.pmod(F.xxhash64("point", F.lit(len(centres))), 2**52) + 0.5) / 2**52
-    drawn = (
-        _with_centres(positions, centres=centres)
-        .select("point", (cost * F.col("count") / -F.log(luck)).alias("odds"))
-        .orderBy(F.desc("odds"), "point")
-        .first()
-    )
+    odds = cost * F.col("count") / -F.log(luck)
+    drawn = positions.select("point", odds.alias("odds")).orderBy(F.desc("odds"), "point").first()
     return np.array(drawn.point) if drawn and drawn.odds > 0 else None
 
 
@@ -64,13 +53,12 @@ def _assess(positions: DataFrame, centres: np.ndarray, previous: np.ndarray) ->
     weight = F.col("count")
     sums = (F.sum(F.floor(F.col("point")[axis] / _GRAIN + 0.5).cast("decimal(13)") * weight) for axis in geo.AXES)
     zones = sorted(
-        _with_centres(positions, centres=centres, previous=previous)
-        .select("*", _zone("centres").alias("zone"), _zone("previous").alias("previous_zone"))
-        .groupBy("zone")
+        positions.withColumns({"costs": _costs(centres), "previous_costs": _costs(previous)})
+        .groupBy(_nearest("costs").alias("zone"))
         .agg(
             F.array(*(total.cast("double") / F.sum(weight) * _GRAIN for total in sums)).alias("mean"),
-            F.sum(weight * _cost(F.get("centres", "zone"))).alias("cost"),
-            F.sum(weight * _cost(F.get("centres", "previous_zone"))).alias("previous_cost"),
+            F.sum(weight * F.array_min("costs")).alias("cost"),
+            F.sum(weight * F.get("costs", _nearest("previous_costs"))).alias("previous_cost"),
         )
         .collect()
     )
@@ -98,10 +86,10 @@ def assign_zones(devices: DataFrame, zones: int) -> DataFrame:
     point = geo.point_at(F.col("latitude"), F.col("longitude"), radius=1.0)
     points = materialize(devices.where(F.col("latitude").isNotNull()).select("prod_name", point.alias("point")))
     centres, means = _settle(materialize(points.groupBy("point").count()), zones)
-    x, y, z = (F.get("means", "zone")[axis] for axis in range(3))
+    x, y, z = (F.get(constant(means.tolist(), "ARRAY<ARRAY<DOUBLE>>"), "zone")[axis] for axis in range(3))
     return (
-        _with_centres(points, centres=centres, means=means)
-        .withColumn("zone", _zone("centres"))
+        points.withColumn("costs", _costs(centres))
+        .withColumn("zone", _nearest("costs"))
         .select(
             "prod_name",
             "zone",

@@ -72,6 +72,12 @@ def test_a_value_is_carried_across_slices_that_have_none(spark, as_if_huge):
     assert_same_rows(result.select("id", "last"), [(n, "only" if n > 3 else None) for n in range(500)])
 
 
+def test_a_group_with_tens_of_thousands_of_cuts_is_still_planned(spark, as_if_huge):
+    rows = spark.range(200_000).selectExpr("id DIV 199000 AS key", "id")
+    numbered = ordered.over_groups(rows, ["key"], ["id"], place=ordered.count_before())
+    assert numbered.where("place = id % 199000").count() == 200_000
+
+
 def test_median_is_the_lower_middle_value(spark, as_if_huge):
     rows = [*random_rows(), ("even", 0, 1, 1), ("even", 0, 2, 2), ("unmeasured", 0, 1, None)]
     values = defaultdict(list)
