@@ -1,7 +1,7 @@
 """Exact nearest-neighbour search on the sphere that copes with crowds.
 
 Targets are summarised per cell of a grid. A query keeps only the cells that could beat the best target it has seen.
-Sparse cells are then searched point by point, while crowded ones are cut into finer cells and judged again. A depot
+Sparse cells are then searched point by point, while crowded ones are cut into finer cells and weighed again. A depot
 with a million devices therefore costs a query a few more levels, not a million comparisons.
 """
 
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import geo
 from fleetlens.operators.joins import balanced_join
-from fleetlens.sources.scratch import materialize_and_count
+from fleetlens.sources.scratch import materialize, materialize_and_count
 
 # A power of two, so that finer cells nest exactly in coarser ones despite rounding.
 REFINEMENT = 4
+# A cell with at most this many targets is searched rather than refined. It only affects speed.
+SPARSE_CELL_TARGETS = 64
 _FINEST_SIDE_M = 0.001
+_QUERY = ("group", "point")
 
 
 def with_cells_in_reach(points: DataFrame, reach: float, name: str) -> DataFrame:
@@ -34,55 +37,64 @@ def gap_to_cell() -> Column:
     return geo.gap_to_box(F.col("point"), F.col("low"), F.col("high"))
 
 
-def best_in_reach(
-    queries: DataFrame, targets: DataFrame, metres: float, cost: Callable[[Column], Column], cell_size: int = 64
-) -> DataFrame:
+def _summarise_cells(targets: DataFrame, may_refine: bool) -> DataFrame:
+    """Per cell: the box around its targets, whether they are too many to search, and the one with the smallest name."""
+    return targets.groupBy("group", "parent", "cell").agg(
+        ((F.count("*") > SPARSE_CELL_TARGETS) & F.lit(may_refine)).alias("crowded"),
+        F.min("name").alias("name"),
+        F.min_by("target", "name").alias("target"),
+        *geo.bounding_box(F.col("target")),
+    )
+
+
+def _prune_cells(probed_cells: DataFrame, achieved: Column, possible: Column) -> DataFrame:
+    """Update each query's ``best``. Keep the cells that are still ``open`` to beating it, and the one that holds it."""
+    return (
+        probed_cells.withColumns({"possible": possible, "best": F.least("best", achieved)})
+        .where(F.col("possible").isNotNull())
+        .withColumn("best", F.min("best").over(Window.partitionBy(*_QUERY)))
+        .withColumn("open", F.col("best").isNull() | (F.col("possible") < F.col("best")))
+        .where(F.col("open") | (F.col("possible") == F.col("best")))
+        .select(*_QUERY, "cell", "crowded", "open", "best")
+    )
+
+
+def best_in_reach(queries: DataFrame, targets: DataFrame, metres: float, cost: Callable[[Column], Column]) -> DataFrame:
     """For each distinct query (``group``, ``point``), the best target of that group within ``metres``.
 
     Targets have a ``group``, ``point`` and ``name``. The best has the lowest cost, then the smallest name; the cost
     is a function of the distance in metres that never falls. The result adds ``cost`` and ``name`` to the queries
-    that have such a target. ``cell_size`` only affects speed.
+    that have such a target.
     """
     reach = geo.chord_of_arc(metres)
-    query = ["group", "point"]
-    targets = targets.groupBy("group", F.col("point").alias("target")).agg(F.min("name").alias("name"))
 
     def merit(chord: Column) -> Column:
         return F.when(chord <= reach, F.struct(cost(geo.arc_of_chord(chord)).alias("cost"), "name"))
 
-    achieved = merit(geo.chord_between(F.col("point"), F.col("target")))
-    possible = merit(gap_to_cell())
+    achieved, possible = merit(geo.chord_between(F.col("point"), F.col("target"))), merit(gap_to_cell())
+    needs_refining = F.col("open") & F.col("crowded")
     side = 2 * reach
-    parent_side = side
-    probes = with_cells_in_reach(queries.select(*query).distinct(), reach, "parent").withColumn("best", F.lit(None))
+    probes = with_cells_in_reach(queries.select(*_QUERY).distinct(), reach, "parent").withColumn("best", F.lit(None))
+    targets = (
+        targets.groupBy("group", F.col("point").alias("target"))
+        .agg(F.min("name").alias("name"))
+        .withColumn("parent", geo.cell_of(F.col("target"), side))
+    )
     found, unsettled = [], True
     while unsettled:
-        placed = targets.withColumn("cell", geo.cell_of(F.col("target"), side))
-        cells = placed.groupBy("group", geo.cell_of(F.col("target"), parent_side).alias("parent"), "cell").agg(
-            ((F.count("*") > cell_size) & F.lit(side > _FINEST_SIDE_M)).alias("crowded"),
-            F.min("name").alias("name"),
-            F.min_by("target", "name").alias("target"),
-            *geo.bounding_box(F.col("target")),
-        )
-        judged = (
-            balanced_join(probes, cells, ["group", "parent"])
-            .select(*query, "cell", "crowded", possible.alias("possible"), F.least("best", achieved).alias("own_best"))
-            .where(F.col("possible").isNotNull())
-            .withColumn("best", F.min("own_best").over(Window.partitionBy(*query)))
-            .withColumn("open", F.col("best").isNull() | (F.col("possible") < F.col("best")))
-            .where(F.col("open") | (F.col("possible") == F.col("best")))
-            .select(*query, "cell", "crowded", "open", "best")
-        )
-        judged, unsettled = materialize_and_count(judged, F.col("open") & F.col("crowded"))
-        sparse = judged.where(F.col("open") & ~F.col("crowded"))
-        found.append(balanced_join(sparse, placed, ["group", "cell"]).select(*query, achieved.alias("best")))
-        found.append(judged.select(*query, "best"))
-        probes = judged.where(F.col("open") & F.col("crowded")).select(*query, F.col("cell").alias("parent"), "best")
-        parent_side, side = side, side / REFINEMENT
+        targets = materialize(targets.withColumn("cell", geo.cell_of(F.col("target"), side)))
+        probed_cells = balanced_join(probes, _summarise_cells(targets, side > _FINEST_SIDE_M), ["group", "parent"])
+        kept, unsettled = materialize_and_count(_prune_cells(probed_cells, achieved, possible), needs_refining)
+        searched = balanced_join(kept.where(F.col("open") & ~F.col("crowded")), targets, ["group", "cell"])
+        found += [kept.select(*_QUERY, "best"), searched.select(*_QUERY, achieved.alias("best"))]
+        probes = kept.where(needs_refining).select(*_QUERY, F.col("cell").alias("parent"), "best")
+        targets = targets.drop("parent").withColumnRenamed("cell", "parent")
+        targets = balanced_join(targets, probes.select("group", "parent").distinct(), ["group", "parent"], "left_semi")
+        side /= REFINEMENT
     return (
         reduce(DataFrame.unionByName, found)
         .where(F.col("best").isNotNull())
-        .groupBy(*query)
+        .groupBy(*_QUERY)
         .agg(F.min("best").alias("best"))
-        .select(*query, "best.*")
+        .select(*_QUERY, "best.*")
     )
