@@ -19,7 +19,7 @@ from fleetlens.operators.joins import balanced_join
 from fleetlens.plans.fleet import Fleet
 from fleetlens.plans.ingest.next_run import read_registry
 from fleetlens.plans.reporting.reports import publish_report
-from fleetlens.sources import registry_export
+from fleetlens.sources import files, registry_export
 from fleetlens.sources.registry_api import LIST_PATHS, HttpRegistry, Registry, fetch
 from fleetlens.sources.schemas import INPUT_SCHEMAS
 from fleetlens.sources.scratch import materialize, materialize_and_count, output_folder
@@ -59,7 +59,7 @@ class Crawl:
         (last_id,) = self.responses().agg(F.max("response_id")).first()
         first_id = (((last_id or 0) >> _WAVE_SHIFT) + 1) << _WAVE_SHIFT
         numbered = answers.select((F.monotonically_increasing_id() + first_id).alias("response_id"), "*")
-        numbered.write.parquet(f"{self._folder}/registry_responses.parquet", mode="append")
+        files.append_parquet(numbered, f"{self._folder}/registry_responses.parquet")
 
     def fetch_lists(self) -> None:
         """Store each missing list whole or not at all, since a lost page would silently drop devices."""

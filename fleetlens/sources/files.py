@@ -1,6 +1,8 @@
 """The few file-system calls that Spark's readers and writers lack. They work on any Hadoop-compatible storage."""
 
-from pyspark.sql import SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, SparkSession
 
 # The file that says a write is complete, and the option that writes it even where a cluster has turned it off.
 SUCCESS_MARKER = "_SUCCESS"
@@ -30,6 +32,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def append_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Add files to a Parquet folder, and only these.
+
+    Writes stage their files under an attempt number that is normally always 0, and publish whatever they find there,
+    including what a killed run left behind. A number of its own keeps this write apart.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    rows.write.options(**MARK_SUCCESS, **attempt).partitionBy(*partition_by).parquet(folder, mode="append")
+
+
 class OwnFolders:
     """Remembers which folders this run creates, and refuses to remove any other."""
 

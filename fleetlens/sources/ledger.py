@@ -22,7 +22,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, partition: str, partition_value: Column):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._key = key
         self._partition = partition
         self._partition_value = partition_value
@@ -35,18 +35,18 @@ class Ledger:
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return files.exists(self._spark, f"{self._path}/{files.SUCCESS_MARKER}")
+        return files.exists(self._spark, f"{self.path}/{files.SUCCESS_MARKER}")
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows with their partition and ``load_id``. Partitions left out are not even listed."""
-        stored = set(files.names_in(self._spark, self._path))
+        stored = set(files.names_in(self._spark, self.path))
         if partitions is None:
-            paths = [self._path] if stored else []
+            paths = [self.path] if stored else []
         else:
-            paths = [f"{self._path}/{name}" for name in stored & {f"{self._partition}={value}" for value in partitions}]
+            paths = [f"{self.path}/{name}" for name in stored & {f"{self._partition}={value}" for value in partitions}]
         if not paths:
             return self._empty
-        return self._spark.read.schema(self._empty.schema).option("basePath", self._path).parquet(*paths)
+        return self._spark.read.schema(self._empty.schema).option("basePath", self.path).parquet(*paths)
 
     def records(self) -> DataFrame:
         """All records, with just their declared columns."""
@@ -69,17 +69,12 @@ class Ledger:
         load_id = load_id or uuid.uuid4().hex
         identity = [self._key] if by_key_alone else [self._key, self._partition]
         new = self._partitioned(records).dropDuplicates(identity)
-        if files.exists(self._spark, self._path):
+        if files.exists(self._spark, self.path):
             # Not an anti-join, which Catalyst could move in front of the removal of copies.
             stored = self.around(records, self._key, in_any_partition=by_key_alone).select(*identity, "load_id")
             new = new.join(stored, identity, "left").where(F.col("load_id").isNull())
-        (
-            new.withColumn("load_id", F.lit(load_id))
-            .select(self._empty.columns)
-            .sortWithinPartitions(self._partition, self._key)
-            .write.options(**files.MARK_SUCCESS)
-            .parquet(self._path, mode="append", partitionBy=self._partition)
-        )
+        new = new.withColumn("load_id", F.lit(load_id)).select(self._empty.columns)
+        files.append_parquet(new.sortWithinPartitions(self._partition, self._key), self.path, self._partition)
         return load_id
 
 

@@ -40,14 +40,14 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._own = files.OwnFolders(spark)
 
     def _all(self) -> list[Version]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(self._spark, self._path)))
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(self._spark, self.path)))
         return [
             Version(
-                path=f"{self._path}/{name[0]}",
+                path=f"{self.path}/{name[0]}",
                 number=int(name["number"]),
                 batch_id=int(name["batch"]) if name["batch"] else None,
                 is_full=not name["changes"],
@@ -68,7 +68,7 @@ class Versions:
     def require_live(self) -> list[Version]:
         live = self.live()
         if not live:
-            raise MissingInputError(f"Nothing has been published at {self._path}.")
+            raise MissingInputError(f"Nothing has been published at {self.path}.")
         return live
 
     def superseded(self) -> list[str]:
@@ -81,7 +81,7 @@ class Versions:
         expired = self.superseded() if is_full else []
         number = max((version.number for version in self._all()), default=0) + 1
         suffix = ("" if batch_id is None else f"-batch{batch_id}") + ("" if is_full else "-changes")
-        path = self._own.claim(f"{self._path}/v{number:08d}{suffix}")
+        path = self._own.claim(f"{self.path}/v{number:08d}{suffix}")
         writer.options(**files.MARK_SUCCESS).save(path)
         logger.info("Published %s", path)
         for old_path in expired:

@@ -1,6 +1,7 @@
 """Keep the link history and the fleet report current.
 
 The state is one row per pair. It never expires, because no event ends a link and a late message can still move one.
+The registry is taken to stand still: when it has changed, start the job on a new output folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -72,7 +72,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         path = folder / f"{table}.parquet"
         path.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[table]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(pa.Table.from_pylist(rows, schema), path / "_incomplete")
+        (path / "_incomplete").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

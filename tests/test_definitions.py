@@ -1,7 +1,6 @@
 """Every job returns what its SQL definition says."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +8,7 @@ from fleetlens.jobs import offline_jobs
 from fleetlens.sql_definitions import defined_names
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
 from tests.support.plans import AS_IF_HUGE
+from tests.support.sweeps import sweep
 
 JOBS = offline_jobs()
 # The loaded modem field may be spelt in any equivalent way, so it is compared by value below.
@@ -21,10 +21,7 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def checks(request, spark, sample_fleet, awkward_fleet, empty_fleet):
-    """Run the selected cases side by side, because one small job leaves most cores idle.
-
-    The awkward fleet takes the code paths for large data, and empty tables must give an empty result.
-    """
+    """The awkward fleet takes the code paths for large data, and empty tables must give an empty result."""
     as_if_huge = spark.newSession()
     for key, value in AS_IF_HUGE.items():
         as_if_huge.conf.set(key, value)
@@ -36,10 +33,7 @@ def checks(request, spark, sample_fleet, awkward_fleet, empty_fleet):
             session, data_dir = (as_if_huge, awkward_fleet) if fleet == "awkward" else (spark, sample_fleet)
             assert_matches_definition(JOBS[name](session, data_dir), name, data_dir)
 
-    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
-    with ThreadPoolExecutor(5) as pool:
-        yield {case: pool.submit(check, *case) for case in selected}
-        pool.shutdown(cancel_futures=True)
+    yield from sweep(request, check)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

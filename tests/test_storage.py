@@ -68,6 +68,14 @@ def test_a_ledger_never_changes_or_repeats_a_record(spark, tmp_path):
     assert {Path(file).parent.name for file in ledger.around(batch, "seq").inputFiles()} == {f"week={at(7).date()}"}
 
 
+def test_files_that_a_killed_load_left_behind_are_not_published(spark, tmp_path):
+    batch = frame(spark, [(1, at(), "once")], MESSAGE)
+    batch.write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0001_m_000000" / f"week={at().date()}"))
+    ledger = message_ledger(spark, str(tmp_path), MESSAGE)
+    ledger.add(batch)
+    assert_same_rows(ledger.records(), batch)
+
+
 def test_csv_quotes_only_where_needed_and_reads_back(spark, tmp_path):
     fields = {
         **{text: text for text in ("#a", " a ", "\t", "a\\b", "é😀", "a\0b", "'", ",")},

@@ -1,6 +1,8 @@
 """Streams reach the defined result whatever the arrival order, the batches and the stops in between."""
 
-from itertools import count
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,46 +15,65 @@ from fleetlens.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.support.fleets import at, detail, payload, sensor, thing, update, write_tables
+from tests.support.sweeps import sweep
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+# Sessions add up counts, so they are also stopped after their last write, which a replay must not repeat.
+STOPS = [*((name, 1) for name in STREAMS), ("stream_link_sessions", 2)]
 
 
-def stop_after_write(monkeypatch, number: int) -> None:
-    """Make a job fail right after its n-th write, before its checkpoint knows of it."""
-    writes = count(1)
+@pytest.fixture(scope="module")
+def writes_left():
+    """Per output folder, how many more writes succeed. The job fails right after the last, before its checkpoint."""
+    countdowns = {}
 
     def failing(write):
-        def write_then_stop(*args, **kwargs):
-            result = write(*args, **kwargs)
-            if next(writes) == number:
-                raise RuntimeError("stopped by the test")
+        def write_then_stop(table, *args, **kwargs):
+            result = write(table, *args, **kwargs)
+            folder = table.path.rpartition("/")[0]
+            if folder in countdowns:
+                countdowns[folder] -= 1
+                if countdowns[folder] == 0:
+                    raise RuntimeError("stopped by the test")
             return result
 
         return write_then_stop
 
-    monkeypatch.setattr(Versions, "write", failing(Versions.write))
-    monkeypatch.setattr(Ledger, "add", failing(Ledger.add))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Versions, "write", failing(Versions.write))
+        patch.setattr(Ledger, "add", failing(Ledger.add))
+        yield countdowns
 
 
-@pytest.mark.parametrize(("name", "last_write"), [*((name, 1) for name in STREAMS), ("stream_link_sessions", 2)])
-def test_shuffled_batches_with_a_stop_between_writes(spark, monkeypatch, tmp_path, name, last_write):
-    job, output_dir, pace = STREAMS[name], str(tmp_path / "out"), Pace(files_per_batch=1)
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory, writes_left):
+    """Deliver a shuffled fleet in three batches, and stop the job in the middle of the second."""
+    root, pace = tmp_path_factory.mktemp("streams"), Pace(files_per_batch=1)
     tables = awkward_tables(seed=2)
     streamed = {table: tables.pop(table) for table in ("payloads", "payload_lines", "thing_updates")}
     parts = [{table: rows[part::3] for table, rows in streamed.items()} for part in range(3)]
-    data_dir = write_tables(tmp_path, **tables, **parts[0])
-    assert_matches_definition(job(spark, data_dir, output_dir, pace=pace), name, data_dir)
 
-    write_tables(tmp_path, **parts[1])
-    write_tables(tmp_path, **parts[2])
-    with monkeypatch.context() as patch:
-        stop_after_write(patch, last_write)
+    def check(name: str, writes: int) -> None:
+        folder = root / f"{name}-{writes}"
+        data_dir, output_dir = write_tables(folder, **tables, **parts[0]), str(folder / "out")
+        run = partial(STREAMS[name], spark, data_dir, output_dir, pace=pace)
+        assert_matches_definition(run(), name, data_dir)
+        write_tables(folder, **parts[1])
+        write_tables(folder, **parts[2])
+        writes_left[output_dir] = writes
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job(spark, data_dir, output_dir, pace=pace)
-    assert_matches_definition(job(spark, data_dir, output_dir, pace=pace), name, data_dir)
+            run()
+        assert_matches_definition(run(), name, data_dir)
+
+    yield from sweep(request, check)
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("case", STOPS, ids=lambda case: f"{case[0]}-{case[1]}")
+def test_shuffled_batches_with_a_stop_between_writes(interrupted_runs, case):
+    interrupted_runs[case].result()
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Deliver more rows to a job and return its result."""
@@ -119,3 +140,22 @@ def test_updates_without_id_are_quarantined(spark, feed, tmp_path):
     (reject,) = quarantine_in(spark, str(tmp_path / "out")).records().collect()
     assert reject[:3] == ("thing_updates", 1, "no_key")
     assert "muvtx_021_" in reject.raw
+
+
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir, output_dir = write_tables(tmp_path, payloads=[payload(1, "S", "A", at(0))]), str(tmp_path / "out")
+    versions = Versions(spark, f"{output_dir}/device_state")
+
+    def wait_for_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(versions.live()) < count and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(devices.stream_device_state, spark, data_dir, output_dir, pace=Pace(every="1 second"))
+        wait_for_batches(1)
+        write_tables(tmp_path, payloads=[payload(2, "S", "A", at(1))])
+        wait_for_batches(2)
+        (query,) = spark.streams.active
+        query.stop()
+        assert rows_of(job.result().select("last_seq")) == [(2,)]
