@@ -12,7 +12,6 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,8 +126,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first upsert."""
-        parts = [self._spark.read.schema(self._schema).parquet(version.path) for version in self._versions.live()]
-        return self._apply(parts[0], parts[1:]) if parts else empty_table(self._spark, self._schema)
+        paths = [version.path for version in self._versions.live()]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema)
+        rows = reader.parquet(paths[0])
+        return self._apply(rows, self._newest(reader.parquet(*paths[1:]))) if paths[1:] else rows
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all stored rows of the given keys, and insert the keys that are new."""
@@ -136,15 +139,14 @@ class KeyedTable:
         live = self._versions.live()
         rewrite = len(live) > self._max_change_sets
         if rewrite:
-            rows = self._apply(self.read(), [rows])
+            rows = self._apply(self.read(), rows)
         self._versions.write(rows.write.format("parquet"), is_full=rewrite or not live, batch_id=batch_id)
 
-    def _apply(self, rows: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
-        if not change_sets:
-            return rows
-        changed = change_sets[0]
-        if len(change_sets) > 1:
-            numbered = (change.withColumn("_order", F.lit(order)) for order, change in enumerate(change_sets))
-            newest = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_order")))
-            changed = reduce(DataFrame.unionByName, numbered).withColumn("_order", newest).where("_order = 1")
+    def _newest(self, change_sets: DataFrame) -> DataFrame:
+        """Each key's rows from the last change set that has it. Folder names sort in the order of writing."""
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_folder")))
+        return change_sets.withColumn("_folder", folder).withColumn("_age", age).where("_age = 1")
+
+    def _apply(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return rows.join(changed, self._key, "left_anti").select(rows.columns).union(changed.select(rows.columns))

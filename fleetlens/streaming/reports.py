@@ -54,8 +54,9 @@ def stream_fleet_report(
     table, csv = Versions(spark, f"{job.folder}/report"), Versions(spark, f"{job.folder}/things")
 
     def publish() -> None:
-        rows = report.assemble(things, sensors, live_links.read())
-        csv.write(csv_writer(spark.read.schema(rows.schema).parquet(table.write(rows.write.format("parquet")))))
+        rows = report.assemble(things, sensors, materialize(live_links.read()))
+        stored = spark.read.schema(rows.schema).parquet(table.write(rows.write.format("parquet")))
+        csv.write(csv_writer(stored))
 
     def store(changed: DataFrame, batch_id: int) -> None:
         live_links.update(changed, batch_id)
