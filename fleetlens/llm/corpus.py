@@ -57,7 +57,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.vocabulary, **sums})
 
 
-def term_totals(docs: DataFrame, **weights: Column) -> DataFrame:
+def term_totals(docs: DataFrame, /, **weights: Column) -> DataFrame:
     """Every ``term``, with the sum of each non-null weight over the documents that hold it."""
     rows = docs.select(whole_text().alias("text"), *(value.cast("double").alias(n) for n, value in weights.items()))
     schema = ", ".join(["term STRING", *(f"{name} DOUBLE" for name in weights)])
