@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import binary_array, offsets_of, ranges, slices
 from fleetlens.llm.corpus import ids_and_texts
 from fleetlens.llm.packing_plan import Layout, plan_packing
-from fleetlens.llm.tokens import Encoder, load_encoder
+from fleetlens.llm.tokens import ENCODE_BYTES, Encoder, load_encoder
 from fleetlens.operators.ordered import count_before, over_groups
 from fleetlens.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ _PLACES = pa.schema(dict.fromkeys(["length", "first_rank", "n_places", "first_se
 
 
 def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 4 << 20):
+    for batch in slices(batches, ENCODE_BYTES):
         ids, n_tokens = encoder.encode(batch["text"])
         n_pieces = -(-n_tokens // capacity)
         rows = np.repeat(np.arange(len(batch)), n_pieces)

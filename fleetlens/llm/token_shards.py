@@ -5,6 +5,7 @@ A store is a folder with the files in ``shards`` and a Parquet ``manifest`` that
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,29 +13,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import binary_array, offsets_of, portions, slices
+from fleetlens.llm.batches import binary_array, offsets_of, portions, run_bounds, slices
 from fleetlens.llm.corpus import ids_and_texts, shuffle_partitions
 from fleetlens.llm.shard_file import DOCUMENT, ShardReader, write_shard
 from fleetlens.llm.storage import create_file, file_name, new_folder, open_for_ranges
-from fleetlens.llm.tokens import Encoder, load_encoder
+from fleetlens.llm.tokens import ENCODE_BYTES, Encoder, load_encoder
 from fleetlens.sources.files import uri_of
 from fleetlens.sources.scratch import materialize
 
 READ_TOKENS = 1 << 18
 
 
-def _shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, shard_tokens: int) -> Iterator[list[np.ndarray]]:
-    """Gather whole documents into shards: their entries and their ids."""
-    held = []
-    for batch in slices(batches, 2 * shard_tokens):
+def _shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, shard_tokens: int) -> Iterator[tuple]:
+    """Deal whole documents into shards of similar size: their entries and their ids."""
+    for batch in slices(batches, ENCODE_BYTES):
         ids, lengths = encoder.encode(batch["text"])
-        doc_ids = batch["doc_id"]
-        held.append((np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_valid(), lengths], dtype=DOCUMENT), ids))
-        if sum(len(ids) for _, ids in held) >= shard_tokens:
-            yield list(map(np.concatenate, zip(*held)))
-            held = []
-    if held:
-        yield list(map(np.concatenate, zip(*held)))
+        doc_ids, bounds = batch["doc_id"], offsets_of(lengths)
+        documents = np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_valid(), lengths], dtype=DOCUMENT)
+        n_shards = max(round(len(ids) / shard_tokens), 1)
+        for first, last in pairwise(run_bounds(bounds[:-1] * n_shards // len(ids))):
+            yield documents[first:last], ids[bounds[first] : bounds[last]]
 
 
 def _write(batches: Iterator[pa.RecordBatch], uri: str, encoder: Encoder, size: int) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 import json
 import os
 from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,15 +12,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetlens.errors import MissingSettingError
-from fleetlens.llm.batches import offsets_of, ranges
+from fleetlens.llm.batches import binary_array, offsets_of
 from fleetlens.llm.words import words_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 # How ids are stored as bytes.
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 750_000
+MAX_REMEMBERED_BYTES = 24 << 20
+# How much text to encode at a time. Every call passes over the remembered words, so few large calls are best.
+ENCODE_BYTES = 16 << 20
 
 # The steps of tokenizers that fold case and split letters from white space and punctuation before anything else.
 _WORDWISE_NORMALIZERS = [
@@ -29,12 +31,16 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORDWISE_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 _CLOSING_MARKS = '.,;:!?)"#$%&*'
 
@@ -46,11 +52,13 @@ def default_tokenizer_file() -> str:
 
 
 def _is_wordwise(definition: dict) -> bool:
-    normalizers = (definition["normalizer"] or {}).get("normalizers")
-    splits = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])[:1]
     added = (token["content"] for token in definition["added_tokens"])
-    are_tags = all(content.startswith("<") and content.split() == [content] for content in added)
-    return normalizers == _WORDWISE_NORMALIZERS and splits == [_WORDWISE_SPLIT] and are_tags
+    return (
+        (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and all(content.startswith("<") and content.split() == [content] for content in added)
+    )
 
 
 def _stems_and_marks(words: pa.Array) -> pa.DictionaryArray:
@@ -61,6 +69,51 @@ def _stems_and_marks(words: pa.Array) -> pa.DictionaryArray:
     return pa.concat_arrays([stems, marks]).dictionary_encode()
 
 
+class _Worker:
+    """A tokenizer, and the ``ids`` of each ``word`` that it has been asked about. Ids are passed as bytes."""
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model_only = Tokenizer(self._tokenizer.model)
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[n for token, n in self._tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_spellings = {letter: as_bytes(letter)[0][0] for letter in _LATIN_LETTERS if not letter.isascii()}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([array("I", encoding.ids).tobytes() for (encoding,) in encodings], pa.binary())
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Lower-case Latin letters need no normalising or splitting, which take most of the tokenizer's time."""
+        spelled = " ".join(stems.to_numpy(zero_copy_only=False))
+        for letter, spelling in self._byte_spellings.items():
+            spelled = spelled.replace(letter, spelling)
+        words, ids = spelled.split(), array("I")
+        for start in range(0, len(words), 256):
+            ids.fromlist(self._model_only.encode_batch_fast([words[start : start + 256]], is_pretokenized=True)[0].ids)
+        ids = np.array(ids, np.uint32)
+        return binary_array(ids, np.append(0, np.flatnonzero(self._ends_word.take(ids)) + 1))
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are remembered while there is room."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        is_stem = pc.match_substring_regex(new, f"^[{_LATIN_LETTERS.lower()}]+$")
+        stems, others = new.filter(is_stem), new.filter(pc.invert(is_stem))
+        ids = [self._encode_stems(stems), self.encode_texts(others)]
+        learned = pa.table({"word": pa.concat_arrays([stems, others]), "ids": pa.concat_arrays(ids)})
+        if len(learned) and self._known.nbytes + learned.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+        answers = pa.concat_tables([known, learned]).combine_chunks()
+        return answers["ids"].take(pc.index_in(words, answers["word"])).combine_chunks()
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Encodes texts inside tasks, without special tokens but with ``end_id`` after each text.
@@ -73,48 +126,27 @@ class Encoder:
     is_wordwise: bool
     worker_state: Broadcast
 
-    def _ask(self, texts: list[str]) -> Iterator[bytes]:
-        state = self.worker_state.value
-        if "tokenizer" not in state:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        for start in range(0, len(texts), 256):
-            for encoding in state["tokenizer"].encode_batch_fast(texts[start : start + 256], add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        remembered = self.worker_state.value["words"]
-        answers = list(map(remembered.get, words))
-        unknown = [place for place, answer in enumerate(answers) if answer is None]
-        for place, answer in zip(unknown, self._ask([words[place] for place in unknown])):
-            answers[place] = answer
-            if len(remembered) < MAX_REMEMBERED_WORDS and len(answer) <= 16 * ID_TYPE.itemsize:
-                remembered[words[place]] = answer
-        return answers
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one text after another, and how many each has."""
+        state = self.worker_state.value
+        if "worker" not in state:
+            state["worker"] = _Worker(state["definition"])
         if self.is_wordwise:
             words = words_of(texts)
-            parts = _stems_and_marks(words.vocabulary)
-            answers = pa.array(self._recall(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-            halves, n_words = answers.take(parts.indices), len(words.vocabulary)
-            known_ids, bounds = _flatten(pc.binary_join_element_wise(halves[:n_words], halves[n_words:], b""))
-            lengths = np.diff(bounds)[words.codes]
-            ids = known_ids[ranges(bounds[words.codes], lengths)]
-            bounds = offsets_of(lengths)[offsets_of(words.per_text())]
+            parts, n_words = _stems_and_marks(words.vocabulary.cast(pa.string())), len(words.vocabulary)
+            halves = state["worker"].encode_words(parts.dictionary).take(parts.indices)
+            ids_by_word = pc.binary_join_element_wise(halves[:n_words], halves[n_words:], b"")
+            ids, word_bounds = _flatten(ids_by_word.take(words.codes))
+            bounds = word_bounds[offsets_of(words.per_text())]
         else:
-            ids, bounds = _flatten(pa.array(self._ask(texts.to_pylist()), pa.binary()))
+            ids, bounds = _flatten(state["worker"].encode_texts(texts))
         return np.insert(ids, bounds[1:], self.end_id).astype(ID_TYPE, copy=False), np.diff(bounds) + 1
 
 
 def load_encoder(spark: SparkSession, end_id: int, tokenizer_file: str | None = None) -> Encoder:
     """Read a local tokenizer file and broadcast it, so that executors need no copy of it."""
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    state = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+    state = spark.sparkContext.broadcast({"definition": definition})
     return Encoder(end_id, _is_wordwise(json.loads(definition)), state)
 
 

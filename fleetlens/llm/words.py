@@ -22,7 +22,7 @@ class Words:
     n_texts: int
 
     def per_text(self) -> np.ndarray:
-        return np.bincount(self.rows, minlength=self.n_texts)
+        return np.diff(np.searchsorted(self.rows, np.arange(self.n_texts + 1)))
 
     def distinct(self) -> "Words":
         """Each word once per text."""
