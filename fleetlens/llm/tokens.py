@@ -82,7 +82,7 @@ class _Worker:
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends_word[[n for token, n in self._tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._byte_spellings = {letter: as_bytes(letter)[0][0] for letter in _LATIN_LETTERS if not letter.isascii()}
+        self._byte_spellings = str.maketrans({letter: as_bytes(letter)[0][0] for letter in _LATIN_LETTERS})
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
@@ -91,10 +91,8 @@ class _Worker:
 
     def _encode_stems(self, stems: pa.Array) -> pa.Array:
         """Lower-case Latin letters need no normalising or splitting, which take most of the tokenizer's time."""
-        spelled = " ".join(stems.to_numpy(zero_copy_only=False))
-        for letter, spelling in self._byte_spellings.items():
-            spelled = spelled.replace(letter, spelling)
-        words, ids = spelled.split(), array("I")
+        words, ids = stems.to_numpy(zero_copy_only=False), array("I")
+        words = [word if word.isascii() else word.translate(self._byte_spellings) for word in words]
         for start in range(0, len(words), 256):
             ids.fromlist(self._model_only.encode_batch_fast([words[start : start + 256]], is_pretokenized=True)[0].ids)
         ids = np.array(ids, np.uint32)
