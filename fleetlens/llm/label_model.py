@@ -10,7 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_ITERATIONS = 200
+ITERATIONS = 200
+# At first only the strongest dependencies are admitted, or the tree would absorb the agreement that the label causes.
+# The bar, as a share of the strongest, sinks by this factor in every iteration.
+BAR_DECAY = 0.92
 # The first guess at the label of a text on which nobody votes.
 SILENT_BELIEF = 0.01
 
@@ -60,7 +63,7 @@ def _dependency_tree(evidence: np.ndarray, least: float) -> np.ndarray:
     return parents
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray) -> LabelModel:
+def _maximise(votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray, bar: float) -> LabelModel:
     """The best model, given how many texts of each label show each pattern."""
     totals = weights.sum(axis=1)
     prior = (totals + [1 - SILENT_BELIEF, SILENT_BELIEF]) / (totals.sum() + 1)
@@ -70,8 +73,9 @@ def _maximise(votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray) -> La
     # Counts by the votes of two voters, the label, and the two voters.
     joint = np.array([[total - first - second + both, second - both], [first - both, both]]).clip(0) + 1e-9
     apart = joint.sum(axis=0, keepdims=True) * joint.sum(axis=1, keepdims=True) / joint.sum(axis=(0, 1))
+    evidence = (joint * np.log(joint / apart)).sum(axis=(0, 1, 2))
     # A dependency adds two parameters, and must earn them by the Bayesian information criterion.
-    parents = _dependency_tree((joint * np.log(joint / apart)).sum(axis=(0, 1, 2)), np.log(totals.sum() + 2))
+    parents = _dependency_tree(evidence, max(np.log(totals.sum() + 2), bar * np.triu(evidence, 1).max(initial=0)))
 
     # One imagined vote, split by the voter's belief, and one abstention keep rare voters from extreme rates.
     imagined = np.stack([1 - beliefs, beliefs])
@@ -91,10 +95,8 @@ def fit_label_model(patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray
     beliefs = np.array(beliefs)
     votes = vote_matrix(patterns, len(beliefs))
     chances = (votes * beliefs).max(axis=1, initial=SILENT_BELIEF)
-    for _ in range(MAX_ITERATIONS):
+    for iteration in range(ITERATIONS):
         ones = np.where(np.isnan(labels), chances, labels)
-        model = _maximise(votes, np.stack([1 - ones, ones]) * counts, beliefs)
-        before, chances = chances, model.posterior(patterns)
-        if np.abs(chances - before).max(initial=0) < 1e-5:
-            break
+        model = _maximise(votes, np.stack([1 - ones, ones]) * counts, beliefs, bar=0.5 * BAR_DECAY**iteration)
+        chances = model.posterior(patterns)
     return model

@@ -2,7 +2,7 @@
 
 Lexicons and patterns vote on every training document. A label model weighs the votes into a probability, and a
 linear classifier over votes and terms learns from these probabilities, so that it also picks up words that no voter
-knows. Hand labels are optional: they yield further lexicons, in any language, and anchor the label model.
+knows. Hand labels are optional: they yield a further lexicon, in any language, and anchor the label model.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,22 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.llm.batches import list_array, offsets_of, slices
+from fleetlens.llm.batches import list_array, offsets_of, slices, text_slices
 from fleetlens.llm.corpus import ids_and_texts, term_totals
 from fleetlens.llm.label_model import LabelModel, fit_label_model, vote_matrix
+from fleetlens.llm.shingle_sets import shingle_hashes
 from fleetlens.llm.voters import STANDARD_VOTERS, Voter, cast_votes
 from fleetlens.llm.words import terms_of
 from fleetlens.sources.scratch import materialize
 
 # Bounds the table of vote patterns that the label model is fitted to.
 MAX_VOTERS = 20
-MINED_LEXICONS = 8
+# The mined lexicon gives a voter for each of these numbers of its terms, as one alone may be innocent.
+MINED_QUORUMS = (1, 2, 3)
 MAX_MINED_TERMS = 2000
-# A term is mined if this share of its labelled documents is toxic.
-MINED_PRECISION = 0.75
+# A term is mined if this share of its labelled documents is toxic, and chance would give few terms such evidence.
+MINED_PRECISION, MINED_BY_CHANCE = 0.75, 5
 # The classifier sees the terms that lean towards toxic documents by at least this many nats.
 MAX_FEATURE_TERMS = 20_000
 MIN_FEATURE_EVIDENCE = 3.5
+# The elastic-net penalty on the classifier's weights, against the summed loss.
+PENALTY, L1_SHARE = 0.2, 0.1
 EXAMPLES_PER_TASK = 100_000
 
 
@@ -68,13 +72,25 @@ def _strongest(terms: DataFrame, limit: int) -> list[str]:
     return [row.term for row in terms.orderBy(F.desc("evidence"), "term").limit(limit).select("term").collect()]
 
 
-def mine_lexicons(labelled: DataFrame) -> list[Voter]:
-    """Lexicons of the terms that mark the texts whose ``label`` is 1, beyond what chance gives among so many terms."""
-    totals = materialize(term_totals(labelled, docs=F.lit(1), toxic=F.col("label")))
-    chance = np.log(totals.where("docs >= 3").count() + 1)
-    marks = _leaning_terms(totals).where((F.col("toxic") >= MINED_PRECISION * F.col("docs")) & (F.col("evidence") > chance))
-    terms = _strongest(marks.where("docs >= 3"), MAX_MINED_TERMS)
-    return [Voter(f"mined_{n}", 0.9, terms[n::MINED_LEXICONS]) for n in range(min(MINED_LEXICONS, len(terms)))]
+def _one_per_family(labelled: DataFrame) -> DataFrame:
+    """One of the texts that share their lowest shingle hash, as near copies do. Else their rare words would be mined."""
+
+    @F.arrow_udf("BIGINT")
+    def family(texts: pa.Array) -> pa.Array:
+        sets = (hashes for part in text_slices(texts) for hashes in shingle_hashes(part, shingle_words=5))
+        return pa.array((int(hashes[0] >> 1) if len(hashes) else None for hashes in sets), pa.int64())
+
+    return labelled.withColumn("family", family("text")).groupBy("family", "label").agg(F.min("text").alias("text"))
+
+
+def mine_voters(labelled: DataFrame, voters: Sequence[Voter]) -> list[Voter]:
+    """Voters for new terms that mark the texts whose ``label`` is 1, beyond what chance gives among so many terms."""
+    totals = materialize(term_totals(_one_per_family(labelled), docs=F.lit(1), toxic=F.col("label")))
+    chance = np.log(totals.where("docs >= 3").count() / MINED_BY_CHANCE + 1)
+    marks = _leaning_terms(totals).where(f"docs >= 3 AND toxic >= {MINED_PRECISION} * docs AND evidence > {chance}")
+    known = {term for voter in voters for term in voter.terms}
+    terms = [term for term in _strongest(marks, MAX_MINED_TERMS) if term not in known]
+    return [Voter(f"mined_{quorum}", 0.9, terms, min_terms=quorum) for quorum in MINED_QUORUMS if quorum <= len(terms)]
 
 
 def _vote(batches: Iterator[pa.RecordBatch], voters: Sequence[Voter]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +159,7 @@ def _fit_classifier(examples: DataFrame, n_features: int) -> tuple[np.ndarray, f
     if not n_rows or not 0 < toxic < total:
         return np.zeros(n_features), float(np.log((toxic + 0.01) / (total - toxic + 1))) if n_rows else np.log(0.01)
     learner = LogisticRegression(
-        weightCol="weight", regParam=0.2 / total, elasticNetParam=0.5, standardization=False, maxIter=60, tol=1e-4
+        weightCol="weight", regParam=PENALTY / total, elasticNetParam=L1_SHARE, standardization=False, maxIter=60, tol=1e-4
     )
     fitted = learner.fit(weighted.coalesce(n_rows // EXAMPLES_PER_TASK + 1))
     return fitted.coefficients.toArray(), fitted.intercept
@@ -162,15 +178,15 @@ def train(
     documents, and the classifier is fitted on about ``max_examples`` of them at most. A null label or id labels
     nothing, and an id with several labels is toxic if any says so. Without documents, all scores are low.
     """
-    if len(voters) + MINED_LEXICONS > MAX_VOTERS:
-        raise ValueError(f"At most {MAX_VOTERS - MINED_LEXICONS} voters can be given; merge some.")
+    if len(voters) + len(MINED_QUORUMS) > MAX_VOTERS:
+        raise ValueError(f"At most {MAX_VOTERS - len(MINED_QUORUMS)} voters can be given; merge some.")
     rows = ids_and_texts(docs)
     if labels is None:
         rows = rows.withColumn("label", F.lit(None).cast("double"))
     else:
         known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).cast("double").alias("label")).dropna()
         rows = rows.join(F.broadcast(materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_labels))), "doc_id", "left")
-        voters = [*voters, *mine_lexicons(rows.where("label IS NOT NULL"))]
+        voters = [*voters, *mine_voters(rows.where("label IS NOT NULL"), voters)]
     label_model = _fit_label_model(rows, voters)
     supervision = {"voters": voters, "label_model": label_model}
 

@@ -12,7 +12,7 @@ from fleetlens.llm.words import Words
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes on a text that has one of the lower-case ``terms`` or matches the ``pattern``, which has no look-around.
+    """Votes on a text with ``min_terms`` of the lower-case ``terms``, or a match of a ``pattern`` without look-around.
 
     ``belief`` is a first guess at the share of such texts that are toxic. The label model corrects it.
     """
@@ -21,17 +21,23 @@ class Voter:
     belief: float
     terms: Sequence[str] = ()
     pattern: str | None = None
+    min_terms: int = 1
 
 
 _YOU = r"(?:you|u|ya)"
 
-# Everyday insults and abuse, the turns of phrase that carry them, and two signs of a harmless text.
-STANDARD_VOTERS = (
+# Everyday insults and abuse.
+_INSULTS = (
     Voter("slights", 0.9, "idiot idiots idiotic stupid moron morons imbecile dumb dumbass cretin halfwit".split()),
     Voter("contempt", 0.8, "loser losers pathetic worthless useless clown clowns coward jerk freak".split()),
     Voter("disgust", 0.8, "scum scumbag trash garbage filth vermin disgusting vile repulsive parasite".split()),
     Voter("profanity", 0.8, "fuck fucking fucker shit bullshit asshole bastard bitch prick wanker".split()),
     Voter("foreign_insults", 0.9, "connard crétin abruti salaud arschloch dummkopf trottel idiota imbécil".split()),
+)
+# Those, the turns of phrase that carry them, and two signs of a harmless text.
+STANDARD_VOTERS = (
+    *_INSULTS,
+    Voter("several_insults", 0.95, [term for voter in _INSULTS for term in voter.terms], min_terms=2),
     Voter("threat", 0.9, pattern=rf"(?i)\b(?:kill|hurt|beat|strangle) (?:{_YOU}|yourself)\b|\bhope {_YOU} die\b"),
     Voter("dismissal", 0.8, pattern=rf"(?i)\b(?:shut up|get lost|go to hell|screw {_YOU}|nobody likes {_YOU})\b"),
     Voter("name_calling", 0.6, pattern=rf"(?i)\b{_YOU}(?: are|'re) (?:such|nothing but|a complete|an utter)\b"),
@@ -45,11 +51,10 @@ STANDARD_VOTERS = (
 def cast_votes(texts: pa.Array, terms: Words, voters: Sequence[Voter]) -> np.ndarray:
     """For each non-null text, a number whose bit ``k`` says that voter ``k`` voted."""
     votes = np.zeros(len(texts), np.int64)
-    masks = {}
+    listed = pa.array(sorted({term for voter in voters for term in voter.terms}), pa.string())
+    hits = terms.among(listed).distinct()
     for bit, voter in enumerate(voters):
+        votes[hits.among(pa.array(voter.terms, pa.string())).per_text() >= voter.min_terms] |= 1 << bit
         if voter.pattern:
             votes[np.flatnonzero(pc.match_substring_regex(texts, voter.pattern))] |= 1 << bit
-        masks |= {term: masks.get(term, 0) | 1 << bit for term in voter.terms}
-    hits = terms.among(pa.array(list(masks), pa.string()))
-    np.bitwise_or.at(votes, hits.rows, np.fromiter(masks.values(), np.int64).take(hits.codes))
     return votes
