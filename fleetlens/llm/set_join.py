@@ -58,9 +58,9 @@ class SetJoin:
         def cost(boundary: int) -> float:
             # A small set that may pair with a large one is in the inverted lists too.
             least_listed = float(self.threshold * (boundary + 1))
-            return sum(row.subsets * (row["size"] <= boundary) + row.scans * (row["size"] >= least_listed) for row in costs)
+            return sum(subsets * (size <= boundary) + scans * (size >= least_listed) for size, subsets, scans in costs)
 
-        return min([0, *sorted(row["size"] for row in costs)], key=cost)
+        return min(range(MAX_SMALL_SIZE + 1), key=cost)
 
     def entries(self, boundary: int) -> DataFrame:
         """Every ``signature`` of every ``node``, with its set's ``size`` and ``reach``.
