@@ -1,8 +1,12 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.scratch import materialize
@@ -15,6 +19,8 @@ DEFAULT_SLICE_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 SAMPLES_PER_SLICE = 8
+# These bound what ``in_ranges_of`` collects, and the size of its filter.
+RANGE_BLOCKS, MAX_RANGES = 4096, 32
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -23,6 +29,23 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def in_ranges_of(rows: DataFrame, number: str) -> Column:
+    """A filter for another table that passes all values of an integer column of the rows, and reaches the scan.
+
+    It leaves out the widest gaps between them, so a few stray values do not pull in everything in between.
+    """
+    lowest, highest, count = rows.agg(F.min(number), F.max(number), F.count(number)).first()
+    if not count:
+        return F.lit(False)
+    blocks = [(lowest, highest)]
+    if highest - lowest > 2 * count:
+        block = F.expr(f"{number} DIV {(highest - lowest) // RANGE_BLOCKS + 1}")
+        blocks = sorted(row[1:] for row in rows.dropna(subset=number).groupBy(block).agg(F.min(number), F.max(number)).collect())
+    gaps = sorted(nlargest(MAX_RANGES - 1, ((a[1], b[0]) for a, b in pairwise(blocks)), key=lambda gap: gap[1] - gap[0]))
+    ends = [lowest, *chain.from_iterable(gaps), highest]
+    return F.expr(" OR ".join(f"{number} BETWEEN {low}L AND {high}L" for low, high in zip(ends[::2], ends[1::2])))
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the keys so that adaptive execution can always split a hot key across tasks. Null matches null.
 
@@ -54,6 +77,32 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return balanced_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
 
 
+def hot_keys(tables: Sequence[DataFrame], key: str) -> list[int]:
+    """The hashes of the keys for which joining the tables would give a task more than its slice of rows."""
+    keys = (table.select(F.xxhash64(key).alias("hash"), F.lit(n).alias("table")) for n, table in enumerate(tables))
+    joined_rows = prod(F.greatest(F.count_if(F.col("table") == n), F.lit(1.0)) for n in range(len(tables)))
+    sizes = reduce(DataFrame.union, keys).groupBy("hash").agg(joined_rows.alias("rows"))
+    hottest = sizes.where(F.col("rows") > slice_rows(sizes.sparkSession)).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
+    return [row.hash for row in hottest.collect()]
+
+
+def left_join_all(left: DataFrame, rights: Sequence[DataFrame], key: str, hot: Sequence[int]) -> DataFrame:
+    """Left-join several tables on one key. Null matches null.
+
+    Ordinary keys are partitioned once for all the joins. Only ``hot_keys`` take the longer way that can be split.
+    """
+
+    def join(rows: DataFrame, right: DataFrame) -> DataFrame:
+        return rows.join(right.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+
+    if not hot:
+        return reduce(join, rights, left)
+    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})")
+    ordinary = reduce(join, (table.where(~is_hot) for table in (left, *rights)))
+    split = reduce(partial(left_join_many, keys=[key]), (table.where(is_hot) for table in (left, *rights)))
+    return ordinary.unionByName(split)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
     """Join unaggregated facts to a table with one row per key.
 

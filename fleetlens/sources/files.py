@@ -1,6 +1,7 @@
 """The few file-system calls that Spark's readers and writers lack. They work on any Hadoop-compatible storage."""
 
 import secrets
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def append_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Add files to a Parquet folder, and only these.
 

@@ -1,13 +1,14 @@
 """Append-only tables that hold each record once."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.times import week_of
+from fleetlens.operators.joins import in_ranges_of
 from fleetlens.sources import files
 from fleetlens.sources.tables import empty_table
 
@@ -17,21 +18,33 @@ class Ledger:
 
     Records are identified by their partition and a numeric key, and remember the ``load_id`` that brought them.
     Loading is idempotent, so a load that stopped halfway is finished by running it again. It reads only the stored
-    keys in its own partitions and key range, so its cost does not grow with the table.
+    keys in its own partitions and ranges of keys, so its cost does not grow with the table.
+
+    Where a key can be reused for another record, the columns of ``content`` tell the two apart.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, partition: str, partition_value: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        partition: str,
+        partition_value: Column,
+        content: Sequence[str] = (),
+    ):
         self._spark = spark
         self.path = path
         self._key = key
         self._partition = partition
         self._partition_value = partition_value
+        self._digest = {"digest": F.xxhash64(F.to_json(F.struct(*content)))} if content else {}
         fields = StructType.fromDDL(schema)
         self._columns = fields.names
         self._empty = self._partitioned(empty_table(spark, fields)).withColumn("load_id", F.lit(None).cast("string"))
 
     def _partitioned(self, records: DataFrame) -> DataFrame:
-        return records.select(*self._columns).withColumn(self._partition, self._partition_value)
+        return records.select(*self._columns).withColumns({**self._digest, self._partition: self._partition_value})
 
     def exists(self) -> bool:
         """Whether any load has finished."""
@@ -52,14 +65,24 @@ class Ledger:
         """All records, with just their declared columns."""
         return self.read().select(*self._columns)
 
-    def around(self, records: DataFrame, column: str, *, in_any_partition: bool = False) -> DataFrame:
+    def around(self, records: DataFrame, column: str) -> DataFrame:
         """The stored rows that lie in the partitions of the given records and in their range of a column."""
         extent = records.agg(F.min(column), F.max(column), F.collect_set(self._partition_value))
         lowest, highest, partitions = extent.first()
         kind = extent.schema[0].dataType
         # Bounds are passed as text because a datetime literal would be read in the local time zone.
         bounds = (F.lit(None if bound is None else str(bound)).cast(kind) for bound in (lowest, highest))
-        return self.read(None if in_any_partition else partitions).where(F.col(column).between(*bounds))
+        return self.read(partitions).where(F.col(column).between(*bounds))
+
+    def _near(self, records: DataFrame, in_any_partition: bool = False) -> DataFrame:
+        """The stored rows that may be among the given records."""
+        partitions = None if in_any_partition else records.agg(F.collect_set(self._partition_value)).first()[0]
+        return self.read(partitions).where(in_ranges_of(records, self._key))
+
+    def add_and_list(self, records: DataFrame, load_id: str) -> DataFrame:
+        """Insert the new records, and return those that this load brought, also in an attempt that was stopped."""
+        self.add(records, load_id)
+        return self._near(records).where(F.col("load_id") == load_id).select(*self._columns)
 
     def add(self, records: DataFrame, load_id: str | None = None, *, by_key_alone: bool = False) -> str:
         """Insert the new records, counting copies once, and return the id of the load.
@@ -67,11 +90,11 @@ class Ledger:
         ``by_key_alone`` is for records from another source, which may file a stored record under another partition.
         """
         load_id = load_id or uuid.uuid4().hex
-        identity = [self._key] if by_key_alone else [self._key, self._partition]
+        identity = [self._key] if by_key_alone else [self._key, *self._digest, self._partition]
         new = self._partitioned(records).dropDuplicates(identity)
         if files.exists(self._spark, self.path):
             # Not an anti-join, which Catalyst could move in front of the removal of copies.
-            stored = self.around(records, self._key, in_any_partition=by_key_alone).select(*identity, "load_id")
+            stored = self._near(records, in_any_partition=by_key_alone).select(*identity, "load_id")
             new = new.join(stored, identity, "left").where(F.col("load_id").isNull())
         new = new.withColumn("load_id", F.lit(load_id)).select(self._empty.columns)
         files.append_parquet(new.sortWithinPartitions(self._partition, self._key), self.path, self._partition)
@@ -84,6 +107,6 @@ def message_ledger(spark: SparkSession, path: str, schema: str, time_column: str
 
 
 def quarantine_in(spark: SparkSession, output_dir: str) -> Ledger:
-    """The table of rejected records, with their raw text and the reason."""
+    """The table of rejected records, with their raw text and the reason. Each export may number them anew."""
     schema = "source STRING, record_id BIGINT, reason STRING, raw STRING"
-    return Ledger(spark, f"{output_dir}/quarantine", schema, "record_id", "source", F.col("source"))
+    return Ledger(spark, f"{output_dir}/quarantine", schema, "record_id", "source", F.col("source"), ["reason", "raw"])

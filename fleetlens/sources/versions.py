@@ -4,16 +4,19 @@ Every write goes to a new numbered folder, ``<output>/v00000007``, and counts on
 marker there. Readers take the highest complete number, so they see the old or the new content and never a mixture,
 also on object stores, which cannot rename atomically. One job writes to an output at a time.
 
+Other tools need not know this rule: ``<output>/_manifest`` names the current files, one per line.
+
 A run removes only versions that it wrote itself. Those of earlier runs are left to the storage's retention rules;
 ``Versions.superseded`` lists them.
 """
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,15 +26,21 @@ from fleetlens.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"v(?P<number>[0-9]{8})(?:-batch(?P<batch>[0-9]+))?(?P<changes>-changes)?")
+MANIFEST = "_manifest"
+
+_FOLDER_NAME = re.compile(
+    r"v(?P<number>[0-9]{8})(?:-batch(?P<batch>[0-9]+))?(?P<changes>-changes(?:-since(?P<since>[0-9]+))?)?"
+)
 
 
 @dataclass(frozen=True)
 class Version:
+    """A version replaces those from the number ``since`` on. That is 0 for a full one."""
+
     path: str
     number: int
     batch_id: int | None
-    is_full: bool
+    since: int
 
 
 class Versions:
@@ -49,7 +58,7 @@ class Versions:
                 path=f"{self.path}/{name[0]}",
                 number=int(name["number"]),
                 batch_id=int(name["batch"]) if name["batch"] else None,
-                is_full=not name["changes"],
+                since=int(name["since"] or name["number"]) if name["changes"] else 0,
             )
             for name in names
         ]
@@ -58,10 +67,9 @@ class Versions:
         """The newest complete full version, followed by the complete change sets written since."""
         live = []
         for version in reversed(self._all()):
-            if files.exists(self._spark, f"{version.path}/{files.SUCCESS_MARKER}"):
+            is_replaced = live and version.number >= live[0].since
+            if not is_replaced and files.exists(self._spark, f"{version.path}/{files.SUCCESS_MARKER}"):
                 live.insert(0, version)
-                if version.is_full:
-                    break
         return live
 
     def require_live(self) -> list[Version]:
@@ -73,13 +81,17 @@ class Versions:
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
         live = self.live()
-        return [version.path for version in self._all() if live and version.number < live[0].number]
+        return [version.path for version in self._all() if live and version not in live and version.number < live[-1].number]
 
-    def write(self, writer: DataFrameWriter, *, is_full: bool = True, batch_id: int | None = None) -> str:
-        """Save the next version and return its folder. The version it replaces stays, for readers still on it."""
-        expired = self.superseded() if is_full else []
+    def write(self, writer: DataFrameWriter, *, since: int | None = 0, batch_id: int | None = None) -> str:
+        """Save the next version and return its folder. The version it replaces stays, for readers still on it.
+
+        It replaces the versions from the number ``since`` on: by default all, and with None none.
+        """
+        expired = [] if since is None else self.superseded()
         number = max((version.number for version in self._all()), default=0) + 1
-        suffix = ("" if batch_id is None else f"-batch{batch_id}") + ("" if is_full else "-changes")
+        suffix = "" if batch_id is None else f"-batch{batch_id}"
+        suffix += {0: "", None: "-changes"}.get(since, f"-changes-since{since}")
         path = self._own.claim(f"{self.path}/v{number:08d}{suffix}")
         writer.options(**files.MARK_SUCCESS).save(path)
         logger.info("Published %s", path)
@@ -87,11 +99,19 @@ class Versions:
             self._own.remove_if_own(old_path)
         return path
 
+    def publish(self, writer: DataFrameWriter) -> str:
+        """Save the next full version, and then list its files in the manifest, relative to the output."""
+        path = self.write(writer)
+        names = (name for name in files.names_in(self._spark, path) if not name.startswith(("_", ".")))
+        listing = "".join(f"{path.rpartition('/')[2]}/{name}\n" for name in names)
+        files.write_text(self._spark, f"{self.path}/{MANIFEST}", listing)
+        return path
+
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at the path and return the stored rows."""
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(Versions(spark, path).write(rows.write.format("parquet")))
+    return spark.read.schema(rows.schema).parquet(Versions(spark, path).publish(rows.write.format("parquet")))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -105,16 +125,28 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 class KeyedTable:
     """A Parquet table that takes upserts. Keys are never null; a key may own several rows.
 
-    An upsert writes only the changed keys. After ``max_change_sets`` of them the next one rewrites the table, which
-    bounds the work of a read.
+    An upsert writes only the changed keys. After ``max_change_sets`` of them the next one takes in the newest
+    versions of about its own size. That bounds the work of a read, and the whole table is rewritten only once the
+    changes have grown about as large.
+
+    ``period`` is a date that never changes for a key. It partitions the files, so that a read can leave out history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_change_sets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_change_sets: int = 16,
+        period: Column | None = None,
+    ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
         self._max_change_sets = max_change_sets
+        self._partition = {} if period is None else {"of": period}
 
     def exists(self) -> bool:
         return bool(self._versions.live())
@@ -124,27 +156,46 @@ class KeyedTable:
         live = self._versions.live()
         return live[-1].batch_id if live else None
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first upsert."""
-        paths = [version.path for version in self._versions.live()]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema)
-        rows = reader.parquet(paths[0])
-        return self._apply(rows, self._newest(reader.parquet(*paths[1:]))) if paths[1:] else rows
+    def read(self, wants_period: Callable[[date], bool] | None = None) -> DataFrame:
+        """The current rows, of all periods or the wanted ones; none before the first upsert."""
+        return self._read(self._versions.live(), wants_period)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all stored rows of the given keys, and insert the keys that are new."""
         rows = rows.select(self._schema.names)
         live = self._versions.live()
-        rewrite = len(live) > self._max_change_sets
-        if rewrite:
-            rows = self._apply(self.read(), rows)
-        self._versions.write(rows.write.format("parquet"), is_full=rewrite or not live, batch_id=batch_id)
+        since = None if live else 0
+        if len(live) > self._max_change_sets:
+            absorbed = self._smallest_tail(live)
+            rows, since = self._apply(self._read(absorbed), rows), absorbed[0].since
+        writer = rows.withColumns(self._partition).write.partitionBy(*self._partition).format("parquet")
+        self._versions.write(writer, since=since, batch_id=batch_id)
+
+    def _smallest_tail(self, live: list[Version]) -> list[Version]:
+        """The last two versions, and each earlier one that is no larger than all after it together."""
+        sizes = [files.bytes_in(self._spark, version.path) for version in live]
+        first = max(len(live) - 2, 0)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
+    def _read(self, versions: list[Version], wants_period: Callable[[date], bool] | None = None) -> DataFrame:
+        def folders_of(version: Version) -> list[str]:
+            if wants_period is None:
+                return [version.path]
+            periods = filter(None, (name.partition("=")[2] for name in files.names_in(self._spark, version.path)))
+            return [f"{version.path}/of={period}" for period in periods if wants_period(date.fromisoformat(period))]
+
+        oldest, *later = list(filter(None, map(folders_of, versions))) or [[]]
+        if not oldest:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*oldest)
+        return self._apply(rows, self._newest(reader.parquet(*sum(later, [])))) if later else rows
 
     def _newest(self, change_sets: DataFrame) -> DataFrame:
         """Each key's rows from the last change set that has it. Folder names sort in the order of writing."""
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2 - len(self._partition)))
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_folder")))
         return change_sets.withColumn("_folder", folder).withColumn("_age", age).where("_age = 1")
 

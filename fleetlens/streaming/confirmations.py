@@ -4,7 +4,7 @@ A stream-stream join would either forget rows behind a watermark or keep every m
 are stored instead, and a batch settles just the registrations it can affect, so either side may be arbitrarily late.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +75,19 @@ def reopened(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _days_awaiting(arrivals: DataFrame) -> set[date]:
+    """The days of the registrations that these arrivals may confirm."""
+    days = F.sequence(day_of(F.col("received_at") - F.lit(CONFIRMATION_WINDOW)), day_of(F.col("received_at")))
+    return {day for (day,) in arrivals.select(F.explode(days)).distinct().collect()}
+
+
 def stream_install_confirmation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Confirm each in-service registration by its device's first message within a day, in ``confirmations``."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    table = KeyedTable(spark, f"{job.folder}/confirmations", CONFIRMATIONS_SCHEMA, ["update_id"])
+    day = day_of(F.col("changed_at"))
+    table = KeyedTable(spark, f"{job.folder}/confirmations", CONFIRMATIONS_SCHEMA, ["update_id"], period=day)
     ledger = message_ledger(spark, f"{job.folder}/arrivals", ARRIVALS_SCHEMA)
     registrations = job.updates.where(F.col("status") == IN_SERVICE).select(*_REGISTRATION)
     arrivals = msg.with_operator(job.messages).select("seq", "prod_name", "received_at", "human_name", "operator")
@@ -89,7 +96,8 @@ def stream_install_confirmation(
         new_arrivals = batch.where(F.col("seq").isNotNull())
         new_registrations = batch.where(F.col("update_id").isNotNull()).select(*_REGISTRATION)
         ledger.add(new_arrivals)
-        unsettled = materialize(new_registrations.union(reopened(table.read(), new_arrivals)).distinct())
+        affected = table.read(_days_awaiting(new_arrivals).__contains__)
+        unsettled = materialize(new_registrations.union(reopened(affected, new_arrivals)).distinct())
         window_ends = unsettled.select(F.explode(F.array("changed_at", _deadline())).alias("received_at"))
         table.upsert(confirm(unsettled, ledger.around(window_ends, "received_at")))
 

@@ -4,15 +4,17 @@ A batch is reduced to fragments, which are united with the stored spells of thei
 extend a spell or join two, and a busy device adds only a few rows to the merge.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import week_of
 from fleetlens.operators import messages as msg
 from fleetlens.operators import spells
 from fleetlens.operators.sensors import PAIR
 from fleetlens.sources.ledger import message_ledger
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.versions import KeyedTable
 from fleetlens.streaming.runner import Flow, Pace, StreamJob
 
@@ -23,7 +25,9 @@ SESSION_MESSAGES_SCHEMA = """
     seq BIGINT, human_name STRING, prod_name STRING, time_stamp TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"""
 CONTACT_SCHEMA = """
     prod_name STRING, first_received TIMESTAMP_NTZ, last_received TIMESTAMP_NTZ, alert_at TIMESTAMP_NTZ,
-    recovered_at TIMESTAMP_NTZ"""
+    recovered_at TIMESTAMP_NTZ, closed_in DATE"""
+# A spell is filed under the week in which the next one began, and a device's last spell under this date.
+STILL_OPEN = date.max
 CLOCK_SCHEMA = "clock STRING, received_at TIMESTAMP_NTZ"
 
 
@@ -50,26 +54,26 @@ def stream_link_sessions(
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.last_batch_id() == batch_id:
             return
-        load_id = seen.add(batch, load_id=str(batch_id))
-        first_arrivals = seen.around(batch, "seq").where(F.col("load_id") == load_id)
-        table.upsert(revised_sessions(table.read(), first_arrivals), batch_id)
+        table.upsert(revised_sessions(table.read(), seen.add_and_list(batch, str(batch_id))), batch_id)
 
     job.run(Flow("sessions", msg.trusted(job.messages).select("seq", *PAIR, "time_stamp", "received_at"), store))
     return table.read()
 
 
 def revised_contact(stored: DataFrame, arrivals: DataFrame, now: Column) -> DataFrame:
-    """All spells of contact of the devices that were just heard or have just become overdue.
+    """The spells of contact of the devices that were just heard or have just become overdue.
 
-    A spell carries the alert for the silence that follows it, if there is one by ``now``.
+    A spell carries the alert for the silence that follows it, if there is one by ``now``. ``stored`` needs only the
+    spells that were not closed before the earliest arrival. A week that loses its last spell keeps a row of nulls.
     """
     key = ["prod_name"]
     deadline = F.col("end") + F.lit(LONGEST_PAUSE)
     stored = stored.withColumnsRenamed({"first_received": "start", "last_received": "end"})
     overdue = stored.where(F.col("alert_at").isNull() & (deadline < now))
+    affected = stored.join(arrivals.select(*key).union(overdue.select(*key)).distinct(), key, "left_semi")
+    affected = materialize(affected.where(F.col("start").isNotNull()))
     return (
-        stored.join(arrivals.select(*key).union(overdue.select(*key)).distinct(), key, "left_semi")
-        .unionByName(spells.fragments(arrivals, key, "received_at", LONGEST_PAUSE), allowMissingColumns=True)
+        affected.unionByName(spells.fragments(arrivals, key, "received_at", LONGEST_PAUSE), allowMissingColumns=True)
         .transform(spells.unite, key, LONGEST_PAUSE)
         .select(
             *key,
@@ -78,6 +82,8 @@ def revised_contact(stored: DataFrame, arrivals: DataFrame, now: Column) -> Data
             F.when(deadline < now, deadline).alias("alert_at"),
             F.lead("start").over(Window.partitionBy(*key).orderBy("start")).alias("recovered_at"),
         )
+        .withColumn("closed_in", F.coalesce(week_of(F.col("recovered_at")), F.lit(STILL_OPEN)))
+        .join(affected.select(*key, "closed_in").distinct(), [*key, "closed_in"], "full")
     )
 
 
@@ -89,13 +95,16 @@ def stream_silence_alerts(
     The present is the latest arrival of any message, so a replay raises the same alerts as the live run did.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    table = KeyedTable(spark, f"{job.folder}/contact", CONTACT_SCHEMA, ["prod_name"])
+    key = ["prod_name", "closed_in"]
+    table = KeyedTable(spark, f"{job.folder}/contact", CONTACT_SCHEMA, key, period=F.col("closed_in"))
     clock = KeyedTable(spark, f"{job.folder}/clock", CLOCK_SCHEMA, ["clock"], max_change_sets=0)
 
     def store(batch: DataFrame, _: int) -> None:
         moments = clock.read().select("received_at").union(batch.select("received_at"))
         clock.upsert(moments.agg(F.lit("arrival").alias("clock"), F.max("received_at").alias("received_at")))
-        table.upsert(revised_contact(table.read(), msg.identified(batch), msg.last_arrival(clock.read())))
+        (first_week,) = batch.agg(F.coalesce(week_of(F.min("received_at")), F.lit(STILL_OPEN))).first()
+        recent = table.read(lambda week: week >= first_week)
+        table.upsert(revised_contact(recent, msg.identified(batch), msg.last_arrival(clock.read())))
 
     job.run(Flow("silence_alerts", job.messages.select("prod_name", "received_at"), store))
-    return table.read().where(F.col("alert_at").isNotNull()).drop("first_received")
+    return table.read().where(F.col("alert_at").isNotNull()).drop("first_received", "closed_in")

@@ -5,20 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import has_plausible_clock, hour_of
+from fleetlens.functions.times import day_of, has_plausible_clock, hour_of
 from fleetlens.operators import messages as msg
-from fleetlens.operators.joins import balanced_join
-from fleetlens.sources.ledger import message_ledger
+from fleetlens.sources.ledger import Ledger, message_ledger
 from fleetlens.sources.versions import KeyedTable
 from fleetlens.streaming.runner import Flow, Pace, StreamJob
 
 ON_TIME_DELAY = timedelta(hours=24)
 HOURLY_SCHEMA = "hour_start TIMESTAMP_NTZ, operator STRING, messages BIGINT, things BIGINT"
 COUNTED_SCHEMA = "seq BIGINT, hour_start TIMESTAMP_NTZ, operator STRING, prod_name STRING"
+SENDERS_SCHEMA = "hour BIGINT, hour_start TIMESTAMP_NTZ, operator STRING, prod_name STRING"
 SET_ASIDE_SCHEMA = """
     seq BIGINT, prod_name STRING, human_name STRING, time_stamp TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ,
     operator STRING, reason STRING"""
 
+_SENDER = ["operator", "prod_name"]
+
 
 def classify(messages: DataFrame) -> DataFrame:
     """Give a ``reason`` to each message that is not on time.
@@ -36,26 +38,40 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
+def raised_counts(stored: DataFrame, new_messages: DataFrame, new_senders: DataFrame) -> DataFrame:
+    """All counts of the hours with new messages. A device is a new sender once per hour and operator."""
+    additions = new_messages.selectExpr("hour_start", "operator", "1L", "0L").union(
+        new_senders.selectExpr("hour_start", "operator", "0L", "1L")
+    )
+    return (
+        stored.join(new_messages.select("hour_start").distinct(), "hour_start", "left_semi")
+        .union(additions)
+        .groupBy("hour_start", "operator")
+        .agg(F.sum("messages").alias("messages"), F.sum("things").alias("things"))
+    )
+
+
 def stream_operator_hourly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Count messages and devices per hour in ``operator_hourly``; late and misdated messages go to ``set_aside``."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    table = KeyedTable(spark, f"{job.folder}/operator_hourly", HOURLY_SCHEMA, ["hour_start"])
+    day = day_of(F.col("hour_start"))
+    table = KeyedTable(spark, f"{job.folder}/operator_hourly", HOURLY_SCHEMA, ["hour_start"], period=day)
     counted = message_ledger(spark, f"{job.folder}/hourly_messages", COUNTED_SCHEMA, "hour_start")
+    senders = Ledger(spark, f"{job.folder}/hourly_senders", SENDERS_SCHEMA, "hour", "day", day, _SENDER)
     set_aside = message_ledger(spark, f"{job.folder}/set_aside", SET_ASIDE_SCHEMA)
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.last_batch_id() == batch_id:
+            return
         on_time = batch.where(F.col("reason").isNull()).withColumn("hour_start", hour_of(F.col("time_stamp")))
         set_aside.add(batch.where(F.col("reason").isNotNull()))
-        counted.add(on_time)
-        # Distinct counts cannot be added up, so the hours that the batch touches are counted afresh.
-        table.upsert(
-            counted.around(on_time, "hour_start")
-            .transform(balanced_join, on_time.select("hour_start").distinct(), ["hour_start"], "left_semi")
-            .groupBy("hour_start", "operator")
-            .agg(F.count("*").alias("messages"), F.count_distinct("prod_name").alias("things"))
-        )
+        new_messages = counted.add_and_list(on_time, str(batch_id))
+        hour = (24 * F.unix_date(day) + F.hour("hour_start")).cast("long")
+        new_senders = senders.add_and_list(msg.identified(new_messages).withColumn("hour", hour), str(batch_id))
+        (days,) = new_messages.agg(F.collect_set(day)).first()
+        table.upsert(raised_counts(table.read(days.__contains__), new_messages, new_senders), batch_id)
 
     job.run(Flow("operator_hourly", classify(job.messages), store))
     return table.read()

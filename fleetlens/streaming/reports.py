@@ -55,8 +55,8 @@ def stream_fleet_report(
 
     def publish() -> None:
         rows = report.assemble(things, sensors, materialize(live_links.read()))
-        stored = spark.read.schema(rows.schema).parquet(table.write(rows.write.format("parquet")))
-        csv.write(csv_writer(stored))
+        stored = spark.read.schema(rows.schema).parquet(table.publish(rows.write.format("parquet")))
+        csv.publish(csv_writer(stored))
 
     def store(changed: DataFrame, batch_id: int) -> None:
         live_links.update(changed, batch_id)

@@ -47,13 +47,22 @@ def test_upserts_replace_all_rows_of_a_key_across_rewrites(spark, tmp_path):
         assert table.last_batch_id() == batch_id
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], max_change_sets=2)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    for value in range(1, 8):
+        table.upsert(frame(spark, [("0", value), (str(value), value)], KEYED))
+    assert Versions(spark, str(tmp_path)).live()[0].number == 1 and table.read().count() == 20_000
+    assert_same_rows(table.read().where("value > 0"), [("0", 7), *((str(value), value) for value in range(1, 8))])
+
+
 def test_a_run_removes_only_versions_that_it_wrote(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the library's")
     publish_table(spark.range(1), str(tmp_path))
     versions = Versions(spark, str(tmp_path))
     for _ in range(4):
         versions.write(spark.range(1).write)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "v00000001", "v00000004", "v00000005"]
+    assert sorted(path.name for path in tmp_path.glob("[a-z]*")) == ["notes.txt", "v00000001", "v00000004", "v00000005"]
 
 
 def test_a_ledger_never_changes_or_repeats_a_record(spark, tmp_path):

@@ -4,8 +4,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from fleetlens.jobs import all_jobs
 from fleetlens.sources.ledger import Ledger, quarantine_in
@@ -135,6 +137,28 @@ def test_misdated_messages_are_set_aside_and_make_no_other_late(spark, feed, tmp
     assert_same_rows(set_aside.select("seq", "reason"), list(enumerate(measured)))
 
 
+@pytest.mark.parametrize("name", ["stream_install_confirmation", "stream_silence_alerts", "stream_operator_hourly"])
+def test_a_small_batch_does_not_read_the_stored_history(spark, tmp_path, monkeypatch, name):
+    def events(days) -> dict:
+        return {
+            "payloads": [payload(day, "S", "A", at(day)) for day in days],
+            "thing_updates": [update(day, "A", at(day), status="In service") for day in days],
+        }
+
+    output_dir, opened = str(tmp_path / "out"), set()
+    STREAMS[name](spark, write_tables(tmp_path, **events(range(0, 200, 10))), output_dir)
+    read_parquet = DataFrameReader.parquet
+
+    def recording(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        opened.update(file for file in rows.inputFiles() if output_dir in file and spark.streams.active)
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    assert STREAMS[name](spark, write_tables(tmp_path, **events([200])), output_dir).count() >= 20
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in opened) <= 4
+
+
 def test_updates_without_id_are_quarantined(spark, feed, tmp_path):
     assert feed(devices.stream_catalog_updates, thing_updates=[update(1, None, at(), "muvtx_021_")] * 2) == []
     (reject,) = quarantine_in(spark, str(tmp_path / "out")).records().collect()
