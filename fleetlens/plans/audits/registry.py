@@ -106,7 +106,7 @@ def feed_disagreements(feed: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def active_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the registry's feed of active sensors with the statuses in its full sensor list."""
-    responses = Fleet(spark, data_dir).table("registry_responses")
+    responses = registry_export.check_responses(Fleet(spark, data_dir).table("registry_responses"))
     feed = registry_export.exported_sensors(responses, "active_sensors")
     return feed_disagreements(feed, registry_export.exported_sensors(responses))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import links, report, sensors
 from fleetlens.operators.devices import RECORD_COLUMNS
 from fleetlens.plans.fleet import Fleet, RegistryState
-from fleetlens.plans.ingest.next_run import new_messages, read_exports
+from fleetlens.plans.ingest.next_run import check_exports, new_messages, read_registry
 from fleetlens.session import side_by_side
 from fleetlens.sources.scratch import materialize, output_folder
 from fleetlens.sources.versions import publish_table
@@ -71,13 +71,13 @@ def fleet_report_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     fleet = Fleet(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
-    (next_registry, checked_lines), observed = side_by_side(
-        spark, lambda: read_exports(fleet), lambda: materialize(links.observed(fleet.messages))
+    (checked_responses, checked_lines), observed = side_by_side(
+        spark, lambda: check_exports(fleet), lambda: materialize(links.observed(fleet.messages))
     )
     next_observed = links.merge_observed(observed, links.observed(new_messages(checked_lines, fleet.messages)))
     before, after = side_by_side(
         spark,
         lambda: _identified_report(fleet.registry, observed),
-        lambda: _identified_report(next_registry, next_observed),
+        lambda: _identified_report(read_registry(checked_responses), next_observed),
     )
     return publish_table(compare_reports(before, after), f"{output_dir}/report_changes")

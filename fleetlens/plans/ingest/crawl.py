@@ -76,7 +76,7 @@ class Crawl:
 
     def _unanswered(self) -> DataFrame:
         """The listed sensors that have no usable detail record."""
-        responses = self.responses()
+        responses = registry_export.check_responses(self.responses())
         answered = sensors.names(registry_export.accepted_responses(responses, "sensor"))
         listed = sensors.names(registry_export.exported_sensors(responses))
         return balanced_join(listed, answered, ["human_name"], "left_anti")
@@ -143,4 +143,5 @@ def fleet_report_from_registry(
     crawl.fetch_lists()
     crawl.fetch_details(tasks)
     crawl.require_complete()
-    return publish_report(read_registry(crawl.responses()), observed, output_dir)
+    checked = materialize(registry_export.check_responses(crawl.responses()))
+    return publish_report(read_registry(checked), observed, output_dir)

@@ -7,7 +7,7 @@ from fleetlens.operators import messages
 from fleetlens.session import side_by_side
 from fleetlens.sources import payload_export, registry_export
 from fleetlens.sources.ledger import message_ledger, quarantine_in
-from fleetlens.sources.scratch import cached, output_folder
+from fleetlens.sources.scratch import cached, materialize, output_folder
 from fleetlens.sources.tables import read_input
 from fleetlens.sources.versions import publish_table
 
@@ -16,10 +16,15 @@ _LOADED_MESSAGE = """
     received_at TIMESTAMP_NTZ, hauteur DOUBLE, temperature DOUBLE, image STRING, battery DOUBLE"""
 
 
-def _load(responses: DataFrame, endpoint: str, records: DataFrame, output_dir: str | None, table: str) -> DataFrame:
-    spark = responses.sparkSession
+def _checked_responses(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    checked = registry_export.check_responses(read_input(spark, data_dir, "registry_responses"))
+    return materialize(checked.where(F.col("endpoint") == endpoint))
+
+
+def _load(checked: DataFrame, records: DataFrame, output_dir: str | None, table: str) -> DataFrame:
+    spark = checked.sparkSession
     output_dir = output_folder(spark, output_dir)
-    rejects = registry_export.rejected_responses(responses.where(F.col("endpoint") == endpoint))
+    rejects = registry_export.rejected_responses(checked)
     _, loaded = side_by_side(
         spark,
         lambda: quarantine_in(spark, output_dir).add(rejects),
@@ -30,27 +35,27 @@ def _load(responses: DataFrame, endpoint: str, records: DataFrame, output_dir: s
 
 def scan_things(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the registry's device records into the table ``thing_records``, replacing the earlier load."""
-    responses = read_input(spark, data_dir, "registry_responses")
-    return _load(responses, "things", registry_export.exported_things(responses), output_dir, "thing_records")
+    checked = _checked_responses(spark, data_dir, "things")
+    return _load(checked, registry_export.exported_things(checked), output_dir, "thing_records")
 
 
 def scan_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the registry's sensor list into the table ``sensor_records``, replacing the earlier load."""
-    responses = read_input(spark, data_dir, "registry_responses")
-    return _load(responses, "sensors", registry_export.exported_sensors(responses), output_dir, "sensor_records")
+    checked = _checked_responses(spark, data_dir, "sensors")
+    return _load(checked, registry_export.exported_sensors(checked), output_dir, "sensor_records")
 
 
 def scan_active_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the registry's feed of active sensors into the table ``active_sensors``, replacing the earlier load."""
-    responses = read_input(spark, data_dir, "registry_responses")
-    feed = registry_export.exported_sensors(responses, "active_sensors").drop("status")
-    return _load(responses, "active_sensors", feed, output_dir, "active_sensors")
+    checked = _checked_responses(spark, data_dir, "active_sensors")
+    feed = registry_export.exported_sensors(checked, "active_sensors").drop("status")
+    return _load(checked, feed, output_dir, "active_sensors")
 
 
 def scan_sensor_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each sensor's device history into the table ``sensor_histories``, replacing the earlier load."""
-    responses = read_input(spark, data_dir, "registry_responses")
-    return _load(responses, "sensor", registry_export.exported_history(responses), output_dir, "sensor_histories")
+    checked = _checked_responses(spark, data_dir, "sensor")
+    return _load(checked, registry_export.exported_history(checked), output_dir, "sensor_histories")
 
 
 def scan_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,9 +70,13 @@ def scan_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def export_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every failed response and unusable line of both exports, with its raw text and the reason."""
-    responses = registry_export.rejected_responses(read_input(spark, data_dir, "registry_responses"))
-    lines = payload_export.rejected_lines(payload_export.check_lines(read_input(spark, data_dir, "payload_lines")))
-    quarantine = quarantine_in(spark, output_folder(spark, output_dir))
-    quarantine.add(responses.unionByName(lines))
-    return quarantine.records()
+    """Quarantine every failed response and unusable line of both exports, with its raw text and the reason.
+
+    Returns the rejects of these exports. The quarantine keeps those of earlier ones as well.
+    """
+    responses = registry_export.check_responses(read_input(spark, data_dir, "registry_responses"))
+    lines = payload_export.check_lines(read_input(spark, data_dir, "payload_lines"))
+    rejected_lines = payload_export.rejected_lines(lines).distinct()
+    rejects = materialize(registry_export.rejected_responses(responses).unionByName(rejected_lines))
+    quarantine_in(spark, output_folder(spark, output_dir)).add(rejects)
+    return rejects

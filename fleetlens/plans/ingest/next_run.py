@@ -11,23 +11,23 @@ from fleetlens.sources.ledger import quarantine_in
 from fleetlens.sources.scratch import materialize, output_folder
 
 
-def read_registry(responses: DataFrame) -> RegistryState:
-    """Parse the registry's raw answers. The lists that the report reads more than once are parsed only once."""
-    things, sensors = side_by_side(
-        responses.sparkSession,
-        lambda: materialize(registry_export.exported_things(responses)),
-        lambda: materialize(registry_export.exported_sensors(responses)),
+def read_registry(checked_responses: DataFrame) -> RegistryState:
+    """The registry as its raw answers have it. Pass them materialized: the report reads them several times."""
+    return RegistryState(
+        registry_export.exported_things(checked_responses),
+        registry_export.exported_sensors(checked_responses),
+        registry_export.exported_history(checked_responses),
     )
-    return RegistryState(things, sensors, registry_export.exported_history(responses))
 
 
-def read_exports(fleet: Fleet) -> tuple[RegistryState, DataFrame]:
-    """The registry and the checked payload lines, as the raw exports have them."""
+def check_exports(fleet: Fleet) -> list[DataFrame]:
+    """The registry's responses and the payload lines, each parsed once and stored."""
     responses, lines = fleet.table("registry_responses"), fleet.table("payload_lines")
-    registry, checked_lines = side_by_side(
-        fleet.spark, lambda: read_registry(responses), lambda: materialize(payload_export.check_lines(lines))
+    return side_by_side(
+        fleet.spark,
+        lambda: materialize(registry_export.check_responses(responses)),
+        lambda: materialize(payload_export.check_lines(lines)),
     )
-    return registry, checked_lines
 
 
 def new_messages(checked_lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def fleet_report_from_exports(spark: SparkSession, data_dir: str, output_dir: st
     """Run the whole fleet report from raw JSON: quarantine bad records and publish both CSV outputs."""
     fleet = Fleet(spark, data_dir)
     stored, output_dir = fleet.messages, output_folder(spark, output_dir)
-    registry, checked_lines = read_exports(fleet)
-    rejected_responses = registry_export.rejected_responses(fleet.table("registry_responses"))
+    checked_responses, checked_lines = check_exports(fleet)
+    rejected_responses = registry_export.rejected_responses(checked_responses)
     rejects = rejected_responses.unionByName(payload_export.rejected_lines(checked_lines))
     observed = links.observed(stored.unionByName(new_messages(checked_lines, stored)))
     _, report = side_by_side(
         spark,
         lambda: quarantine_in(spark, output_dir).add(rejects),
-        lambda: publish_report(registry, observed, output_dir),
+        lambda: publish_report(read_registry(checked_responses), observed, output_dir),
     )
     return report

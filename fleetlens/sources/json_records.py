@@ -2,8 +2,48 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from fleetlens.functions.columns import evaluated_once
+from fleetlens.functions.json_text import SPACE
+
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WITHOUT_LIMITS = _STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_BEYOND_LIMITS = (
+    "Valid JSON is beyond the parser's limits: a single record of over 128 MiB, nesting about 1000 deep, "
+    "or a number of over 1000 digits. It begins: "
+)
+
+
+def _is_one_value(text: Column, options: dict[str, str]) -> Column:
+    """Check the syntax by skipping over the text. Only a single value fits both after a key and inside an array."""
+    mark = F.xxhash64(text)
+
+    def is_passed(before: str, after: str) -> Column:
+        document = F.concat(F.lit(f'{{"text":{before}'), text, F.lit(f'{after},"mark":'), mark.cast("string"), F.lit("}"))
+        return F.from_json(document, "mark BIGINT", options)["mark"].eqNullSafe(mark)
+
+    return is_passed("", "") & is_passed("[", "]")
+
+
+def _with_loose_elements(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_loose_elements(field.dataType)) for field in kind])
+    return ArrayType(VariantType()) if isinstance(kind, ArrayType) else kind
+
+
+def _record_by_record(text: Column, kind: DataType) -> Column:
+    """Read valid JSON that does not fit in one variant, with a variant for each element of its array."""
+    loose = F.from_json(text, _with_loose_elements(kind), _STRICT)
+    records, inner = loose, kind
+    while isinstance(inner, StructType):
+        records, inner = records[inner[0].name], inner[0].dataType
+    is_whole = F.lit(isinstance(inner, ArrayType)) & _is_one_value(text, _STRICT) & records.isNotNull()
+    refusal = F.raise_error(F.concat(F.lit(_BEYOND_LIMITS), F.substring(text, 1, 80)))
+    opening = r"\[" if isinstance(kind, ArrayType) else r"\{"
+    return F.when(text.rlike(rf"\A{SPACE}{opening}"), F.when(is_whole, loose.try_cast(kind)).otherwise(refusal))
 
 
 def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -11,15 +51,22 @@ def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
 
     The reason is ``bad_json`` when the text is not exactly one JSON value, and ``wrong_shape`` when the schema wants
     an object or an array and the value is something else. Further down, a part of the wrong shape is merely null.
-    Declare leaves as ``VARIANT`` to see their JSON type. Of repeated keys the last counts.
+    Declare leaves as ``VARIANT`` to see their JSON type. An array of records may have any size; valid JSON that the
+    parser still cannot hold stops the job, because dropping it would pass for success.
+
+    Of repeated keys the last counts. Spark offers that only as ``REPEATED_KEYS_SETTING``, which this turns on.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    source = F.col("_text")
     # The parser ignores whatever follows the first value. It is therefore given "[text,mark]", whose second element
     # is the mark only if the text is one whole value. The mark is a hash of the text, which the text cannot imitate.
-    mark = F.xxhash64("_text")
-    document = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), mark.cast("string"), F.lit("]")))
-    is_json = F.try_variant_get("_document", "$[1]", "bigint").eqNullSafe(mark)
-    parsed = F.struct(is_json.alias("is_json"), F.try_variant_get("_document", "$[0]", schema).alias("value"))
+    mark = F.xxhash64(source)
+    document = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), mark.cast("string"), F.lit("]")))
+    fits = F.try_variant_get("_document", "$[1]", "bigint").eqNullSafe(mark)
+    parsed = F.when(fits, F.struct(F.try_variant_get("_document", "$[0]", schema).alias("value"))).when(
+        _is_one_value(source, _WITHOUT_LIMITS),
+        F.struct(_record_by_record(source, DataType.fromDDL(schema)).alias("value")),
+    )
     return (
         rows.withColumn("_text", text)
         .withColumn("_document", document)
@@ -27,7 +74,7 @@ def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
         .select(
             *rows.columns,
             "_parsed.value",
-            F.when(~F.col("_parsed.is_json"), "bad_json")
+            F.when(F.col("_parsed").isNull(), "bad_json")
             .when(F.col("_parsed.value").isNull(), "wrong_shape")
             .alias("reason"),
         )

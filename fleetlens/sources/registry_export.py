@@ -2,95 +2,103 @@
 
 Strings give their text and numbers their spelling, so quoted and unquoted coordinates agree. Any other value is
 null. A response that failed, or is not the JSON its endpoint promises, gives no records at all.
+
+``check_responses`` parses every body once; the other functions take records and rejects from its result.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json_text import quote_numbers, string_value
 from fleetlens.sources.json_records import rejects_of, with_json
 
-_SENSOR_LIST = "STRUCT<data: ARRAY<STRUCT<human_name: VARIANT, thing_active: STRUCT<id: VARIANT>, status: VARIANT>>>"
-BODY_SCHEMAS = {
-    "things": """ARRAY<STRUCT<
-        id: VARIANT, created_at: VARIANT, updated_at: VARIANT, status: VARIANT,
-        current_value: STRUCT<
-            reported: STRUCT<SERIAL_NUMBER: VARIANT, COORDINATES_LAT: VARIANT, COORDINATES_LON: VARIANT>>>>""",
-    "sensors": _SENSOR_LIST,
-    "active_sensors": _SENSOR_LIST,
-    "sensor": "STRUCT<sensor: STRUCT<all_things: ARRAY<STRUCT<id: VARIANT>>>>",
+_THING_LIST = """ARRAY<STRUCT<
+    id: VARIANT, created_at: VARIANT, updated_at: VARIANT, status: VARIANT,
+    current_value: STRUCT<
+        reported: STRUCT<SERIAL_NUMBER: VARIANT, COORDINATES_LAT: VARIANT, COORDINATES_LON: VARIANT>>>>"""
+_THING_FIELDS = {
+    "prod_name": "id",
+    "serial_number": "current_value.reported.SERIAL_NUMBER",
+    "production_date": "created_at",
+    "updated_at": "updated_at",
+    "latitude": "current_value.reported.COORDINATES_LAT",
+    "longitude": "current_value.reported.COORDINATES_LON",
+    "status": "status",
 }
+_SENSOR_LIST = "STRUCT<data: ARRAY<STRUCT<human_name: VARIANT, thing_active: STRUCT<id: VARIANT>, status: VARIANT>>>"
+_SENSOR_FIELDS = {"human_name": "human_name", "prod_name": "thing_active.id", "status": "status"}
+_SENSOR_DETAIL = "STRUCT<sensor: STRUCT<all_things: ARRAY<STRUCT<id: VARIANT>>>>"
 
 
-def _succeeded() -> Column:
-    return F.col("http_status").isNotNull() & (F.col("http_status") < 400)
+def _flat(records: str, fields: Mapping[str, str]) -> Column:
+    """The array's objects as structs of text. Other elements become null, and so keep their position."""
 
+    def flatten(record: Column) -> Column:
+        values = (string_value(reduce(getitem, path.split("."), record)).alias(name) for name, path in fields.items())
+        return F.when(record.isNotNull(), F.struct(*values))
 
-def accepted_responses(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The endpoint's usable responses, with their parsed ``value``."""
-    return (
-        responses.where((F.col("endpoint") == endpoint) & _succeeded())
-        .transform(with_json, quote_numbers(F.col("body")), BODY_SCHEMAS[endpoint])
-        .where(F.col("reason").isNull())
-    )
+    return F.transform(records, flatten)
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Add the ``reason`` for which a response of any endpoint is rejected; null if it is usable."""
-    opening = F.when(F.col("endpoint") == "things", "[").otherwise("{")
-    reason = (
-        F.when(~_succeeded(), "failed_request")
-        .when(F.col("reason") == "bad_json", "bad_json")
-        .when(~F.btrim("body", F.lit(" \t\r\n")).startswith(opening), "wrong_shape")
-    )
-    return with_json(responses, F.col("body"), "VARIANT").select(*responses.columns, reason.alias("reason"))
+    """Parse each body into ``things``, ``sensors`` or ``history``. A rejected one gets a ``reason`` and stays ``raw``."""
+    succeeded = F.col("http_status").isNotNull() & (F.col("http_status") < 400)
 
+    def check(endpoints: list[str], schema: str, records: Column) -> DataFrame:
+        reason = F.when(succeeded, F.col("reason")).otherwise("failed_request")
+        raw = F.when(reason.isNotNull(), F.col("body"))
+        return (
+            responses.where(F.col("endpoint").isin(endpoints))
+            .transform(with_json, quote_numbers(F.when(succeeded, F.col("body"))), schema)
+            .select(*responses.drop("body").columns, reason.alias("reason"), raw.alias("raw"), records)
+        )
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
+    kinds = [
+        check(["things"], _THING_LIST, _flat("value", _THING_FIELDS).alias("things")),
+        check(["sensors", "active_sensors"], _SENSOR_LIST, _flat("value.data", _SENSOR_FIELDS).alias("sensors")),
+        check(["sensor"], _SENSOR_DETAIL, _flat("value.sensor.all_things", {"id": "id"})["id"].alias("history")),
+    ]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), kinds)
+
+
+def accepted_responses(checked: DataFrame, endpoint: str) -> DataFrame:
+    return checked.where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
+
+
+def rejected_responses(checked: DataFrame) -> DataFrame:
     """The quarantine rows of the unusable responses."""
-    return rejects_of(check_responses(responses), "registry_responses", "response_id", "body")
+    return rejects_of(checked, "registry_responses", "response_id", "raw")
 
 
-def _records(responses: DataFrame, endpoint: str, array: str) -> DataFrame:
+def _records(checked: DataFrame, endpoint: str, array: str) -> DataFrame:
     return (
-        accepted_responses(responses, endpoint)
-        .select("response_id", F.posexplode(array).alias("position", "record"))
+        accepted_responses(checked, endpoint)
+        .select("response_id", F.posexplode_outer(array).alias("position", "record"))
         .where(F.col("record").isNotNull())
+        .select("response_id", "position", "record.*")
     )
 
 
-def _fields(**paths: str) -> list[Column]:
-    return [string_value(F.col(f"record.{path}")).alias(name) for name, path in paths.items()]
-
-
-def exported_things(responses: DataFrame) -> DataFrame:
+def exported_things(checked: DataFrame) -> DataFrame:
     """One flat row per device record."""
-    fields = _fields(
-        prod_name="id",
-        serial_number="current_value.reported.SERIAL_NUMBER",
-        production_date="created_at",
-        updated_at="updated_at",
-        latitude="current_value.reported.COORDINATES_LAT",
-        longitude="current_value.reported.COORDINATES_LON",
-        status="status",
-    )
-    return _records(responses, "things", "value").select("response_id", "position", *fields)
+    return _records(checked, "things", "things")
 
 
-def exported_sensors(responses: DataFrame, endpoint: str = "sensors") -> DataFrame:
+def exported_sensors(checked: DataFrame, endpoint: str = "sensors") -> DataFrame:
     """One flat row per sensor record of the full list, or of the ``active_sensors`` feed."""
-    fields = _fields(human_name="human_name", prod_name="thing_active.id", status="status")
-    return _records(responses, endpoint, "value.data").select("response_id", "position", *fields)
+    return _records(checked, endpoint, "sensors")
 
 
-def exported_history(responses: DataFrame) -> DataFrame:
+def exported_history(checked: DataFrame) -> DataFrame:
     """One row per device that has served a sensor, from the sensor's newest accepted detail record."""
-    ids = F.transform("value.sensor.all_things", lambda entry: string_value(entry["id"]))
     return (
-        accepted_responses(responses.where(F.col("human_name").isNotNull()), "sensor")
-        .select("human_name", "response_id", ids.alias("ids"))
+        accepted_responses(checked.where(F.col("human_name").isNotNull()), "sensor")
         .groupBy("human_name")
-        .agg(F.max("response_id").alias("response_id"), F.max_by("ids", "response_id").alias("ids"))
+        .agg(F.max("response_id").alias("response_id"), F.max_by("history", "response_id").alias("ids"))
         .select("human_name", F.posexplode("ids").alias("position", "prod_name"), "response_id")
         .where(F.col("prod_name").isNotNull())
     )
