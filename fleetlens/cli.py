@@ -27,6 +27,8 @@ _OPTION_TYPES = {
     date: {"type": date.fromisoformat},
     tuple: {"nargs": "+"},
 }
+# Parameters that take a table, which the command line builds from a repeatable option: its flag and its columns.
+_TABLE_OPTIONS = {"names": ("--sensor", ("human_name",)), "pairs": ("--pair", ("human_name", "prod_name"))}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -38,7 +40,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
         parser.add_argument("--every", help="keep running and look for new files this often, such as '5 minutes'")
     for name, parameter in parameters.items():
-        if (kind := _OPTION_TYPES.get(type(parameter.default))) is not None:
+        if name in _TABLE_OPTIONS:
+            flag, columns = _TABLE_OPTIONS[name]
+            parser.add_argument(flag, dest=name, action="append", nargs=len(columns), metavar=columns, help="repeatable")
+        elif (kind := _OPTION_TYPES.get(type(parameter.default))) is not None:
             flag = f"--{name.replace('_', '-')}"
             parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
 
@@ -59,6 +64,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
     if "pace" in parameters:
         arguments["pace"] = Pace(options.files_per_batch, options.every)
+    for name, (_, columns) in _TABLE_OPTIONS.items():
+        if arguments.get(name):
+            arguments[name] = spark.createDataFrame(arguments[name], columns)
     output_dir = output_folder(spark, options.output_dir)
     with scratch_scope(spark):
         result = options.job(spark, **arguments)

@@ -4,7 +4,7 @@ Many built-ins first convert ``timestamp_ntz`` to the session's time zone, which
 saving changes. These helpers never do, so results are the same in every session.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,10 @@ MAX_DELAY = timedelta(days=45)
 MAX_CLOCK_LEAD = timedelta(hours=1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
+# The microseconds in each unit that a numeric time may have.
+EPOCH_UNITS = {"seconds": 10**6, "milliseconds": 10**3, "microseconds": 1}
 
+_LAST_MICROSECOND = (datetime.max - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -24,8 +27,26 @@ def since_epoch(moment: Column) -> Column:
     return moment - F.expr(_EPOCH)
 
 
-def from_epoch_seconds(count: Column) -> Column:
-    return F.expr(_EPOCH) + F.make_dt_interval(secs=count)
+def _from_epoch_micros(micros: Column) -> Column:
+    return F.expr(_EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def from_epoch_count(count: Column, unit: str = "auto") -> Column:
+    """The moment that many ``EPOCH_UNITS`` after 1970, cut to microseconds; null unless it is before the year 10000.
+
+    ``auto`` takes a count for milliseconds if as seconds it would lie beyond the year 5000.
+    """
+    count = count.try_cast("decimal(28,9)")
+    per_unit = F.when(count < 10**11, 10**6).otherwise(10**3) if unit == "auto" else F.lit(EPOCH_UNITS[unit])
+    micros = F.floor(count * per_unit.cast("decimal(7,0)"))
+    return _from_epoch_micros(F.when(micros.between(0, _LAST_MICROSECOND), micros).cast("long"))
+
+
+def from_iso_text(text: Column) -> Column:
+    """The moment in UTC of a day, or a day and time with or without an offset; otherwise null."""
+    has_zone = text.rlike(r":[0-9.]+ ?(?:[A-Za-z]|[+-][0-9])")
+    in_utc = _from_epoch_micros(F.unix_micros(text.try_cast("timestamp_ltz")))
+    return F.when(text.rlike(rf"\A{_DAY}"), F.when(has_zone, in_utc).otherwise(text.try_cast("timestamp_ntz")))
 
 
 def latest_first(moment: Column) -> Column:

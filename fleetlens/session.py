@@ -1,12 +1,14 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from fleetlens.errors import MissingSettingError
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +31,14 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("fleetlens").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def chosen_setting(spark: SparkSession, key: str, choices: Sequence[str]) -> str:
+    """The value of a session setting that has a few choices, of which the first is the default."""
+    value = spark.conf.get(key, choices[0])
+    if value not in choices:
+        raise MissingSettingError(f"Set {key} to one of {', '.join(choices)}; got '{value}'.")
+    return value
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that a small one does not leave the cluster idle. Returns their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

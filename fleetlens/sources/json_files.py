@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.json_text import json_value
-from fleetlens.functions.times import from_epoch_seconds
+from fleetlens.functions.times import EPOCH_UNITS, from_epoch_count, from_iso_text
+from fleetlens.session import chosen_setting
 from fleetlens.sources.schemas import INPUT_SCHEMAS
 
+EPOCH_UNIT_SETTING = "spark.fleetlens.epochUnit"
+
 
 def read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The records of a JSON file or folder, with the table's declared schema."""
@@ -31,21 +34,32 @@ def _attribute(path: str, kind: str = "variant") -> Column:
     return F.try_variant_get("Item", f"$.{path}", kind)
 
 
+def _moment(name: str, value: Column, unit: str) -> Column:
+    """A time that is present must be readable, or else links would silently lose their dates."""
+    other_attribute = F.when(_attribute(f"{name}.NULL").isNull(), _attribute(name, "string"))
+    text = F.coalesce(value.cast("string"), other_attribute)
+    refusal = F.raise_error(F.concat(F.lit(f"Cannot read this {name} ({EPOCH_UNIT_SETTING} is {unit}): "), text))
+    return F.when(text.isNotNull(), F.coalesce(from_iso_text(text), from_epoch_count(text, unit), refusal))
+
+
 def _typed_payloads(records: DataFrame, schema: StructType) -> DataFrame:
     """Type plain messages, or the items of a DynamoDB table export such as ``{"Item": {"id": {"S": "T1"}}}``.
 
-    Times are ISO text in UTC, or seconds since 1970. A message without ``seq`` is numbered by a hash of its content,
-    and one without ``received_at`` counts as received when it was measured.
+    Times are ISO text, in UTC unless it has an offset, or numbers since 1970 in the unit of ``EPOCH_UNIT_SETTING``.
+    A message without ``seq`` is numbered by a hash of its content, and one without ``received_at`` counts as received
+    when it was measured.
     """
     values = {
         field.name: F.coalesce(field.name, _attribute(f"{field.name}.S"), _attribute(f"{field.name}.N"))
         for field in schema
     }
     typed = {field.name: values[field.name].try_cast(field.dataType) for field in schema}
+    unit = chosen_setting(records.sparkSession, EPOCH_UNIT_SETTING, ["auto", *EPOCH_UNITS])
     for name in ("time_stamp", "received_at"):
-        typed[name] = F.coalesce(from_epoch_seconds(values[name].try_cast("decimal(16,6)")), typed[name])
+        typed[name] = _moment(name, values[name], unit)
     replies = _attribute("qnwinfo.L", "ARRAY<STRUCT<S: STRING>>")["S"]
     typed["qnwinfo"] = F.coalesce(json_value(values["qnwinfo"]), F.to_json(replies))
+    content_hash = F.xxhash64(F.to_json(F.struct(*schema.names), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
     return records.select(*(value.alias(name) for name, value in typed.items())).withColumns(
-        {"seq": F.coalesce("seq", F.xxhash64(*schema.names)), "received_at": F.coalesce("received_at", "time_stamp")}
+        {"seq": F.coalesce("seq", content_hash), "received_at": F.coalesce("received_at", "time_stamp")}
     )

@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fleetlens.errors import MissingInputError, MissingSettingError
+from fleetlens.session import chosen_setting
 from fleetlens.sources import files
 from fleetlens.sources.json_files import read_json_table
 from fleetlens.sources.schemas import INPUT_SCHEMAS
 
+# Whether Parquet payloads hold the modem field as JSON text, as a bare reply, or as a list of replies.
+QNWINFO_SETTING = "spark.fleetlens.qnwinfo"
+_QNWINFO_TYPES = {"reply": "STRING", "replies": "ARRAY<STRING>"}
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
@@ -27,10 +33,19 @@ def _find(spark: SparkSession, data_dir: str, table: str, formats: Sequence[str]
     raise MissingInputError(f"The input table '{table}' is missing: {data_dir} holds no {' or '.join(names)}.")
 
 
+def _read_parquet(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
+    """The table with its declared schema. A modem field that is stored in another form becomes JSON text."""
+    form = chosen_setting(spark, QNWINFO_SETTING, ["json", *_QNWINFO_TYPES]) if table == "payloads" else "json"
+    if form == "json":
+        return reader.schema(INPUT_SCHEMAS[table]).parquet(path)
+    stored = reader.schema(INPUT_SCHEMAS[table].replace("qnwinfo STRING", f"qnwinfo {_QNWINFO_TYPES[form]}"))
+    return stored.parquet(path).withColumn("qnwinfo", F.to_json(F.col("qnwinfo").cast("variant")))
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = _find(spark, data_dir, table, ["parquet", "jsonl", "json"])
     if path.endswith(".parquet"):
-        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+        return _read_parquet(spark, spark.read, path, table)
     return read_json_table(spark, path, table)
 
 
@@ -40,4 +55,4 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only itself.
         path = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _read_parquet(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, table)

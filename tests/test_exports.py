@@ -3,8 +3,12 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from fleetlens.plans.ingest import loads
+from fleetlens.sources import registry_export
+from fleetlens.sources.json_files import EPOCH_UNIT_SETTING
 from fleetlens.sources.ledger import quarantine_in
 from fleetlens.sources.tables import read_input
 from tests.support.compare import assert_same_rows, rows_of
@@ -59,6 +63,33 @@ def test_a_large_body_is_read_to_its_end(spark, tmp_path):
     assert_same_rows(loaded, [(n, str(n)) for n in range(20_000)])
 
 
+def test_a_body_too_large_for_one_variant_gives_all_its_records_or_none(spark, tmp_path):
+    body = json.dumps([7, *({**thing(f"T{n}", lat=n), "note": "x" * 2**20} for n in range(130))])
+    write_tables(tmp_path, registry_responses=[response(1, "things", body)])
+    data_dir = write_tables(tmp_path, registry_responses=[response(2, "things", body[:-1])])
+    checked = registry_export.check_responses(read_input(spark, data_dir, "registry_responses")).coalesce(1)
+    expected = [(1, None, [None, *map(str, range(130))]), (2, "bad_json", None)]
+    assert_same_rows(checked.select("response_id", "reason", "things.latitude"), expected)
+
+
+@pytest.mark.parametrize("endpoint, before, after", [("things", '[{"deep":', "}]"), ("sensors", '{"data":[],"deep":', "}")])
+def test_valid_json_beyond_the_parser_stops_the_job(spark, tmp_path, endpoint, before, after):
+    body = before + "[" * 1100 + "]" * 1100 + after
+    data_dir = write_tables(tmp_path, registry_responses=[response(1, endpoint, body[:-1])], payload_lines=[])
+    assert rows_of(loads.export_rejects(spark, data_dir).select("reason")) == [("bad_json",)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="beyond the parser's limits"):
+        loads.export_rejects(spark, write_tables(tmp_path, registry_responses=[response(2, endpoint, body)]))
+
+
+def test_each_export_reports_its_own_rejects_and_the_quarantine_keeps_all(spark, tmp_path):
+    exports = [response(1, "things", "["), response(1, "things", "busy", status=503), response(1, "things", [])]
+    rejects = [[("registry_responses", 1, "bad_json", "[")], [("registry_responses", 1, "failed_request", "busy")], []]
+    for n, export in enumerate(exports):
+        data_dir = write_tables(tmp_path / str(n), registry_responses=[export], payload_lines=[])
+        assert rows_of(loads.export_rejects(spark, data_dir, str(tmp_path))) == rejects[n]
+    assert_same_rows(quarantine_in(spark, str(tmp_path)).records(), sum(rejects, []))
+
+
 def test_the_newest_accepted_history_counts(spark, tmp_path):
     responses = [
         response(1, "sensor", detail("alpha", "old"), "alpha"),
@@ -120,3 +151,32 @@ def test_items_of_a_table_export_are_typed(spark, tmp_path):
 def test_a_sensor_file_without_data_gives_no_rows(spark, tmp_path):
     (tmp_path / "sensors.json").write_text('{"count": 0}')
     assert rows_of(read_input(spark, str(tmp_path), "sensors")) == []
+
+
+@pytest.fixture
+def read_messages(spark, tmp_path):
+    def read(*records: dict):
+        (tmp_path / "payloads.jsonl").write_text("\n".join(map(json.dumps, records)))
+        return read_input(spark, str(tmp_path), "payloads").collect()
+
+    return read
+
+
+def test_times_are_read_in_any_unit_and_zone(read_messages, configure):
+    spellings = [1740960000, 1740960000000, "1740960000000", "2025-03-03", "2025-03-03 00:00:00", "2025-03-03T00:00:00Z"]
+    spellings += ["2025-03-03T02:00:00+02:00", "2025-03-02T18:30:00.000-0530"]
+    assert {row.time_stamp for row in read_messages(*({"time_stamp": time} for time in spellings))} == {at()}
+    assert [row.time_stamp for row in read_messages({"time_stamp": None}, {"id": "T1"})] == [None, None]
+    configure({EPOCH_UNIT_SETTING: "microseconds"})
+    assert read_messages({"time_stamp": 1740960000000001})[0].time_stamp == at(microseconds=1)
+
+
+@pytest.mark.parametrize("time", ["03/03/2025 00:00", "2025-02-30T00:00:00Z", "", True, -1, 1e30, [1]])
+def test_an_unreadable_time_stops_the_job(read_messages, time):
+    with pytest.raises((PySparkException, Py4JJavaError), match="Cannot read this time_stamp"):
+        read_messages({"time_stamp": time})
+
+
+def test_only_equal_messages_are_given_the_same_number(read_messages):
+    first, copy, other = read_messages({"hauteur": 3.5}, {"hauteur": 3.5}, {"battery": 3.5})
+    assert first.seq == copy.seq != other.seq
