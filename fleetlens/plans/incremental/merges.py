@@ -20,7 +20,7 @@ from fleetlens.sources.versions import KeyedTable
 CATALOG_SCHEMA = """
     prod_name STRING, serial_number STRING, version STRING, hauteur STRING, temperature STRING, image STRING,
     status STRING, updated_at STRING, action STRING"""
-LINKS_SCHEMA = f"{links.LINK_SCHEMA}, first_seq BIGINT, change STRING"
+LINKS_SCHEMA = f"{links.LINK_SCHEMA}, first_seq BIGINT, change STRING, changed_by BIGINT"
 
 
 def catalog_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -75,15 +75,20 @@ def link_changes(stored: DataFrame, new_messages: DataFrame) -> DataFrame:
 def link_history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table ``links`` up to date from a new payload export, without reading old messages again.
 
-    ``change`` says what the last merge that touched a link did: ``opened`` it, ``changed`` it or left it the ``same``.
+    ``change`` says what this export did to a link: ``opened`` it, ``changed`` it or left it the ``same``. An export
+    is known by its content, so merging it again, as after a stop, reports the same.
     """
     fleet = Fleet(spark, data_dir)
-    batch = payload_export.accepted_lines(payload_export.check_lines(fleet.table("payload_lines")))
+    lines = fleet.table("payload_lines")
+    (export_id,) = lines.agg(F.xxhash64(F.sum(F.xxhash64("seq", "line").cast("decimal(38,0)")))).first()
+    batch = messages.from_payloads(payload_export.accepted_lines(payload_export.check_lines(lines)))
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/links", LINKS_SCHEMA, PAIR)
     if not table.exists():
-        table.upsert(fleet.pairs.join(links.observed(fleet.messages), PAIR, "left").withColumn("change", F.lit("same")))
-    table.upsert(link_changes(table.read(), messages.from_payloads(batch)))
-    return table.read().drop("first_seq")
+        unchanged = {"change": F.lit("same"), "changed_by": F.lit(None).cast("long")}
+        table.upsert(fleet.pairs.join(links.observed(fleet.messages), PAIR, "left").withColumns(unchanged))
+    table.upsert(link_changes(table.read(), batch).withColumn("changed_by", F.lit(export_id).cast("long")))
+    change = F.when(F.col("changed_by") == export_id, F.col("change")).otherwise("same")
+    return table.read().select(*links.LINK_COLUMNS, change.alias("change"))
 
 
 def daily_load(stored: DataFrame, load_id: str) -> DataFrame:

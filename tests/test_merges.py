@@ -60,3 +60,11 @@ def test_a_tie_on_the_link_date_is_settled_across_merges(spark, tmp_path):
     assert refresh("a", 3, "20801", payloads=[payload(9, "S", "A", at(), "20801")], **stored) == ("Orange", "same")
     assert refresh("b", 5, "20810") == ("Orange", "same")
     assert refresh("c", 1, None) == (None, "changed")
+
+
+def test_links_that_an_export_does_not_touch_are_the_same(spark, tmp_path):
+    stored = {"sensors": [sensor("S")], "sensor_details": [detail("S", "A", "B")], "payloads": []}
+    for seq, (touched, untouched) in enumerate(["AB", "BA"]):
+        data_dir = write_tables(tmp_path / touched, payload_lines=[line_of(payload(seq, "S", touched, at()))], **stored)
+        links = merges.link_history_refresh(spark, data_dir, str(tmp_path))
+        assert_same_rows(links.select("prod_name", "change"), [(touched, "opened"), (untouched, "same")])
