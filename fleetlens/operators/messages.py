@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import modem
 from fleetlens.functions.columns import evaluated_once, is_filled, is_finite
 from fleetlens.functions.times import day_of, has_plausible_clock
-from fleetlens.operators.joins import balanced_join, lookup_join
+from fleetlens.operators.joins import balanced_join, in_ranges_of, lookup_join
 from fleetlens.operators.sensors import PAIR
 
 
@@ -100,9 +100,8 @@ def of_requested_pairs(messages: DataFrame, requested: DataFrame) -> DataFrame:
 
 
 def not_yet_in(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """The messages whose ``seq`` is not stored. Only the stored rows in their range of numbers are read."""
-    lowest, highest = messages.agg(F.min("seq"), F.max("seq")).first()
-    overlap = stored.where(F.col("seq").between(lowest, highest)).select("seq").distinct()
+    """The messages whose ``seq`` is not stored. Only the stored rows in their ranges of numbers are read."""
+    overlap = stored.where(in_ranges_of(messages, "seq")).select("seq").distinct()
     return balanced_join(messages, overlap, ["seq"], "left_anti")
 
 

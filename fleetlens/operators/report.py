@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import links as link_ops
 from fleetlens.operators.devices import CATALOG_COLUMNS, catalog, with_deactivation_date
-from fleetlens.operators.joins import balanced_join, left_join_many
+from fleetlens.operators.joins import balanced_join, hot_keys, left_join_all, left_join_many
 
 _LINK_DATES = ("last_link_date", "last_link_operator", "first_link_date", "last_unlink_date")
 REPORT_COLUMNS = (*CATALOG_COLUMNS, "human_name", *_LINK_DATES)
@@ -20,12 +20,15 @@ def with_sensor_name(things: DataFrame, sensors: DataFrame) -> DataFrame:
     return left_join_many(things, sensors.select("prod_name", "human_name"), ["prod_name"])
 
 
-def with_last_link(things: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the links that are the latest of their sensor. A device that has been replaced everywhere gets nulls."""
-    latest = link_ops.latest_per_sensor(links).select(
+def _last_links(links: DataFrame) -> DataFrame:
+    return link_ops.latest_per_sensor(links).select(
         "prod_name", F.col("link_date").alias("last_link_date"), F.col("link_operator").alias("last_link_operator")
     )
-    return left_join_many(things, latest, ["prod_name"])
+
+
+def with_last_link(things: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the links that are the latest of their sensor. A device that has been replaced everywhere gets nulls."""
+    return left_join_many(things, _last_links(links), ["prod_name"])
 
 
 def with_link_span(things: DataFrame, links: DataFrame) -> DataFrame:
@@ -35,13 +38,9 @@ def with_link_span(things: DataFrame, links: DataFrame) -> DataFrame:
 
 def assemble(things: DataFrame, sensors: DataFrame, links: DataFrame) -> DataFrame:
     """The 15-column fleet report. It reads the links several times, so pass them materialized."""
-    return (
-        catalog(things)
-        .transform(with_sensor_name, sensors)
-        .transform(with_last_link, links)
-        .transform(with_link_span, links)
-        .select(*REPORT_COLUMNS)
-    )
+    additions = [link_ops.span_per_thing(links), sensors.select("prod_name", "human_name"), _last_links(links)]
+    hot = hot_keys([things, sensors, links], "prod_name")
+    return left_join_all(catalog(things), additions, "prod_name", hot).select(*REPORT_COLUMNS)
 
 
 def summary(devices: DataFrame, sensors: DataFrame, links: DataFrame) -> DataFrame:

@@ -48,9 +48,12 @@ def last_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_payload_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages of every pair in the store, listed or not, and describe its first and last."""
-    distinct = messages.without_copies(messages.dated(Fleet(spark, data_dir).messages), *PAIR, "time_stamp", "qnwinfo")
+    stored = Fleet(spark, data_dir).messages
+    # Copies do not move the bounds, so only the count shuffles a row per message, and that without the modem field.
+    counts = messages.dated(stored).groupBy(*PAIR).agg(F.count_distinct("seq").alias("messages"))
     return (
-        messages.pair_bounds(distinct, F.count("*").alias("messages"))
+        messages.pair_bounds(stored)
+        .join(counts, PAIR)
         .transform(messages.with_operator, "first.qnwinfo", "first_operator")
         .transform(messages.with_operator, "last.qnwinfo", "last_operator")
         .select(

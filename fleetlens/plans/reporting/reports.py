@@ -26,11 +26,11 @@ def _publish_and_keep(rows: DataFrame, path: str) -> DataFrame:
 def publish_report(registry: RegistryState, observed_links: DataFrame, output_dir: str) -> DataFrame:
     """Write ``link_dates`` and the fleet report, ``things``, and return the report."""
     link_rows = materialize(links.date_pairs(sensors.listed_pairs(registry.sensors, registry.history), observed_links))
-    rows = report.assemble(registry.things, registry.sensors, link_rows)
+    things_path = f"{output_dir}/things"
     _, published = side_by_side(
-        rows.sparkSession,
+        link_rows.sparkSession,
         lambda: _publish_links(link_rows, output_dir),
-        lambda: _publish_and_keep(rows, f"{output_dir}/things"),
+        lambda: _publish_and_keep(report.assemble(registry.things, registry.sensors, link_rows), things_path),
     )
     return published
 
@@ -74,11 +74,12 @@ def device_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _publish_and_keep(summary, f"{output_folder(spark, output_dir)}/device_summary")
 
 
-def export_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, records_per_file: int = 100_000
-) -> DataFrame:
-    """Publish the decoded messages as the CSV ``decoded_messages`` and return the records found in its files."""
+def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the decoded messages as the CSV ``decoded_messages`` and return the records found in its files.
+
+    There is one file per shuffle partition, which adaptive execution sizes by bytes.
+    """
     rows = messages.to_payloads(messages.decoded(Fleet(spark, data_dir).messages))
-    folder = publish_csv(rows, f"{output_folder(spark, output_dir)}/decoded_messages", records_per_file)
+    folder = publish_csv(rows, f"{output_folder(spark, output_dir)}/decoded_messages")
     seq = F.substring_index("record", ";", 1).cast("long")
     return read_raw_records(spark, folder).select(seq.alias("seq"), "record")

@@ -4,7 +4,7 @@ UTF-8, semicolons, a header in every file, null as nothing, white space kept, qu
 semicolon, a quote or a line break, and inner quotes doubled.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,6 @@ _WRITE_OPTIONS = {
     # The writer quotes a record that starts with the comment sign, so name one that needs quoting anyway.
     "comment": '"',
 }
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
 def csv_writer(rows: DataFrame, records_per_file: int = 0) -> DataFrameWriter:
@@ -32,7 +31,7 @@ def publish_csv(rows: DataFrame, path: str, records_per_file: int = 0) -> str:
 
     Sorted rows stay sorted when the files are taken in the order of their names.
     """
-    return Versions(rows.sparkSession, path).write(csv_writer(rows, records_per_file))
+    return Versions(rows.sparkSession, path).publish(csv_writer(rows, records_per_file))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -44,12 +43,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def read_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """The exact text of every data ``record`` in the folder's files.
 
-    Records may span lines, so each file is read in one piece: write them with a ``records_per_file`` limit.
+    Files are streamed line by line, so they may have any size. A record goes on while a quote is open.
     """
-    records = F.regexp_extract_all("value", F.lit(_RECORD))
+    is_odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(folder, lineSep="\n").select("value", "_metadata.file_name", place.alias("place"))
+    in_file = Window.partitionBy("file_name").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        spark.read.text(folder, wholetext=True)
-        .select(F.posexplode(records).alias("position", "record"))
-        .where(F.col("position") > 0)
+        lines.withColumn("ends_record", (F.count_if(is_odd).over(in_file) + is_odd.cast("int")) % 2 == 0)
+        .withColumn("number", F.count_if("ends_record").over(in_file))
+        .where(F.col("number") > 0)
+        .groupBy("file_name", "number")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("record"))
         .select("record")
     )

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from fleetlens.jobs import all_jobs
-from fleetlens.operators import messages
+from fleetlens.operators import messages, report
 from fleetlens.plans.fleet import Fleet
+from fleetlens.sources.scratch import materialize
+from tests.support.fleets import frame
 from tests.support.plans import plan_of, record_written_plans
 
 
@@ -55,3 +57,21 @@ def test_the_filter_for_one_pair_reaches_the_scan(spark, configure, tiny_fleet):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(messages.of_pair(Fleet(spark, tiny_fleet).messages, "alpha", "T1"))
     assert "EqualTo(human_name,alpha), EqualTo(id,T1)" in plan
+
+
+def test_the_report_partitions_its_devices_once(spark, configure, tiny_fleet):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    fleet = Fleet(spark, tiny_fleet)
+    plan = plan_of(report.assemble(fleet.things, fleet.sensors, materialize(fleet.link_history)))
+    assert plan.count("SortMergeJoin") == 3 and plan.count("Exchange") <= 6
+
+
+def test_switches_decode_the_messages_once_even_for_a_hot_device(plans_of, as_if_huge):
+    assert payload_scans(plans_of("operator_switches")) == [{"seq", "id", "time_stamp", "qnwinfo"}]
+
+
+def test_a_stray_old_message_does_not_pull_in_the_whole_store(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    batch = frame(spark, [(-(2**63),), (7,), (2**63 - 1,)], "seq BIGINT")
+    new = messages.not_yet_in(batch, materialize(spark.range(1000).toDF("seq")))
+    assert "And(GreaterThanOrEqual(seq,7),LessThanOrEqual(seq,7))" in plan_of(new) and new.count() == 2

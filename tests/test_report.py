@@ -5,9 +5,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.cli import main
 from fleetlens.errors import MissingInputError, MissingSettingError, RegistryError
+from fleetlens.functions import modem
 from fleetlens.operators import messages
 from fleetlens.plans.fleet import Fleet
 from fleetlens.plans.ingest.crawl import fleet_report_from_registry
@@ -16,7 +18,8 @@ from fleetlens.plans.reporting import link_steps, message_steps, registry_steps,
 from fleetlens.sources.csv_files import read_csv
 from fleetlens.sources.ledger import quarantine_in
 from fleetlens.sources.registry_api import Answer, path_of
-from fleetlens.sources.versions import Versions, read_table
+from fleetlens.sources.tables import QNWINFO_SETTING
+from fleetlens.sources.versions import read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.fleets import detail, frame, line_of, payload, reply, response, sensor, thing, write_tables
 from tests.support.registry import answering
@@ -85,26 +88,26 @@ def small_fleet(spark, tmp_path_factory) -> str:
     return write_tables(folder, things=THINGS, sensors=SENSORS, sensor_details=DETAILS, payloads=PAYLOADS)
 
 
-def published_lines(spark, path: Path) -> list[str]:
-    """The header, which every file must have, and the records of the files in the order of their names."""
-    (version,) = Versions(spark, str(path)).live()
-    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(Path(version.path).glob("*.csv"))]
+def published_lines(path: Path) -> list[str]:
+    """The header, which every file must have, and the records, as another tool finds them through the manifest."""
+    names = (path / "_manifest").read_text().splitlines()
+    parts = [(path / name).read_text(encoding="utf-8").splitlines() for name in names]
     (header,) = {lines[0] for lines in parts}
     return [header, *(line for lines in parts for line in lines[1:])]
 
 
-def assert_both_outputs(spark, folder: Path) -> None:
-    assert published_lines(spark, folder / "link_dates") == LINK_DATES
-    header, *records = published_lines(spark, folder / "things")
+def assert_both_outputs(folder: Path) -> None:
+    assert published_lines(folder / "link_dates") == LINK_DATES
+    header, *records = published_lines(folder / "things")
     assert (header, sorted(records)) == (REPORT[0], sorted(REPORT[1:]))
 
 
 def test_report_replaces_the_catalog_and_its_own_earlier_output(spark, small_fleet, tmp_path):
     reports.device_catalog(spark, small_fleet, str(tmp_path))
-    assert len(published_lines(spark, tmp_path / "things")[0].split(";")) == 10
+    assert len(published_lines(tmp_path / "things")[0].split(";")) == 10
     for _ in range(2):
         reports.fleet_report(spark, small_fleet, str(tmp_path))
-        assert_both_outputs(spark, tmp_path)
+        assert_both_outputs(tmp_path)
 
 
 def test_raw_exports_give_the_same_outputs(spark, tmp_path):
@@ -123,7 +126,7 @@ def test_raw_exports_give_the_same_outputs(spark, tmp_path):
     )
     for _ in range(2):
         fleet_report_from_exports(spark, data_dir, str(tmp_path))
-        assert_both_outputs(spark, tmp_path)
+        assert_both_outputs(tmp_path)
     rejects = quarantine_in(spark, str(tmp_path)).records().drop("raw")
     assert_same_rows(rejects, [("registry_responses", 2, "failed_request"), ("payload_lines", 9, "bad_json")])
 
@@ -147,7 +150,7 @@ def test_json_files_give_the_same_outputs(spark, tmp_path, spell):
     (tmp_path / "sensor_details.jsonl").write_text("\n".join(map(json.dumps, DETAILS)))
     (tmp_path / "payloads.jsonl").write_text("\n".join(map(json.dumps, records)))
     reports.fleet_report(spark, str(tmp_path), str(tmp_path))
-    assert_both_outputs(spark, tmp_path)
+    assert_both_outputs(tmp_path)
 
 
 def test_the_live_registry_gives_the_same_outputs(spark, tmp_path):
@@ -162,7 +165,7 @@ def test_the_live_registry_gives_the_same_outputs(spark, tmp_path):
         fleet_report_from_registry(spark, data_dir, str(tmp_path), registry=answering(overloaded), reading="first")
     assert not (tmp_path / "things").exists()
     fleet_report_from_registry(spark, data_dir, str(tmp_path), registry=answering(answers), reading="first")
-    assert_both_outputs(spark, tmp_path)
+    assert_both_outputs(tmp_path)
 
 
 def test_link_history_is_sorted_across_files(spark, configure, sample_fleet, tmp_path):
@@ -215,7 +218,7 @@ def test_payloads_of_requested_pairs(spark, small_fleet):
 
 def test_command_line_publishes_the_report(spark, small_fleet, tmp_path):
     assert main(["fleet_report", "--input", small_fleet, "--output", str(tmp_path)]) == 0
-    assert_both_outputs(spark, tmp_path)
+    assert_both_outputs(tmp_path)
 
 
 def test_command_line_passes_options_and_stores_a_plain_result(spark, small_fleet, tmp_path):
@@ -227,3 +230,22 @@ def test_command_line_passes_options_and_stores_a_plain_result(spark, small_flee
 def test_command_line_explains_a_missing_input(spark, tmp_path, capsys):
     assert main(["device_catalog", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
     assert "'things' is missing" in capsys.readouterr().err
+
+
+def test_command_line_takes_sensor_names_and_pairs(spark, small_fleet, tmp_path):
+    places = ["--input", small_fleet, "--output", str(tmp_path)]
+    assert main(["lookup_sensor", *places, "--sensor", "alpha", "--sensor", "zulu"]) == 0
+    assert main(["filter_pair_payloads", *places, "--pair", "alpha", "T1"]) == 0
+    found = read_table(spark, str(tmp_path / "lookup_sensor"))
+    assert_same_rows(found, [("alpha", True, 2, "T1,T2"), ("zulu", False, None, None)])
+    assert_same_rows(read_table(spark, str(tmp_path / "filter_pair_payloads")).select("seq"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("form, stored", [("reply", lambda reply: reply), ("replies", F.array)])
+def test_the_modem_field_may_be_stored_in_other_forms(spark, configure, small_fleet, tmp_path, form, stored):
+    data_dir = write_tables(tmp_path / "in", things=THINGS, sensors=SENSORS, sensor_details=DETAILS)
+    payloads = Fleet(spark, small_fleet).table("payloads")
+    payloads.withColumn("qnwinfo", stored(modem.reply_of(F.col("qnwinfo")))).write.parquet(f"{data_dir}/payloads.parquet")
+    configure({QNWINFO_SETTING: form})
+    reports.fleet_report(spark, data_dir, str(tmp_path))
+    assert_both_outputs(tmp_path)
