@@ -1,6 +1,6 @@
 """Detect devices that were moved but still report under their old sensor name.
 
-A new place shows as a step in the height, another climate or another network. Water levels and weather drift by
+A new place shows as a step in the height, another climate, network or country. Water levels and weather drift by
 themselves and networks fail for a day, so a change counts only as far as it is both sudden and lasting. Every day of
 a link is tried as the day of the move. Windows run over one row per day, however often a device reports.
 """
@@ -8,27 +8,34 @@ a link is tried as the day of the move. Windows run over one row per day, howeve
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions import modem
 from fleetlens.functions.columns import is_finite
 from fleetlens.functions.times import day_of
 from fleetlens.operators import messages as msg
 from fleetlens.operators.sensors import PAIR
 from fleetlens.plans.fleet import Fleet
 
-# Up to two weeks of reporting days are compared on each side of a candidate day, and no fewer than one.
-COMPARED_DAYS, MIN_DAYS = 14, 7
+# The most reporting days that are compared on each side of a candidate day, and by default the fewest.
+COMPARED_DAYS, MIN_DAYS = 14, 4
+# How fast a link drifts is seen by comparing its changes over this many reporting days with those over one.
+DRIFT_DAYS = 4
 # The least day-to-day noise assumed: two percent of the height, and half a degree.
 NOISE_FLOORS = {"height": 0.02, "temperature": 0.5}
-# A complete change of network scores 5.3, so a swapped SIM card alone stays below this.
+# A complete change of network scores 5.3, so a swapped SIM card alone is not suspected. One of country is.
+CHANGE_WEIGHTS = {"network": 1, "country": 2}
 SUSPICIOUS_SCORE = 7.0
+# Country codes outside this range belong to test, private and worldwide networks, and say nothing about the place.
+GEOGRAPHIC_CODES = (200, 799)
 
 
 def daily_signals(messages: DataFrame) -> DataFrame:
-    """Per pair and day, the lowest height, temperature and network code.
+    """Per pair and day, the lowest height, temperature, network code and country code.
 
     Minima are not disturbed by copies or by the upward spikes of the height. Heights are on a logarithmic scale
     from about a decimetre up, because their natural variation grows with them.
     """
     height, temperature = (F.min(F.when(is_finite(F.col(name)), F.col(name))) for name in ("hauteur", "temperature"))
+    country = modem.country_of(F.col("plmn_code")).cast("int")
     return (
         msg.with_operator(msg.trusted(messages))
         .groupBy(*PAIR, day_of(F.col("time_stamp")).alias("day"))
@@ -36,11 +43,12 @@ def daily_signals(messages: DataFrame) -> DataFrame:
             F.asinh(10 * height).alias("height"),
             temperature.alias("temperature"),
             F.min(F.col("plmn_code").cast("int")).alias("network"),
+            F.min(F.when(country.between(*GEOGRAPHIC_CODES), country)).alias("country"),
         )
     )
 
 
-def with_evidence(days: DataFrame) -> DataFrame:
+def with_evidence(days: DataFrame, min_days: int) -> DataFrame:
     """Score each day that has enough history on both sides, per signal, in multiples of the link's own noise."""
     link = Window.partitionBy(*PAIR).orderBy("day")
     whole = link.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -60,16 +68,22 @@ def with_evidence(days: DataFrame) -> DataFrame:
         return F.greatest(rise, F.lit(0.0)) - F.greatest(fall, F.lit(0.0))
 
     def reading_evidence(name: str) -> Column:
-        sudden, lasting = F.col(f"{name}_step") / F.col("elapsed"), F.col(f"{name}_shift")
-        noise = F.greatest(F.percentile(F.abs(sudden), 0.5).over(whole), F.lit(NOISE_FLOORS[name]))
-        size = F.when(sudden * lasting > 0, F.least(F.abs(sudden), F.abs(lasting)))
+        step, lasting = F.col(f"{name}_step"), F.col(f"{name}_shift")
+        noise, drift = (
+            F.greatest(F.percentile(F.abs(f"{name}_{change}"), 0.5).over(whole), F.lit(NOISE_FLOORS[name]))
+            for change in ("step", "drift")
+        )
+        # Over a longer pause a link varies more, by a power of its length: 0 for pure noise, 1 for a steady trend.
+        power = F.least(F.greatest(F.log(float(DRIFT_DAYS), drift / noise), F.lit(0.0)), F.lit(1.0))
+        pause = F.greatest(F.col("elapsed") / F.percentile("elapsed", 0.5).over(whole), F.lit(1.0))
+        size = F.when(step * lasting > 0, F.least(F.abs(step) / pause**power, F.abs(lasting)))
         return F.coalesce(size / noise, F.lit(0.0))
 
-    # A two-sample test of the share of days on the link's usual network, with the largest possible variance.
+    # A two-sample test of the share of days on the link's usual code, with the largest possible variance.
     error = 0.5 * F.sqrt(1 / F.col("days_before") + 1 / F.col("days_after"))
-    on_usual = (F.col("network") == F.mode("network", deterministic=True).over(whole)).cast("int")
+    on_usual = {name: (F.col(name) == F.mode(name, True).over(whole)).cast("int") for name in CHANGE_WEIGHTS}
     return (
-        days.withColumns({"network": on_usual, **{name: despiked(name) for name in NOISE_FLOORS}})
+        days.withColumns({**on_usual, **{name: despiked(name) for name in NOISE_FLOORS}})
         .select(
             *PAIR,
             "day",
@@ -77,29 +91,47 @@ def with_evidence(days: DataFrame) -> DataFrame:
             F.count("*").over(before).alias("days_before"),
             F.count("*").over(after).alias("days_after"),
             *((F.col(name) - F.lag(name).over(link)).alias(f"{name}_step") for name in NOISE_FLOORS),
+            *((F.col(name) - F.lag(name, DRIFT_DAYS).over(link)).alias(f"{name}_drift") for name in NOISE_FLOORS),
             *(lasting_shift(name).alias(f"{name}_shift") for name in NOISE_FLOORS),
-            (F.avg("network").over(after) - F.avg("network").over(before)).alias("network_shift"),
+            *((F.avg(name).over(after) - F.avg(name).over(before)).alias(f"{name}_shift") for name in CHANGE_WEIGHTS),
         )
         .withColumns({f"{name}_score": reading_evidence(name) for name in NOISE_FLOORS})
-        .where(F.least("days_before", "days_after") >= MIN_DAYS)
-        .withColumn("network_score", F.coalesce(F.abs("network_shift") / error, F.lit(0.0)))
+        .where(F.least("days_before", "days_after") >= min_days)
+        .withColumns(
+            {
+                f"{name}_score": F.coalesce(weight * F.abs(f"{name}_shift") / error, F.lit(0.0))
+                for name, weight in CHANGE_WEIGHTS.items()
+            }
+        )
     )
 
 
-def move_candidates(messages: DataFrame, pairs: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
-    """Each listed link that is long enough to test, with the likeliest day of a move and whether it is suspected."""
-    scores = [f"{name}_score" for name in (*NOISE_FLOORS, "network")]
+def move_candidates(
+    messages: DataFrame, pairs: DataFrame, threshold: float = SUSPICIOUS_SCORE, min_days: int = MIN_DAYS
+) -> DataFrame:
+    """Every listed link, with the likeliest day of a move and its ``status``."""
+    if not 1 <= min_days <= COMPARED_DAYS:
+        raise ValueError(f"min_days must be from 1 to {COMPARED_DAYS}; got {min_days}.")
+    scores = [f"{name}_score" for name in (*NOISE_FLOORS, *CHANGE_WEIGHTS)]
     score = F.sqrt(sum(F.col(name) ** 2 for name in scores))
+    is_suspected = F.col("best.score") >= threshold
+    status = F.when(is_suspected, "suspected").when(~is_suspected, "steady").otherwise("too_little_history")
     return (
-        with_evidence(daily_signals(messages))
+        with_evidence(daily_signals(messages), min_days)
         .groupBy(*PAIR)
         .agg(F.max(F.struct(score.alias("score"), F.col("day").alias("shift_day"), *scores)).alias("best"))
-        .join(pairs, PAIR)
-        .select(*PAIR, (F.col("best.score") >= threshold).alias("suspected"), "best.*")
+        .join(pairs, PAIR, "right")
+        .select(*PAIR, (status == "suspected").alias("suspected"), status.alias("status"), "best.*")
     )
 
 
-def undeclared_moves(spark: SparkSession, data_dir: str, *, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
-    """Detect from lasting shifts in readings and network that a device was moved without being renamed."""
+def undeclared_moves(
+    spark: SparkSession, data_dir: str, *, threshold: float = SUSPICIOUS_SCORE, min_days: int = MIN_DAYS
+) -> DataFrame:
+    """Detect from lasting shifts in readings and network that a device was moved without being renamed.
+
+    A day can be judged if the link has ``min_days`` reporting days before it, and as many from it on. A link without
+    such a day has the status ``too_little_history`` and no score; the others are ``suspected`` or ``steady``.
+    """
     fleet = Fleet(spark, data_dir)
-    return move_candidates(fleet.messages, fleet.pairs, threshold)
+    return move_candidates(fleet.messages, fleet.pairs, threshold, min_days)

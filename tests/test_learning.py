@@ -202,6 +202,49 @@ def test_only_planted_moves_are_suspected(spark, planted_fleet):
 
 def test_few_ordinary_links_are_suspected(spark, data_dir):
     rows = moves.undeclared_moves(spark, data_dir).collect()
-    assert rows
-    assert all(0 <= row.score < math.inf for row in rows)
-    assert sum(row.suspected for row in rows) <= max(1, 0.01 * len(rows))
+    assert_same_rows([row[:2] for row in rows], Fleet(spark, data_dir).pairs)
+    judged = [row for row in rows if row.status != "too_little_history"]
+    assert judged and all(0 <= row.score < math.inf for row in judged)
+    assert sum(row.suspected for row in rows) <= max(1, 0.01 * len(judged))
+
+
+@pytest.fixture(scope="module", params=[6, 24, 48], ids="every {} hours".format)
+def calm_fleet(request, spark, tmp_path_factory) -> str:
+    """Devices on still water that send at one rhythm for 80 days. The odd ones are named for what they do."""
+    rng, payloads = random.Random(0), []
+    odd = ["flapping", "garbled_once", "moved_in_silence", "moved_lately", "exported", "new_sim", "newcomer"]
+    names = [*(f"plain{n}" for n in range(30)), *odd]
+    for name in names:
+        for turn, day in enumerate(np.arange(0, 80, request.param / 24)):
+            if (name == "moved_in_silence" and 33 <= day < 40) or (name == "newcomer" and day < 76):
+                continue
+            is_moved = day >= {"moved_in_silence": 40, "moved_lately": 72}.get(name, math.inf)
+            code = {"exported": "26201", "new_sim": "20810"}.get(name) if day >= 40 else None
+            code = "20810" if name == "flapping" and turn % 2 else code or "20801"
+            temperature = math.inf if name == "garbled_once" and turn == 9 else rng.gauss(10, 1)
+            readings = {"hauteur": (1 + is_moved) * rng.gauss(2, 0.02), "temperature": temperature}
+            payloads.append(payload(len(payloads), name, name, at(day), code, **readings))
+    return write_tables(
+        tmp_path_factory.mktemp("calm"),
+        things=[thing(name, "muvtx_021_") for name in names],
+        sensors=[sensor(name, name) for name in names],
+        sensor_details=[detail(name, name) for name in names],
+        payloads=payloads,
+    )
+
+
+def test_network_changes_count_at_any_rhythm_and_one_garbled_reading_does_not(spark, calm_fleet):
+    found = {row.prod_name: row for row in anomalies.device_anomaly_scores(spark, calm_fleet).collect()}
+    assert found["flapping"].rank == 1 and found["flapping"].reason == "network_changes"
+    assert found["garbled_once"].score < 1
+
+
+def test_moves_are_found_after_a_silence_near_the_end_and_across_a_border(spark, calm_fleet):
+    unsteady = moves.undeclared_moves(spark, calm_fleet).where("status != 'steady'")
+    expected = [
+        ("moved_in_silence", "suspected", at(40).date()),
+        ("moved_lately", "suspected", at(72).date()),
+        ("exported", "suspected", at(40).date()),
+        ("newcomer", "too_little_history", None),
+    ]
+    assert_same_rows(unsteady.select("prod_name", "status", "shift_day"), expected)
