@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +49,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         terms = terms_of(batch["text"]).distinct()
-        sums = {
-            name: np.bincount(terms.codes, batch[name].to_numpy()[terms.rows], len(terms.vocabulary)).astype(float)
-            for name in batch.schema.names[1:]
-        }
+        sums = {name: terms.per_word(batch[name].to_numpy()) for name in batch.schema.names[1:]}
         yield pa.record_batch({"term": terms.vocabulary, **sums})
 
 

@@ -90,7 +90,9 @@ def _maximise(votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray, bar:
     return LabelModel(prior, parents, rates, accuracies, covariance / np.outer(spread, spread))
 
 
-def fit_label_model(patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, beliefs: Sequence[float]) -> LabelModel:
+def fit_label_model(
+    patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, beliefs: Sequence[float]
+) -> LabelModel:
     """Fit to the ``counts`` of texts by pattern of votes and label, which is NaN where it is not known."""
     beliefs = np.array(beliefs)
     votes = vote_matrix(patterns, len(beliefs))

@@ -137,7 +137,8 @@ def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     if not len(scored):
         return model
     scored = scored.sort_by([("ticket", "ascending"), ("label", "ascending")])
-    return replace(model, temperature=fit_temperature(np.stack(scored["logits"].to_numpy()), scored["label"].to_numpy()))
+    temperature = fit_temperature(np.stack(scored["logits"].to_numpy()), scored["label"].to_numpy())
+    return replace(model, temperature=temperature)
 
 
 def train(docs: DataFrame, sample_per_language: int = 2500, learner: Ftrl = Ftrl()) -> LanguageModel:

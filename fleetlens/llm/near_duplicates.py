@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import filter_by_keys, ids_and_texts, text_key, wrapped
-from fleetlens.llm.set_join import SetJoin
+from fleetlens.llm.set_join import SetJoin, with_group
 from fleetlens.llm.shingle_sets import ordered_sets
 from fleetlens.operators.joins import balanced_join
 from fleetlens.sources.scratch import materialize
@@ -38,7 +38,7 @@ def _prepare(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[Dat
 def _grouped(docs: DataFrame, shingle_words: int, threshold: float, boundary: int | None) -> DataFrame:
     members, join = _prepare(docs, shingle_words, threshold)
     groups = join.groups(join.cheapest_boundary() if boundary is None else boundary)
-    return materialize(balanced_join(members, groups, ["node"], "left").withColumn("group", F.coalesce("group", "node")))
+    return materialize(with_group(members, groups))
 
 
 def similar_groups(
@@ -74,13 +74,14 @@ def similar_pairs(
     return links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b"), "similarity")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """Exactly one row of each group of ``similar_groups``, unchanged: one with the smallest id, null ids last."""
     rows = _grouped(docs, shingle_words, threshold, None).where("size > 0")
     identity = ["doc_id", "text_key"]
-    crowds = rows.groupBy("group").agg(
-        F.min_by(F.struct(*identity), F.struct(F.isnull("doc_id"), *identity)).alias("first"), F.count("*").alias("rows")
-    )
+    first = F.min_by(F.struct(*identity), F.struct(F.isnull("doc_id"), *identity))
+    crowds = rows.groupBy("group").agg(first.alias("first"), F.count("*").alias("rows"))
     surplus = materialize(
         balanced_join(rows, crowds.where("rows > 1"), ["group"])
         .groupBy(*identity, (F.struct(*identity) == F.col("first")).alias("is_first"))

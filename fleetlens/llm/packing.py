@@ -22,7 +22,7 @@ from fleetlens.sources.scratch import materialize
 
 CAPACITY = 4096
 
-_PLACES = pa.schema(dict.fromkeys(["length", "first_rank", "n_places", "first_sequence", "copies", "offset"], pa.int64()))
+_PLACES = ["length", "first_rank", "n_places", "first_sequence", "copies", "offset"]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int) -> Iterator[pa.RecordBatch]:
@@ -64,7 +64,7 @@ def _places(layouts: list[Layout]) -> pa.Table:
             reserved[length] += layout.count * copies
             offset += length * copies
         first_sequence += layout.count
-    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_PLACES)).T), schema=_PLACES)
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_PLACES)).T), names=_PLACES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3, n_groups: int = 256) -> DataFrame:
@@ -78,8 +78,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3
     along. Pieces of equal length take their places in the order of ``doc_id``, nulls first, and ``piece``. Repeated
     rows each get a place of their own, and no pieces give no sequences.
     """
-    tie_breakers = F.struct(F.xxhash64("*").alias("content"), F.monotonically_increasing_id().alias("number"))
-    rows = materialize(pieces.select("length", "doc_id", "piece", tie_breakers.alias("tie"), F.struct("*").alias("row")))
+    tie = F.struct(F.xxhash64("*").alias("content"), F.monotonically_increasing_id().alias("number")).alias("tie")
+    rows = materialize(pieces.select("length", "doc_id", "piece", tie, F.struct("*").alias("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:

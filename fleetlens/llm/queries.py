@@ -70,8 +70,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, and the verdicts of the base and the current policy on the stored ledger."""
     judged = quality.apply_policy(materialize(quality.build_ledger(_table(spark, data_dir))))
     measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    base_failed = ~quality.BASE_POLICY.keeps(F.col("failed_bits"))
-    return judged.select("doc_id", *measurements, base_failed.alias("base_failed"), "kept", "failed_bits", "policy_version")
+    base_failed = (~quality.BASE_POLICY.keeps(F.col("failed_bits"))).alias("base_failed")
+    return judged.select("doc_id", *measurements, base_failed, "kept", "failed_bits", "policy_version")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import evaluated_once
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.joins import balanced_join
 from fleetlens.sources.scratch import materialize
@@ -27,6 +28,8 @@ TILE_SETS = 1024
 # Lists are searched exhaustively once they have no more pairs left than this per entry.
 PAIRS_PER_ENTRY = 16
 
+_ENTRY = ["signature", "node", "size", "reach"]
+
 
 @dataclass(frozen=True)
 class SetJoin:
@@ -37,7 +40,8 @@ class SetJoin:
 
     def _share_of(self, size: str) -> str:
         """The least overlap, and the least size, of a partner of a set of that size."""
-        return f"(({size}) * {self.threshold.numerator} + {self.threshold.denominator - 1}) DIV {self.threshold.denominator}"
+        part, whole = self.threshold.as_integer_ratio()
+        return f"(({size}) * {part} + {whole - 1}) DIV {whole}"
 
     def _prefix_length(self, extra: int = 0) -> Column:
         return F.expr(f"int(least(size(shingles) - {self._share_of('size')} + {1 + extra}, size(shingles)))")
@@ -45,15 +49,10 @@ class SetJoin:
     def cheapest_boundary(self) -> int:
         """The size up to which sets count as small, so that subsets and list scans together cost the least."""
         scanned = F.slice("frequencies", 1, self._prefix_length())
-        costs = (
-            self.sets.where(F.col("size") <= MAX_SMALL_SIZE)
-            .groupBy("size")
-            .agg(
-                F.sum(self._prefix_length(1) * (self._prefix_length(1) - 1) / 2).alias("subsets"),
-                F.sum(F.aggregate(scanned, F.lit(0), lambda cost, n: cost + F.least(n, F.lit(LONG_LIST)))).alias("scans"),
-            )
-            .collect()
-        )
+        as_large = F.aggregate(scanned, F.lit(0), lambda total, length: total + F.least(length, F.lit(LONG_LIST)))
+        as_small = self._prefix_length(1) * (self._prefix_length(1) - 1) / 2
+        by_size = self.sets.where(F.col("size") <= MAX_SMALL_SIZE).groupBy("size")
+        costs = by_size.agg(F.sum(as_small), F.sum(as_large)).collect()
 
         def cost(boundary: int) -> float:
             # A small set that may pair with a large one is in the inverted lists too.
@@ -94,9 +93,10 @@ class SetJoin:
             pairs = balanced_join(pairs, sets, [end])
         overlap = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
         return (
-            pairs.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), F.explode(F.array(overlap)).alias("n"))
-            .where(f"n * {self.threshold.denominator} >= (sizes - n) * {self.threshold.numerator}")
-            .selectExpr("a", "b", "n / (sizes - n) AS similarity")
+            pairs.withColumn("in_both", evaluated_once(overlap))
+            .withColumn("in_either", F.expr("size_a + size_b - in_both"))
+            .where(f"in_both * {self.threshold.denominator} >= in_either * {self.threshold.numerator}")
+            .selectExpr("a", "b", "in_both / in_either AS similarity")
         )
 
     def links(self, boundary: int) -> DataFrame:
@@ -115,8 +115,7 @@ class SetJoin:
             found = materialize(self.verified(_star_pairs(lists, attempt)))
             links = links.union(found) if attempt else found
             groups = _components(links)
-            regrouped = balanced_join(lists.select(*_ENTRY), groups, ["node"], "left")
-            lists = _open_lists(regrouped.withColumn("group", F.coalesce("group", "node")))
+            lists = _open_lists(with_group(lists.select(*_ENTRY), groups))
             n_entries, pairs_left = lists.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
             if not n_entries:
                 return groups
@@ -127,7 +126,9 @@ class SetJoin:
         return groups if found.isEmpty() else _components(links.union(found))
 
 
-_ENTRY = ["signature", "node", "size", "reach"]
+def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the ``group`` of each row's ``node``. A node without links is its own."""
+    return balanced_join(rows, groups, ["node"], "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def _open_lists(entries: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def _strongest(terms: DataFrame, limit: int) -> list[str]:
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """One of the texts that share their lowest shingle hash, as near copies do. Else their rare words would be mined."""
+    """One of the texts that share their lowest shingle hash, so that the rare words of near copies are not mined."""
 
     @F.arrow_udf("BIGINT")
     def family(texts: pa.Array) -> pa.Array:
@@ -117,8 +117,7 @@ def _weigh_terms(
     for batch in slices(batches):
         terms = terms_of(batch["text"]).distinct()
         chances = _posteriors(batch, cast_votes(batch["text"], terms, voters), label_model)
-        docs, toxic = (np.bincount(terms.codes, weights, len(terms.vocabulary)) for weights in (None, chances[terms.rows]))
-        yield pa.record_batch({"term": terms.vocabulary, "docs": docs, "toxic": toxic.astype(float)})
+        yield pa.record_batch({"term": terms.vocabulary, "docs": terms.per_word(), "toxic": terms.per_word(chances)})
 
 
 def _features(texts: pa.Array, voters: Sequence[Voter], known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,19 +147,18 @@ def _indicator_vector(indices: str, size: int) -> Column:
 
 def _fit_classifier(examples: DataFrame, n_features: int) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: a set of features counts for both labels, weighted by their probabilities."""
-    outcomes = (
+    weighted = materialize(
         examples.groupBy("present")
         .agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic"))
         .select("present", F.posexplode(F.array("clean", "toxic")).alias("label", "weight"))
         .where("weight > 0")
+        .select(_indicator_vector("present", n_features).alias("features"), "label", "weight")
     )
-    weighted = materialize(outcomes.select(_indicator_vector("present", n_features).alias("features"), "label", "weight"))
     n_rows, total, toxic = weighted.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if not n_rows or not 0 < toxic < total:
         return np.zeros(n_features), float(np.log((toxic + 0.01) / (total - toxic + 1))) if n_rows else np.log(0.01)
-    learner = LogisticRegression(
-        weightCol="weight", regParam=PENALTY / total, elasticNetParam=L1_SHARE, standardization=False, maxIter=60, tol=1e-4
-    )
+    penalty = {"regParam": PENALTY / total, "elasticNetParam": L1_SHARE, "standardization": False}
+    learner = LogisticRegression(weightCol="weight", maxIter=60, tol=1e-4, **penalty)
     fitted = learner.fit(weighted.coalesce(n_rows // EXAMPLES_PER_TASK + 1))
     return fitted.coefficients.toArray(), fitted.intercept
 
@@ -184,8 +182,9 @@ def train(
     if labels is None:
         rows = rows.withColumn("label", F.lit(None).cast("double"))
     else:
-        known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).cast("double").alias("label")).dropna()
-        rows = rows.join(F.broadcast(materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_labels))), "doc_id", "left")
+        known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).cast("double").alias("label"))
+        used = materialize(known.dropna().orderBy(F.xxhash64("doc_id")).limit(max_labels))
+        rows = rows.join(F.broadcast(used), "doc_id", "left")
         voters = [*voters, *mine_voters(rows.where("label IS NOT NULL"), voters)]
     label_model = _fit_label_model(rows, voters)
     supervision = {"voters": voters, "label_model": label_model}
@@ -196,7 +195,8 @@ def train(
 
     shared_terms = docs.sparkSession.sparkContext.broadcast(pa.array(terms, pa.string()))
     sample = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < max_examples)
-    examples = sample.mapInArrow(partial(_examples, terms=shared_terms, **supervision), "present ARRAY<BIGINT>, toxic DOUBLE")
+    to_examples = partial(_examples, terms=shared_terms, **supervision)
+    examples = sample.mapInArrow(to_examples, "present ARRAY<BIGINT>, toxic DOUBLE")
     return ToxicityModel(voters, label_model, terms, *_fit_classifier(examples, len(voters) + len(terms)))
 
 

@@ -33,7 +33,8 @@ _PAGE = {
     "refers_to": pa.int64(),
     "payload_digest": pa.string(),
 }
-_INDEX = pa.schema({**_PAGE, "payload_bytes": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+_PLACE = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+_INDEX = pa.schema({**_PAGE, "payload_bytes": pa.int64(), **_PLACE})
 _READ = pa.schema({**_PAGE, "payload": pa.binary()})
 
 
@@ -137,9 +138,9 @@ def _fetch(uri: str, places: Iterable[Place], max_gap: int) -> dict[Place, tuple
         with open_for_ranges(uri, name) as file:
             for read in reads:
                 start = read[0].offset
-                data = file.read_at(read[-1].offset + read[-1].length - start, start)
+                data = memoryview(file.read_at(read[-1].offset + read[-1].length - start, start))
                 for place in read:
-                    records[place] = warc_records.decode(data[place.offset - start : place.offset - start + place.length])
+                    records[place] = warc_records.decode(data[place.offset - start :][: place.length])
     return records
 
 

@@ -24,6 +24,12 @@ class Words:
     def per_text(self) -> np.ndarray:
         return np.diff(np.searchsorted(self.rows, np.arange(self.n_texts + 1)))
 
+    def per_word(self, text_weights: np.ndarray | None = None) -> np.ndarray:
+        """How often each word of the vocabulary occurs, or the sum of the weights of the texts where it does."""
+        if text_weights is None:
+            return np.bincount(self.codes, minlength=len(self.vocabulary))
+        return np.bincount(self.codes, text_weights[self.rows], len(self.vocabulary)).astype(float)
+
     def distinct(self) -> "Words":
         """Each word once per text."""
         pairs, _ = counted(self.rows << 32 | self.codes)

@@ -36,7 +36,7 @@ ODD_ROWS = [
     (5, prose(2, 60)),
     (5, prose(2, 60)),
     (5, prose(3, 60)),
-    (-6, "ÉTÉ İstanbul ΟΔΟΣ 漢字 😀 a b \x00 it's <|endoftext|> J̌ µ."),
+    (-6, "ÉTÉ İstanbul ΟΔΟΣ 漢字 😀 a\u00a0b \x00 it's <|endoftext|> J\u030c µ."),
     (2**63 - 1, prose(4, 120_000)),
 ]
 

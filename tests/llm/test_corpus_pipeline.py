@@ -23,8 +23,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, encode):
         13: f"{prose(13, 50)} someone@mail.example",
         14: "12 34 !!",
     }
-    docs = documents(spark, [*ODD_ROWS, *planted.items()])
-    docs = with_clashing_columns(docs.withColumns({"lang": F.expr("if(doc_id > 4, 'aa', NULL)"), "n_chars": F.length("text")}))
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *planted.items()]))
+    docs = docs.withColumns({"lang": F.when(F.col("doc_id") > 4, "aa"), "n_chars": F.length("text")})
     columns, results = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))
@@ -40,7 +40,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, encode):
     assert ids("decontamination") == ids("personal_data") == in_order(always)
     (changed,) = set(results["personal_data"]) - set(results["decontamination"])
     assert changed.text == f"{prose(13, 50)} [EMAIL]" and changed.n_chars == len(changed.text)
-    assert sum(row.length for row in results["packing"]) == sum(len(encode(row.text)) + 1 for row in results["personal_data"])
+    n_tokens = sum(len(encode(row.text)) + 1 for row in results["personal_data"])
+    assert sum(row.length for row in results["packing"]) == n_tokens
 
 
 def test_no_documents_give_no_sequences(spark, folder, no_docs):

@@ -29,7 +29,8 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark):
     for index in (MultiIndex(), MultiIndex(3, 4), MultiIndex(7, 4)):
         evenly = sum(1 << 64 * n // index.radius for n in range(index.radius))
         flips = [evenly, *(sum(1 << bit for bit in draw.sample(range(64), index.radius)) for _ in range(3000))]
-        rows = spark.createDataFrame([(signed(draw.getrandbits(64)), signed(flip)) for flip in flips], "a LONG, flip LONG")
+        cases = [(signed(draw.getrandbits(64)), signed(flip)) for flip in flips]
+        rows = spark.createDataFrame(cases, "a BIGINT, flip BIGINT")
         probes = index.probe_keys(F.col("a").bitwiseXOR(F.col("flip")), F.lit(7))
         assert rows.where(F.arrays_overlap(index.entry_keys(F.col("a"), F.lit(7)), probes)).count() == len(flips)
 

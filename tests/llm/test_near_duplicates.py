@@ -63,7 +63,12 @@ def test_the_boundary_follows_the_costs(spark):
 
 def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
     compared, verified = [], SetJoin.verified
-    monkeypatch.setattr(SetJoin, "verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs))
+
+    def counting(join: SetJoin, pairs):
+        compared.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(SetJoin, "verified", counting)
     words = prose(0, 150).split()
     crowd = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
     sharing_a_passage = [f"{prose(1, 60)} {prose(n, 12)}" for n in range(2, 502)]
@@ -79,8 +84,8 @@ def test_query_agrees_with_comparing_all_pairs(spark, sample_fleet, sample_table
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 100)
-    rows = [(None, text), (9, text), (4, text.upper() + " more"), (4, text.upper() + " more"), (None, "é"), (None, "É")]
-    assert in_order(drop_near_duplicates(documents(spark, rows * 2)).collect()) == in_order(rows[3:])
+    rows = [(None, text), (9, text), (4, text.upper() + " more"), (None, "é"), (None, "É")]
+    assert in_order(drop_near_duplicates(documents(spark, rows * 2)).collect()) == in_order(rows[2:])
 
 
 def test_odd_rows(odd_docs, as_if_huge):

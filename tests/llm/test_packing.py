@@ -42,11 +42,12 @@ def test_groups_have_equally_many_items():
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 100), st.integers(1, 10**12)), st.sampled_from([0.1, 0.25, 0.4]), st.integers(1, 40))
+@given(st.dictionaries(st.integers(1, 100), st.integers(1, 10**12)), st.floats(0.1, 0.4), st.integers(1, 40))
 def test_a_plan_holds_every_item_once(histogram, large_share, n_groups):
     placed = Counter()
     for layout in plan_packing(histogram, 100, large_share, n_groups):
-        assert layout.count > 0 and sum(length * copies for length, copies in layout.contents) == 100 - layout.free <= 100
+        assert layout.count > 0
+        assert sum(length * copies for length, copies in layout.contents) == 100 - layout.free <= 100
         for length, copies in layout.contents:
             placed[length] += copies * layout.count
     assert placed == histogram
@@ -59,7 +60,8 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_does_not():
 
 
 def test_one_length_may_hold_most_pieces(spark, as_if_huge):
-    pieces = spark.range(3000).selectExpr("id % 5 AS doc_id", "0 AS piece", "if(id < 2000, 30, 40) AS length", "0 AS offset")
+    columns = ["id % 5 AS doc_id", "0 AS piece", "if(id < 2000, 30, 40) AS length", "0 AS offset"]
+    pieces = spark.range(3000).selectExpr(*columns)
     rows = packing.pack(with_clashing_columns(pieces), capacity=100, large_share=0.25).collect()
     assert len(rows) == 3000 and filled_sequences(rows, 100) <= 1005
 

@@ -37,7 +37,8 @@ def test_protected_phrases_and_broader_terms(spark):
 def test_disclosure_agrees_with_plain_counts(spark):
     draw = random.Random(0)
     owners = [draw.choice([None] * 12 + [0, 1, 2, 3]) for _ in range(400)]
-    terms = [{f"t{draw.randrange(60)}", f"t{100 + (draw.randrange(40) if o is None else o * draw.randint(1, 2))}"} for o in owners]
+    hints = [draw.randrange(40) if owner is None else owner * draw.randint(1, 2) for owner in owners]
+    terms = [{f"t{draw.randrange(60)}", f"t{100 + hint}"} for hint in hints]
     texts = [" ".join([f"n{n}", *terms[n], *([] if o is None else [f"10.0.0.{o}"])]) for n, o in enumerate(owners)]
 
     def reveals(term: str, owner: int) -> bool:
@@ -65,7 +66,8 @@ def plain_spans(text: str) -> list[str]:
         ("card", "[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [f"{kind}:{m.start()}:{m.end()}" for kind, p, passes in patterns for m in re.finditer(p, text) if passes(m[0])]
+    found = ((kind, m) for kind, pattern, passes in patterns for m in re.finditer(pattern, text) if passes(m[0]))
+    return [f"{kind}:{match.start()}:{match.end()}" for kind, match in found]
 
 
 def test_query_agrees_with_a_plain_search(spark, sample_table, tmp_path):

@@ -22,7 +22,8 @@ def measure(text: str | None) -> tuple:
 def test_query_agrees_with_plain_counts(spark, sample_table, tmp_path):
     draw = random.Random(0)
     texts = [row.text for row in sample_table("documents").collect()]
-    texts += ["".join(draw.choices(["a", "b ", "B ", "\n", "\r\n", " ", " ", "😀#", " "], k=n)) for n in range(300)]
+    parts = ["a", "b ", "B ", "\n", "\r\n", "\u00a0", "\u2028", "😀#", " "]
+    texts += ["".join(draw.choices(parts, k=n)) for n in range(300)]
     numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = queries.quality_verdicts(spark, str(tmp_path)).collect()
     assert len(rows) == len(texts) and sum(row.kept for row in rows) > 700
@@ -46,7 +47,7 @@ def test_each_rule_sets_its_bit(spark):
         "bullet_lines": "".join(f"• {line}.\n" for line in lines),
         "ellipsis_lines": "".join(f"{line}... \n" for line in lines),
         "unfinished_lines": "\n".join(lines),
-        "broken_characters": "�" * 5 + clean,
+        "broken_characters": "\ufffd" * 5 + clean,
     }
     ledger = quality.build_ledger(numbered(spark, [*texts.values(), prose(0, 50) + "."]))
     assert [row.failed_bits for row in ledger.collect()] == [*map(mask_of, quality.RULES), 0]

@@ -25,7 +25,7 @@ def as_bytes(ids: list[int]) -> bytes:
 @pytest.mark.parametrize("name, is_wordwise", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_encoder_gives_the_ids_of_the_library(spark, name, is_wordwise):
     path, draw = str(Path(default_tokenizer_file()).with_name(name)), random.Random(0)
-    parts = [*map(chr, range(256)), *"İΣ̸̌ 😀漢", "<|endoftext|>", *["'s", "'T", "Word", ".", "!"] * 20]
+    parts = [*map(chr, range(256)), *"İΣ\u030c\u0338\u2003😀漢", "<|endoftext|>", *["'s", "'T", "Word", ".", "!"] * 20]
     texts = ["", " ", *("".join(draw.choices([*parts, *" " * 120], k=30)) for _ in range(2000))]
     encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     encoder = load_encoder(spark, 7, path)
