@@ -42,7 +42,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in parameters.items():
         if name in _TABLE_OPTIONS:
             flag, columns = _TABLE_OPTIONS[name]
-            parser.add_argument(flag, dest=name, action="append", nargs=len(columns), metavar=columns, help="repeatable")
+            parser.add_argument(flag, dest=name, action="append", nargs=len(columns), metavar=columns)
         elif (kind := _OPTION_TYPES.get(type(parameter.default))) is not None:
             flag = f"--{name.replace('_', '-')}"
             parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)

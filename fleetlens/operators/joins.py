@@ -40,9 +40,11 @@ def in_ranges_of(rows: DataFrame, number: str) -> Column:
     blocks = [(lowest, highest)]
     if highest - lowest > 2 * count:
         block = F.expr(f"{number} DIV {(highest - lowest) // RANGE_BLOCKS + 1}")
-        blocks = sorted(row[1:] for row in rows.dropna(subset=number).groupBy(block).agg(F.min(number), F.max(number)).collect())
-    gaps = sorted(nlargest(MAX_RANGES - 1, ((a[1], b[0]) for a, b in pairwise(blocks)), key=lambda gap: gap[1] - gap[0]))
-    ends = [lowest, *chain.from_iterable(gaps), highest]
+        extents = rows.dropna(subset=number).groupBy(block).agg(F.min(number), F.max(number))
+        blocks = sorted(row[1:] for row in extents.collect())
+    gaps = ((earlier[1], later[0]) for earlier, later in pairwise(blocks))
+    widest = nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = [lowest, *chain.from_iterable(sorted(widest)), highest]
     return F.expr(" OR ".join(f"{number} BETWEEN {low}L AND {high}L" for low, high in zip(ends[::2], ends[1::2])))
 
 
@@ -93,7 +95,8 @@ def left_join_all(left: DataFrame, rights: Sequence[DataFrame], key: str, hot: S
     """
 
     def join(rows: DataFrame, right: DataFrame) -> DataFrame:
-        return rows.join(right.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+        matches = F.col(key).eqNullSafe(F.col("_key"))
+        return rows.join(right.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
 
     if not hot:
         return reduce(join, rights, left)

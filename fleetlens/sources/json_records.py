@@ -22,8 +22,8 @@ def _is_one_value(text: Column, options: dict[str, str]) -> Column:
     mark = F.xxhash64(text)
 
     def is_passed(before: str, after: str) -> Column:
-        document = F.concat(F.lit(f'{{"text":{before}'), text, F.lit(f'{after},"mark":'), mark.cast("string"), F.lit("}"))
-        return F.from_json(document, "mark BIGINT", options)["mark"].eqNullSafe(mark)
+        parts = [F.lit(f'{{"text":{before}'), text, F.lit(f'{after},"mark":'), mark.cast("string"), F.lit("}")]
+        return F.from_json(F.concat(*parts), "mark BIGINT", options)["mark"].eqNullSafe(mark)
 
     return is_passed("", "") & is_passed("[", "]")
 

@@ -45,7 +45,7 @@ def _flat(records: str, fields: Mapping[str, str]) -> Column:
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Parse each body into ``things``, ``sensors`` or ``history``. A rejected one gets a ``reason`` and stays ``raw``."""
+    """Parse each body into ``things``, ``sensors`` or ``history``. A reject gets a ``reason`` and stays ``raw``."""
     succeeded = F.col("http_status").isNotNull() & (F.col("http_status") < 400)
 
     def check(endpoints: list[str], schema: str, records: Column) -> DataFrame:

@@ -81,7 +81,8 @@ class Versions:
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
         live = self.live()
-        return [version.path for version in self._all() if live and version not in live and version.number < live[-1].number]
+        older = (version for version in self._all() if live and version.number < live[-1].number)
+        return [version.path for version in older if version not in live]
 
     def write(self, writer: DataFrameWriter, *, since: int | None = 0, batch_id: int | None = None) -> str:
         """Save the next version and return its folder. The version it replaces stays, for readers still on it.

@@ -72,9 +72,9 @@ def test_a_body_too_large_for_one_variant_gives_all_its_records_or_none(spark, t
     assert_same_rows(checked.select("response_id", "reason", "things.latitude"), expected)
 
 
-@pytest.mark.parametrize("endpoint, before, after", [("things", '[{"deep":', "}]"), ("sensors", '{"data":[],"deep":', "}")])
-def test_valid_json_beyond_the_parser_stops_the_job(spark, tmp_path, endpoint, before, after):
-    body = before + "[" * 1100 + "]" * 1100 + after
+@pytest.mark.parametrize("endpoint, layout", [("things", '[{"deep":%s}]'), ("sensors", '{"data":[],"deep":%s}')])
+def test_valid_json_beyond_the_parser_stops_the_job(spark, tmp_path, endpoint, layout):
+    body = layout % ("[" * 1100 + "]" * 1100)
     data_dir = write_tables(tmp_path, registry_responses=[response(1, endpoint, body[:-1])], payload_lines=[])
     assert rows_of(loads.export_rejects(spark, data_dir).select("reason")) == [("bad_json",)]
     with pytest.raises((PySparkException, Py4JJavaError), match="beyond the parser's limits"):
@@ -163,8 +163,8 @@ def read_messages(spark, tmp_path):
 
 
 def test_times_are_read_in_any_unit_and_zone(read_messages, configure):
-    spellings = [1740960000, 1740960000000, "1740960000000", "2025-03-03", "2025-03-03 00:00:00", "2025-03-03T00:00:00Z"]
-    spellings += ["2025-03-03T02:00:00+02:00", "2025-03-02T18:30:00.000-0530"]
+    spellings = [1740960000, 1740960000000, "1740960000000", "2025-03-03", "2025-03-03 00:00:00"]
+    spellings += ["2025-03-03T00:00:00Z", "2025-03-03T02:00:00+02:00", "2025-03-02T18:30:00.000-0530"]
     assert {row.time_stamp for row in read_messages(*({"time_stamp": time} for time in spellings))} == {at()}
     assert [row.time_stamp for row in read_messages({"time_stamp": None}, {"id": "T1"})] == [None, None]
     configure({EPOCH_UNIT_SETTING: "microseconds"})

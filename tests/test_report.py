@@ -245,7 +245,8 @@ def test_command_line_takes_sensor_names_and_pairs(spark, small_fleet, tmp_path)
 def test_the_modem_field_may_be_stored_in_other_forms(spark, configure, small_fleet, tmp_path, form, stored):
     data_dir = write_tables(tmp_path / "in", things=THINGS, sensors=SENSORS, sensor_details=DETAILS)
     payloads = Fleet(spark, small_fleet).table("payloads")
-    payloads.withColumn("qnwinfo", stored(modem.reply_of(F.col("qnwinfo")))).write.parquet(f"{data_dir}/payloads.parquet")
+    payloads = payloads.withColumn("qnwinfo", stored(modem.reply_of(F.col("qnwinfo"))))
+    payloads.write.parquet(f"{data_dir}/payloads.parquet")
     configure({QNWINFO_SETTING: form})
     reports.fleet_report(spark, data_dir, str(tmp_path))
     assert_both_outputs(tmp_path)
