@@ -25,6 +25,11 @@ def is_filled(text: Column) -> Column:
     return F.coalesce(text != "", F.lit(False))
 
 
+def descending(text: Column) -> Column:
+    """A key that ascends as the text descends by code point."""
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("~"))
+
+
 def first_match(text: Column, pattern: str, group: int = 1) -> Column:
     """A group of the pattern's first match. Unlike ``regexp_extract``, no match gives null."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)

@@ -4,8 +4,8 @@
 
     +QNWINFO: "CAT-M1","20810","LTE BAND 20",6350
 
-The fields are the access technology, the network (PLMN) code, the band and the channel. To decode a variant or
-array column, pass it through ``to_json`` first.
+The fields are the access technology, the network (PLMN) code, the band and the channel. The readers turn a field
+that is stored in another form into JSON text.
 """
 
 from collections.abc import Mapping

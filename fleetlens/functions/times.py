@@ -49,11 +49,6 @@ def from_iso_text(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}"), F.when(has_zone, in_utc).otherwise(text.try_cast("timestamp_ntz")))
 
 
-def latest_first(moment: Column) -> Column:
-    """A sort key that ascends from the latest moment to the earliest and ends with null."""
-    return F.struct(moment.isNull().alias("undated"), (-since_epoch(moment)).alias("age"))
-
-
 def seconds(interval: Column) -> Column:
     """The length of an interval in seconds, with fractions."""
     return interval.cast("decimal(20,6)").cast("double")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import modem
-from fleetlens.functions.times import has_plausible_clock, latest_first
+from fleetlens.functions.columns import descending
+from fleetlens.functions.times import has_plausible_clock
 from fleetlens.operators import messages as msg
 from fleetlens.operators.joins import balanced_join
 from fleetlens.operators.sensors import PAIR
@@ -56,7 +57,7 @@ def in_published_order(links: DataFrame) -> DataFrame:
 
 def latest_link(tie_breaker: str) -> Column:
     """Aggregate: the link with the greatest ``link_date``, undated ones last, ties to the smallest tie-breaker."""
-    return F.min_by(F.struct(tie_breaker, *LINK_VALUES), F.struct(latest_first(F.col("link_date")), tie_breaker))
+    return F.max_by(F.struct(tie_breaker, *LINK_VALUES), F.struct("link_date", descending(F.col(tie_breaker))))
 
 
 def latest_per_sensor(links: DataFrame) -> DataFrame:

@@ -7,19 +7,19 @@ fails the job; exports that need a quarantine go through the raw tables instead.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from fleetlens.functions.json_text import json_value
 from fleetlens.functions.times import EPOCH_UNITS, from_epoch_count, from_iso_text
 from fleetlens.session import chosen_setting
-from fleetlens.sources.schemas import INPUT_SCHEMAS
+from fleetlens.sources.schemas import schema_of
 
 EPOCH_UNIT_SETTING = "spark.fleetlens.epochUnit"
 
 
 def read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The records of a JSON file or folder, with the table's declared schema."""
-    schema = StructType.fromDDL(INPUT_SCHEMAS[table])
+    schema = StructType.fromDDL(schema_of(spark, table))
     in_documents = path.endswith(".json")
     reader = spark.read.options(multiLine=in_documents, mode="FAILFAST")
     if table == "payloads":
@@ -56,7 +56,8 @@ def _typed_payloads(records: DataFrame, schema: StructType) -> DataFrame:
     typed = {field.name: values[field.name].try_cast(field.dataType) for field in schema}
     unit = chosen_setting(records.sparkSession, EPOCH_UNIT_SETTING, ["auto", *EPOCH_UNITS])
     for name in ("time_stamp", "received_at"):
-        typed[name] = _moment(name, values[name], unit)
+        kind = schema[name].dataType
+        typed[name] = _moment(name, values[name], unit) if kind == TimestampNTZType() else values[name].cast(kind)
     replies = _attribute("qnwinfo.L", "ARRAY<STRUCT<S: STRING>>")["S"]
     typed["qnwinfo"] = F.coalesce(json_value(values["qnwinfo"]), F.to_json(replies))
     content_hash = F.xxhash64(F.to_json(F.struct(*schema.names), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))

@@ -1,5 +1,12 @@
 """The declared schemas of the input tables. Nothing is inferred."""
 
+from pyspark.sql import SparkSession
+
+from fleetlens.session import chosen_setting
+
+# The link history and the reports only order and copy times, so they can keep them in any type that the store has.
+TIME_TYPE_SETTING = "spark.fleetlens.timeType"
+
 _THING = """
     id STRING, created_at STRING, updated_at STRING,
     current_value STRUCT<reported: STRUCT<SERIAL_NUMBER: STRING, COORDINATES_LAT: STRING, COORDINATES_LON: STRING>>,
@@ -18,3 +25,9 @@ INPUT_SCHEMAS = {
         response_id BIGINT, endpoint STRING, human_name STRING, fetched_at TIMESTAMP_NTZ, http_status INT,
         body STRING""",
 }
+
+
+def schema_of(spark: SparkSession, table: str) -> str:
+    """The table's schema, in which the payloads' ``time_stamp`` has the type that the session asks for."""
+    time_type = chosen_setting(spark, TIME_TYPE_SETTING, ["timestamp_ntz", "timestamp", "string", "bigint", "double"])
+    return INPUT_SCHEMAS[table].replace("time_stamp TIMESTAMP_NTZ", f"time_stamp {time_type}")

@@ -11,7 +11,7 @@ from fleetlens.errors import MissingInputError, MissingSettingError
 from fleetlens.session import chosen_setting
 from fleetlens.sources import files
 from fleetlens.sources.json_files import read_json_table
-from fleetlens.sources.schemas import INPUT_SCHEMAS
+from fleetlens.sources.schemas import schema_of
 
 # Whether Parquet payloads hold the modem field as JSON text, as a bare reply, or as a list of replies.
 QNWINFO_SETTING = "spark.fleetlens.qnwinfo"
@@ -37,8 +37,8 @@ def _read_parquet(spark: SparkSession, reader: DataFrameReader | DataStreamReade
     """The table with its declared schema. A modem field that is stored in another form becomes JSON text."""
     form = chosen_setting(spark, QNWINFO_SETTING, ["json", *_QNWINFO_TYPES]) if table == "payloads" else "json"
     if form == "json":
-        return reader.schema(INPUT_SCHEMAS[table]).parquet(path)
-    stored = reader.schema(INPUT_SCHEMAS[table].replace("qnwinfo STRING", f"qnwinfo {_QNWINFO_TYPES[form]}"))
+        return reader.schema(schema_of(spark, table)).parquet(path)
+    stored = reader.schema(schema_of(spark, table).replace("qnwinfo STRING", f"qnwinfo {_QNWINFO_TYPES[form]}"))
     return stored.parquet(path).withColumn("qnwinfo", F.to_json(F.col("qnwinfo").cast("variant")))
 
 

@@ -1,6 +1,7 @@
 """The published reports, on a fleet small enough to work out by hand."""
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from fleetlens.plans.reporting import link_steps, message_steps, registry_steps,
 from fleetlens.sources.csv_files import read_csv
 from fleetlens.sources.ledger import quarantine_in
 from fleetlens.sources.registry_api import Answer, path_of
+from fleetlens.sources.schemas import TIME_TYPE_SETTING
 from fleetlens.sources.tables import QNWINFO_SETTING
 from fleetlens.sources.versions import read_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -250,3 +252,15 @@ def test_the_modem_field_may_be_stored_in_other_forms(spark, configure, small_fl
     configure({QNWINFO_SETTING: form})
     reports.fleet_report(spark, data_dir, str(tmp_path))
     assert_both_outputs(tmp_path)
+
+
+@pytest.mark.parametrize("kind", ["string", "bigint"])
+def test_times_of_another_type_are_ordered_and_kept_as_they_are(spark, configure, small_fleet, tmp_path, kind):
+    data_dir = write_tables(tmp_path / "in", things=THINGS, sensors=SENSORS, sensor_details=DETAILS)
+    compact = F.date_format("time_stamp", "yyyyMMdd").cast(kind)
+    payloads = Fleet(spark, small_fleet).table("payloads").withColumn("time_stamp", compact)
+    payloads.write.parquet(f"{data_dir}/payloads.parquet")
+    configure({TIME_TYPE_SETTING: kind})
+    reports.fleet_report(spark, data_dir, str(tmp_path))
+    expected = (re.sub(r"-(..)-(..) 00:00:00", r"\1\2", line) for line in REPORT)
+    assert sorted(published_lines(tmp_path / "things")) == sorted(expected)
