@@ -34,9 +34,9 @@ _FEATURES = "features ARRAY<INT>, values ARRAY<FLOAT>"
 def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of non-null texts, how often each occurs, and where each text's begin and end.
 
-    Texts are folded to lower-case terms between spaces, so every one has at least the n-gram of a space.
+    Texts are folded to lower-case letters between spaces, so every one has at least the n-gram of a space.
     """
-    padded = [f" {text} " for text in folded(texts).to_pylist()]
+    padded = [f" {text} " for text in folded(pc.replace_substring_regex(texts, "[0-9]+", " ")).to_pylist()]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << FEATURE_BITS, list(map(len, padded)))
     hashes, keys = np.ones(len(characters) + 1, np.uint32), []
