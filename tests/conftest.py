@@ -16,17 +16,19 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
-            # The data spans a change to summer time, so any dependence on the session's zone shows up as a failure.
-            "spark.sql.session.timeZone": "Europe/Paris",
-        }
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+        # The data spans a change to summer time, so any dependence on the session's zone shows up as a failure.
+        "spark.sql.session.timeZone": "Europe/Paris",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        # Workers that start in an empty folder cannot import the package, like executors where it is not installed.
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
