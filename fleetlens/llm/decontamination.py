@@ -20,8 +20,8 @@ MAX_STRIDE = 4
 MIN_ITEM_WORDS = WIDTHS[0] + 1
 MAX_PASSAGE_WORDS = WIDTHS[-1] + MAX_STRIDE
 SHORT_WORD_BYTES = 4
-# Bounds a broadcast to about 200 MB. A larger index is searched part by part, with one scan of the documents each.
-MAX_INDEX_ROWS = 3_000_000
+# Bounds a broadcast to about 100 MB. A larger index is searched part by part, with one scan of the documents each.
+MAX_INDEX_KEYS = 10_000_000
 
 
 def _words(text: Column) -> Column:
@@ -79,40 +79,24 @@ def _candidates(docs: DataFrame, passages: DataFrame, index: MultiIndex) -> Data
     width_for = {length: max(width for width in WIDTHS if width + stride <= length) for length in lengths}
     widths = sorted(set(width_for.values()))
     n_entries = sum(count * (length - width_for[length]) for length, count in lengths.items())
-    n_parts = n_entries * index.keys_per_entry() // MAX_INDEX_ROWS + 1
+    n_parts = n_entries * index.keys_per_entry() // MAX_INDEX_KEYS + 1
 
     own_width = F.lit([width_for.get(length, 0) for length in range(MAX_PASSAGE_WORDS + 1)])[F.size("words")]
     entries = materialize(
         _windows(passages, widths, 1)
         .where(F.col("width") == own_width)
-        .select(
-            "passage",
-            F.size("words").alias("length"),
-            F.col("start").alias("lead"),
-            F.col("fingerprint").alias("entry"),
-            F.explode(index.entry_keys(F.col("fingerprint"), F.col("width"))).alias("key"),
-        )
+        .selectExpr("passage", "size(words) AS length", "start AS lead", "width", "fingerprint AS entry")
     )
     words = ids_and_texts(docs).select(
         "doc_id", text_key().alias("text_key"), evaluated_once(_words(F.col("text"))).alias("words")
     )
-    probes = _windows(words, widths, stride).withColumn(
-        "key", F.explode(index.probe_keys(F.col("fingerprint"), F.col("width")))
-    )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("entry")))
+    windows = _windows(words, widths, stride)
     aligned = F.col("start") - F.col("lead")
     first_word = F.greatest(aligned, F.lit(0))
     stretch = F.slice("words", first_word + 1, aligned + F.col("length") - first_word)
     found = (
-        probes.join(F.broadcast(entries.where(F.pmod("passage", F.lit(n_parts)) == part)), "key")
-        .where(distance <= index.radius)
-        .select(
-            "doc_id",
-            "text_key",
-            "passage",
-            first_word.alias("first_word"),
-            stretch.alias("stretch"),
-            distance.alias("distance"),
+        index.search(windows, entries.where(F.pmod("passage", F.lit(n_parts)) == part)).select(
+            "doc_id", "text_key", "passage", first_word.alias("first_word"), stretch.alias("stretch"), "distance"
         )
         for part in range(n_parts)
     )

@@ -19,6 +19,11 @@ WIDTHS = range(3, 64, 4)
 _WIDTHS_PER_STEP = 4
 
 
+def _feature(place: int) -> str:
+    """Never null, which spares every later operation a check."""
+    return f"coalesce(_features[{place}], 0L)"
+
+
 def _sum_bit(a: str, b: str, c: str) -> str:
     return f"({a} ^ {b} ^ {c})"
 
@@ -44,12 +49,12 @@ def with_fingerprints(rows: DataFrame, features: Column, widths: Sequence[int])
     """
     kept = rows.columns
     rows = rows.select("*", features.alias("_features"))
-    first = [f"_features[{place}]" for place in range(WIDTHS[0])]
+    first = [_feature(place) for place in range(WIDTHS[0])]
     counts, done = [_sum_bit(*first), _carry_bit(*first)], []
     for step, width in enumerate(range(WIDTHS[0], max(widths) + 1, WIDTHS.step), start=1):
         carried = [*kept, "_features", *done]
         if width > WIDTHS[0]:
-            rows = rows.selectExpr("*", *(f"_features[{width - 4 + n}] AS _new{n}" for n in range(4)))
+            rows = rows.selectExpr("*", *(f"{_feature(width - 4 + n)} AS _new{n}" for n in range(4)))
             ones, twos = _sum_bit("_new0", "_new1", "_count0"), _carry_bit("_new0", "_new1", "_count0")
             rows = rows.selectExpr("*", f"{twos} AS _twos0", f"{_carry_bit('_new2', '_new3', ones)} AS _twos1")
             rows = rows.selectExpr("*", f"{_carry_bit('_twos0', '_twos1', '_count1')} AS _fours")
@@ -118,3 +123,20 @@ class MultiIndex:
 
         keys = self._block_keys(fingerprint, width)
         return F.concat(*(near(key, end - start) for key, (start, end) in zip(keys, self._bounds())))
+
+    def search(self, windows: DataFrame, entries: DataFrame) -> DataFrame:
+        """Join each ``fingerprint`` to every ``entry`` of its ``width`` within the radius, and add their ``distance``.
+
+        The entries are broadcast, so the caller bounds them. A pair appears once for each block in which it meets.
+        """
+        keys = F.explode(self.entry_keys(F.col("entry"), F.col("width"))).alias("_key")
+        # An array per key is far smaller, and faster to go through, than a row per key and entry.
+        buckets = entries.select(keys, "entry").groupBy("_key").agg(F.collect_set("entry").alias("_bucket"))
+        return (
+            windows.withColumn("_key", F.explode(self.probe_keys(F.col("fingerprint"), F.col("width"))))
+            .join(F.broadcast(buckets), "_key")
+            .select(*windows.columns, F.explode("_bucket").alias("entry"))
+            .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("entry"))))
+            .where(F.col("distance") <= self.radius)
+            .join(F.broadcast(entries), ["width", "entry"])
+        )
