@@ -26,6 +26,7 @@ from fleetlens.sources.files import uri_of
 # A task reads the selected records of about this stretch of a file together, and holds this much payload at a time.
 READ_BYTES = 8 << 20
 
+_INDEX_BATCH_ROWS = 10_000
 _PAGE = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -87,7 +88,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str, date: str, file_by
                 offset += length
                 if offset >= file_bytes:
                     break
-                if len(entries) == 10_000:
+                if len(entries) == _INDEX_BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(entries, _INDEX)
                     entries = []
         yield pa.RecordBatch.from_pylist(entries, _INDEX)
