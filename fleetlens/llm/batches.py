@@ -42,15 +42,21 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds(offsets_of(sizes + ROW_OVERHEAD_BYTES)[:-1] // budget).tolist())
 
 
+def _text_portions(texts: pa.Array, budget: int) -> Iterator[tuple[int, int]]:
+    yield from portions(pc.binary_length(texts).to_numpy(), budget)
+    # Workers outlive their tasks, and Arrow would hold on to what the hungriest one needed.
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Non-null texts in parts of about ``budget`` bytes. No text is cut."""
-    return (texts[start:stop] for start, stop in portions(pc.binary_length(texts).to_numpy(), budget))
+    return (texts[start:stop] for start, stop in _text_portions(texts, budget))
 
 
 def slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in batches whose non-null ``text`` takes about ``budget`` bytes."""
     for batch in batches:
-        for start, stop in portions(pc.binary_length(batch["text"]).to_numpy(), budget):
+        for start, stop in _text_portions(batch["text"], budget):
             yield batch.slice(start, stop - start)
 
 

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import binary_array, offsets_of, ranges, slices
 from fleetlens.llm.corpus import ids_and_texts
 from fleetlens.llm.packing_plan import Layout, plan_packing
-from fleetlens.llm.tokens import ENCODE_BYTES, Encoder, load_encoder
+from fleetlens.llm.tokens import Encoder, load_encoder
 from fleetlens.operators.ordered import count_before, over_groups
 from fleetlens.sources.scratch import materialize
 
 CAPACITY = 4096
+ENCODE_BYTES = 4 << 20
 
 _PLACES = ["length", "first_rank", "n_places", "first_sequence", "copies", "offset"]
 
@@ -86,12 +87,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
     # A step of the plan adds a layout only where a length or group runs out, so capacity and groups bound this table.
     places = rows.sparkSession.createDataFrame(_places(plan_packing(histogram, capacity, large_share, n_groups)))
-    ranked = over_groups(rows, ["length"], ["doc_id", "piece", "tie"], rank=count_before())
+    # Only these narrow rows are grouped by length. The ids follow by row number, which spreads them evenly.
+    ranked = over_groups(rows.drop("row"), ["length"], ["doc_id", "piece", "tie"], rank=count_before())
     placed = ranked.join(F.broadcast(places), "length").where("rank - first_rank BETWEEN 0 AND n_places - 1")
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV copies")
     offset = F.expr("offset + (rank - first_rank) % copies * length")
     packed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return placed.select(packed.alias("row")).select("row.*")
+    return placed.join(rows.select("tie", "row"), "tie").select(packed.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from fleetlens.llm.batches import binary_array, offsets_of, portions, run_bounds
 from fleetlens.llm.corpus import ids_and_texts, shuffle_partitions
 from fleetlens.llm.shard_file import DOCUMENT, ShardReader, write_shard
 from fleetlens.llm.storage import create_file, file_name, new_folder, open_for_ranges
-from fleetlens.llm.tokens import ENCODE_BYTES, Encoder, load_encoder
+from fleetlens.llm.tokens import Encoder, load_encoder
 from fleetlens.sources.files import uri_of
 from fleetlens.sources.scratch import materialize
 
-READ_TOKENS = 1 << 18
+# How much a task encodes, and decodes, at a time. No shard holds more text than is encoded at once.
+ENCODE_BYTES, READ_TOKENS = 16 << 20, 1 << 18
 
 
 def _shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, shard_tokens: int) -> Iterator[tuple]:

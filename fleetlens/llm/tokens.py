@@ -22,8 +22,6 @@ DEFAULT_FILE = "word_bpe_49k.json"
 # How ids are stored as bytes.
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 24 << 20
-# How much text to encode at a time. Every call passes over the remembered words, so few large calls are best.
-ENCODE_BYTES = 16 << 20
 
 # The steps of tokenizers that fold case and split letters from white space and punctuation before anything else.
 _WORDWISE_NORMALIZERS = [
@@ -125,7 +123,10 @@ class Encoder:
     worker_state: Broadcast
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts, one text after another, and how many each has."""
+        """The ids of non-null texts, one text after another, and how many each has.
+
+        A call takes about twenty times the texts' size in memory, and passes once over the remembered words.
+        """
         state = self.worker_state.value
         if "worker" not in state:
             state["worker"] = _Worker(state["definition"])
