@@ -4,15 +4,15 @@ The update is FTRL-Proximal (McMahan et al., "Ad click prediction: a view from t
 examples learn side by side, and their states are averaged after every pass (iterative parameter mixing).
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.sources.scratch import cached
+
 SHARD_EXAMPLES = 1000
 
 
@@ -45,35 +45,37 @@ class Ftrl:
         grown = n + gradients**2
         state[:, features] = z + gradients - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights, grown
 
-    def _shard_learner(self, start: Broadcast) -> Callable[[pa.Table], pa.Table]:
-        def changes(shard: pa.Table) -> pa.Table:
-            state = start.value.copy()
-            shard = shard.sort_by([("ticket", "ascending"), ("label", "ascending")])
-            for features, values, label in zip(shard["features"], shard["values"], shard["label"].to_pylist()):
-                self.step(state, features.values.to_numpy(), values.values.to_numpy(), label)
-            z, n = (state - start.value).reshape(2, -1)
-            cells = np.flatnonzero((z != 0) | (n != 0))
-            return pa.table({"cell": cells, "z": z[cells], "n": n[cells]})
-
-        return changes
-
-    def fit(self, examples: DataFrame, n_features: int, n_classes: int) -> np.ndarray:
-        """Weights by feature and class, from stored examples.
-
-        An example has distinct ``features`` with their ``values``, a ``label`` from 0, and a pseudo-random
-        ``ticket``. That fixes its shard and turn, so the result does not depend on how the rows are partitioned.
-        """
-        n_shards = examples.count() // SHARD_EXAMPLES + 1
-        shards = examples.groupBy(F.pmod(F.xxhash64("ticket"), F.lit(n_shards)))
-        state = np.zeros((2, n_features, n_classes), np.float32)
-        for _ in range(self.passes):
-            start = examples.sparkSession.sparkContext.broadcast(state)
-            changes = (
-                shards.applyInArrow(self._shard_learner(start), "cell BIGINT, z FLOAT, n FLOAT")
-                .groupBy("cell")
-                .agg(*((F.sum(part) / n_shards).cast("float").alias(part) for part in "zn"))
-                .toArrow()
-            )
-            start.destroy()
-            state.reshape(2, -1)[:, changes["cell"].to_numpy()] += [changes[part].to_numpy() for part in "zn"]
-        return self.weights(*state)
+
+def _summed_changes(learner: Ftrl, shards: DataFrame, before: np.ndarray) -> pa.Table:
+    """What one pass over each shard, all starting from the same state, adds to every ``cell`` of it."""
+    start = shards.sparkSession.sparkContext.broadcast(before)
+
+    def changes(shard: pa.Table) -> pa.Table:
+        state = start.value.copy()
+        shard = shard.sort_by([("ticket", "ascending"), ("label", "ascending")])
+        for features, values, label in zip(shard["features"], shard["values"], shard["label"].to_pylist()):
+            learner.step(state, features.values.to_numpy(), values.values.to_numpy(), label)
+        z, n = (state - start.value).reshape(2, -1)
+        cells = np.flatnonzero((z != 0) | (n != 0))
+        return pa.table({"cell": cells, "z": z[cells], "n": n[cells]})
+
+    by_shard = shards.groupBy("shard").applyInArrow(changes, "cell BIGINT, z FLOAT, n FLOAT")
+    sums = by_shard.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    start.destroy()
+    return sums
+
+
+def fit(learner: Ftrl, examples: DataFrame, n_features: int, n_classes: int) -> np.ndarray:
+    """Weights by feature and class, from stored examples.
+
+    An example has distinct ``features`` with their ``values``, a ``label`` from 0, and a pseudo-random
+    ``ticket``. That fixes its shard and turn, so the result does not depend on how the rows are partitioned.
+    """
+    n_shards = examples.count() // SHARD_EXAMPLES + 1
+    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("ticket"), F.lit(n_shards)))
+    state = np.zeros((2, n_features, n_classes), np.float32)
+    with cached(dealt.repartition(n_shards, "shard")) as shards:
+        for _ in range(learner.passes):
+            changes = _summed_changes(learner, shards, state)
+            state.reshape(2, -1)[:, changes["cell"]] += np.array([changes["z"], changes["n"]]) / n_shards
+    return learner.weights(*state)

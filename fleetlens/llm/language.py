@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import counted, list_array, slices, text_slices
 from fleetlens.llm.corpus import ids_and_texts, whole_text, wrapped
-from fleetlens.llm.ftrl import Ftrl, softmax
+from fleetlens.llm.ftrl import Ftrl, fit, softmax
 from fleetlens.llm.words import folded
 from fleetlens.sources.scratch import materialize
 
@@ -167,7 +167,7 @@ def train(docs: DataFrame, sample_per_language: int = 2500, learner: Ftrl = Ftrl
         )
     )
     calibrates = F.col("turn") % CALIBRATE_EVERY == 0
-    weights = learner.fit(examples.where(~calibrates), _N_FEATURES, len(languages))
+    weights = fit(learner, examples.where(~calibrates), _N_FEATURES, len(languages))
     return _calibrated(LanguageModel(languages, idf, weights.T.copy()), examples.where(calibrates))
 
 
