@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import evaluated_once
 from fleetlens.llm.batches import slices
 from fleetlens.llm.corpus import ids_and_texts, text_key, whole_text, wrapped
 from fleetlens.llm.spans import Detector, detect
@@ -227,7 +228,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     empty texts. Every input row gives one row, also with a null or repeated id. Copies count in the probabilities,
     but as one text for ``min_texts``. An entity that all documents hold carries no information to reveal.
     """
-    rows = wrapped(docs).withColumn("entities", _entities(F.col("text"), policy))
+    rows = wrapped(docs).withColumn("entities", evaluated_once(_entities(F.col("text"), policy)))
     holders = materialize(rows.where(F.size("entities") > 0).select("row", text_key().alias("text_key"), "entities"))
     changed = (
         balanced_join(holders.drop("entities"), _revealing_terms(docs, holders, policy), ["text_key"], "left")
