@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import evaluated_once
 from fleetlens.operators.joins import SAMPLES_PER_SLICE, balanced_join, slice_rows
+from fleetlens.sources.scratch import materialize
 
 # Bounds what is collected and broadcast. Beyond it, slices grow longer instead of more numerous.
 MAX_CUTS = 100_000
@@ -73,14 +74,25 @@ def count_in_group(condition: Column | bool = True) -> Measure:
 
 
 def over_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, drop_copies: bool = False, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    drop_copies: bool = False,
+    cuts_from: DataFrame | None = None,
+    rows_per_slice: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed within each group of ``keys`` in ascending ``order``.
 
     The order must tell the rows of a group apart, except for identical rows if ``drop_copies`` is set. The rows are
-    read up to three times, so materialize them first if they are costly to compute.
+    read up to three times. If they are costly, pass a cheap table with about the same keys and order as
+    ``cuts_from``, and they are computed only once.
     """
-    cuts = _draw_cuts(rows, keys, order)
+    rows_per_slice = rows_per_slice or slice_rows(rows.sparkSession)
+    cuts = _draw_cuts(rows if cuts_from is None else cuts_from, keys, order, rows_per_slice)
+    if cuts_from is not None and cuts.most_per_group:
+        rows = materialize(rows)
     distinct_rows = rows.distinct() if drop_copies else rows
     if cuts.most_per_group:
         slice_keys = [*keys, "_slice"]
@@ -134,14 +146,14 @@ class _Cuts:
         return rows.drop("_cuts", "_place")
 
 
-def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> _Cuts:
     """Take cuts from a sample. Rows are drawn by their hash, so a flood of identical rows counts as one."""
     spark = rows.sparkSession
     ticket = F.xxhash64(*keys, *order)
     samples = F.sort_array(F.collect_list(F.struct(*order)))
     drawn = (
         rows.select(*keys, *order)
-        .where(ticket % max(slice_rows(spark) // SAMPLES_PER_SLICE, 1) == 0)
+        .where(ticket % max(rows_per_slice // SAMPLES_PER_SLICE, 1) == 0)
         .distinct()
         .orderBy(ticket)
         .limit(MAX_CUTS * SAMPLES_PER_SLICE)

@@ -1,7 +1,6 @@
 """Load the raw exports into typed tables. A bad record goes to the table ``quarantine`` and never ends a run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import messages
 from fleetlens.session import side_by_side
@@ -17,8 +16,7 @@ _LOADED_MESSAGE = """
 
 
 def _checked_responses(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    checked = registry_export.check_responses(read_input(spark, data_dir, "registry_responses"))
-    return materialize(checked.where(F.col("endpoint") == endpoint))
+    return materialize(registry_export.check_responses(read_input(spark, data_dir, "registry_responses"), endpoint))
 
 
 def _load(checked: DataFrame, records: DataFrame, output_dir: str | None, table: str) -> DataFrame:

@@ -46,14 +46,19 @@ def read_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     Files are streamed line by line, so they may have any size. A record goes on while a quote is open.
     """
     is_odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(folder, lineSep="\n").select("value", "_metadata.file_name", place.alias("place"))
-    in_file = Window.partitionBy("file_name").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lines.withColumn("ends_record", (F.count_if(is_odd).over(in_file) + is_odd.cast("int")) % 2 == 0)
-        .withColumn("number", F.count_if("ends_record").over(in_file))
-        .where(F.col("number") > 0)
-        .groupBy("file_name", "number")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("record"))
+    place = {"split": F.col("_metadata.file_block_start"), "line": F.monotonically_increasing_id()}
+    earlier = Window.partitionBy("file").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    lines = (
+        spark.read.text(folder, lineSep="\n")
+        .withColumns({"file": F.xxhash64("_metadata.file_name"), **place, "is_odd": is_odd})
+        .withColumn("in_quotes", F.sum(F.col("is_odd").cast("int")).over(earlier) % 2 == 1)
+    )
+    # The header has no earlier line, so it is neither inside nor outside quotes.
+    whole = lines.where("NOT (in_quotes OR is_odd)").select(F.col("value").alias("record"))
+    return whole.union(
+        lines.where("in_quotes OR is_odd")
+        .withColumn("number", F.count_if(F.col("in_quotes") & F.col("is_odd")).over(earlier))
+        .groupBy("file", "number")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(*place, "value")))["value"], "\n").alias("record"))
         .select("record")
     )

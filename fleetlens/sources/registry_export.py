@@ -32,6 +32,12 @@ _THING_FIELDS = {
 _SENSOR_LIST = "STRUCT<data: ARRAY<STRUCT<human_name: VARIANT, thing_active: STRUCT<id: VARIANT>, status: VARIANT>>>"
 _SENSOR_FIELDS = {"human_name": "human_name", "prod_name": "thing_active.id", "status": "status"}
 _SENSOR_DETAIL = "STRUCT<sensor: STRUCT<all_things: ARRAY<STRUCT<id: VARIANT>>>>"
+# For each kind of body: its endpoints, its schema, where its records are, and their fields.
+_BODIES = {
+    "things": (["things"], _THING_LIST, "value", _THING_FIELDS),
+    "sensors": (["sensors", "active_sensors"], _SENSOR_LIST, "value.data", _SENSOR_FIELDS),
+    "history": (["sensor"], _SENSOR_DETAIL, "value.sensor.all_things", {"id": "id"}),
+}
 
 
 def _flat(records: str, fields: Mapping[str, str]) -> Column:
@@ -44,25 +50,23 @@ def _flat(records: str, fields: Mapping[str, str]) -> Column:
     return F.transform(records, flatten)
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
-    """Parse each body into ``things``, ``sensors`` or ``history``. A reject gets a ``reason`` and stays ``raw``."""
-    succeeded = F.col("http_status").isNotNull() & (F.col("http_status") < 400)
+def check_responses(responses: DataFrame, *endpoints: str) -> DataFrame:
+    """Parse the bodies of the endpoints, by default all, into ``things``, ``sensors`` or ``history``.
 
-    def check(endpoints: list[str], schema: str, records: Column) -> DataFrame:
-        reason = F.when(succeeded, F.col("reason")).otherwise("failed_request")
-        raw = F.when(reason.isNotNull(), F.col("body"))
-        return (
-            responses.where(F.col("endpoint").isin(endpoints))
-            .transform(with_json, quote_numbers(F.when(succeeded, F.col("body"))), schema)
-            .select(*responses.drop("body").columns, reason.alias("reason"), raw.alias("raw"), records)
-        )
-
-    kinds = [
-        check(["things"], _THING_LIST, _flat("value", _THING_FIELDS).alias("things")),
-        check(["sensors", "active_sensors"], _SENSOR_LIST, _flat("value.data", _SENSOR_FIELDS).alias("sensors")),
-        check(["sensor"], _SENSOR_DETAIL, _flat("value.sensor.all_things", {"id": "id"})["id"].alias("history")),
+    A rejected response gets a ``reason`` and keeps its body as ``raw``.
+    """
+    succeeded = F.col("http_status").isNotNull() & (F.col("http_status") < 400)
+    body = quote_numbers(F.when(succeeded, F.col("body")))
+    reason = F.when(succeeded, F.col("reason")).otherwise("failed_request")
+    verdict = [reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("raw")]
+    checked = [
+        responses.where(F.col("endpoint").isin(wanted))
+        .transform(with_json, body, schema)
+        .select(*responses.drop("body").columns, *verdict, _flat(array, fields).alias(column))
+        for column, (served, schema, array, fields) in _BODIES.items()
+        if (wanted := [endpoint for endpoint in endpoints or served if endpoint in served])
     ]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), kinds)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), checked)
 
 
 def accepted_responses(checked: DataFrame, endpoint: str) -> DataFrame:
@@ -98,7 +102,7 @@ def exported_history(checked: DataFrame) -> DataFrame:
     return (
         accepted_responses(checked.where(F.col("human_name").isNotNull()), "sensor")
         .groupBy("human_name")
-        .agg(F.max("response_id").alias("response_id"), F.max_by("history", "response_id").alias("ids"))
+        .agg(F.max("response_id").alias("response_id"), F.max_by("history.id", "response_id").alias("ids"))
         .select("human_name", F.posexplode("ids").alias("position", "prod_name"), "response_id")
         .where(F.col("prod_name").isNotNull())
     )
