@@ -14,6 +14,13 @@ from fleetlens.llm.personal_data import sanitise
 from fleetlens.sources.scratch import output_folder, scratch_scope
 
 END_OF_DOCUMENT = 1
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch is held both by the JVM, outside its heap, and by a Python worker. A size that the user set stays."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,11 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     That drops null and empty texts and those without a letter. A null or wrong ``lang`` is no reason to drop a row.
     """
+    _use_small_batches(spark)
     return language.keep_identified(docs, language.train(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies, near copies and repeated rows, keep one with the smallest id. Blank texts all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,6 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and what reveals it, and correct ``n_chars`` where the text changed. Every row stays."""
+    _use_small_batches(spark)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars")))
@@ -44,6 +54,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row with their token ids, sequence and offset. A null or empty text is just the end id."""
+    _use_small_batches(spark)
     return packing.pack(packing.cut_pieces(docs, END_OF_DOCUMENT))
 
 
