@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import binary_array, offsets_of, ranges, slices
-from fleetlens.llm.corpus import ids_and_texts
+from fleetlens.llm.corpus import ids_and_texts, shuffle_partitions
 from fleetlens.llm.packing_plan import Layout, plan_packing
 from fleetlens.llm.tokens import Encoder, load_encoder
+from fleetlens.operators.joins import slice_rows
 from fleetlens.operators.ordered import count_before, over_groups
 from fleetlens.sources.scratch import materialize
 
@@ -79,6 +80,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3
     along. Pieces of equal length take their places in the order of ``doc_id``, nulls first, and ``piece``. Repeated
     rows each get a place of their own, and no pieces give no sequences.
     """
+    spark = pieces.sparkSession
     tie = F.struct(F.xxhash64("*").alias("content"), F.monotonically_increasing_id().alias("number")).alias("tie")
     rows = materialize(pieces.select("length", "doc_id", "piece", tie, F.struct("*").alias("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -86,9 +88,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
     # A step of the plan adds a layout only where a length or group runs out, so capacity and groups bound this table.
-    places = rows.sparkSession.createDataFrame(_places(plan_packing(histogram, capacity, large_share, n_groups)))
+    places = spark.createDataFrame(_places(plan_packing(histogram, capacity, large_share, n_groups)))
     # Only these narrow rows are grouped by length. The ids follow by row number, which spreads them evenly.
-    ranked = over_groups(rows.drop("row"), ["length"], ["doc_id", "piece", "tie"], rank=count_before())
+    even_share = min(sum(histogram.values()) // shuffle_partitions(spark) + 1, slice_rows(spark))
+    order = ["doc_id", "piece", "tie"]
+    ranked = over_groups(rows.drop("row"), ["length"], order, rows_per_slice=even_share, rank=count_before())
     placed = ranked.join(F.broadcast(places), "length").where("rank - first_rank BETWEEN 0 AND n_places - 1")
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV copies")
     offset = F.expr("offset + (rank - first_rank) % copies * length")
