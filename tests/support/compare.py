@@ -6,19 +6,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from fleetlens.sources.schemas import INPUT_SCHEMAS
 from fleetlens.sql_definitions import definition_of
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def database(data_dir) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view of each input table in the folder."""
+    """An in-memory database with a view of each table in the folder."""
     connection = duckdb.connect()
-    for table in INPUT_SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -53,9 +50,13 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir) -> None:
-    """The result has the columns, types and rows of the SQL definition of that name."""
+    assert_matches_sql(result, definition_of(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> None:
+    """The result has the columns, types and rows of the statement."""
     with database(data_dir) as connection:
-        cursor = connection.execute(definition_of(name))
+        cursor = connection.execute(statement)
         columns = [(column[0], str(column[1])) for column in cursor.description]
         assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind.lower())) for column, kind in columns]
         assert_same_rows(result, cursor.fetchall())
