@@ -53,10 +53,12 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array
     return (texts[start:stop] for start, stop in _text_portions(texts, budget))
 
 
-def slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in batches whose non-null ``text`` takes about ``budget`` bytes."""
+def slices(
+    batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows in batches whose non-null column takes about ``budget`` bytes."""
     for batch in batches:
-        for start, stop in _text_portions(batch["text"], budget):
+        for start, stop in _text_portions(batch[column], budget):
             yield batch.slice(start, stop - start)
 
 

@@ -10,6 +10,14 @@ from fleetlens.llm.batches import slices
 from fleetlens.llm.words import terms_of
 from fleetlens.operators.joins import lookup_join
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """A batch is held both by the JVM, outside its heap, and by a Python worker. A size that the user set stays."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, empty for null, with any bytes that are not UTF-8 replaced."""

@@ -43,10 +43,10 @@ _LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isa
 _CLOSING_MARKS = '.,;:!?)"#$%&*'
 
 
-def default_tokenizer_file() -> str:
+def default_tokenizer_file(name: str = DEFAULT_FILE) -> str:
     if "TOKENIZER_DIR" not in os.environ:
-        raise MissingSettingError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder with {DEFAULT_FILE}.")
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        raise MissingSettingError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder with {name}.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _is_wordwise(definition: dict) -> bool:
