@@ -1,17 +1,23 @@
 """Each operator applied to the tables of a folder, with its result reduced to flat columns that are easy to compare."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, packing, quality, token_shards, toxicity, warc
+from fleetlens.llm import chat, infilling, language, packing, quality, token_shards, toxicity, warc
+from fleetlens.llm.batches import text_slices
 from fleetlens.llm.corpus import fold_of
 from fleetlens.llm.decontamination import find_contamination
 from fleetlens.llm.near_duplicates import similar_groups
 from fleetlens.llm.personal_data import IDENTIFIERS, sanitise
 from fleetlens.llm.secret_scan import SHAPES, find_secrets
 from fleetlens.llm.spans import Detector
+from fleetlens.llm.token_alignment import align, count_pairs, score_documents, spelt_groups
 from fleetlens.sources.scratch import materialize
 
 
@@ -97,3 +103,68 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     pieces = packing.cut_pieces(_table(spark, data_dir), end_id=1)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _chained_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest the sorted parts of each conversation, holding one at a time."""
+    parts = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+    for conv_id, own_parts in groupby(parts, itemgetter("conv_id")):
+        sums = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+        digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        for part in own_parts:
+            sums = {name: total + part[name] for name, total in sums.items()}
+            for name, digest in digests.items():
+                digest.update(part[name].encode())
+        row = sums | {f"{name}_sha256": digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([row]).add_column(0, "conv_id", pa.array([conv_id], pa.int64()))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations, and describe each as it is read back from the formatted text and its loss mask."""
+    parts = chat.format_conversations(turns)
+    is_whole = F.col("n_turns") == F.col("total_turns")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    sizes = {"n_turns": F.size("turns"), "loss_chars": F.length("loss_text"), "formatted_chars": F.length("text")}
+    whole, divided = (
+        chat.read_back(parts.where(condition)).select(
+            F.col("conv_id").cast("long"),
+            "first_turn",
+            *(size.cast("long").alias(name) for name, size in sizes.items()),
+            F.array_join(lines, "").alias("turns"),
+            F.col("loss_text").alias("loss"),
+        )
+        for condition in (is_whole, ~is_whole)
+    )
+    whole = whole.select("conv_id", *sizes, *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("turns", "loss")))
+    # SHA-256 cannot be put together from pieces, so the parts of a very long conversation stream through it in order.
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return whole.union(in_order.mapInArrow(_chained_digests, whole.schema.toNullable())).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers align, and how common their id pairs are in the corpus."""
+
+    @F.arrow_udf("STRING")
+    def digest(groups: pa.Array) -> pa.Array:
+        spelt = (text.as_buffer() for part in text_slices(groups) for text in spelt_groups(part))
+        return pa.array([hashlib.sha256(text).hexdigest() if text.size else "" for text in spelt], pa.string())
+
+    alignment = align(_table(spark, data_dir))
+    digests = alignment.table.select("row_id", digest("groups").alias("groups_sha256"))
+    return score_documents(alignment, count_pairs(alignment)).join(digests, "row_id").drop("row_id")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document rearranged for filling in the middle, with digests of the output and of the text it restores."""
+    output, form = F.col("output"), F.col("form")
+    sizes = {f"{part}_chars": F.length(infilling.part_of(part, output, form)) for part in ("prefix", "middle")}
+    return infilling.fill_in_middle(_table(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        *(size.cast("long").alias(name) for name, size in sizes.items()),
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infilling.restored(output, form), 256).alias("restored_sha256"),
+    )

@@ -23,6 +23,8 @@ ROWS_EXPECTED = {
     "similarity_components": 3,
     "toxicity_scores": 3,
     "packed_pieces": 3,
+    "aligned_tokens": 3,
+    "infilled_documents": 3,
 }
 
 
