@@ -21,6 +21,8 @@ MAX_SALTS = 10_000
 SAMPLES_PER_SLICE = 8
 # These bound what ``in_ranges_of`` collects, and the size of its filter.
 RANGE_BLOCKS, MAX_RANGES = 4096, 32
+# A request of up to this many keys is collected and becomes a filter of the scan.
+MAX_FILTER_KEYS = 256
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -133,3 +135,23 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     facts = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return balanced_join(facts, lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def rows_of_keys(table: DataFrame, requested: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The table's rows whose keys are requested. Null matches nothing, and asking twice changes nothing.
+
+    The values of a small request are pushed into the scan, which then skips every row group and page that its
+    statistics or dictionaries rule out. A larger request takes a ``lookup_join``, with ``spread_by`` as there.
+    """
+    requested = requested.select(*keys).dropna().distinct()
+    few = requested.limit(MAX_FILTER_KEYS + 1).toArrow()
+    if len(few) > MAX_FILTER_KEYS:
+        keyed = reduce(DataFrame.where, (F.col(key).isNotNull() for key in keys), table)
+        return lookup_join(keyed, requested, keys, "left_semi", spread_by)
+    values = {key: sorted(few[key].unique().to_pylist()) for key in keys}
+    narrowed = reduce(DataFrame.where, (F.col(key).isin(wanted) for key, wanted in values.items()), table)
+    if prod(map(len, values.values())) == len(few):
+        return narrowed
+    # Column by column, the filters also pass combinations that nobody asked for.
+    exact = F.broadcast(table.sparkSession.createDataFrame(few))
+    return narrowed.join(exact, list(keys), "left_semi").select(table.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import modem
 from fleetlens.functions.columns import evaluated_once, is_filled, is_finite
 from fleetlens.functions.times import day_of, has_plausible_clock
-from fleetlens.operators.joins import balanced_join, in_ranges_of, lookup_join
+from fleetlens.operators.joins import balanced_join, in_ranges_of, rows_of_keys
 from fleetlens.operators.sensors import PAIR
 
 
@@ -95,8 +95,8 @@ def of_pair(messages: DataFrame, human_name: str, prod_name: str) -> DataFrame:
 
 
 def of_requested_pairs(messages: DataFrame, requested: DataFrame) -> DataFrame:
-    """All rows of the requested pairs. Asking for a pair twice changes nothing."""
-    return lookup_join(of_pairs(messages), requested.select(*PAIR).distinct(), PAIR, "left_semi", "seq")
+    """All rows of the requested pairs. A few pairs become filters of the scan; asking twice changes nothing."""
+    return rows_of_keys(messages, requested, PAIR, "seq")
 
 
 def not_yet_in(messages: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import balanced_join, rows_of_keys
 
 PAIR = ["human_name", "prod_name"]
 ACTIVE, ANY_STATUS = "active", "all"
@@ -38,9 +38,12 @@ def names(sensors: DataFrame) -> DataFrame:
 
 
 def look_up(details: DataFrame, requested: DataFrame) -> DataFrame:
-    """One row per requested ``human_name``: whether it has a detail record, and the devices listed there."""
+    """One row per requested ``human_name``: whether it has a detail record, and the devices listed there.
+
+    An outer join cannot broadcast the side that it preserves, so the details are first reduced to the names.
+    """
     ids = F.coalesce(F.array_compact("sensor.all_things.id"), F.array())
-    records = details.select(
+    records = rows_of_keys(details, requested, ["human_name"], "human_name").select(
         "human_name", F.size(ids).cast("long").alias("entries"), F.array_join(ids, ",").alias("thing_ids")
     )
     return (

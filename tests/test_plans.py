@@ -6,9 +6,13 @@ import pytest
 
 from fleetlens.jobs import all_jobs
 from fleetlens.operators import messages, report
+from fleetlens.operators.joins import MAX_FILTER_KEYS
 from fleetlens.plans.fleet import Fleet
+from fleetlens.plans.reporting.message_steps import filter_pair_payloads
+from fleetlens.plans.reporting.registry_steps import lookup_sensor
 from fleetlens.sources.scratch import materialize
-from tests.support.fleets import frame
+from tests.support.compare import assert_same_rows
+from tests.support.fleets import detail, frame, payload, write_tables
 from tests.support.plans import plan_of, record_written_plans
 
 
@@ -59,6 +63,41 @@ def test_the_filter_for_one_pair_reaches_the_scan(spark, configure, tiny_fleet):
     assert "EqualTo(human_name,alpha), EqualTo(id,T1)" in plan
 
 
+def pushed_filters(result, table: str) -> str:
+    (filters,) = set(re.findall(rf"{table}\.parquet\].*PushedFilters: \[(.*)\], ReadSchema", plan_of(result)))
+    return filters
+
+
+def test_a_small_request_for_pairs_reaches_the_scan_and_a_large_one_joins(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    keys = [("a", "T1"), ("a", "T2"), ("it's", "T1"), ("it's", "T2"), (None, "T1"), ("a", "T1")]
+    data_dir = write_tables(tmp_path, payloads=[payload(seq, *pair, None) for seq, pair in enumerate(keys)])
+
+    def fetch(*pairs: tuple) -> tuple[list[int], str]:
+        found = filter_pair_payloads(spark, data_dir, pairs=frame(spark, pairs, "human_name STRING, prod_name STRING"))
+        assert found.columns == Fleet(spark, data_dir).table("payloads").columns
+        return sorted(row.seq for row in found.select("seq").collect()), pairs and pushed_filters(found, "payloads")
+
+    seqs, filters = fetch(("a", "T1"), ("a", "T1"), (None, "T1"))
+    assert seqs == [0, 5] and "EqualTo(human_name,a), EqualTo(id,T1)" in filters
+    seqs, filters = fetch(("a", "T1"), ("it's", "T2"))
+    assert seqs == [0, 3, 5] and "In(human_name, [a,it's]), In(id, [T1,T2])" in filters
+    seqs, filters = fetch(*(("a", f"T{n}") for n in range(MAX_FILTER_KEYS + 1)))
+    assert seqs == [0, 1, 5] and "T1" not in filters
+    assert fetch() == ([], ())
+
+
+def test_a_lookup_reduces_the_details_before_its_outer_join(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data_dir = write_tables(tmp_path, sensor_details=[detail("0", "T1", "T2"), detail("other", "T3")])
+    for n_names, pushed in {1: "EqualTo(human_name,0)", 2: "In(human_name, [0,1])", MAX_FILTER_KEYS + 1: ""}.items():
+        names = [(str(n),) for n in range(n_names)]
+        found = lookup_sensor(spark, data_dir, names=frame(spark, names, "human_name STRING"))
+        above_the_scan = plan_of(found).partition("sensor_details.parquet")[0].rpartition("Exchange")[2]
+        assert pushed in pushed_filters(found, "sensor_details") if pushed else "LeftSemi" in above_the_scan
+        assert_same_rows(found, [("0", True, 2, "T1,T2"), *((name, False, None, None) for (name,) in names[1:])])
+
+
 def test_the_report_partitions_its_devices_once(spark, configure, tiny_fleet):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     fleet = Fleet(spark, tiny_fleet)
