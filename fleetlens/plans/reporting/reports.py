@@ -82,4 +82,4 @@ def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
     rows = messages.to_payloads(messages.decoded(Fleet(spark, data_dir).messages))
     folder = publish_csv(rows, f"{output_folder(spark, output_dir)}/decoded_messages")
     seq = F.substring_index("record", ";", 1).cast("long")
-    return read_raw_records(spark, folder).select(seq.alias("seq"), "record")
+    return read_raw_records(spark, folder, len(rows.columns)).select(seq.alias("seq"), "record")

@@ -4,7 +4,7 @@ UTF-8, semicolons, a header in every file, null as nothing, white space kept, qu
 semicolon, a quote or a line break, and inner quotes doubled.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,31 +34,25 @@ def publish_csv(rows: DataFrame, path: str, records_per_file: int = 0) -> str:
     return Versions(rows.sparkSession, path).publish(csv_writer(rows, records_per_file))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows last published at the path. Empty text comes back as null."""
-    folder = Versions(spark, path).require_live()[0].path
+def read_csv_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows in a folder's files. Empty text comes back as null."""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
 
 
-def read_raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact text of every data ``record`` in the folder's files.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows last published at the path."""
+    return read_csv_files(spark, Versions(spark, path).require_live()[0].path, schema)
+
+
+def read_raw_records(spark: SparkSession, folder: str, n_columns: int) -> DataFrame:
+    """The exact text of every data ``record`` in the folder's files, without its closing line break.
 
-    Files are streamed line by line, so they may have any size. A record goes on while a quote is open.
+    Each file streams through the CSV parser of one task, which knows where quotes carry a record over a line break,
+    so files may have any size and nothing is shuffled. The parser keeps the text only of a record that does not fit
+    its schema. It is therefore told to expect one column more than any record has.
     """
-    is_odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    place = {"split": F.col("_metadata.file_block_start"), "line": F.monotonically_increasing_id()}
-    earlier = Window.partitionBy("file").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
-    lines = (
-        spark.read.text(folder, lineSep="\n")
-        .withColumns({"file": F.xxhash64("_metadata.file_name"), **place, "is_odd": is_odd})
-        .withColumn("in_quotes", F.sum(F.col("is_odd").cast("int")).over(earlier) % 2 == 1)
-    )
-    # The header has no earlier line, so it is neither inside nor outside quotes.
-    whole = lines.where("NOT (in_quotes OR is_odd)").select(F.col("value").alias("record"))
-    return whole.union(
-        lines.where("in_quotes OR is_odd")
-        .withColumn("number", F.count_if(F.col("in_quotes") & F.col("is_odd")).over(earlier))
-        .groupBy("file", "number")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(*place, "value")))["value"], "\n").alias("record"))
-        .select("record")
-    )
+    schema = ", ".join(f"{name} STRING" for name in [*(f"_{n}" for n in range(n_columns)), "absent", "record"])
+    options = {"multiLine": True, "columnPruning": False, "columnNameOfCorruptRecord": "record"}
+    parsed = spark.read.schema(schema).options(**_DIALECT, **options).csv(folder)
+    # Spark refuses to read the kept text alone.
+    return parsed.select(F.coalesce("absent", "record").alias("record"))

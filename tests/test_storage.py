@@ -16,6 +16,7 @@ from fleetlens.sources.scratch import materialize, scratch_scope, shared_folder
 from fleetlens.sources.versions import KeyedTable, Versions, publish_table, read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.fleets import at, frame
+from tests.support.plans import plan_of
 
 KEYED = "key STRING, value INT"
 MESSAGE = "seq BIGINT, received_at TIMESTAMP_NTZ, note STRING"
@@ -96,7 +97,7 @@ def test_csv_quotes_only_where_needed_and_reads_back(spark, tmp_path):
     }
     rows = frame(spark, [(text, text) for text in fields], "a STRING, b STRING")
     folder = publish_csv(rows, str(tmp_path), records_per_file=2)
-    assert_same_rows(read_raw_records(spark, folder), [(f"{field};{field}",) for field in fields.values()])
+    assert_same_rows(read_raw_records(spark, folder, 2), [(f"{field};{field}",) for field in fields.values()])
     assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), [(text or None,) * 2 for text in fields])
     parsed = []
     for part in Path(folder).glob("*.csv"):
@@ -105,6 +106,15 @@ def test_csv_quotes_only_where_needed_and_reads_back(spark, tmp_path):
     assert_same_rows(parsed, [(text or "",) * 2 for text in fields])
 
 
+def test_records_of_any_length_are_read_back_without_a_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    texts = [f'{n};"é\n' * (n**4) for n in range(1, 30)]
+    folder = publish_csv(frame(spark, list(enumerate(texts)), "n INT, text STRING").coalesce(1), str(tmp_path))
+    records = read_raw_records(spark, folder, 2)
+    assert_same_rows(records, [(f'{n};"' + text.replace('"', '""') + '"',) for n, text in enumerate(texts)])
+    assert "Exchange" not in plan_of(records)
+
+
 def test_csv_times_keep_their_fraction(spark, tmp_path):
     rows = frame(spark, [(1, at(0)), (2, at(microseconds=1500)), (3, None)], "n INT, moment TIMESTAMP_NTZ")
     publish_csv(rows, str(tmp_path))
