@@ -14,7 +14,7 @@ from fleetlens.plans.fleet import Fleet
 from fleetlens.sources import payload_export
 from fleetlens.sources.ledger import message_ledger, quarantine_in
 from fleetlens.sources.schemas import INPUT_SCHEMAS
-from fleetlens.sources.scratch import cached, output_folder
+from fleetlens.sources.scratch import output_folder
 from fleetlens.sources.versions import KeyedTable
 
 CATALOG_SCHEMA = """
@@ -112,7 +112,7 @@ def payload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table = message_ledger(spark, f"{output_dir}/messages", INPUT_SCHEMAS["payloads"])
     if not table.exists():
         table.add(fleet.table("payloads"))
-    with cached(payload_export.check_lines(lines)) as checked:
-        quarantine_in(spark, output_dir).add(payload_export.rejected_lines(checked))
-        load_id = table.add(payload_export.accepted_lines(checked), by_key_alone=True)
+    checked = payload_export.check_and_store(lines)
+    quarantine_in(spark, output_dir).add(payload_export.rejected_lines(checked))
+    load_id = table.add(payload_export.accepted_lines(checked), by_key_alone=True)
     return daily_load(table.read(), load_id)

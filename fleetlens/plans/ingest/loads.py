@@ -1,69 +1,76 @@
 """Load the raw exports into typed tables. A bad record goes to the table ``quarantine`` and never ends a run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import messages
 from fleetlens.session import side_by_side
 from fleetlens.sources import payload_export, registry_export
-from fleetlens.sources.ledger import message_ledger, quarantine_in
-from fleetlens.sources.scratch import cached, materialize, output_folder
+from fleetlens.sources.ledger import loaded_messages_in, quarantine_in
+from fleetlens.sources.scratch import materialize, output_folder
 from fleetlens.sources.tables import read_input
 from fleetlens.sources.versions import publish_table
 
-_LOADED_MESSAGE = """
-    seq BIGINT, id STRING, human_name STRING, time_stamp TIMESTAMP_NTZ, qnwinfo STRING, operator STRING,
-    received_at TIMESTAMP_NTZ, hauteur DOUBLE, temperature DOUBLE, image STRING, battery DOUBLE"""
-
-
-def _checked_responses(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    return materialize(registry_export.check_responses(read_input(spark, data_dir, "registry_responses"), endpoint))
 
-
-def _load(checked: DataFrame, records: DataFrame, output_dir: str | None, table: str) -> DataFrame:
-    spark = checked.sparkSession
+def _load(
+    responses: DataFrame,
+    endpoint: str,
+    output_dir: str | None,
+    table: str,
+    read: Callable[[DataFrame, str], DataFrame] = registry_export.listed_records,
+) -> DataFrame:
+    spark = responses.sparkSession
     output_dir = output_folder(spark, output_dir)
-    rejects = registry_export.rejected_responses(checked)
-    _, loaded = side_by_side(
+    loaded, _ = side_by_side(
         spark,
-        lambda: quarantine_in(spark, output_dir).add(rejects),
-        lambda: publish_table(records, f"{output_dir}/{table}"),
+        lambda: publish_table(read(responses, endpoint), f"{output_dir}/{table}"),
+        lambda: quarantine_in(spark, output_dir).add(registry_export.skimmed_rejects(responses, endpoint)),
     )
     return loaded
 
 
 def scan_things(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the registry's device records into the table ``thing_records``, replacing the earlier load."""
-    checked = _checked_responses(spark, data_dir, "things")
-    return _load(checked, registry_export.exported_things(checked), output_dir, "thing_records")
+    return _load(read_input(spark, data_dir, "registry_responses"), "things", output_dir, "thing_records")
 
 
 def scan_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the registry's sensor list into the table ``sensor_records``, replacing the earlier load."""
-    checked = _checked_responses(spark, data_dir, "sensors")
-    return _load(checked, registry_export.exported_sensors(checked), output_dir, "sensor_records")
+    return _load(read_input(spark, data_dir, "registry_responses"), "sensors", output_dir, "sensor_records")
 
 
 def scan_active_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the registry's feed of active sensors into the table ``active_sensors``, replacing the earlier load."""
-    checked = _checked_responses(spark, data_dir, "active_sensors")
-    feed = registry_export.exported_sensors(checked, "active_sensors").drop("status")
-    return _load(checked, feed, output_dir, "active_sensors")
+
+    def read(responses: DataFrame, endpoint: str) -> DataFrame:
+        return registry_export.listed_records(responses, endpoint).drop("status")
+
+    responses = read_input(spark, data_dir, "registry_responses")
+    return _load(responses, "active_sensors", output_dir, "active_sensors", read)
 
 
 def scan_sensor_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each sensor's device history into the table ``sensor_histories``, replacing the earlier load."""
-    checked = _checked_responses(spark, data_dir, "sensor")
-    return _load(checked, registry_export.exported_history(checked), output_dir, "sensor_histories")
+
+    def read(responses: DataFrame, endpoint: str) -> DataFrame:
+        details = responses.where(F.col("endpoint") == endpoint)
+        return registry_export.exported_history(registry_export.check_responses(details))
+
+    return _load(read_input(spark, data_dir, "registry_responses"), "sensor", output_dir, "sensor_histories", read)
 
 
 def scan_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw payload lines into the table ``loaded_messages``. Loading an export again adds nothing."""
-    lines = read_input(spark, data_dir, "payload_lines")
+    checked = payload_export.check_and_store(read_input(spark, data_dir, "payload_lines"))
     output_dir = output_folder(spark, output_dir)
-    table = message_ledger(spark, f"{output_dir}/loaded_messages", _LOADED_MESSAGE)
-    with cached(payload_export.check_lines(lines)) as checked:
-        quarantine_in(spark, output_dir).add(payload_export.rejected_lines(checked))
-        table.add(messages.with_operator(payload_export.accepted_lines(checked)))
+    table = loaded_messages_in(spark, output_dir)
+    side_by_side(
+        spark,
+        lambda: table.add(messages.with_operator(payload_export.accepted_lines(checked))),
+        lambda: quarantine_in(spark, output_dir).add(payload_export.rejected_lines(checked)),
+    )
     return table.records()
 
 
@@ -73,8 +80,8 @@ def export_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the rejects of these exports. The quarantine keeps those of earlier ones as well.
     """
     responses = registry_export.check_responses(read_input(spark, data_dir, "registry_responses"))
-    lines = payload_export.check_lines(read_input(spark, data_dir, "payload_lines"))
+    lines = payload_export.check_lines(read_input(spark, data_dir, "payload_lines"), with_readings=False)
     rejected_lines = payload_export.rejected_lines(lines).distinct()
     rejects = materialize(registry_export.rejected_responses(responses).unionByName(rejected_lines))
     quarantine_in(spark, output_folder(spark, output_dir)).add(rejects)
-    return rejects
+    return rejects.drop("received_at")

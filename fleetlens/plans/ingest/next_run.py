@@ -21,12 +21,12 @@ def read_registry(checked_responses: DataFrame) -> RegistryState:
 
 
 def check_exports(fleet: Fleet) -> list[DataFrame]:
-    """The registry's responses and the payload lines, each parsed once and stored."""
+    """The registry's responses and the payload lines, each parsed once and stored without their readings."""
     responses, lines = fleet.table("registry_responses"), fleet.table("payload_lines")
     return side_by_side(
         fleet.spark,
         lambda: materialize(registry_export.check_responses(responses)),
-        lambda: materialize(payload_export.check_lines(lines)),
+        lambda: payload_export.check_and_store(lines, with_readings=False),
     )
 
 
@@ -42,7 +42,7 @@ def fleet_report_from_exports(spark: SparkSession, data_dir: str, output_dir: st
     checked_responses, checked_lines = check_exports(fleet)
     rejected_responses = registry_export.rejected_responses(checked_responses)
     rejects = rejected_responses.unionByName(payload_export.rejected_lines(checked_lines))
-    observed = links.observed(stored.unionByName(new_messages(checked_lines, stored)))
+    observed = links.observed(stored.unionByName(new_messages(checked_lines, stored), allowMissingColumns=True))
     _, report = side_by_side(
         spark,
         lambda: quarantine_in(spark, output_dir).add(rejects),

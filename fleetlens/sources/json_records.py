@@ -1,49 +1,64 @@
 """Validate a column of JSON text and read it with a declared schema."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from fleetlens.functions.columns import evaluated_once
 from fleetlens.functions.json_text import SPACE
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WITHOUT_LIMITS = _STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
-_BEYOND_LIMITS = (
-    "Valid JSON is beyond the parser's limits: a single record of over 128 MiB, nesting about 1000 deep, "
-    "or a number of over 1000 digits. It begins: "
-)
+_WITHOUT_LIMITS = {
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+_BEYOND_LIMITS = "Valid JSON is beyond the parser's limits: one record or wanted value has over 128 MiB. It begins: "
 
 
-def _is_one_value(text: Column, options: dict[str, str]) -> Column:
-    """Check the syntax by skipping over the text. Only a single value fits both after a key and inside an array."""
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any size or depth. It is skipped over, and nothing is built."""
     mark = F.xxhash64(text)
 
     def is_passed(before: str, after: str) -> Column:
         parts = [F.lit(f'{{"text":{before}'), text, F.lit(f'{after},"mark":'), mark.cast("string"), F.lit("}")]
-        return F.from_json(F.concat(*parts), "mark BIGINT", options)["mark"].eqNullSafe(mark)
+        return F.from_json(F.concat(*parts), "mark BIGINT", _WITHOUT_LIMITS)["mark"].eqNullSafe(mark)
 
+    # Only a single value fits both after a key and inside an array.
     return is_passed("", "") & is_passed("[", "]")
 
 
-def _with_loose_elements(kind: DataType) -> DataType:
-    if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _with_loose_elements(field.dataType)) for field in kind])
-    return ArrayType(VariantType()) if isinstance(kind, ArrayType) else kind
+def opens_as(text: Column, kind: DataType) -> Column:
+    """Whether valid JSON is an array, if the type is one, or else an object."""
+    return text.rlike(rf"\A{SPACE}" + (r"\[" if isinstance(kind, ArrayType) else r"\{"))
+
+
+def read_valid(text: Column, kind: DataType) -> Column:
+    """Valid JSON as a struct of its ``value`` and, if a part did not fit the type, its ``unread`` text.
+
+    What the type does not name is skipped without being parsed.
+    """
+    schema = StructType([StructField("value", kind), StructField("unread", StringType())])
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(wrapped, schema, {**_WITHOUT_LIMITS, "columnNameOfCorruptRecord": "unread"})
+
+
+def _loosened(kind: DataType, levels: float) -> DataType:
+    """The type with a variant for each array element, and for everything that many levels down."""
+    if levels and isinstance(kind, StructType):
+        return StructType([StructField(field.name, _loosened(field.dataType, levels - 1)) for field in kind])
+    return ArrayType(VariantType()) if levels and isinstance(kind, ArrayType) else VariantType()
 
 
-def _record_by_record(text: Column, kind: DataType) -> Column:
-    """Read valid JSON that does not fit in one variant, with a variant for each element of its array."""
-    loose = F.from_json(text, _with_loose_elements(kind), _STRICT)
-    records, inner = loose, kind
-    while isinstance(inner, StructType):
-        records, inner = records[inner[0].name], inner[0].dataType
-    is_whole = F.lit(isinstance(inner, ArrayType)) & _is_one_value(text, _STRICT) & records.isNotNull()
-    refusal = F.raise_error(F.concat(F.lit(_BEYOND_LIMITS), F.substring(text, 1, 80)))
-    opening = r"\[" if isinstance(kind, ArrayType) else r"\{"
-    return F.when(text.rlike(rf"\A{SPACE}{opening}"), F.when(is_whole, loose.try_cast(kind)).otherwise(refusal))
+def _part_by_part(text: Column, kind: DataType) -> Column:
+    """Read valid JSON that does not go into one variant: it is too large or deep, or has too long a number."""
+    value = F.raise_error(F.concat(F.lit(_BEYOND_LIMITS), F.substring(text, 1, 80)))
+    for loose in dict.fromkeys(_loosened(kind, levels) for levels in (1, math.inf)):
+        attempt = read_valid(text, loose)
+        value = F.when(attempt["unread"].isNull(), attempt["value"].try_cast(kind)).otherwise(value)
+    return F.when(opens_as(text, kind), value)
 
 
 def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -51,8 +66,8 @@ def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
 
     The reason is ``bad_json`` when the text is not exactly one JSON value, and ``wrong_shape`` when the schema wants
     an object or an array and the value is something else. Further down, a part of the wrong shape is merely null.
-    Declare leaves as ``VARIANT`` to see their JSON type. An array of records may have any size; valid JSON that the
-    parser still cannot hold stops the job, because dropping it would pass for success.
+    Declare leaves as ``VARIANT`` to see their JSON type. An array of records may have any size, and an unknown key may
+    hold anything. A single record or wanted value of over 128 MiB stops the job, as a gap would pass for success.
 
     Of repeated keys the last counts. Spark offers that only as ``REPEATED_KEYS_SETTING``, which this turns on.
     """
@@ -64,8 +79,7 @@ def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     document = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), mark.cast("string"), F.lit("]")))
     fits = F.try_variant_get("_document", "$[1]", "bigint").eqNullSafe(mark)
     parsed = F.when(fits, F.struct(F.try_variant_get("_document", "$[0]", schema).alias("value"))).when(
-        _is_one_value(source, _WITHOUT_LIMITS),
-        F.struct(_record_by_record(source, DataType.fromDDL(schema)).alias("value")),
+        is_json(source), F.struct(_part_by_part(source, DataType.fromDDL(schema)).alias("value"))
     )
     return (
         rows.withColumn("_text", text)
@@ -81,8 +95,8 @@ def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     )
 
 
-def rejects_of(checked: DataFrame, source: str, record_id: str, raw: str) -> DataFrame:
-    """The rows that have a ``reason``, in the layout of the quarantine table."""
-    return checked.where(F.col("reason").isNotNull()).select(
-        F.lit(source).alias("source"), F.col(record_id).alias("record_id"), "reason", F.col(raw).alias("raw")
+def rejects_of(checked: DataFrame, source: str, record_id: str, received_at: str) -> DataFrame:
+    """The rows that have a ``reason``, with their ``raw`` text, in the layout of the quarantine table."""
+    return checked.where(F.col("reason").isNotNull()).selectExpr(
+        f"'{source}' AS source", f"{record_id} AS record_id", "reason", "raw", f"{received_at} AS received_at"
     )

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from fleetlens.functions.times import week_of
 from fleetlens.operators.joins import in_ranges_of
 from fleetlens.sources import files
+from fleetlens.sources.schemas import INPUT_SCHEMAS
 from fleetlens.sources.tables import empty_table
 
 
@@ -106,7 +108,44 @@ def message_ledger(spark: SparkSession, path: str, schema: str, time_column: str
     return Ledger(spark, path, schema, "seq", "week", week_of(F.col(time_column)))
 
 
-def quarantine_in(spark: SparkSession, output_dir: str) -> Ledger:
-    """The table of rejected records, with their raw text and the reason. Each export may number them anew."""
-    schema = "source STRING, record_id BIGINT, reason STRING, raw STRING"
-    return Ledger(spark, f"{output_dir}/quarantine", schema, "record_id", "source", F.col("source"), ["reason", "raw"])
+def loaded_messages_in(spark: SparkSession, output_dir: str) -> Ledger:
+    """The messages that were loaded from raw lines, with their network operator."""
+    schema = INPUT_SCHEMAS["payloads"].replace("qnwinfo STRING", "qnwinfo STRING, operator STRING")
+    return message_ledger(spark, f"{output_dir}/loaded_messages", schema)
+
+
+class Quarantine:
+    """Rejected records with their raw text and the reason, and what became of them.
+
+    A reject is never rewritten. It is resolved by a row in a second ledger, so that step too can be repeated after a
+    stop, and the raw text stays for audits. Each export may number its records anew.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        by_source = partial(Ledger, spark, key="record_id", partition="source", partition_value=F.col("source"))
+        keys = "source STRING, record_id BIGINT"
+        details = "reason STRING, raw STRING, received_at TIMESTAMP_NTZ"
+        self._rejects = by_source(path, f"{keys}, {details}", content=["reason", "raw"])
+        self._resolved = by_source(f"{path}_resolved", f"{keys}, reject BIGINT, resolution STRING", content=["reject"])
+
+    def add(self, rejects: DataFrame) -> None:
+        self._rejects.add(rejects)
+
+    def history(self, source: str | None = None) -> DataFrame:
+        """Every reject, of one source or all, with its ``resolution``, which is null while it is open."""
+        sources = None if source is None else [source]
+        identity = ["source", "record_id", "reject"]
+        rejects = self._rejects.read(sources).withColumnRenamed("digest", "reject").drop("load_id")
+        return rejects.join(self._resolved.read(sources).select(*identity, "resolution"), identity, "left")
+
+    def records(self) -> DataFrame:
+        """The rejects that are still open."""
+        return self.history().where(F.col("resolution").isNull()).select("source", "record_id", "reason", "raw")
+
+    def resolve(self, rejects: DataFrame) -> None:
+        """Close rows of ``history`` with the ``resolution`` that they were given. The first one stands."""
+        self._resolved.add(rejects)
+
+
+def quarantine_in(spark: SparkSession, output_dir: str) -> Quarantine:
+    return Quarantine(spark, f"{output_dir}/quarantine")

@@ -7,46 +7,45 @@ from fleetlens.functions.columns import evaluated_once
 from fleetlens.functions.json_text import json_value, number_value, string_value
 from fleetlens.functions.times import utc_moment
 from fleetlens.sources.json_records import rejects_of, with_json
+from fleetlens.sources.scratch import materialize
+
+SOURCE = "payload_lines"
 
 # The keys of a line, each with the reader of the JSON type it must have.
-_FIELDS = {
-    "id": string_value,
-    "human_name": string_value,
-    "time_stamp": string_value,
-    "qnwinfo": json_value,
-    "hauteur": number_value,
-    "temperature": number_value,
-    "image": string_value,
-    "battery": number_value,
-}
-LINE_SCHEMA = f"STRUCT<{', '.join(f'{name}: VARIANT' for name in _FIELDS)}>"
-
-
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse every line into typed columns. A rejected line gets a ``reason`` and keeps its text as ``raw``."""
-    fields = F.struct(*(read(F.col(f"value.{name}")).alias(name) for name, read in _FIELDS.items()))
+_LINK_FIELDS = {"id": string_value, "human_name": string_value, "time_stamp": string_value, "qnwinfo": json_value}
+_READINGS = {"hauteur": number_value, "temperature": number_value, "image": string_value, "battery": number_value}
+
+
+def check_lines(lines: DataFrame, with_readings: bool = True) -> DataFrame:
+    """Parse every ``line`` into typed columns. A rejected line gets a ``reason`` and keeps its text as ``raw``."""
+    readers = _LINK_FIELDS | _READINGS if with_readings else _LINK_FIELDS
+    fields = F.struct(*(read(F.col(f"value.{name}")).alias(name) for name, read in readers.items()))
     reason = F.coalesce(
         "reason",
         F.when(F.col("id").isNull() | F.col("human_name").isNull(), "no_key"),
         F.when(F.col("time_stamp").isNull(), "bad_time"),
     )
     return (
-        with_json(lines, F.col("line"), LINE_SCHEMA)
+        with_json(lines, F.col("line"), f"STRUCT<{', '.join(f'{name}: VARIANT' for name in readers)}>")
         .withColumn("fields", evaluated_once(fields))
-        .select("seq", "received_at", "fields.*", "reason", F.col("line").alias("raw"))
+        .select(*lines.drop("line").columns, "fields.*", "reason", F.col("line").alias("raw"))
         .withColumn("time_stamp", utc_moment(F.col("time_stamp")))
         .withColumn("reason", reason)
         .withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
     )
 
 
+def check_and_store(lines: DataFrame, with_readings: bool = True) -> DataFrame:
+    """``check_lines`` for several readers. Accepted and rejected lines are stored apart, so each opens only its own."""
+    return materialize(check_lines(lines, with_readings), partition_by=["reason"])
+
+
 def accepted_lines(checked: DataFrame) -> DataFrame:
     """The usable lines, copies included, in the layout of the ``payloads`` table."""
-    return checked.where(F.col("reason").isNull()).select(
-        "seq", "id", "human_name", "time_stamp", "qnwinfo", "received_at", "hauteur", "temperature", "image", "battery"
-    )
+    readings = (name for name in _READINGS if name in checked.columns)
+    return checked.where(F.col("reason").isNull()).select("seq", *_LINK_FIELDS, "received_at", *readings)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The quarantine rows of the unusable lines, copies included."""
-    return rejects_of(checked, "payload_lines", "seq", "raw")
+    return rejects_of(checked, SOURCE, "seq", "received_at")

@@ -3,23 +3,30 @@
 Strings give their text and numbers their spelling, so quoted and unquoted coordinates agree. Any other value is
 null. A response that failed, or is not the JSON its endpoint promises, gives no records at all.
 
-``check_responses`` parses every body once; the other functions take records and rejects from its result.
+To load one list, take ``listed_records`` and ``skimmed_rejects``, which keep no intermediate table. A job that needs
+several lists, several times, stores ``check_responses`` and takes records and rejects from that.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 from operator import getitem
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from fleetlens.functions.columns import evaluated_once
 from fleetlens.functions.json_text import quote_numbers, string_value
-from fleetlens.sources.json_records import rejects_of, with_json
+from fleetlens.sources.json_records import is_json, opens_as, rejects_of, with_json
 
-_THING_LIST = """ARRAY<STRUCT<
+# The records of one body are dealt out to tasks in blocks of this many.
+BLOCK_RECORDS = 1000
+
+_THING = """STRUCT<
     id: VARIANT, created_at: VARIANT, updated_at: VARIANT, status: VARIANT,
     current_value: STRUCT<
-        reported: STRUCT<SERIAL_NUMBER: VARIANT, COORDINATES_LAT: VARIANT, COORDINATES_LON: VARIANT>>>>"""
+        reported: STRUCT<SERIAL_NUMBER: VARIANT, COORDINATES_LAT: VARIANT, COORDINATES_LON: VARIANT>>>"""
 _THING_FIELDS = {
     "prod_name": "id",
     "serial_number": "current_value.reported.SERIAL_NUMBER",
@@ -29,42 +36,84 @@ _THING_FIELDS = {
     "longitude": "current_value.reported.COORDINATES_LON",
     "status": "status",
 }
-_SENSOR_LIST = "STRUCT<data: ARRAY<STRUCT<human_name: VARIANT, thing_active: STRUCT<id: VARIANT>, status: VARIANT>>>"
+_SENSOR = "STRUCT<human_name: VARIANT, thing_active: STRUCT<id: VARIANT>, status: VARIANT>"
 _SENSOR_FIELDS = {"human_name": "human_name", "prod_name": "thing_active.id", "status": "status"}
-_SENSOR_DETAIL = "STRUCT<sensor: STRUCT<all_things: ARRAY<STRUCT<id: VARIANT>>>>"
-# For each kind of body: its endpoints, its schema, where its records are, and their fields.
+
+
+class _Body(NamedTuple):
+    """A kind of body: the endpoints that send it, the keys that lead to its records, their type, and their fields."""
+
+    endpoints: list[str]
+    keys: list[str]
+    record: str
+    fields: Mapping[str, str]
+
+    def schema(self, record: str) -> str:
+        return reduce(lambda inner, key: f"STRUCT<{key}: {inner}>", reversed(self.keys), f"ARRAY<{record}>")
+
+    @property
+    def records(self) -> str:
+        return ".".join(["value", *self.keys])
+
+    def texts(self, record: Column) -> list[Column]:
+        values = {name: reduce(getitem, path.split("."), record) for name, path in self.fields.items()}
+        return [string_value(value).alias(name) for name, value in values.items()]
+
+
 _BODIES = {
-    "things": (["things"], _THING_LIST, "value", _THING_FIELDS),
-    "sensors": (["sensors", "active_sensors"], _SENSOR_LIST, "value.data", _SENSOR_FIELDS),
-    "history": (["sensor"], _SENSOR_DETAIL, "value.sensor.all_things", {"id": "id"}),
+    "things": _Body(["things"], [], _THING, _THING_FIELDS),
+    "sensors": _Body(["sensors", "active_sensors"], ["data"], _SENSOR, _SENSOR_FIELDS),
+    "history": _Body(["sensor"], ["sensor", "all_things"], "STRUCT<id: VARIANT>", {"id": "id"}),
 }
+_BODY_OF = {endpoint: body for body in _BODIES.values() for endpoint in body.endpoints}
+_SUCCEEDED = "http_status < 400"
+
+
+def listed_records(responses: DataFrame, endpoint: str) -> DataFrame:
+    """One flat row per record in the accepted responses of an endpoint.
+
+    The registry may send a whole list as one body. The task that reads a body only takes it apart; its records are
+    dealt out in blocks, so that many tasks type and write them.
+    """
+    body = _BODY_OF[endpoint]
+    return (
+        responses.where((F.col("endpoint") == endpoint) & F.expr(_SUCCEEDED))
+        .transform(with_json, quote_numbers(F.col("body")), body.schema("VARIANT"))
+        .select("response_id", F.posexplode(body.records).alias("position", "record"))
+        .repartition("response_id", F.expr(f"position DIV {BLOCK_RECORDS}"))
+        .withColumn("record", evaluated_once(F.col("record").try_cast(body.record)))
+        .where(F.col("record").isNotNull())
+        .select("response_id", "position", *body.texts(F.col("record")))
+    )
 
 
-def _flat(records: str, fields: Mapping[str, str]) -> Column:
-    """The array's objects as structs of text. Other elements become null, and so keep their position."""
+def skimmed_rejects(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The quarantine rows of an endpoint's unusable responses, found by skipping over the bodies."""
+    text, kind = F.col("body"), DataType.fromDDL(_BODY_OF[endpoint].schema("VARIANT"))
+    fault = F.when(~is_json(text), "bad_json").when(~opens_as(text, kind), "wrong_shape")
+    reason = evaluated_once(F.when(F.expr(_SUCCEEDED), fault).otherwise("failed_request"))
+    skimmed = responses.where(F.col("endpoint") == endpoint).select("*", reason.alias("reason"), text.alias("raw"))
+    return rejected_responses(skimmed)
 
-    def flatten(record: Column) -> Column:
-        values = (string_value(reduce(getitem, path.split("."), record)).alias(name) for name, path in fields.items())
-        return F.when(record.isNotNull(), F.struct(*values))
 
-    return F.transform(records, flatten)
+def _flat(body: _Body) -> Column:
+    """The body's objects as structs of text. Other elements become null, and so keep their position."""
+    return F.transform(body.records, lambda record: F.when(record.isNotNull(), F.struct(*body.texts(record))))
 
 
-def check_responses(responses: DataFrame, *endpoints: str) -> DataFrame:
-    """Parse the bodies of the endpoints, by default all, into ``things``, ``sensors`` or ``history``.
+def check_responses(responses: DataFrame) -> DataFrame:
+    """Parse the bodies into ``things``, ``sensors`` or ``history``.
 
     A rejected response gets a ``reason`` and keeps its body as ``raw``.
     """
-    succeeded = F.col("http_status").isNotNull() & (F.col("http_status") < 400)
-    body = quote_numbers(F.when(succeeded, F.col("body")))
-    reason = F.when(succeeded, F.col("reason")).otherwise("failed_request")
+    text = quote_numbers(F.when(F.expr(_SUCCEEDED), F.col("body")))
+    reason = F.when(F.expr(_SUCCEEDED), F.col("reason")).otherwise("failed_request")
     verdict = [reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("raw")]
     checked = [
-        responses.where(F.col("endpoint").isin(wanted))
-        .transform(with_json, body, schema)
-        .select(*responses.drop("body").columns, *verdict, _flat(array, fields).alias(column))
-        for column, (served, schema, array, fields) in _BODIES.items()
-        if (wanted := [endpoint for endpoint in endpoints or served if endpoint in served])
+        responses.where(F.col("endpoint").isin(body.endpoints))
+        .transform(with_json, text, body.schema(body.record))
+        .select(*responses.drop("body").columns, *verdict, _flat(body).alias(column))
+        for column, body in _BODIES.items()
     ]
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), checked)
 
@@ -75,7 +124,7 @@ def accepted_responses(checked: DataFrame, endpoint: str) -> DataFrame:
 
 def rejected_responses(checked: DataFrame) -> DataFrame:
     """The quarantine rows of the unusable responses."""
-    return rejects_of(checked, "registry_responses", "response_id", "raw")
+    return rejects_of(checked, "registry_responses", "response_id", "fetched_at")
 
 
 def _records(checked: DataFrame, endpoint: str, array: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,7 +42,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage. They are read back in ``spark``, by default their own session.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the planner its true size.
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = _new_folder(spark, "scratch")
     if (scope := _scope.get()) is not None:
         scope.claim(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

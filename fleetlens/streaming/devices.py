@@ -35,8 +35,8 @@ def stream_catalog_updates(
     rejects = (
         job.stream("thing_updates")
         .where(F.col("id").isNull())
-        .select("update_id", F.lit("no_key").alias("reason"), F.to_json(F.struct("*")).alias("raw"))
-        .transform(rejects_of, "thing_updates", "update_id", "raw")
+        .select("update_id", "changed_at", F.lit("no_key").alias("reason"), F.to_json(F.struct("*")).alias("raw"))
+        .transform(rejects_of, "thing_updates", "update_id", "changed_at")
     )
     job.run(
         Flow("catalog", records, lambda changed, _: table.upsert(changed)),

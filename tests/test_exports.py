@@ -2,17 +2,19 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fleetlens.plans.ingest import loads
-from fleetlens.sources import registry_export
+from fleetlens.sources import payload_export, registry_export
 from fleetlens.sources.json_files import EPOCH_UNIT_SETTING
 from fleetlens.sources.ledger import quarantine_in
 from fleetlens.sources.tables import read_input
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.fleets import START, at, detail, response, thing, write_tables
+from tests.support.fleets import START, at, detail, response, sensor, thing, write_tables
 
 KEYS = '"id":"T1","human_name":"alpha","time_stamp":"2025-03-03T00:00:00Z"'
 
@@ -72,13 +74,47 @@ def test_a_body_too_large_for_one_variant_gives_all_its_records_or_none(spark, t
     assert_same_rows(checked.select("response_id", "reason", "things.latitude"), expected)
 
 
-@pytest.mark.parametrize("endpoint, layout", [("things", '[{"deep":%s}]'), ("sensors", '{"data":[],"deep":%s}')])
-def test_valid_json_beyond_the_parser_stops_the_job(spark, tmp_path, endpoint, layout):
-    body = layout % ("[" * 1100 + "]" * 1100)
-    data_dir = write_tables(tmp_path, registry_responses=[response(1, endpoint, body[:-1])], payload_lines=[])
-    assert rows_of(loads.export_rejects(spark, data_dir).select("reason")) == [("bad_json",)]
+@pytest.mark.parametrize("value", ["[" * 1100 + "]" * 1100, "9" * 1100], ids=["deep", "long number"])
+def test_an_unknown_key_may_hold_anything(spark, tmp_path, value):
+    bodies = [
+        ("things", '[{"id":"T1","note":%s}]'),
+        ("things", '[{"id":"cut off","note":%s}'),
+        ("sensors", '{"note":%s,"data":[{"human_name":"alpha"}]}'),
+        ("sensors", '{"note":%s,"data":"no list"}'),
+        ("sensors", "%s"),
+    ]
+    responses = [response(n, endpoint, layout % value) for n, (endpoint, layout) in enumerate(bodies)]
+    texts = lines(f'{{"id":7,{KEYS},"note":{value},"battery":3.5}}', f'{{"note":{value}}}')
+    data_dir = write_tables(tmp_path, registry_responses=responses, payload_lines=texts)
+    assert rows_of(loads.scan_things(spark, data_dir).select("prod_name")) == [("T1",)]
+    assert rows_of(loads.scan_sensors(spark, data_dir).select("human_name")) == [("alpha",)]
+    assert rows_of(loads.scan_payloads(spark, data_dir).select("id", "time_stamp", "battery")) == [("T1", at(), 3.5)]
+    rejects = loads.export_rejects(spark, data_dir).select("record_id", "reason")
+    assert_same_rows(rejects, [(1, "bad_json"), (4, "wrong_shape"), (1, "no_key")])
+
+
+def test_a_wanted_value_beyond_the_parser_stops_the_job(spark):
+    line = F.concat(F.lit(f'{{{KEYS},"image":"'), F.repeat(F.col("id").cast("string"), 129 << 20), F.lit('"}'))
     with pytest.raises((PySparkException, Py4JJavaError), match="beyond the parser's limits"):
-        loads.export_rejects(spark, write_tables(tmp_path, registry_responses=[response(2, endpoint, body)]))
+        payload_export.check_lines(spark.range(1).select(line.alias("line"))).select("reason").collect()
+
+
+@pytest.mark.parametrize("endpoint", ["things", "sensors", "active_sensors"])
+def test_the_records_of_one_large_body_are_written_by_several_tasks(spark, tmp_path, configure, endpoint):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    records = [thing(f"T{n}") | sensor("alpha", f"T{n}") for n in range(12_000)]
+    body = records if endpoint == "things" else {"data": records}
+    data_dir = write_tables(tmp_path, registry_responses=[response(1, endpoint, body)])
+    loaded = getattr(loads, f"scan_{endpoint}")(spark, data_dir)
+    assert_same_rows(loaded.select("position", "prod_name"), [(n, f"T{n}") for n in range(12_000)])
+    assert max(pq.read_metadata(file).num_rows for file in loaded.inputFiles()) <= 4000
+
+
+def test_skimming_finds_the_same_rejects_as_parsing(spark, awkward_fleet):
+    responses = read_input(spark, awkward_fleet, "registry_responses")
+    endpoints = ["things", "sensors", "active_sensors", "sensor"]
+    skimmed = [row for endpoint in endpoints for row in rows_of(registry_export.skimmed_rejects(responses, endpoint))]
+    assert_same_rows(skimmed, registry_export.rejected_responses(registry_export.check_responses(responses)))
 
 
 def test_each_export_reports_its_own_rejects_and_the_quarantine_keeps_all(spark, tmp_path):
