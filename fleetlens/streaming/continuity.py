@@ -20,7 +20,8 @@ from fleetlens.streaming.runner import Flow, Pace, StreamJob
 
 LONGEST_PAUSE = timedelta(hours=72)
 SESSIONS_SCHEMA = """
-    human_name STRING, prod_name STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, messages BIGINT"""
+    human_name STRING, prod_name STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, messages BIGINT,
+    closed_in DATE"""
 SESSION_MESSAGES_SCHEMA = """
     seq BIGINT, human_name STRING, prod_name STRING, time_stamp TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"""
 CONTACT_SCHEMA = """
@@ -32,32 +33,46 @@ CLOCK_SCHEMA = "clock STRING, received_at TIMESTAMP_NTZ"
 
 
 def revised_sessions(stored: DataFrame, new_messages: DataFrame) -> DataFrame:
-    """All sessions of the pairs that have new messages."""
-    fragments = spells.fragments(new_messages, PAIR, "time_stamp", LONGEST_PAUSE)
+    """The sessions of the pairs that have new messages.
+
+    ``stored`` needs only the sessions that were not closed before the earliest new measurement. A week that loses
+    its last session keeps a row of nulls.
+    """
+    affected = stored.join(new_messages.select(*PAIR).distinct(), PAIR, "left_semi")
+    affected = materialize(affected.where(F.col("session_start").isNotNull()))
+    next_start = F.lead("start").over(Window.partitionBy(*PAIR).orderBy("start"))
     return (
-        stored.join(new_messages.select(*PAIR).distinct(), PAIR, "left_semi")
-        .withColumnsRenamed({"session_start": "start", "session_end": "end"})
-        .unionByName(fragments)
+        affected.selectExpr(*PAIR, "session_start AS start", "session_end AS end", "messages")
+        .unionByName(spells.fragments(new_messages, PAIR, "time_stamp", LONGEST_PAUSE))
         .transform(spells.unite, PAIR, LONGEST_PAUSE)
+        .withColumn("closed_in", F.coalesce(week_of(next_start), F.lit(STILL_OPEN)))
         .withColumnsRenamed({"start": "session_start", "end": "session_end"})
+        .join(affected.select(*PAIR, "closed_in").distinct(), [*PAIR, "closed_in"], "full")
     )
 
 
+def _not_closed_before(table: KeyedTable, batch: DataFrame, moment: str) -> DataFrame:
+    """The stored spells that the batch can affect. Earlier weeks are not even listed."""
+    (first_week,) = batch.agg(F.coalesce(week_of(F.min(moment)), F.lit(STILL_OPEN))).first()
+    return table.read(lambda week: week >= first_week)
+
+
 def stream_link_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Split each pair's messages at pauses of over three days, keeping the table ``sessions``, open ones included."""
-    job = StreamJob(spark, data_dir, output_dir, pace)
-    table = KeyedTable(spark, f"{job.folder}/sessions", SESSIONS_SCHEMA, PAIR)
+    job, closed_in = StreamJob(spark, data_dir, output_dir, pace), F.col("closed_in")
+    table = KeyedTable(spark, f"{job.folder}/sessions", SESSIONS_SCHEMA, [*PAIR, "closed_in"], period=closed_in)
     seen = message_ledger(spark, f"{job.folder}/session_messages", SESSION_MESSAGES_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.last_batch_id() == batch_id:
             return
-        table.upsert(revised_sessions(table.read(), seen.add_and_list(batch, str(batch_id))), batch_id)
+        new_messages = seen.add_and_list(batch, str(batch_id))
+        table.upsert(revised_sessions(_not_closed_before(table, batch, "time_stamp"), new_messages), batch_id)
 
     job.run(Flow("sessions", msg.trusted(job.messages).select("seq", *PAIR, "time_stamp", "received_at"), store))
-    return table.read()
+    return table.read().where(F.col("session_start").isNotNull()).drop("closed_in")
 
 
 def revised_contact(stored: DataFrame, arrivals: DataFrame, now: Column) -> DataFrame:
@@ -102,8 +117,7 @@ def stream_silence_alerts(
     def store(batch: DataFrame, _: int) -> None:
         moments = clock.read().select("received_at").union(batch.select("received_at"))
         clock.upsert(moments.agg(F.lit("arrival").alias("clock"), F.max("received_at").alias("received_at")))
-        (first_week,) = batch.agg(F.coalesce(week_of(F.min("received_at")), F.lit(STILL_OPEN))).first()
-        recent = table.read(lambda week: week >= first_week)
+        recent = _not_closed_before(table, batch, "received_at")
         table.upsert(revised_contact(recent, msg.identified(batch), msg.last_arrival(clock.read())))
 
     job.run(Flow("silence_alerts", job.messages.select("prod_name", "received_at"), store))

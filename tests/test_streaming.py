@@ -137,7 +137,9 @@ def test_misdated_messages_are_set_aside_and_make_no_other_late(spark, feed, tmp
     assert_same_rows(set_aside.select("seq", "reason"), list(enumerate(measured)))
 
 
-@pytest.mark.parametrize("name", ["stream_install_confirmation", "stream_silence_alerts", "stream_operator_hourly"])
+@pytest.mark.parametrize(
+    "name", ["stream_install_confirmation", "stream_silence_alerts", "stream_operator_hourly", "stream_link_sessions"]
+)
 def test_a_small_batch_does_not_read_the_stored_history(spark, tmp_path, monkeypatch, name):
     def events(days) -> dict:
         return {
