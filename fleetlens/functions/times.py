@@ -4,7 +4,7 @@ Many built-ins first convert ``timestamp_ntz`` to the session's time zone, which
 saving changes. These helpers never do, so results are the same in every session.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ EPOCH_UNITS = {"seconds": 10**6, "milliseconds": 10**3, "microseconds": 1}
 
 _LAST_MICROSECOND = (datetime.max - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def since_epoch(moment: Column) -> Column:
@@ -46,7 +46,7 @@ def from_iso_text(text: Column) -> Column:
     """The moment in UTC of a day, or a day and time with or without an offset; otherwise null."""
     has_zone = text.rlike(r":[0-9.]+ ?(?:[A-Za-z]|[+-][0-9])")
     in_utc = _from_epoch_micros(F.unix_micros(text.try_cast("timestamp_ltz")))
-    return F.when(text.rlike(rf"\A{_DAY}"), F.when(has_zone, in_utc).otherwise(text.try_cast("timestamp_ntz")))
+    return F.when(text.rlike(rf"\A{DAY}"), F.when(has_zone, in_utc).otherwise(text.try_cast("timestamp_ntz")))
 
 
 def seconds(interval: Column) -> Column:
@@ -58,6 +58,11 @@ def hour_of(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def day_literal(day: date) -> Column:
+    """Any date. Passed as text, because ``lit`` fails on those before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_of(moment: Column) -> Column:
     return moment.cast("date")
 
@@ -74,12 +79,12 @@ def month_of(moment: Column) -> Column:
 
 def leading_day(text: Column) -> Column:
     """The real date, written like 2025-01-31, that the text starts with; otherwise null."""
-    return F.when(text.rlike(rf"\A{_DAY}"), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(rf"\A{DAY}"), F.substring(text, 1, 10).try_cast("date"))
 
 
 def utc_moment(text: Column) -> Column:
     """A real moment written exactly like 2025-01-31T23:59:59Z; otherwise null."""
-    return F.when(text.rlike(rf"\A{_DAY}T{_TIME}Z\z"), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{DAY}T{TIME}Z\z"), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def has_plausible_clock(max_delay: timedelta = MAX_DELAY) -> Column:

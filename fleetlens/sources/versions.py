@@ -4,6 +4,9 @@ Every write goes to a new numbered folder, ``<output>/v00000007``, and counts on
 marker there. Readers take the highest complete number, so they see the old or the new content and never a mixture,
 also on object stores, which cannot rename atomically. One job writes to an output at a time.
 
+Outputs that must change together are written as a ``Release``. Their folders, such as ``v00000007-release3f2a``, all
+begin to count when the one file ``_releases/3f2a`` appears beside the outputs.
+
 Other tools need not know this rule: ``<output>/_manifest`` names the current files, one per line.
 
 A run removes only versions that it wrote itself. Those of earlier runs are left to the storage's retention rules;
@@ -11,8 +14,11 @@ A run removes only versions that it wrote itself. Those of earlier runs are left
 """
 
 import logging
+import posixpath
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.errors import MissingInputError
+from fleetlens.functions.times import day_literal
 from fleetlens.sources import files
 from fleetlens.sources.tables import empty_table
 
@@ -30,17 +37,23 @@ MANIFEST = "_manifest"
 
 _FOLDER_NAME = re.compile(
     r"v(?P<number>[0-9]{8})(?:-batch(?P<batch>[0-9]+))?(?P<changes>-changes(?:-since(?P<since>[0-9]+))?)?"
+    r"(?:-release(?P<release>[0-9a-f]+))?"
 )
 
 
 @dataclass(frozen=True)
 class Version:
-    """A version replaces those from the number ``since`` on. That is 0 for a full one."""
+    """Once its ``marker`` exists, a version replaces those from the number ``since`` on. That is 0 for a full one."""
 
     path: str
     number: int
     batch_id: int | None
     since: int
+    marker: str
+
+
+def _release_marker(folder: str, release: str) -> str:
+    return posixpath.join(folder, "_releases", release)
 
 
 class Versions:
@@ -48,7 +61,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self._own = files.OwnFolders(spark)
 
     def _all(self) -> list[Version]:
@@ -59,6 +72,11 @@ class Versions:
                 number=int(name["number"]),
                 batch_id=int(name["batch"]) if name["batch"] else None,
                 since=int(name["since"] or name["number"]) if name["changes"] else 0,
+                marker=(
+                    _release_marker(posixpath.dirname(self.path), name["release"])
+                    if name["release"]
+                    else f"{self.path}/{name[0]}/{files.SUCCESS_MARKER}"
+                ),
             )
             for name in names
         ]
@@ -68,7 +86,7 @@ class Versions:
         live = []
         for version in reversed(self._all()):
             is_replaced = live and version.number >= live[0].since
-            if not is_replaced and files.exists(self._spark, f"{version.path}/{files.SUCCESS_MARKER}"):
+            if not is_replaced and files.exists(self._spark, version.marker):
                 live.insert(0, version)
         return live
 
@@ -84,30 +102,82 @@ class Versions:
         older = (version for version in self._all() if live and version.number < live[-1].number)
         return [version.path for version in older if version not in live]
 
-    def write(self, writer: DataFrameWriter, *, since: int | None = 0, batch_id: int | None = None) -> str:
-        """Save the next version and return its folder. The version it replaces stays, for readers still on it.
-
-        It replaces the versions from the number ``since`` on: by default all, and with None none.
-        """
-        expired = [] if since is None else self.superseded()
+    def claim(self, *, since: int | None = 0, batch_id: int | None = None, release: str = "") -> str:
+        """The folder for the next version, which replaces those from the number ``since`` on; with None, none."""
         number = max((version.number for version in self._all()), default=0) + 1
         suffix = "" if batch_id is None else f"-batch{batch_id}"
         suffix += {0: "", None: "-changes"}.get(since, f"-changes-since{since}")
-        path = self._own.claim(f"{self.path}/v{number:08d}{suffix}")
+        return self._own.claim(f"{self.path}/v{number:08d}{suffix}{release and f'-release{release}'}")
+
+    def write(self, writer: DataFrameWriter, *, since: int | None = 0, batch_id: int | None = None) -> str:
+        """Save the next version and return its folder. The version it replaces stays, for readers still on it."""
+        expired = [] if since is None else self.superseded()
+        path = self.claim(since=since, batch_id=batch_id)
         writer.options(**files.MARK_SUCCESS).save(path)
         logger.info("Published %s", path)
         for old_path in expired:
             self._own.remove_if_own(old_path)
         return path
 
+    @contextmanager
+    def bundle(self, *, since: int | None = 0) -> Iterator[str]:
+        """A version made by several writes, each to a subfolder of the given one. It counts when the block ends."""
+        path = self.claim(since=since)
+        yield path
+        files.write_text(self._spark, f"{path}/{files.SUCCESS_MARKER}", "")
+        logger.info("Published %s", path)
+
+    def list_in_manifest(self, version_path: str) -> list[str]:
+        """Name a version's files in the manifest, relative to the output, and return these names."""
+        names = (name for name in files.names_in(self._spark, version_path) if not name.startswith(("_", ".")))
+        listed = [f"{posixpath.basename(version_path)}/{name}" for name in names]
+        files.write_text(self._spark, f"{self.path}/{MANIFEST}", "".join(f"{name}\n" for name in listed))
+        return listed
+
     def publish(self, writer: DataFrameWriter) -> str:
-        """Save the next full version, and then list its files in the manifest, relative to the output."""
+        """Save the next full version, and then list its files in the manifest."""
         path = self.write(writer)
-        names = (name for name in files.names_in(self._spark, path) if not name.startswith(("_", ".")))
-        listing = "".join(f"{path.rpartition('/')[2]}/{name}\n" for name in names)
-        files.write_text(self._spark, f"{self.path}/{MANIFEST}", listing)
+        self.list_in_manifest(path)
+        if self.is_in_releases():
+            list_together(self._spark, posixpath.dirname(self.path))
         return path
 
+    def is_in_releases(self) -> bool:
+        return any(not version.marker.endswith(files.SUCCESS_MARKER) for version in self._all())
+
+
+def list_together(spark: SparkSession, folder: str) -> None:
+    """Bring the manifests of the outputs that are released together up to date, and join them in the folder's own."""
+    lines = []
+    for output in files.names_in(spark, folder):
+        versions = Versions(spark, f"{folder}/{output}")
+        if versions.is_in_releases() and (live := versions.live()):
+            lines += (f"{output}/{name}\n" for name in versions.list_in_manifest(live[0].path))
+    files.write_text(spark, f"{folder}/{MANIFEST}", "".join(lines))
+
+
+class Release:
+    """The next versions of several outputs in one folder. Readers see all of them or none.
+
+    If the release is never published, its ``staged`` folders stay where they are for inspection.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._name = uuid.uuid4().hex[:16]
+        self.staged: dict[str, str] = {}
+
+    def stage(self, output: str, writer: DataFrameWriter) -> None:
+        path = Versions(self._spark, f"{self._folder}/{output}").claim(release=self._name)
+        writer.save(path)
+        self.staged[output] = path
+
+    def publish(self) -> None:
+        files.write_text(self._spark, _release_marker(self._folder, self._name), "")
+        logger.info("Published %s", ", ".join(self.staged.values()))
+        list_together(self._spark, self._folder)
+
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at the path and return the stored rows."""
@@ -202,3 +272,37 @@ class KeyedTable:
 
     def _apply(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return rows.join(changed, self._key, "left_anti").select(rows.columns).union(changed.select(rows.columns))
+
+
+class DatedTable:
+    """A Parquet table partitioned by a date, in which any range of dates can be rebuilt in one step.
+
+    A version holds the rows of its range and names that range, so it also replaces the dates for which it has no
+    rows. A read takes each date's folder from the newest version that covers it, and needs no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        self._spark = spark
+        self._versions = Versions(spark, path)
+        self._schema = StructType.fromDDL(schema)
+        self._column = column
+
+    def replace(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
+        """Make the given rows the content of the dates from ``first`` to ``last``."""
+        day = F.col(self._column)
+        dated = rows.select(*self._schema.names, day.alias("of")).where(day.between(*map(day_literal, (first, last))))
+        with self._versions.bundle(since=0 if (first, last) == (date.min, date.max) else None) as folder:
+            dated.write.partitionBy("of").parquet(f"{folder}/{first}..{last}")
+
+    def read(self) -> DataFrame:
+        folders, covered = [], []
+        for version in reversed(self._versions.live()):
+            (span,) = (name for name in files.names_in(self._spark, version.path) if ".." in name)
+            for name in files.names_in(self._spark, f"{version.path}/{span}"):
+                day = name.partition("=")[2]
+                if day and not any(first <= day <= last for first, last in covered):
+                    folders.append(f"{version.path}/{span}/{name}")
+            covered.append(span.split(".."))
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
