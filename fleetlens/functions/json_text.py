@@ -19,6 +19,19 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER_VALUE, '$1"$2"')
 
 
+def skeleton(text: Column) -> Column:
+    """Valid JSON without white space, with every number 0 and every string empty, except for the keys."""
+    zeroed = F.regexp_replace(text, _NEXT_NUMBER_VALUE, "$1 0")
+    return F.regexp_replace(zeroed, rf'({STRING})(?={SPACE}:)|(?=(")){STRING}|[ \t\r\n]++', "$1$2$2")
+
+
+def json_type(variant: Column) -> Column:
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+    name = F.lower(F.substring_index(F.schema_of_variant(variant), "<", 1))
+    others = F.when(name.isin("object", "array", "string", "boolean"), name)
+    return others.when(name != "void", "number").otherwise("null")
+
+
 def string_value(variant: Column) -> Column:
     """The text of a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
