@@ -51,7 +51,7 @@ def max_before(value: Column) -> Measure:
 
 
 def count_before(condition: Column | bool = True) -> Measure:
-    """The number of earlier rows that meet the condition."""
+    """The number of earlier rows that meet the condition; given a whole number instead, its sum over them."""
     return Measure(
         F.lit(condition).cast("long"),
         running=F.sum,

@@ -7,6 +7,7 @@ from fleetlens.functions import modem
 from fleetlens.operators import messages
 from fleetlens.operators.sensors import PAIR
 from fleetlens.plans.fleet import Fleet
+from fleetlens.sources.segments import SegmentStore
 
 
 def payload_operator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,20 +31,41 @@ def operator_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.withColumn("operator", modem.operator_of(F.col("plmn_code")))
 
 
-def filter_pair_payloads(spark: SparkSession, data_dir: str, *, pairs: DataFrame | None = None) -> DataFrame:
-    """Extract all payloads of some pairs; by default, of every sensor with its active device."""
+def filter_pair_payloads(
+    spark: SparkSession, data_dir: str, *, pairs: DataFrame | None = None, segments: str = ""
+) -> DataFrame:
+    """Extract all payloads of some pairs; by default, of every sensor with its active device.
+
+    With ``segments``, the folder that ``payload_store_compaction`` wrote, only the files of these pairs are opened.
+    """
     fleet = Fleet(spark, data_dir)
-    return messages.to_payloads(messages.of_requested_pairs(fleet.messages, fleet.sensors if pairs is None else pairs))
+    pairs = fleet.sensors if pairs is None else pairs
+    if segments:
+        return SegmentStore(spark, segments).payloads_of(pairs)
+    return messages.to_payloads(messages.of_requested_pairs(fleet.messages, pairs))
+
+
+def _end_of_pairs(fleet: Fleet, end: str, pairs: DataFrame | None, segments: str) -> DataFrame:
+    if segments:
+        store = SegmentStore(fleet.spark, segments)
+        stored = messages.from_payloads(store.read() if pairs is None else store.payloads_of(pairs, only=end))
+    else:
+        stored = fleet.messages if pairs is None else messages.of_requested_pairs(fleet.messages, pairs)
+    return messages.pair_bounds(stored).select(*PAIR, f"{end}.*")
 
 
-def first_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the earliest message of every pair in the store."""
-    return messages.pair_bounds(Fleet(spark, data_dir).messages).select(*PAIR, "first.*")
+def first_payload(
+    spark: SparkSession, data_dir: str, *, pairs: DataFrame | None = None, segments: str = ""
+) -> DataFrame:
+    """Find the earliest message of some pairs; by default, of every pair in the store."""
+    return _end_of_pairs(Fleet(spark, data_dir), "first", pairs, segments)
 
 
-def last_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the latest message of every pair in the store."""
-    return messages.pair_bounds(Fleet(spark, data_dir).messages).select(*PAIR, "last.*")
+def last_payload(
+    spark: SparkSession, data_dir: str, *, pairs: DataFrame | None = None, segments: str = ""
+) -> DataFrame:
+    """Find the latest message of some pairs; by default, of every pair in the store."""
+    return _end_of_pairs(Fleet(spark, data_dir), "last", pairs, segments)
 
 
 def pair_payload_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
