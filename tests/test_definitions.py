@@ -21,13 +21,15 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def checks(request, spark, sample_fleet, awkward_fleet, empty_fleet):
-    """The awkward fleet takes the code paths for large data, and empty tables must give an empty result."""
+    """The awkward fleet takes the code paths for large data, and empty tables give no rows but the gate's checks."""
     as_if_huge = spark.newSession()
     for key, value in AS_IF_HUGE.items():
         as_if_huge.conf.set(key, value)
 
     def check(fleet: str, name: str) -> None:
-        if fleet == "empty":
+        if fleet == "empty" and name == "report_release_gate":
+            assert_matches_definition(JOBS[name](spark, empty_fleet), name, empty_fleet)
+        elif fleet == "empty":
             assert JOBS[name](spark, empty_fleet).collect() == []
         else:
             session, data_dir = (as_if_huge, awkward_fleet) if fleet == "awkward" else (spark, sample_fleet)
