@@ -2,7 +2,8 @@
 
 Windows as long as the items slide over every document and are reduced to SimHash fingerprints. A multi-index of the
 items' own fingerprints yields every window within a Hamming radius, and the weighted overlap of word shingles then
-decides. The documents are scanned in place: only candidate windows are shuffled.
+decides. The documents are scanned in place, and only candidates are shuffled, unless the benchmark is too large for its
+index to be broadcast. A *passage* is the words of an item, which equal items share.
 """
 
 from functools import reduce
@@ -10,22 +11,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import evaluated_once
+from fleetlens.functions.columns import constant, evaluated_once
 from fleetlens.llm.corpus import filter_by_keys, ids_and_texts, text_key, whole_text
 from fleetlens.llm.simhash import WIDTHS, MultiIndex, with_fingerprints
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import balanced_join, lookup_join
 from fleetlens.sources.scratch import materialize
 
-MAX_STRIDE = 4
-MIN_ITEM_WORDS = WIDTHS[0] + 1
-MAX_PASSAGE_WORDS = WIDTHS[-1] + MAX_STRIDE
+# Documents have a window at every so many words, whatever the benchmark holds.
+STRIDE = 4
+# A shorter item has too few words for a fingerprint, and is looked up word for word.
+MIN_FINGERPRINTED_WORDS = WIDTHS[0] + STRIDE
 SHORT_WORD_BYTES = 4
-# Bounds a broadcast to about 100 MB. A larger index is searched part by part, with one scan of the documents each.
-MAX_INDEX_KEYS = 10_000_000
+# The weight of a shingle that at most one item has.
+FULL_WEIGHT = 720_720
+# The scripts that put no space between words: Thai and Lao, Burmese, Khmer, Japanese kana and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+
+_CANDIDATE = ["doc_id", "text_key", "passage", "first_word", "stretch"]
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+    spaced = F.regexp_replace(text, rf"[\u0E00-\x{{323AF}}&&[{UNSPACED}]]\p{{M}}*+", " $0 ")
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def _worded(docs: DataFrame) -> DataFrame:
+    words = evaluated_once(_words(F.col("text")))
+    return ids_and_texts(docs).select("doc_id", text_key().alias("text_key"), words.alias("words"))
 
 
 def _shingles(words: Column, size: int) -> Column:
@@ -33,21 +45,6 @@ def _shingles(words: Column, size: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, size))))
 
 
-def _passages(benchmark: DataFrame) -> DataFrame:
-    """The ``words`` of each item, a long one in equal parts, under a ``passage`` number that equal parts share."""
-    n_words = F.size("words")
-    parts = F.ceil(n_words / MAX_PASSAGE_WORDS)
-    start, end = (F.floor((F.col("part") + step) * n_words / parts).cast("int") for step in (0, 1))
-    return (
-        benchmark.select("item_id", evaluated_once(_words(whole_text())).alias("words"))
-        .where(n_words >= MIN_ITEM_WORDS)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("item_id", F.slice("words", start + 1, end - start).alias("words"))
-        .distinct()
-        .withColumn("passage", F.xxhash64("words"))
-    )
-
-
 def _features(words: Column) -> Column:
     """A hash per word. A short word takes in the next one; else "the" and "of" would make all windows look alike."""
 
@@ -57,107 +54,128 @@ def _features(words: Column) -> Column:
     return F.transform(words, feature)
 
 
-def _windows(rows: DataFrame, widths: list[int], stride: int) -> DataFrame:
-    """Add the ``start``, ``width`` and ``fingerprint`` of the windows of ``words`` at every ``stride``-th word."""
+def _windows(rows: DataFrame, widths: list[int], starts: Column) -> DataFrame:
+    """Add the ``start``, ``width`` and ``fingerprint`` of the windows of ``words`` at each of the starts."""
     hashes = F.concat(_features(F.col("words")), F.array_repeat(F.lit(0), max(widths)))
-    last_start = F.greatest(F.size("words") - min(widths), F.lit(0))
-    starts = rows.withColumn("hashes", evaluated_once(hashes)).withColumn(
-        "start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride)))
-    )
-    windows = with_fingerprints(starts, F.slice("hashes", F.col("start") + 1, max(widths)), widths)
+    rows = rows.withColumn("hashes", evaluated_once(hashes)).withColumn("start", F.explode(starts))
+    windows = with_fingerprints(rows, F.slice("hashes", F.col("start") + 1, max(widths)), widths)
     return windows.where(F.col("start") + F.col("width") < F.size("words"))
 
 
-def _candidates(docs: DataFrame, passages: DataFrame, index: MultiIndex) -> DataFrame:
-    """The stretches of documents, as long as a passage and aligned with it, that hold a window near one of its own.
+def _entries(passages: DataFrame) -> DataFrame:
+    """The windows by which the passages are indexed: each one's ``width``, fingerprint ``entry`` and ``lead`` words.
 
-    A passage is indexed by all its windows of the greatest width that leaves ``stride`` words to spare. Wherever a
-    document quotes it, one of these therefore starts on a multiple of the stride.
+    They have the greatest width that leaves ``STRIDE`` words to spare, and start at that many neighbouring words.
+    Wherever a document quotes the passage, one of them therefore starts on a multiple of the stride. A passage that
+    is longer than the widest window has such a bunch of windows after every width, and one at its end.
     """
-    lengths = dict(passages.groupBy(F.size("words")).count().collect()) or {MAX_PASSAGE_WORDS: 0}
-    stride = min(MAX_STRIDE, min(lengths) - WIDTHS[0])
-    width_for = {length: max(width for width in WIDTHS if width + stride <= length) for length in lengths}
-    widths = sorted(set(width_for.values()))
-    n_entries = sum(count * (length - width_for[length]) for length, count in lengths.items())
-    n_parts = n_entries * index.keys_per_entry() // MAX_INDEX_KEYS + 1
-
-    own_width = F.lit([width_for.get(length, 0) for length in range(MAX_PASSAGE_WORDS + 1)])[F.size("words")]
-    entries = materialize(
-        _windows(passages, widths, 1)
-        .where(F.col("width") == own_width)
-        .selectExpr("passage", "size(words) AS length", "start AS lead", "width", "fingerprint AS entry")
-    )
-    words = ids_and_texts(docs).select(
-        "doc_id", text_key().alias("text_key"), evaluated_once(_words(F.col("text"))).alias("words")
-    )
-    windows = _windows(words, widths, stride)
-    aligned = F.col("start") - F.col("lead")
-    first_word = F.greatest(aligned, F.lit(0))
-    stretch = F.slice("words", first_word + 1, aligned + F.col("length") - first_word)
-    found = (
-        index.search(windows, entries.where(F.pmod("passage", F.lit(n_parts)) == part)).select(
-            "doc_id", "text_key", "passage", first_word.alias("first_word"), stretch.alias("stretch"), "distance"
-        )
-        for part in range(n_parts)
-    )
-    return (
-        reduce(DataFrame.union, found)
-        .groupBy("doc_id", "text_key", "passage", "first_word", "stretch")
+    length = F.size("words")
+    own_width = F.least(length - STRIDE - (length - MIN_FINGERPRINTED_WORDS) % WIDTHS.step, F.lit(WIDTHS[-1]))
+    n_starts = length - own_width
+    every_start = F.sequence(F.lit(0), n_starts - 1)
+    starts = F.filter(every_start, lambda start: (start % WIDTHS[-1] < STRIDE) | (start >= n_starts - STRIDE))
+    widths = sorted(passages.agg(F.collect_set(own_width)).first()[0])
+    windows = _windows(passages, widths, starts).where(F.col("width") == own_width)
+    return windows.selectExpr("passage", "size(words) AS length", "start AS lead", "width", "fingerprint AS entry")
+
+
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    """Add the ``words`` that lie under a passage of that ``length`` if it begins at the word ``aligned``."""
+    rows = rows.withColumn("first_word", F.greatest("aligned", F.lit(0)))
+    return rows.withColumn("stretch", F.expr("slice(words, first_word + 1, aligned + length - first_word)"))
+
+
+def _near_quotes(docs: DataFrame, passages: DataFrame, radius: int) -> DataFrame:
+    """The stretches of documents, as long as a whole passage and aligned with it, with a window near one of its own."""
+    entries = materialize(_entries(passages))
+    n_entries = dict(entries.groupBy("width").count().collect())
+    index, widths = MultiIndex.cheapest(radius, sum(n_entries.values()), len(n_entries)), sorted(n_entries)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - widths[0], F.lit(0)), F.lit(STRIDE))
+    windows, aligned = _windows(_worded(docs), widths, starts), (F.col("start") - F.col("lead")).alias("aligned")
+    if index.is_broadcast:
+        return _with_stretch(index.search(windows, entries).select("*", aligned))
+    # The windows travel without their words, which are then fetched for just the documents that were hit.
+    hits = materialize(
+        index.search(windows.select("doc_id", "text_key", "start", "width", "fingerprint"), entries)
+        .groupBy("doc_id", "text_key", "passage", "length", aligned)
         .agg(F.min("distance").alias("distance"))
     )
+    hit_docs = filter_by_keys(docs, hits.select("text_key").distinct(), "left_semi")
+    return _with_stretch(balanced_join(_worded(hit_docs), hits, ["doc_id", "text_key"]))
+
+
+def _exact_quotes(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """The stretches of documents that are one of the short passages, word for word."""
+    lengths = sorted(passages.agg(F.collect_set(F.size("words"))).first()[0])
+    stretches = (
+        _worded(docs)
+        .select("*", F.posexplode("words").alias("aligned", "word"))
+        .withColumn("length", F.explode(constant(lengths, "ARRAY<INT>")))
+        .transform(_with_stretch)
+        .withColumns({"passage": F.xxhash64("stretch"), "distance": F.lit(0)})
+        .select(*_CANDIDATE, "distance")
+    )
+    return lookup_join(stretches, passages.select("passage"), ["passage"], "left_semi", "text_key")
 
 
-def _with_similarity(candidates: DataFrame, passages: DataFrame, shingle_words: int) -> DataFrame:
-    """Add the weighted Jaccard ``similarity``. Weights are whole numbers, so no order of addition changes it."""
-    n_passages = passages.count()
+def _candidates(docs: DataFrame, passages: DataFrame, radius: int) -> DataFrame:
+    is_short = F.size("words") < MIN_FINGERPRINTED_WORDS
+    n_short, n_long = passages.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    found = [_near_quotes(docs, passages.where(~is_short), radius)] if n_long else []
+    if n_short or not found:
+        found.append(_exact_quotes(docs, passages.where(is_short)))
+    hits = reduce(DataFrame.union, (rows.select(*_CANDIDATE, "distance") for rows in found))
+    return hits.groupBy(*_CANDIDATE).agg(F.min("distance").alias("distance"))
 
-    def weight(passages_with: Column) -> Column:
-        return F.ceil(1000 * F.log1p(n_passages / passages_with))
 
+def _with_similarity(candidates: DataFrame, passages: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the weighted Jaccard ``similarity``. Weights are whole numbers, so no order of addition changes it."""
     shingles = passages.select("passage", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg(weight(F.count("*")).alias("weight"))
+    weights = shingles.groupBy("shingle").agg(F.ceil(FULL_WEIGHT / F.count("*")).alias("weight"))
+    # A passage's shingles are kept in one set per weight, so that comparing takes time in proportion to its length.
     weighted = (
         balanced_join(shingles, weights, ["shingle"])
+        .groupBy("passage", "weight")
+        .agg(F.collect_list("shingle").alias("shingles"))
         .groupBy("passage")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-            F.sum("weight").alias("passage_weight"),
+            F.collect_list(F.struct("weight", "shingles")).alias("sets"),
+            F.sum(F.col("weight") * F.size("shingles")).alias("passage_weight"),
         )
     )
-    found = F.transform(_shingles(F.col("stretch"), shingle_words), lambda one: F.try_element_at("weights", one))
-    shared = F.aggregate(F.array_compact("found"), F.lit(0).cast("long"), lambda total, one: total + one)
-    foreign = F.size(F.filter("found", lambda one: one.isNull())) * weight(F.lit(1))
+    overlaps = "transform(sets, one -> struct(one.weight AS weight, size(array_intersect(own, one.shingles)) AS n))"
+    shared = F.expr("aggregate(overlaps, 0L, (total, one) -> total + one.weight * one.n)")
+    n_foreign = F.expr("aggregate(overlaps, bigint(size(own)), (rest, one) -> rest - one.n)")
     return (
         balanced_join(candidates, weighted, ["passage"])
-        .withColumn("found", evaluated_once(found))
-        .withColumn("similarity", shared / (F.col("passage_weight") + foreign))
+        .withColumn("own", evaluated_once(_shingles(F.col("stretch"), shingle_words)))
+        .withColumn("overlaps", evaluated_once(F.expr(overlaps)))
+        .withColumn("similarity", shared / (F.col("passage_weight") + n_foreign * FULL_WEIGHT))
     )
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_similarity: float = 0.5,
-    shingle_words: int = 3,
-    index: MultiIndex = MultiIndex(),
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, shingle_words: int = 3, radius: int = 11
 ) -> DataFrame:
     """One row for each document and benchmark item (``item_id``, ``text``) that it quotes. Clean documents have none.
 
     Besides ``doc_id``, ``item_id`` and the document's ``text_key``, a row describes the best match, the earliest
     among equals: its ``similarity``, its ``first_word`` from 0, its ``n_words`` and the Hamming ``distance``.
 
-    Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. A verbatim
-    quote is always found; an edited one if a window of it is within the index's radius and its similarity reaches
-    ``min_similarity``. A shingle weighs less the more passages share it, as the wording of a template does, and one
-    that is not in the passage weighs the most.
+    Words are runs of letters and digits in lower case, or single characters in scripts without spaces, so case,
+    spacing and punctuation hide nothing. A verbatim quote of an item of any length is always found. An edited one is
+    found if the item has ``MIN_FINGERPRINTED_WORDS``, a window of it is within ``radius`` bits, and its similarity to
+    the whole item reaches ``min_similarity``. A shingle's weight is divided among the different items that share it,
+    so the wording of a template counts for little.
 
-    An item of over ``MAX_PASSAGE_WORDS`` words is searched in equal parts, and any part is a match. One of under
-    ``MIN_ITEM_WORDS``, null included, identifies nothing and matches nothing. Null and empty documents are clean.
-    Ids may be null, and rows that repeat an id and its text are reported once.
+    An item without words, null included, matches nothing; leave out items as plain as "Yes", which match wherever
+    that word stands. Null and empty documents are clean. Ids may be null, and rows that repeat an id and its text are
+    reported once.
     """
-    items = materialize(_passages(benchmark))
-    passages = items.select("passage", "words").distinct()
-    rated = _with_similarity(_candidates(docs, passages, index), passages, shingle_words)
+    worded = benchmark.select("item_id", evaluated_once(_words(whole_text())).alias("words"))
+    items = materialize(worded.where(F.size("words") > 0).distinct().withColumn("passage", F.xxhash64("words")))
+    passages = materialize(items.select("passage", "words").distinct())
+    rated = _with_similarity(_candidates(docs, passages, radius), passages, shingle_words)
     matches = rated.where(F.col("similarity") >= min_similarity).withColumn("n_words", F.size("stretch"))
     details = ["first_word", "n_words", "distance"]
     return (

@@ -5,18 +5,26 @@ After Charikar, "Similarity estimation techniques from rounding algorithms" (200
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import constant
+from fleetlens.operators.joins import balanced_join
 
 BITS = 64
 # The window widths that have fingerprints. They are odd, so that no bit has a tied vote.
 WIDTHS = range(3, 64, 4)
+# A larger index is not broadcast but joined.
+MAX_BROADCAST_BYTES = 128 << 20
+
 _WIDTHS_PER_STEP = 4
+_MAX_FLIPS = 2
+_ROW_BYTES = 64
+# A look-up costs about this many comparisons, and twice as many for each of these sizes that the index outgrows.
+_COMPARISONS_PER_LOOKUP, _CACHE_BYTES = 8, (1 << 20, 8 << 20)
 
 
 def _feature(place: int) -> str:
@@ -82,17 +90,29 @@ class MultiIndex:
     """Keys under which two fingerprints meet whenever they differ in at most ``radius`` bits.
 
     The bits are cut into ``blocks``, and two such fingerprints differ by at most ``radius // blocks`` in one of them.
-    The indexed side lists every value that near its own, so the probing side needs only one key per block. Fewer
-    blocks make a larger index and fewer chance meetings.
+    One side lists every value that near its own: the indexed side, or with ``probes_vary`` the probing side, which
+    keeps the index small. Fewer blocks mean more keys and fewer chance meetings. Only the radius affects the result.
     """
 
     radius: int = 11
     blocks: int = 6
+    probes_vary: bool = False
+    is_broadcast: bool = True
 
     def __post_init__(self):
         if self.radius < 0 or not 2 <= self.blocks <= BITS:
             raise ValueError(f"Expected a radius of 0 or more and 2 to {BITS} blocks.")
 
+    @staticmethod
+    def cheapest(radius: int, n_entries: int, n_widths: int) -> "MultiIndex":
+        """The layout that gives a window the least work. It is broadcast if any layout is small enough for that."""
+        fewest_blocks = max(radius // (_MAX_FLIPS + 1) + 1, 2)
+        layouts = [MultiIndex(radius, blocks) for blocks in range(fewest_blocks, min(radius + 2, BITS) + 1)]
+        layouts += [replace(layout, probes_vary=True) for layout in layouts]
+        small = (layout for layout in layouts if layout.size_in_bytes(n_entries, n_widths) <= MAX_BROADCAST_BYTES)
+        joined = MultiIndex(radius, fewest_blocks, is_broadcast=False)
+        return min(small, key=lambda layout: layout.work_per_window(n_entries, n_widths), default=joined)
+
     def _bounds(self) -> list[tuple[int, int]]:
         return list(pairwise(BITS * block // self.blocks for block in range(self.blocks + 1)))
 
@@ -100,43 +120,54 @@ class MultiIndex:
         choices = (chosen for n in range(self.radius // self.blocks + 1) for chosen in combinations(range(bits), n))
         return [sum(1 << bit for bit in chosen) for chosen in choices]
 
-    def keys_per_entry(self) -> int:
-        return sum(len(self._flips(end - start)) for start, end in self._bounds())
-
-    def _block_keys(self, fingerprint: Column, width: Column) -> list[Column]:
-        key_bits = -(-BITS // self.blocks)
-        width_number = F.shiftright(width, 2).cast("long")
-        return [
+    def _n_keys(self, varied: bool) -> int:
+        return sum(len(self._flips(end - start)) if varied else 1 for start, end in self._bounds())
+
+    def size_in_bytes(self, n_entries: int, n_widths: int) -> int:
+        n_filed = n_entries * self._n_keys(not self.probes_vary)
+        n_buckets = min(n_filed, n_widths * sum(2 ** (end - start) for start, end in self._bounds()))
+        return 8 * n_filed + _ROW_BYTES * (n_buckets + n_entries)
+
+    def work_per_window(self, n_entries: int, n_widths: int) -> float:
+        """Its look-ups and its chance meetings with entries, counted in comparisons."""
+        misses = sum(self.size_in_bytes(n_entries, n_widths) > cache for cache in _CACHE_BYTES)
+        lookups = _COMPARISONS_PER_LOOKUP * 2**misses * self._n_keys(self.probes_vary)
+        meeting_chance = sum(len(self._flips(end - start)) / 2 ** (end - start) for start, end in self._bounds())
+        return lookups + meeting_chance * n_entries / n_widths
+
+    def _keyed(self, rows: DataFrame, fingerprint: str, varied: bool) -> DataFrame:
+        """Repeat each row for every ``_key`` of its fingerprint. Only fingerprints of the same ``width`` meet."""
+        key_bits, width_number = -(-BITS // self.blocks), F.shiftright("width", 2).cast("long")
+        keys = (
             F.shiftleft(width_number * self.blocks + block, key_bits).bitwiseOR(
                 F.shiftrightunsigned(fingerprint, start).bitwiseAND((1 << end - start) - 1)
             )
             for block, (start, end) in enumerate(self._bounds())
-        ]
-
-    def probe_keys(self, fingerprint: Column, width: Column) -> Column:
-        """An array of keys. Only fingerprints of the same window width meet."""
-        return F.array(*self._block_keys(fingerprint, width))
-
-    def entry_keys(self, fingerprint: Column, width: Column) -> Column:
-        def near(key: Column, bits: int) -> Column:
-            return F.transform(constant(self._flips(bits), "ARRAY<BIGINT>"), lambda flip: key.bitwiseXOR(flip))
-
-        keys = self._block_keys(fingerprint, width)
-        return F.concat(*(near(key, end - start) for key, (start, end) in zip(keys, self._bounds())))
+        )
+        keyed = rows.select("*", F.posexplode(F.array(*keys)).alias("_block", "_key"))
+        if varied:
+            flips = constant([self._flips(end - start) for start, end in self._bounds()], "ARRAY<ARRAY<BIGINT>>")
+            keyed = keyed.withColumn("_flip", F.explode(flips[F.col("_block")]))
+            keyed = keyed.withColumn("_key", F.expr("_key ^ _flip"))
+        return keyed.select(*rows.columns, "_key")
 
     def search(self, windows: DataFrame, entries: DataFrame) -> DataFrame:
         """Join each ``fingerprint`` to every ``entry`` of its ``width`` within the radius, and add their ``distance``.
 
-        The entries are broadcast, so the caller bounds them. A pair appears once for each block in which it meets.
+        A pair appears once for each block in which it meets. Unless the index is broadcast the windows are shuffled,
+        so they should then be narrow.
         """
-        keys = F.explode(self.entry_keys(F.col("entry"), F.col("width"))).alias("_key")
+
+        def join(rows: DataFrame, index: DataFrame, keys: list[str]) -> DataFrame:
+            return rows.join(F.broadcast(index), keys) if self.is_broadcast else balanced_join(rows, index, keys)
+
         # An array per key is far smaller, and faster to go through, than a row per key and entry.
-        buckets = entries.select(keys, "entry").groupBy("_key").agg(F.collect_set("entry").alias("_bucket"))
+        filed = self._keyed(entries, "entry", not self.probes_vary)
         return (
-            windows.withColumn("_key", F.explode(self.probe_keys(F.col("fingerprint"), F.col("width"))))
-            .join(F.broadcast(buckets), "_key")
+            self._keyed(windows, "fingerprint", self.probes_vary)
+            .transform(join, filed.groupBy("_key").agg(F.collect_set("entry").alias("_bucket")), ["_key"])
             .select(*windows.columns, F.explode("_bucket").alias("entry"))
             .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("entry"))))
             .where(F.col("distance") <= self.radius)
-            .join(F.broadcast(entries), ["width", "entry"])
+            .transform(join, entries, ["width", "entry"])
         )

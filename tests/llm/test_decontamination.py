@@ -1,8 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, queries
+from fleetlens.llm import queries, simhash
 from fleetlens.llm.decontamination import decontaminate, find_contamination
 from fleetlens.llm.simhash import WIDTHS, MultiIndex, with_fingerprints
 from tests.llm.corpora import documents, in_order, numbered, prose, with_clashing_columns
@@ -24,20 +25,30 @@ def test_fingerprints_are_the_majority_of_each_bit(spark):
         assert fingerprint == signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > width))
 
 
-def test_fingerprints_within_the_radius_always_share_a_key(spark):
+@pytest.mark.parametrize(
+    "index", [MultiIndex(), MultiIndex(3, 4), MultiIndex(11, 4, probes_vary=True), MultiIndex(7, 4, is_broadcast=False)]
+)
+def test_every_fingerprint_within_the_radius_is_found_and_no_other(spark, index):
     draw = random.Random(0)
-    for index in (MultiIndex(), MultiIndex(3, 4), MultiIndex(7, 4)):
-        evenly = sum(1 << 64 * n // index.radius for n in range(index.radius))
-        flips = [evenly, *(sum(1 << bit for bit in draw.sample(range(64), index.radius)) for _ in range(3000))]
-        cases = [(signed(draw.getrandbits(64)), signed(flip)) for flip in flips]
-        rows = spark.createDataFrame(cases, "a BIGINT, flip BIGINT")
-        probes = index.probe_keys(F.col("a").bitwiseXOR(F.col("flip")), F.lit(7))
-        assert rows.where(F.arrays_overlap(index.entry_keys(F.col("a"), F.lit(7)), probes)).count() == len(flips)
-
-
-def test_quotes_of_every_length_are_found_at_every_offset(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_INDEX_KEYS", 20_000)
-    items = {length: prose(length, length) for length in [*range(7, 70), 200]}
+    evenly = sum(1 << 64 * n // index.radius for n in range(index.radius))
+    flips = [evenly, *(sum(1 << bit for bit in draw.sample(range(64), index.radius + n // 3000)) for n in range(3100))]
+    cases = [(n, signed(draw.getrandbits(64)), signed(flip), 7) for n, flip in enumerate(flips)]
+    rows = documents(spark, cases, "n INT, entry BIGINT, flip BIGINT, width INT")
+    found = index.search(rows.selectExpr("n", "width", "entry ^ flip AS fingerprint"), rows.select("width", "entry"))
+    assert {row.n for row in found.select("n").distinct().collect()} == set(range(3001))
+
+
+def test_the_index_of_a_large_benchmark_stays_within_the_broadcast_or_is_joined():
+    for n_entries in (1000, 100_000, 600_000):
+        index = MultiIndex.cheapest(11, n_entries, 16)
+        assert index.is_broadcast and index.size_in_bytes(n_entries, 16) <= simhash.MAX_BROADCAST_BYTES
+    assert MultiIndex.cheapest(11, 10**8, 16) == MultiIndex(11, 4, is_broadcast=False)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [simhash.MAX_BROADCAST_BYTES, 0])
+def test_quotes_of_every_length_are_found_at_every_offset(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items = {length: f"item{length} {prose(length, length - 1)}" for length in [*range(1, 70), 200, 5000]}
     docs = {
         10 * length + lead: f"{prose(1000 + length, lead)} {text} {prose(2000, lead % 2)}"
         for length, text in items.items()
@@ -47,6 +58,38 @@ def test_quotes_of_every_length_are_found_at_every_offset(spark, monkeypatch):
     assert sorted(row[:4] for row in found.collect()) == [(doc_id, doc_id // 10, 1.0, doc_id % 10) for doc_id in docs]
 
 
+def test_unspaced_quotes_are_found_and_the_earliest_of_equals_is_reported(spark):
+    items = ["法国的首都是哪座城市，它有多少居民？", "首都", "ภาษาไทยง่ายนิดเดียว"]
+    docs = numbered(spark, [f"老师问{items[0]}学生又问{items[0]}", f"ผมว่า{items[2]}นะ", "首先都要学习"])
+    found = find_contamination(docs, documents(spark, dict(enumerate(items)), ITEM_SCHEMA))
+    assert sorted(row[:4] for row in found.collect()) == [(0, 0, 1.0, 3), (0, 1, 1.0, 6), (1, 2, 1.0, 4)]
+
+
+def test_recall_against_the_exact_similarity_of_every_window(spark):
+    draw, items, texts = random.Random(0), [prose(n, 20 + 3 * n).split() for n in range(40)], []
+    for n, words in enumerate(items * 4):
+        edited = [*words]
+        for place in draw.sample(range(len(words)), 1 + n // len(items)):
+            edited[place : place + 1] = draw.choice([["changed"], [], [words[place], "inserted"]])
+        texts.append(" ".join([prose(100 + n, n % 9), *edited, prose(300 + n, 5)]).split())
+
+    def similarity(words: list[str], item: list[str]) -> float:
+        one, other = (set(zip(side, side[1:], side[2:])) for side in (words, item))
+        return len(one & other) / len(one | other)
+
+    own = [(n, text, items[n % len(items)]) for n, text in enumerate(texts)]
+    best = {n: max(similarity(text[at : at + len(item)], item) for at in range(len(text))) for n, text, item in own}
+    docs = numbered(spark, list(map(" ".join, texts)))
+    benchmark = documents(spark, dict(enumerate(map(" ".join, items))), ITEM_SCHEMA)
+    found = find_contamination(docs, benchmark).collect()
+    assert len(found) >= 0.9 * sum(value >= 0.5 for value in best.values())
+    for row in found:
+        stretch = texts[row.doc_id][row.first_word : row.first_word + row.n_words]
+        assert row.similarity == pytest.approx(similarity(stretch, items[row.item_id]), abs=0.01)
+    with_short_items = benchmark.union(documents(spark, {-1: "not quoted", -2: "nor is this one"}, ITEM_SCHEMA))
+    assert in_order(find_contamination(docs, with_short_items).collect()) == in_order(found)
+
+
 def test_edited_quotes_match_and_lookalikes_do_not(spark):
     item = prose(1, 40)
     words = item.split()
@@ -63,15 +106,16 @@ def test_edited_quotes_match_and_lookalikes_do_not(spark):
     items = documents(spark, {0: item, 1: "One, two, three, four", 2: "one two three"}, ITEM_SCHEMA)
     found = find_contamination(docs, items)
     similarity = {row.doc_id: row.similarity for row in found.collect()}
-    assert set(similarity) == {0, 1, 2, 5}
+    assert set(similarity) == {0, 1, 2, 5, 6}
     assert (similarity[0], similarity[1]) == (1, 35 / 41)
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
-def test_shared_wording_weighs_less(spark):
-    template = prose(0, 48)
+@pytest.mark.parametrize("n_shared_words", [48, 150])
+def test_shared_wording_weighs_less(spark, n_shared_words):
+    template = prose(0, n_shared_words)
     items = documents(spark, {n: f"{template} {prose(n, 12)}" for n in range(1, 60)}, ITEM_SCHEMA)
-    docs = numbered(spark, [f"{template} {prose(7, 12)}", f"{template} {prose(99, 12)}"])
+    docs = numbered(spark, [f"{template} {prose(7, 12)}", f"{template} {prose(99, 12)}", template])
     assert [row[:2] for row in find_contamination(docs, items).collect()] == [(0, 7)]
 
 
