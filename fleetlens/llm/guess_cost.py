@@ -2,11 +2,14 @@
 
 An attacker builds guesses from words, dates, repeats and keyboard walks, and tries all characters for the rest. The
 cost of a password is that of its cheapest segmentation into such parts. Costs are in bits: log2 of the guesses.
+A *repeat* goes on with what stands before it, at least once in full, so "abcabcab" is "abc" and a repeat of five.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby, pairwise
 from math import log2
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -30,13 +33,14 @@ LOOKALIKES = str.maketrans("4@3105$7", "aaeiosst")
 
 # Every part costs this much on top, for the choice among the kinds of part.
 PART_BITS = 2.0
-SHORTEST_PART, LONGEST_WORD, LONGEST_REPEATED_UNIT = 3, 20, 16
+SHORTEST_PART = 3
 
 _PASSWORD_RANKS = {word: rank for rank, word in enumerate(COMMON_PASSWORDS, start=1)}
 _KEY_PLACES = [{key: (y, x) for y, row in enumerate(rows) for x, key in enumerate(row)} for rows in KEYBOARDS]
 _KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 _ALPHABETS = {"[a-z]": 26, "[A-Z]": 26, "[0-9]": 10, "[^a-zA-Z0-9]": 33}
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
+_DATE_LENGTHS = range(4, 11)
 _DATE_GUESSES = {
     "(?:19|20)[0-9]{2}": 200,
     f"{_DAY}[-/.]?{_MONTH}[-/.]?{_YEAR}": 200 * 366,
@@ -67,11 +71,17 @@ def _case_bits(piece: str) -> float:
     return 1 if piece.isupper() or piece == piece.capitalize() else len(piece)
 
 
-def _words(value: str, word_ranks: Mapping[str, int]) -> Iterator[Part]:
+def spellings(value: str) -> list[str]:
+    """The forms of the value in which words are looked for. Every character keeps its place."""
     lowered = _lowered(value)
-    for spelling in dict.fromkeys([lowered, lowered.translate(LOOKALIKES)]):
-        for start in range(len(value)):
-            for end in range(start + SHORTEST_PART, min(start + LONGEST_WORD, len(value)) + 1):
+    return list(dict.fromkeys([lowered, lowered.translate(LOOKALIKES)]))
+
+
+def _words(value: str, word_ranks: Mapping[str, int]) -> Iterator[Part]:
+    lowered, lengths = _lowered(value), {len(word) for word in (*word_ranks, *_PASSWORD_RANKS)}
+    for spelling in spellings(value):
+        for length in sorted(lengths - set(range(SHORTEST_PART))):
+            for start, end in enumerate(range(length, len(value) + 1)):
                 word = spelling[start:end]
                 if rank := _PASSWORD_RANKS.get(word) or word_ranks.get(word):
                     swaps = sum(map(str.__ne__, word, lowered[start:end]))
@@ -81,37 +91,96 @@ def _words(value: str, word_ranks: Mapping[str, int]) -> Iterator[Part]:
 
 def _dates(value: str) -> Iterator[Part]:
     for pattern, guesses in _DATE_GUESSES.items():
-        for date in re.finditer(f"(?=({pattern}))", value):
-            yield Part("date", *date.span(1), log2(guesses) + 2 * (not date[1].isdigit()))
-
-
-def _repeats(value: str, word_ranks: Mapping[str, int]) -> Iterator[Part]:
-    for width in range(1, min(LONGEST_REPEATED_UNIT, len(value) // 2) + 1):
-        for run in re.finditer(rf"(?s)(.{{{width}}})\1+", value):
-            if len(run[0]) >= SHORTEST_PART:
-                unit_bits = total_bits(cheapest_parts(run[1], word_ranks)) - PART_BITS
-                yield Part("repeat", *run.span(), unit_bits + log2(len(run[0]) // width))
-
-
-def _walks(value: str) -> Iterator[Part]:
-    """The longest runs of neighbouring keys. A guess names the first key, the length and every change of direction."""
-    for keyboard in _KEY_PLACES:
-        places = [*map(keyboard.get, _lowered(value)), None]
-        start, turns, heading = 0, 0, None
-        for end, (here, onward) in enumerate(zip(places, places[1:]), start=1):
-            step = here and onward and (onward[0] - here[0], onward[1] - here[1])
-            if step in _KEY_STEPS:
-                turns, heading = turns + (step != heading), step
+        for start in (found.start() for found in re.finditer(f"(?={pattern})", value)):
+            for piece in sorted({value[start : start + length] for length in _DATE_LENGTHS}):
+                if re.fullmatch(pattern, piece):
+                    yield Part("date", start, start + len(piece), log2(guesses) + 2 * (not piece.isdigit()))
+
+
+@dataclass
+class _Stretch:
+    """A stretch in which every span of ``shortest`` characters or more is a part of this kind.
+
+    Such a part costs ``opening(start) + closing(end) + log2(end - start)``. The logarithm grows ever more slowly, so
+    a start that an earlier one has once beaten never wins again, and only a few ``starts`` stay in the running.
+    """
+
+    kind: str
+    start: int
+    end: int
+    shortest: int
+    opening: Callable[[int], float]
+    closing: Callable[[int], float]
+    starts: list[tuple[float, int]] = field(default_factory=list)
+
+    def best_part(self, cost: list[float], end: int) -> Part:
+        """The part with which a segmentation reaches ``end`` most cheaply. Ask for each end in turn."""
+        newest = end - self.shortest
+        newest_bits = cost[newest] + self.opening(newest)
+        self.starts = [*(entry for entry in self.starts if entry[0] < newest_bits), (newest_bits, newest)]
+        _, start = best = min(self.starts, key=lambda entry: entry[0] + log2(end - entry[1]))
+        del self.starts[self.starts.index(best) + 1 :]
+        return Part(self.kind, start, end, self.opening(start) + self.closing(end) + log2(end - start))
+
+
+def _agreement(value: str, earlier: int, later: int) -> int:
+    """For how many characters the value reads the same from two places on."""
+    length, step = 0, 1
+    while step:
+        agrees = value.startswith(value[earlier + length : earlier + length + step], later + length)
+        length, step = (length + step, step * 2) if agrees else (length, step // 2)
+    return length
+
+
+def _periodic_runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and shortest period of every longest stretch that repeats itself, whatever its period.
+
+    Such a stretch includes a multiple of its period, so only those places are tried: about ``n log n`` in all.
+    """
+    backwards, runs = value[::-1], []
+    for period in range(1, len(value) // 2 + 1):
+        runs = [run for run in runs if run[1] - run[0] >= period]
+        # Within a run, a multiple of its period would only find that run again.
+        onward = {start + -start % period: end - end % period for start, end, own in runs if period % own == 0}
+        place = 0
+        while place + period < len(value):
+            if onward.get(place, 0) > place:
+                place = onward[place]
                 continue
-            if end - start >= SHORTEST_PART:
-                bits = log2(len(keyboard) * (end - start)) + turns * log2(len(_KEY_STEPS))
-                yield Part("keyboard", start, end, bits + _case_bits(value[start:end]))
-            start, turns, heading = end, 0, None
+            if value[place] == value[place + period]:
+                start = place - _agreement(backwards, len(value) - place - period, len(value) - place)
+                end = place + period + _agreement(value, place, place + period)
+                if end - start >= 2 * period:
+                    runs.append((start, end, period))
+                    yield runs[-1]
+                place = end - period - 1 - (end - 1) % period
+            place += period
+
+
+def _repeat(start: int, end: int, period: int) -> _Stretch:
+    """A guess names the period and the length."""
+    return _Stretch("repeat", start + period, end, max(period, SHORTEST_PART), lambda _: log2(period), lambda _: 0)
+
+
+def _walks(value: str, keyboard: Mapping[str, tuple[int, int]]) -> Iterator[_Stretch]:
+    """Runs of neighbouring keys. A guess names the first key, the length, every direction and every press of shift."""
+    places = [*map(keyboard.get, _lowered(value))]
+    steps = [here and onward and (onward[0] - here[0], onward[1] - here[1]) for here, onward in pairwise(places)]
+    # By the position that a walk ends at, the changes of direction and the presses of shift since the value began.
+    turns = [0, 0, *accumulate((one != other for one, other in pairwise(steps)), initial=0)]
+    shifts = [0, *accumulate((one.isupper() < other.isupper() for one, other in pairwise(value)), initial=0)]
+    turn_bits = log2(len(_KEY_STEPS))
+
+    def opening(start: int) -> float:
+        return log2(len(keyboard)) + (1 - turns[start + 2]) * turn_bits + value[start].isupper() - shifts[start + 1]
 
+    def closing(end: int) -> float:
+        return turns[end] * turn_bits + shifts[end]
 
-def patterned_parts(value: str, word_ranks: Mapping[str, int]) -> list[Part]:
-    """Every word, date, repeat and keyboard walk in the value. They may overlap."""
-    return [*_words(value, word_ranks), *_dates(value), *_repeats(value, word_ranks), *_walks(value)]
+    for is_walk, numbers in groupby(range(len(steps)), lambda number: steps[number] in _KEY_STEPS):
+        if is_walk:
+            numbers = list(numbers)
+            yield _Stretch("keyboard", numbers[0], numbers[-1] + 2, SHORTEST_PART, opening, closing)
 
 
 def total_bits(parts: list[Part]) -> float:
@@ -119,15 +188,20 @@ def total_bits(parts: list[Part]) -> float:
 
 
 def cheapest_parts(value: str, word_ranks: Mapping[str, int]) -> list[Part]:
-    """The segmentation of the value with the least ``total_bits``, in time linear in its length."""
-    ending_at = defaultdict(list)
-    for part in patterned_parts(value, word_ranks):
+    """The segmentation with the least ``total_bits``. In a tie, a word or date goes before a run or brute force."""
+    ending_at, stretches_at = defaultdict(list), defaultdict(list)
+    for part in (*_words(value, word_ranks), *_dates(value)):
         ending_at[part.end].append(part)
+    walks = (walk for keyboard in _KEY_PLACES for walk in _walks(value, keyboard))
+    for stretch in (*(_repeat(*run) for run in _periodic_runs(value)), *walks):
+        for end in range(stretch.start + stretch.shortest, stretch.end + 1):
+            stretches_at[end].append(stretch)
     per_character = bits_per_character(value)
     cost, last_part, brute_start = [0.0], [None], 0
     for end in range(1, len(value) + 1):
         brute_force = Part("brute_force", brute_start, end, (end - brute_start) * per_character)
-        best = min([*ending_at[end], brute_force], key=lambda part: cost[part.start] + part.bits)
+        runs = (stretch.best_part(cost, end) for stretch in stretches_at.pop(end, ()))
+        best = min([*ending_at.pop(end, ()), *runs, brute_force], key=lambda part: cost[part.start] + part.bits)
         cost.append(cost[best.start] + best.bits + PART_BITS)
         last_part.append(best)
         # All brute-force spans grow at the same rate, so only the cheapest start so far can win later.

@@ -1,17 +1,22 @@
 """Find credentials in documents, and rate how easily each one is guessed."""
 
-from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
+import re
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import accumulate, islice
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm import guess_cost
 from fleetlens.llm.batches import slices
-from fleetlens.llm.corpus import ids_and_texts, term_totals
+from fleetlens.llm.corpus import ids_and_texts, term_totals, text_key
+from fleetlens.llm.guess_cost import SHORTEST_PART, cheapest_parts, spellings, total_bits
 from fleetlens.llm.spans import Detector, detect
+from fleetlens.operators.joins import balanced_join
+from fleetlens.sources.scratch import materialize
 
 # Shapes that are reported wherever they stand.
 SHAPES = (
@@ -36,54 +41,134 @@ CONTEXTS = (
     Detector("url", "://.*@", r"://[^\s:/@]+:(?P<value>(?![$%<{])[^\s/@]+)@"),
 )
 
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64(), "parts": pa.string()}
-)
-_SCHEMA = "doc_id BIGINT, spans ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, guess_bits DOUBLE, parts STRING>>"
 # A lone ordinary word is prose ("password: required"), and a lone repeat is a mask ("********").
-_PLACEHOLDERS = ("word", "repeat")
+_PLACEHOLDERS = ("word", "brute_force+repeat")
+
+
+def _rate(value: str, word_ranks: Mapping[str, int]) -> tuple[float, str]:
+    parts = cheapest_parts(value, word_ranks)
+    return total_bits(parts), "+".join(part.kind for part in parts)
+
+
+def _is_no_placeholder(match: re.Match) -> bool:
+    return not match["value"].isalpha() and len(set(match["value"])) > 1
 
 
-def corpus_word_ranks(docs: DataFrame, size: int = 30_000) -> dict[str, int]:
-    """The ``size`` words that most documents use, ranked from 1: what an attacker who knows the corpus tries first."""
-    is_word = F.col("term").rlike(rf"^\p{{L}}{{{guess_cost.SHORTEST_PART},{guess_cost.LONGEST_WORD}}}$")
-    words = term_totals(docs, docs_with=F.lit(1)).where(is_word & (F.col("docs_with") > 1))
-    commonest = words.orderBy(F.desc("docs_with"), "term").limit(size)
-    ranked = commonest.agg(F.sort_array(F.collect_list(F.struct(-F.col("docs_with"), "term")))["term"]).first()[0]
-    return {word: rank for rank, word in enumerate(ranked, start=1)}
+# What counts as a secret without a dictionary to tell it from prose: the shapes, and values that cannot be a word.
+EVIDENT_SECRETS = (
+    *(replace(shape, kind="secret") for shape in SHAPES),
+    *(replace(context, kind="secret", accept=_is_no_placeholder) for context in CONTEXTS),
+)
 
+_FINDS = pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SCANNED = """
+    doc_id BIGINT, shapes ARRAY<STRUCT<name STRING, start BIGINT, end BIGINT>>,
+    values ARRAY<STRUCT<name STRING, start BIGINT, end BIGINT>>"""
+_SPAN_FIELDS = ("kind", "start", "end", "guess_bits", "parts")
+_PROBES_PER_BATCH = 100_000
 
-def _scan(batches: Iterator[pa.RecordBatch], word_ranks: Broadcast, strong_bits: float) -> Iterator[pa.RecordBatch]:
-    @lru_cache(maxsize=10_000)
-    def rate(value: str) -> tuple[float, str]:
-        parts = guess_cost.cheapest_parts(value, word_ranks.value)
-        return guess_cost.total_bits(parts), "+".join(part.kind for part in parts)
 
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's ``shapes``, named by their kind, and its distinct ``values`` in contexts, named by their text."""
     for batch in slices(batches):
-        spans = [[] for _ in range(len(batch))]
+        shapes, values = [[] for _ in range(len(batch))], [set() for _ in range(len(batch))]
         for row, kind, match in detect(batch["text"], SHAPES):
-            spans[row].append((kind, *match.span(), None, None))
-        values = {(row, *match.span("value")): match["value"] for row, _, match in detect(batch["text"], CONTEXTS)}
-        for (row, start, end), value in values.items():
-            bits, parts = rate(value)
-            if bits >= strong_bits:
-                spans[row].append(("credential", start, end, bits, parts))
-            elif parts not in _PLACEHOLDERS:
-                spans[row].append(("guessable", start, end, bits, parts))
-        by_start = [sorted(found, key=lambda span: span[1]) for found in spans]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(by_start, pa.list_(_SPAN))})
-
-
-def find_secrets(docs: DataFrame, word_ranks: Mapping[str, int] | None = None, strong_bits: float = 40) -> DataFrame:
+            shapes[row].append((kind, *match.span()))
+        for row, _, match in detect(batch["text"], CONTEXTS):
+            values[row].add((match["value"], *match.span("value")))
+        found = {"shapes": pa.array(shapes, _FINDS), "values": pa.array(map(sorted, values), _FINDS)}
+        yield pa.record_batch({"doc_id": batch["doc_id"], **found})
+
+
+def corpus_word_ranks(docs: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """Every ``word`` of at least two documents, with its ``rank``: how many words are at least as common.
+
+    That is the order in which an attacker who knows the corpus tries them. Each ``text`` of ``without`` takes one
+    document off the count of its words.
+    """
+    texts = ids_and_texts(docs).select("text", F.lit(1).alias("weight"))
+    texts = texts if without is None else texts.union(without.select("text", F.lit(-1)))
+    is_word = F.col("term").rlike(rf"^\p{{L}}{{{SHORTEST_PART},}}+$") & (F.col("docs_with") > 1)
+    words = materialize(term_totals(texts, docs_with=F.col("weight")).where(is_word))
+    # Different counts add up to the size of the corpus at most, so there are only about its square root of them.
+    levels = sorted(words.groupBy("docs_with").count().collect(), reverse=True)
+    ranks = zip((level[0] for level in levels), accumulate(level[1] for level in levels))
+    by_count = docs.sparkSession.createDataFrame(list(ranks), "docs_with DOUBLE, rank BIGINT").coalesce(1)
+    return words.join(F.broadcast(by_count), "docs_with").selectExpr("term AS word", "rank")
+
+
+def _probes(batches: Iterator[pa.RecordBatch], lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """The length and checksum of every stretch of letters in each value that is as long as some word."""
+    probes = (
+        (key, length, checksum)
+        for batch in batches
+        for key, value in zip(batch["value_key"].to_pylist(), batch["value"].to_pylist())
+        for letters in {run for spelling in spellings(value) for run in re.findall(r"[^\W\d_]+", spelling)}
+        for length in lengths
+        for checksum in {zlib.crc32(letters[n : n + length].encode()) for n in range(len(letters) - length + 1)}
+    )
+    while rows := list(islice(probes, _PROBES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*rows))), ["value_key", "length", "checksum"])
+
+
+def _rated(values: DataFrame, word_ranks: DataFrame) -> DataFrame:
+    """Each distinct ``value`` with its ``guess_bits`` and ``parts``. A value is sent just the words that it holds."""
+
+    @F.arrow_udf("STRUCT<guess_bits DOUBLE, parts STRING>")
+    def rate(texts: pa.Array, words: pa.Array) -> pa.Array:
+        ranks = ({entry["word"]: entry["rank"] for entry in own.as_py() or ()} for own in words)
+        ratings = map(_rate, texts.to_pylist(), ranks)
+        return pa.array(ratings, pa.struct({"guess_bits": pa.float64(), "parts": pa.string()}))
+
+    values = materialize(values.distinct().withColumn("value_key", text_key("value")))
+    words = word_ranks.withColumns({"length": F.length("word").cast("long"), "checksum": F.crc32("word")})
+    probe = partial(_probes, lengths=words.agg(F.collect_set("length")).first()[0])
+    held = (
+        values.mapInArrow(probe, "value_key BINARY, length BIGINT, checksum BIGINT")
+        .transform(balanced_join, words, ["length", "checksum"])
+        .groupBy("value_key")
+        .agg(F.collect_set(F.struct("word", "rank")).alias("words"))
+    )
+    return values.join(held, "value_key", "left").select("value", F.inline(F.array(rate("value", "words"))))
+
+
+def _in_turn(turn: Column, *fields: Column) -> Column:
+    """A ``span`` of the given fields, in a struct that sorts by its start and then by the turn."""
+    span = F.struct(*(value.alias(name) for name, value in zip(_SPAN_FIELDS, fields)))
+    return F.struct(span["start"].alias("start"), turn.cast("long").alias("turn"), span.alias("span"))
+
+
+def find_secrets(
+    docs: DataFrame, word_ranks: DataFrame | Mapping[str, int] | None = None, strong_bits: float = 40
+) -> DataFrame:
     """Each document's ``doc_id`` and its ``spans`` of secrets, ordered by start.
 
     The kinds ``assign``, ``access`` and ``hex`` are whole matches of ``SHAPES``. Besides, every value in one of the
     ``CONTEXTS`` is segmented at the least guessing cost. From ``strong_bits`` on it is a ``credential``; below, it is
     ``guessable``, unless it is a placeholder. These spans carry their ``guess_bits`` and ``parts``, such as
-    ``word+date``. Spans may overlap; of those that start together, shapes come first.
+    ``word+date``. Spans may overlap; of those that start together, shapes come first, and then the shorter.
 
-    ``word_ranks`` is the attacker's dictionary, by default ``corpus_word_ranks``. With a given one nothing is
-    shuffled. Every input row gives one row, also with a null or repeated id, and a null or empty text has no spans.
+    ``word_ranks`` is the attacker's dictionary of any size. By default it is ``corpus_word_ranks``, counted without the
+    values themselves, so that a much-copied secret does not become a word. Values, words and repeated units may have
+    any length. Every input row gives one row, also with a null or repeated id, and a null or empty text has no spans.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(corpus_word_ranks(docs) if word_ranks is None else word_ranks)
-    return ids_and_texts(docs).mapInArrow(partial(_scan, word_ranks=ranks, strong_bits=strong_bits), _SCHEMA)
+    scanned = ids_and_texts(docs).mapInArrow(_scan, _SCANNED)
+    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    if word_ranks is None:
+        secrets = scanned.where(F.size("values") > 0).select(F.array_join("values.name", " ").alias("text"))
+        word_ranks = corpus_word_ranks(docs, without=secrets)
+    elif isinstance(word_ranks, Mapping):
+        word_ranks = docs.sparkSession.createDataFrame(list(word_ranks.items()), "word STRING, rank BIGINT")
+    values = scanned.select("row", F.inline("values").alias("value", "start", "end"))
+    start, end, bits, parts = map(F.col, ["start", "end", "guess_bits", "parts"])
+    kind = F.when(bits >= strong_bits, "credential").when(~parts.isin(*_PLACEHOLDERS), "guessable")
+    rated = (
+        balanced_join(values, _rated(values.select("value"), word_ranks), ["value"])
+        .where(kind.isNotNull())
+        .groupBy("row")
+        .agg(F.collect_list(_in_turn(end, kind, start, end, bits, parts)).alias("rated"))
+    )
+    n_shapes, unrated = F.size("shapes"), (F.lit(None).cast("double"), F.lit(None).cast("string"))
+    shapes = F.transform("shapes", lambda s, n: _in_turn(n - n_shapes, s["name"], s["start"], s["end"], *unrated))
+    spans = F.sort_array(F.concat(shapes, F.coalesce("rated", F.array())))["span"]
+    return scanned.join(rated, "row", "left").select("doc_id", spans.alias("spans"))
