@@ -2,6 +2,9 @@
 
 The update is FTRL-Proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013). Shards of the
 examples learn side by side, and their states are averaged after every pass (iterative parameter mixing).
+
+A feature has a weight only for the classes in whose examples it occurs (Sha and Pereira's supported features), so the
+state grows with what the examples hold, and not with the features times the classes.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.batches import ranges
 from fleetlens.sources.scratch import cached
 
 SHARD_EXAMPLES = 1000
@@ -21,6 +25,19 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Support:
+    """The *cells* that have a weight. Those of feature ``f`` lie between its ``bounds``, and belong to ``classes``."""
+
+    bounds: np.ndarray
+    classes: np.ndarray
+    n_classes: int
+
+    @property
+    def features(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int32), np.diff(self.bounds))
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """A weight learns at the rate ``alpha / (beta + sqrt(n))``, where ``n`` sums its squared gradients."""
@@ -35,47 +52,62 @@ class Ftrl:
         """The regularised leader. It is exactly zero where the accumulated gradient ``z`` is within ``l1``."""
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def step(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
-        """Learn from one example. The state holds ``z`` and ``n``, each by feature and class."""
-        z, n = state[:, features]
+    def step(self, state: np.ndarray, support: Support, features: np.ndarray, values: np.ndarray, label: int) -> None:
+        """Learn from one example. The state holds ``z`` and ``n``, each by cell."""
+        sizes = support.bounds[features + 1] - support.bounds[features]
+        cells, values = ranges(support.bounds[features], sizes), np.repeat(values, sizes)
+        (z, n), classes = state.take(cells, axis=1), support.classes.take(cells)
         weights = self.weights(z, n)
-        errors = softmax(values @ weights)
+        errors = softmax(np.bincount(classes, values * weights, support.n_classes)).astype(state.dtype)
         errors[label] -= 1
-        gradients = np.outer(values, errors)
+        gradients = values * errors.take(classes)
         grown = n + gradients**2
-        state[:, features] = z + gradients - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights, grown
+        state[0][cells] = z + gradients - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
+        state[1][cells] = grown
 
 
-def _summed_changes(learner: Ftrl, shards: DataFrame, before: np.ndarray) -> pa.Table:
+def _summed_changes(learner: Ftrl, shards: DataFrame, support: Support, before: np.ndarray) -> pa.Table:
     """What one pass over each shard, all starting from the same state, adds to every ``cell`` of it."""
-    start = shards.sparkSession.sparkContext.broadcast(before)
+    shared = shards.sparkSession.sparkContext.broadcast((before, vars(support)))
 
     def changes(shard: pa.Table) -> pa.Table:
-        state = start.value.copy()
+        start, fields = shared.value
+        state, cells = start.copy(), Support(**fields)
         shard = shard.sort_by([("ticket", "ascending"), ("label", "ascending")])
         for features, values, label in zip(shard["features"], shard["values"], shard["label"].to_pylist()):
-            learner.step(state, features.values.to_numpy(), values.values.to_numpy(), label)
-        z, n = (state - start.value).reshape(2, -1)
-        cells = np.flatnonzero((z != 0) | (n != 0))
-        return pa.table({"cell": cells, "z": z[cells], "n": n[cells]})
+            learner.step(state, cells, features.values.to_numpy(), values.values.to_numpy(), label)
+        changed = np.flatnonzero((state != start).any(axis=0))
+        z, n = state[:, changed] - start[:, changed]
+        return pa.table({"cell": changed, "z": z, "n": n})
 
     by_shard = shards.groupBy("shard").applyInArrow(changes, "cell BIGINT, z FLOAT, n FLOAT")
     sums = by_shard.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
-    start.destroy()
+    shared.destroy()
     return sums
 
 
-def fit(learner: Ftrl, examples: DataFrame, n_features: int, n_classes: int) -> np.ndarray:
-    """Weights by feature and class, from stored examples.
+def _support_of(examples: DataFrame, n_features: int, n_classes: int) -> Support:
+    cells = examples.select("label", F.explode("features").alias("feature"))
+    cells = np.sort(cells.selectExpr(f"feature * {n_classes}L + label AS cell").distinct().toArrow()["cell"])
+    bounds = np.searchsorted(cells, np.arange(n_features + 1) * n_classes)
+    return Support(bounds, (cells % n_classes).astype(np.int32), n_classes)
+
+
+def fit(learner: Ftrl, examples: DataFrame, n_features: int, n_classes: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each class, the features whose weight is not zero, and those weights. Pass the examples stored.
 
     An example has distinct ``features`` with their ``values``, a ``label`` from 0, and a pseudo-random
     ``ticket``. That fixes its shard and turn, so the result does not depend on how the rows are partitioned.
     """
-    n_shards = examples.count() // SHARD_EXAMPLES + 1
+    n_shards, support = examples.count() // SHARD_EXAMPLES + 1, _support_of(examples, n_features, n_classes)
     dealt = examples.withColumn("shard", F.pmod(F.xxhash64("ticket"), F.lit(n_shards)))
-    state = np.zeros((2, n_features, n_classes), np.float32)
+    state = np.zeros((2, len(support.classes)), np.float32)
     with cached(dealt.repartition(n_shards, "shard")) as shards:
         for _ in range(learner.passes):
-            changes = _summed_changes(learner, shards, state)
-            state.reshape(2, -1)[:, changes["cell"]] += np.array([changes["z"], changes["n"]]) / n_shards
-    return learner.weights(*state)
+            changes = _summed_changes(learner, shards, support, state)
+            state[:, changes["cell"]] += np.array([changes["z"], changes["n"]]) / n_shards
+    weights = learner.weights(*state)
+    kept = np.flatnonzero(weights)
+    kept = kept[np.argsort(support.classes[kept], kind="stable")]
+    ends = np.searchsorted(support.classes[kept], np.arange(1, n_classes))
+    return list(zip(np.split(support.features[kept], ends), np.split(weights[kept], ends)))

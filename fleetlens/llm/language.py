@@ -11,8 +11,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import constant
 from fleetlens.llm.batches import counted, list_array, slices, text_slices
-from fleetlens.llm.corpus import ids_and_texts, whole_text, wrapped
+from fleetlens.llm.corpus import ids_and_texts, shuffle_partitions, whole_text, wrapped
 from fleetlens.llm.ftrl import Ftrl, fit, softmax
 from fleetlens.llm.words import folded
 from fleetlens.sources.scratch import materialize
@@ -20,8 +21,6 @@ from fleetlens.sources.scratch import materialize
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 17
-# Bounds the model, which takes half a megabyte per language.
-MAX_LANGUAGES = 256
 # Every so many of a language's sampled texts calibrate the scores instead of training the weights.
 CALIBRATE_EVERY = 5
 
@@ -57,15 +56,19 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``idf`` is by feature, and ``weights`` by language and feature."""
+    """``idf`` is by feature. ``weights`` has, for each language, the features that count for it and their weights."""
 
     languages: list[str]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: list[tuple[np.ndarray, np.ndarray]]
     temperature: float = 1.0
 
     def logits(self, features: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        sums = [np.add.reduceat(weights.take(features) * values, bounds[:-1]) for weights in self.weights]
+        sums, by_feature = [], np.zeros(_N_FEATURES, np.float32)
+        for own_features, own_weights in self.weights:
+            by_feature[own_features] = own_weights
+            sums.append(np.add.reduceat(by_feature.take(features) * values, bounds[:-1]))
+            by_feature[own_features] = 0
         return np.column_stack(sums).astype(float) / self.temperature
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -94,12 +97,23 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + n_docs) / (1 + docs_with))).astype(np.float32)
 
 
+def lowest_tickets(tickets: DataFrame, count: int) -> DataFrame:
+    """That many of the lowest distinct ``ticket`` values of each ``lang``, numbered by ``turn``.
+
+    One language may hold most of the corpus. Its tickets are therefore thinned out in many lots side by side, and
+    only the lowest of each lot meet in one task.
+    """
+    lot = F.pmod("ticket", F.lit(shuffle_partitions(tickets.sparkSession)))
+    drawn = tickets.select("lang", "ticket").distinct()
+    for group in (["lang", lot], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy("ticket"))
+        drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= count)
+    return drawn
+
+
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The distinct texts of each language that have the lowest tickets, numbered by ``turn``."""
     rows = labelled.withColumn("ticket", F.xxhash64("text"))
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("ticket"))
-    drawn = rows.select("lang", "ticket").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
-    return rows.join(F.broadcast(materialize(drawn)), ["lang", "ticket"]).distinct()
+    return rows.join(F.broadcast(materialize(lowest_tickets(rows, per_language))), ["lang", "ticket"]).distinct()
 
 
 def _featurise(batches: Iterator[pa.RecordBatch], idf: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -124,7 +138,7 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return high
 
 
-def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
+def _calibrated(model: LanguageModel, examples: DataFrame, n_texts: int) -> LanguageModel:
     fields = examples.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("ARRAY<DOUBLE>")
@@ -133,7 +147,8 @@ def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
         vectors = features.flatten().to_numpy(), values.flatten().to_numpy(), bounds
         return pa.array(list(LanguageModel(**fields.value).logits(*vectors)))
 
-    scored = examples.select(logits("features", "values").alias("logits"), "label", "ticket").toArrow()
+    drawn = examples.where(F.pmod("ticket", F.lit(examples.count() or 1)) < n_texts)
+    scored = drawn.select(logits("features", "values").alias("logits"), "label", "ticket").toArrow()
     if not len(scored):
         return model
     scored = scored.sort_by([("ticket", "ascending"), ("label", "ascending")])
@@ -141,23 +156,24 @@ def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     return replace(model, temperature=temperature)
 
 
-def train(docs: DataFrame, sample_per_language: int = 2500, learner: Ftrl = Ftrl()) -> LanguageModel:
+def train(
+    docs: DataFrame, sample_per_language: int = 2500, learner: Ftrl = Ftrl(), calibration_texts: int = 5000
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter.
 
     Document frequencies are counted in all of them. The weights and the temperature are fitted on up to
     ``sample_per_language`` distinct whole texts of each language, so neither a large language nor a much-copied text
-    dominates. Without any such document the model knows no language.
+    dominates; about ``calibration_texts`` of these at most set the temperature. There may be any number of languages.
+    Without any such document the model knows no language.
     """
     labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], np.ones(_N_FEATURES, np.float32), np.empty((0, _N_FEATURES), np.float32))
+        return LanguageModel([], np.ones(_N_FEATURES, np.float32), [])
     idf = _inverse_frequencies(labelled)
-    label = F.array_position(F.lit(languages), F.col("lang")) - 1
+    label = F.array_position(constant(languages, "ARRAY<STRING>"), F.col("lang")) - 1
     examples = materialize(
         _sample(labelled, sample_per_language)
         .select("text", F.xxhash64("ticket").alias("ticket"), "turn", label.alias("label"))
@@ -168,7 +184,7 @@ def train(docs: DataFrame, sample_per_language: int = 2500, learner: Ftrl = Ftrl
     )
     calibrates = F.col("turn") % CALIBRATE_EVERY == 0
     weights = fit(learner, examples.where(~calibrates), _N_FEATURES, len(languages))
-    return _calibrated(LanguageModel(languages, idf, weights.T.copy()), examples.where(calibrates))
+    return _calibrated(LanguageModel(languages, idf, weights), examples.where(calibrates), calibration_texts)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:

@@ -1,11 +1,17 @@
+import math
+import random
+import re
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm import language, queries
-from fleetlens.llm.ftrl import Ftrl, softmax
+from fleetlens.llm.ftrl import Ftrl, Support, fit, softmax
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, prose
+from tests.support.plans import plan_of
 
 SYLLABLES = {"aa": "ba de fi go ku la me ni po ru sa te", "bb": "ba de sch ü ung ei tz", "cc": "да ни ко ba ру"}
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING"
@@ -24,9 +30,67 @@ def test_ngrams_stay_within_their_text():
 
 
 def test_a_step_follows_the_published_update():
-    learner, state = Ftrl(alpha=0.5, beta=1, l1=0.25, l2=1), np.zeros((2, 3, 2))
-    learner.step(state, np.array([0, 2]), np.array([2.0, 0.2]), label=0)
-    assert learner.weights(*state).tolist() == [[0.15, -0.15], [0, 0], [0, 0]]
+    learner, state = Ftrl(alpha=0.5, beta=1, l1=0.25, l2=1), np.zeros((2, 6))
+    every_cell = Support(np.arange(0, 7, 2), np.array([0, 1] * 3), 2)
+    learner.step(state, every_cell, np.array([0, 2]), np.array([2.0, 0.2]), label=0)
+    assert learner.weights(*state).tolist() == [0.15, -0.15, 0, 0, 0, 0]
+
+
+def dense(weights: list[tuple], n_features: int = 1 << language.FEATURE_BITS) -> np.ndarray:
+    return np.array([np.bincount(features, values, n_features) for features, values in weights])
+
+
+def test_training_equals_a_plain_loop_over_the_examples(spark):
+    draw, learner, z, n = random.Random(0), Ftrl(), defaultdict(float), defaultdict(float)
+    examples = [
+        (ticket, ticket % 3, draw.sample(range(ticket % 3 * 4, ticket % 3 * 4 + 9), 3), [draw.random(), 0.5, 0.25])
+        for ticket in range(60)
+    ]
+    cells = {(label, feature) for _, label, features, _ in examples for feature in features}
+
+    def weight(cell: tuple) -> float:
+        shrunk = math.copysign(max(abs(z[cell]) - learner.l1, 0), z[cell])
+        return -shrunk / ((learner.beta + n[cell] ** 0.5) / learner.alpha + learner.l2)
+
+    for _, label, features, values in examples * learner.passes:
+        chances = softmax(np.array([sum(weight((c, f)) * v for f, v in zip(features, values)) for c in range(3)]))
+        for cell in (cell for cell in cells if cell[1] in features):
+            gradient = (chances[cell[0]] - (cell[0] == label)) * values[features.index(cell[1])]
+            z[cell] += gradient - ((n[cell] + gradient**2) ** 0.5 - n[cell] ** 0.5) / learner.alpha * weight(cell)
+            n[cell] += gradient**2
+    stored = documents(spark, examples[::-1], "ticket BIGINT, label BIGINT, features ARRAY<INT>, values ARRAY<FLOAT>")
+    expected = [[weight((label, feature)) for feature in range(20)] for label in range(3)]
+    assert np.allclose(dense(fit(learner, stored, 20, 3), 20), expected, atol=1e-4)
+
+
+def test_scores_equal_a_plain_product_of_tf_idf_and_weights(spark, model):
+    text = prose(7, 3, "ba de ни sch")
+    features, counts, _ = language.ngram_counts(pa.array([text]))
+    vector = (1 + np.log(counts)) * model.idf[features]
+    chances = softmax(dense(model.weights)[:, features] @ vector / np.linalg.norm(vector) / model.temperature)
+    (row,) = language.identify(numbered(spark, [text]), model).collect()
+    assert (row.lang_pred, row.score) == (model.languages[chances.argmax()], pytest.approx(chances.max(), abs=1e-4))
+
+
+def test_languages_that_tie_go_by_alphabet(model):
+    tied = language.LanguageModel(["aa", "bb"], model.idf, [model.weights[0]] * 2)
+    assert tied.predict(pa.array(["bade"])).to_pylist() == [{"lang_pred": "aa", "score": 0.5}]
+
+
+def test_three_hundred_languages_are_told_apart_by_a_small_model(spark):
+    syllables = {f"l{n}": prose(n, 8, "a b c d e f g h i j k l m n o p q r s t u v w x y z") for n in range(300)}
+    rows = [(n, prose(n, 25, own), lang) for lang, own in syllables.items() for n in range(3)]
+    model = language.train(documents(spark, rows, SCHEMA))
+    predicted = model.predict(pa.array([prose(9, 25, own) for own in syllables.values()])).field("lang_pred")
+    assert predicted.to_pylist() == list(syllables) and sum(len(features) for features, _ in model.weights) < 200_000
+
+
+def test_tickets_are_thinned_out_before_a_language_meets_in_one_task(spark):
+    tickets = spark.range(30_000).selectExpr("if(id < 5, 'rare', 'common') AS lang", "-(id DIV 2) AS ticket")
+    drawn = language.lowest_tickets(tickets, 2500)
+    assert "Filter (turn" in re.split(r"Exchange hashpartitioning\(lang#\d+, \d+\)", plan_of(drawn))[1]
+    expected = [("common", n - 14_999, n + 1) for n in range(2500)] + [("rare", n - 2, n + 1) for n in range(3)]
+    assert in_order(drawn.collect()) == in_order(expected)
 
 
 def test_temperature_undoes_overconfidence():
@@ -40,11 +104,12 @@ def test_whole_texts_decide(spark, model):
     texts = [prose(100, 20, syllables) for syllables in SYLLABLES.values()]
     texts.append(f"{prose(1, 20)} {prose(2, 50_000, SYLLABLES['cc'])}")
     assert [row.lang_pred for row in language.identify(numbered(spark, texts), model).collect()] == [*SYLLABLES, "cc"]
-    assert model.languages == list(SYLLABLES) and 0 < np.count_nonzero(model.weights) < 0.01 * model.weights.size
+    assert model.languages == list(SYLLABLES) and 0 < np.mean(dense(model.weights) != 0) < 0.01
 
 
 def test_partitioning_does_not_change_the_model(spark, model):
-    assert np.allclose(language.train(documents(spark, TRAINING[::-1], SCHEMA).repartition(7)).weights, model.weights)
+    again = language.train(documents(spark, TRAINING[::-1], SCHEMA).repartition(7))
+    assert np.allclose(dense(again.weights), dense(model.weights))
 
 
 def test_odd_rows(model, odd_docs):
