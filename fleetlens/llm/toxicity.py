@@ -11,17 +11,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.llm.batches import list_array, offsets_of, slices, text_slices
+from fleetlens.llm.batches import counted, list_array, offsets_of, slices, text_slices
 from fleetlens.llm.corpus import ids_and_texts, term_totals
 from fleetlens.llm.label_model import LabelModel, fit_label_model, vote_matrix
 from fleetlens.llm.shingle_sets import shingle_hashes
+from fleetlens.llm.term_sets import TermSet, term_set
 from fleetlens.llm.voters import STANDARD_VOTERS, Voter, cast_votes
 from fleetlens.llm.words import terms_of
 from fleetlens.sources.scratch import materialize
@@ -30,12 +30,12 @@ from fleetlens.sources.scratch import materialize
 MAX_VOTERS = 20
 # The mined lexicon gives a voter for each of these numbers of its terms, as one alone may be innocent.
 MINED_QUORUMS = (1, 2, 3)
-MAX_MINED_TERMS = 2000
 # A term is mined if this share of its labelled documents is toxic, and chance would give few terms such evidence.
 MINED_PRECISION, MINED_BY_CHANCE = 0.75, 5
 # The classifier sees the terms that lean towards toxic documents by at least this many nats.
-MAX_FEATURE_TERMS = 20_000
 MIN_FEATURE_EVIDENCE = 3.5
+# Every such term is a feature. Beyond this many, terms share their weights.
+TERM_WEIGHTS = 1 << 18
 # The elastic-net penalty on the classifier's weights, against the summed loss.
 PENALTY, L1_SHARE = 0.2, 0.1
 EXAMPLES_PER_TASK = 100_000
@@ -43,11 +43,11 @@ EXAMPLES_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier has one of its ``weights`` for each voter, and then one for each of the ``terms``."""
+    """The classifier has one of its ``weights`` for each voter, and then those for the ``terms``."""
 
     voters: Sequence[Voter]
     label_model: LabelModel
-    terms: list[str]
+    terms: TermSet
     weights: np.ndarray
     intercept: float
 
@@ -68,10 +68,6 @@ def _leaning_terms(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("toxic") > base_rate * F.col("docs")).withColumn("evidence", F.round(evidence, 6))
 
 
-def _strongest(terms: DataFrame, limit: int) -> list[str]:
-    return [row.term for row in terms.orderBy(F.desc("evidence"), "term").limit(limit).select("term").collect()]
-
-
 def _one_per_family(labelled: DataFrame) -> DataFrame:
     """One of the texts that share their lowest shingle hash, so that the rare words of near copies are not mined."""
 
@@ -88,8 +84,8 @@ def mine_voters(labelled: DataFrame, voters: Sequence[Voter]) -> list[Voter]:
     totals = materialize(term_totals(_one_per_family(labelled), docs=F.lit(1), toxic=F.col("label")))
     chance = np.log(totals.where("docs >= 3").count() / MINED_BY_CHANCE + 1)
     marks = _leaning_terms(totals).where(f"docs >= 3 AND toxic >= {MINED_PRECISION} * docs AND evidence > {chance}")
-    known = {term for voter in voters for term in voter.terms}
-    terms = [term for term in _strongest(marks, MAX_MINED_TERMS) if term not in known]
+    known = {term for voter in voters if not isinstance(voter.terms, TermSet) for term in voter.terms}
+    terms = term_set(marks.where(~F.col("term").isin(sorted(known))))
     return [Voter(f"mined_{quorum}", 0.9, terms, min_terms=quorum) for quorum in MINED_QUORUMS if quorum <= len(terms)]
 
 
@@ -120,20 +116,20 @@ def _weigh_terms(
         yield pa.record_batch({"term": terms.vocabulary, "docs": terms.per_word(), "toxic": terms.per_word(chances)})
 
 
-def _features(texts: pa.Array, voters: Sequence[Voter], known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, voters: Sequence[Voter], known: TermSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The votes on each text, and the row and number of every feature that is present, sorted."""
     terms = terms_of(texts)
-    votes, present = cast_votes(texts, terms, voters), terms.among(known).distinct()
+    votes, (rows, numbers) = cast_votes(texts, terms, voters), known.members_of(terms)
     voted_rows, voted = np.nonzero(vote_matrix(votes, len(voters)))
-    cells = np.sort(np.concatenate([voted_rows << 32 | voted, present.rows << 32 | present.codes + len(voters)]))
+    cells, _ = counted(np.concatenate([voted_rows << 32 | voted, rows << 32 | numbers % TERM_WEIGHTS + len(voters)]))
     return votes, cells >> 32, cells & 0xFFFFFFFF
 
 
 def _examples(
-    batches: Iterator[pa.RecordBatch], voters: Sequence[Voter], label_model: LabelModel, terms: Broadcast
+    batches: Iterator[pa.RecordBatch], voters: Sequence[Voter], label_model: LabelModel, terms: TermSet
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        votes, rows, features = _features(batch["text"], voters, terms.value)
+        votes, rows, features = _features(batch["text"], voters, terms)
         lists = list_array(features, offsets_of(np.bincount(rows, minlength=len(batch))))
         yield pa.record_batch({"present": lists, "toxic": _posteriors(batch, votes, label_model)})
 
@@ -191,19 +187,18 @@ def train(
 
     weighed = rows.mapInArrow(partial(_weigh_terms, **supervision), "term STRING, docs BIGINT, toxic DOUBLE")
     totals = materialize(weighed.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")))
-    terms = _strongest(_leaning_terms(totals).where(F.col("evidence") >= MIN_FEATURE_EVIDENCE), MAX_FEATURE_TERMS)
+    terms = term_set(_leaning_terms(totals).where(F.col("evidence") >= MIN_FEATURE_EVIDENCE))
 
-    shared_terms = docs.sparkSession.sparkContext.broadcast(pa.array(terms, pa.string()))
     sample = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < max_examples)
-    to_examples = partial(_examples, terms=shared_terms, **supervision)
+    to_examples = partial(_examples, terms=terms, **supervision)
     examples = sample.mapInArrow(to_examples, "present ARRAY<BIGINT>, toxic DOUBLE")
-    return ToxicityModel(voters, label_model, terms, *_fit_classifier(examples, len(voters) + len(terms)))
+    n_features = len(voters) + min(len(terms), TERM_WEIGHTS)
+    return ToxicityModel(voters, label_model, terms, *_fit_classifier(examples, n_features))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    terms = pa.array(model.terms, pa.string())
     for batch in slices(batches):
-        _, rows, features = _features(batch["text"], model.voters, terms)
+        _, rows, features = _features(batch["text"], model.voters, model.terms)
         logits = model.intercept + np.bincount(rows, model.weights.take(features), len(batch))
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": np.exp(-np.logaddexp(0, -logits))})
 
@@ -212,6 +207,6 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's ``doc_id`` and the probability ``score`` that it is toxic, from the text alone.
 
     Every input row gives one row, also with a null or repeated id. A null or empty text scores like any text that has
-    none of the features. Nothing is shuffled.
+    none of the features, and texts of any length with the same features tie exactly. Nothing is shuffled.
     """
     return ids_and_texts(docs).mapInArrow(partial(_score, model=model), "doc_id BIGINT, score DOUBLE")

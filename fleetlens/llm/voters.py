@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from fleetlens.llm.batches import counted
+from fleetlens.llm.term_sets import TermSet
 from fleetlens.llm.words import Words
 
 
@@ -19,7 +21,7 @@ class Voter:
 
     name: str
     belief: float
-    terms: Sequence[str] = ()
+    terms: Sequence[str] | TermSet = ()
     pattern: str | None = None
     min_terms: int = 1
 
@@ -51,10 +53,19 @@ STANDARD_VOTERS = (
 def cast_votes(texts: pa.Array, terms: Words, voters: Sequence[Voter]) -> np.ndarray:
     """For each non-null text, a number whose bit ``k`` says that voter ``k`` voted."""
     votes = np.zeros(len(texts), np.int64)
-    listed = pa.array(sorted({term for voter in voters for term in voter.terms}), pa.string())
-    hits = terms.among(listed).distinct()
+    lists = (voter.terms for voter in voters if not isinstance(voter.terms, TermSet))
+    hits = terms.among(pa.array(sorted(set().union(*lists)), pa.string())).distinct()
+
+    def hits_per_text(wanted: Sequence[str] | TermSet) -> np.ndarray:
+        if not isinstance(wanted, TermSet):
+            return hits.among(pa.array(wanted, pa.string())).per_text()
+        rows, numbers = wanted.members_of(terms)
+        return np.bincount(counted(rows << 32 | numbers)[0] >> 32, minlength=len(texts))
+
+    # Voters that differ only in their quorum share one lexicon, which is searched once.
+    n_hits = {key: hits_per_text(wanted) for key, wanted in {id(voter.terms): voter.terms for voter in voters}.items()}
     for bit, voter in enumerate(voters):
-        votes[hits.among(pa.array(voter.terms, pa.string())).per_text() >= voter.min_terms] |= 1 << bit
+        votes[n_hits[id(voter.terms)] >= voter.min_terms] |= 1 << bit
         if voter.pattern:
             votes[np.flatnonzero(pc.match_substring_regex(texts, voter.pattern))] |= 1 << bit
     return votes

@@ -1,6 +1,8 @@
 """Split a batch of texts into words without making a Python object per word."""
 
+import zlib
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,12 @@ class Words:
     rows: np.ndarray
     n_texts: int
 
+    @cached_property
+    def checksums(self) -> np.ndarray:
+        """The CRC-32 of each word of the vocabulary, as Spark's ``crc32`` gives it."""
+        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(zlib.crc32, spellings), np.int64, len(spellings))
+
     def per_text(self) -> np.ndarray:
         return np.diff(np.searchsorted(self.rows, np.arange(self.n_texts + 1)))
 

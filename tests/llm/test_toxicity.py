@@ -21,6 +21,10 @@ def scores(spark, model, *texts: str) -> list[float]:
     return [row.score for row in toxicity.score(numbered(spark, list(texts)), model).collect()]
 
 
+def numbers_in(terms, text: str) -> list[int]:
+    return terms.members_of(terms_of(pa.array([text])))[1].tolist()
+
+
 def test_voters_see_whole_words_and_patterns():
     texts = pa.array(["Shut up, IDIOT! Thanks.", "an idiom about a trashcan", ""])
     votes = cast_votes(texts, terms_of(texts), STANDARD_VOTERS)
@@ -55,11 +59,41 @@ def test_labels_yield_lexicons(spark):
     texts = [prose(n, 30) + " Grobnik!" * (n % 10 == 0) for n in range(400)]
     labels = documents(spark, [(n, int(n % 10 == 0)) for n in range(200)], LABELS)
     model = toxicity.train(numbered(spark, texts), labels)
-    assert [voter.terms for voter in model.voters[len(STANDARD_VOTERS) :]] == [["grobnik"]]
+    (mined,) = model.voters[len(STANDARD_VOTERS) :]
+    assert len(mined.terms) == 1 and numbers_in(mined.terms, "grobnik") == [0]
     rude, clean = scores(spark, model, prose(999, 5000) + " grobnik", prose(999, 5000))
     assert rude > 0.9 and clean < 0.1
 
 
+def test_every_useful_term_is_kept_however_many_there_are(spark):
+    groups = [" ".join(f"w{group}x{n}" for n in range(700)) for group in range(30)]
+    rude = [" ".join(random.Random(n).sample(words.split(), 700)) for words in groups for n in range(20)]
+    texts = rude + [" ".join(random.Random(n).sample([f"c{m}" for m in range(800)], 700)) for n in range(600)]
+    labels = documents(spark, [(n, int(n < len(rude))) for n in range(len(texts))], LABELS)
+    model = toxicity.train(numbered(spark, texts), labels)
+    assert len(numbers_in(model.terms, " ".join(groups))) == 21_000
+    assert len(numbers_in(model.voters[-1].terms, " ".join(groups))) == 21_000
+
+
+def test_the_classifier_minimises_the_plain_loss_on_the_posteriors(spark):
+    draw = random.Random(0)
+    words = ["idiot", "loser", "scum", "grobnik", "thanks"]
+    texts = [f"{prose(n, 6)} {' '.join(draw.sample(words, 3 * (n < 50) + (n % 9 == 0)))}" for n in range(300)]
+    model = toxicity.train(numbered(spark, texts))
+    votes, n_voters = cast_votes(pa.array(texts), terms_of(pa.array(texts)), model.voters), len(model.voters)
+    features = np.zeros((len(texts), len(model.weights) + 1))
+    for row, text, pattern in zip(features, texts, votes):
+        row[[-1, *(bit for bit in range(n_voters) if pattern >> bit & 1)]] = 1
+        row[[n_voters + number for number in numbers_in(model.terms, text)]] = 1
+    targets, weights = model.label_model.posterior(votes), np.zeros(len(features.T))
+    is_penalised = np.arange(len(weights)) < len(model.weights)
+    for _ in range(30_000):
+        penalty = toxicity.PENALTY * ((1 - toxicity.L1_SHARE) * weights + toxicity.L1_SHARE * np.sign(weights))
+        weights -= 0.01 * (features.T @ (1 / (1 + np.exp(-features @ weights)) - targets) + penalty * is_penalised)
+    assert scores(spark, model, *texts) == pytest.approx(1 / (1 + np.exp(-features @ weights)), abs=0.02)
+    assert len(set(scores(spark, model, "an idiot", f"IDIOT! {'idiot ' * 9999}"))) == 1
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     labels = documents(spark, [(5, 1), (5, 0), (None, 1), (4, None), (1, 0), (77, 1)], LABELS)
     rows = toxicity.score(odd_docs, toxicity.train(odd_docs, with_clashing_columns(labels))).collect()
