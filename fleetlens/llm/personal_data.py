@@ -3,6 +3,7 @@
 Follows Sánchez and Batet, "C-sanitized: A privacy model for document redaction and sanitization" (2016). An entity
 ``c`` carries the information ``-log p(c)``, and a term ``t`` discloses ``log p(c|t) / p(c)`` of it, with the
 probabilities counted over all documents. Masking an address is futile if its owner's rare name stays beside it.
+Few identifiers recur, so their *circles* are protected too: the mail domain, subnet, card issuer or dialling prefix.
 """
 
 import re
@@ -17,15 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import evaluated_once
-from fleetlens.llm.batches import slices
+from fleetlens.llm.batches import list_array, offsets_of, slices
 from fleetlens.llm.corpus import ids_and_texts, text_key, whole_text, wrapped
-from fleetlens.llm.spans import Detector, detect
+from fleetlens.llm.spans import Detector, detect, span_of
 from fleetlens.llm.words import Words, folded, terms_of
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import balanced_join, lookup_join
 from fleetlens.sources.scratch import materialize
 
 REMOVED = "[REMOVED]"
 STEM_LENGTH = 3
+# The leading digits that name the issuer of a card, or the country and area of a phone.
+CIRCLE_DIGITS = {"card": 6, "phone": 4}
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, replacement STRING>>"
@@ -63,14 +66,18 @@ class Policy:
         max_disclosure: The share of an entity's information from which a term counts as revealing it.
         min_texts: In how many different texts a term must meet an entity. One meeting is no evidence: it would
             condemn every rare word near an address.
+        smoothing: In how many further, average documents every term is imagined. It tempers estimates from few.
         protected: Names and phrases to protect besides the ``IDENTIFIERS``, in any letter case.
         broader: More general words for lower-case terms. Any other term generalises to its first letters and ``*``.
+        masked: Detectors of what is to be replaced although it identifies nobody, such as secrets.
     """
 
     max_disclosure: float = 0.8
-    min_texts: int = 3
+    min_texts: int = 2
+    smoothing: float = 1.0
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
+    masked: Sequence[Detector] = ()
 
     def detectors(self) -> tuple[Detector, ...]:
         if not self.protected:
@@ -100,44 +107,67 @@ def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[
 
 
 def _list_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """The rows with an array of ``terms`` in place of their text."""
     for batch in slices(batches):
         terms = _terms_and_generalisations(batch["text"], policy)
-        keys = batch["text_key"].take(terms.rows)
-        yield pa.record_batch({"text_key": keys, "term": terms.vocabulary.take(terms.codes)})
+        lists = list_array(terms.vocabulary.take(terms.codes), offsets_of(terms.per_text()))
+        yield batch.drop_columns("text").append_column("terms", lists)
+
+
+def _entity_and_circle(kind: str, match: re.Match) -> list[str]:
+    name = _digits(match) if kind in CIRCLE_DIGITS else match[0].lower()
+    circles = {"email": name.rpartition("@")[2], "ip": name.rpartition(".")[0]}
+    return [f"{kind}:{name}", f"{kind}:{circles.get(kind, name[: CIRCLE_DIGITS.get(kind)])}"]
 
 
 def _entities(text: Column, policy: Policy) -> Column:
-    """The distinct entities of a text, each in one spelling."""
+    """The distinct entities of a text and their circles, each in one spelling; null if it has nothing to hide."""
 
     @F.arrow_udf("ARRAY<STRING>")
     def entities(texts: pa.Array) -> pa.Array:
-        found = [set() for _ in range(len(texts))]
+        found = {row: set() for row, _, _ in detect(texts, policy.masked)}
         for row, kind, match in detect(texts, policy.detectors()):
-            found[row].add(f"{kind}:{_digits(match) if kind in ('card', 'phone') else match[0].lower()}")
-        return pa.array(map(sorted, found), pa.list_(pa.string()))
+            found.setdefault(row, set()).update(_entity_and_circle(kind, match))
+        return pa.array((sorted(found[n]) if n in found else None for n in range(len(texts))), pa.list_(pa.string()))
 
     return entities(text)
 
 
-def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``text_key``, the ``revealing`` terms and generalisations of that text.
+def entity_classes(holders: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """For each ``text_key``, its ``copies`` and the ``classes`` of its recurring entities, with their ``entity_docs``.
 
-    Terms are counted in all documents. They are paired only with entities that recur, and only if they are rare
-    enough to pass the threshold even where all their meetings were with that entity.
+    Entities that stand in exactly the same texts are revealed by the same terms, and make one class. The thousands
+    of addresses in the versions of a list are therefore paired with its terms a few times, not thousands of times.
     """
-    n_docs = F.lit(docs.count())
     mentions = (
         holders.select("text_key", F.explode("entities").alias("entity"))
         .groupBy("text_key", F.unhex(F.md5("entity")).alias("entity"))
         .agg(F.count("*").alias("copies"))
     )
+    its_class = F.struct(F.bit_xor(F.xxhash64("text_key")).alias("class"), F.sum("copies").alias("entity_docs"))
     recurring = (
         mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
-        .where((F.col("texts") >= policy.min_texts) & (F.col("entity_docs") < n_docs))
-        .drop("texts")
+        .agg(its_class.alias("class"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= policy.min_texts) & (F.col("class.entity_docs") < n_docs))
+    )
+    classed = balanced_join(mentions, recurring, ["entity"])
+    return classed.groupBy("text_key", "copies").agg(F.collect_set("class").alias("classes"))
+
+
+def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``text_key``, the ``revealing`` terms and generalisations of that text.
+
+    Terms are counted in all documents. Their meetings with entities are summed as they are formed, and never stored.
+    """
+    n_docs = docs.count()
+    texts = holders.select("text_key", whole_text("row.text").alias("text")).distinct()
+    texts = materialize(texts.join(entity_classes(holders, n_docs, policy), "text_key"))
+    schema = f"{texts.drop('text').schema.toDDL()}, terms ARRAY<STRING>"
+    meetings = (
+        texts.mapInArrow(partial(_list_terms, policy=policy), schema)
+        .select("text_key", "copies", "terms", F.inline("classes"))
+        .select("text_key", "copies", "class", "entity_docs", F.explode("terms").alias("term"))
     )
-    mentions = materialize(balanced_join(mentions, recurring, ["entity"]))
     term_counts = (
         ids_and_texts(docs)
         .select("text")
@@ -146,33 +176,18 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Dat
         .agg(F.sum("term_docs").alias("term_docs"))
         .where(F.col("term_docs") >= policy.min_texts)
     )
-    texts = holders.select("text_key", whole_text("row.text").alias("text"))
-    terms = (
-        balanced_join(texts, mentions.select("text_key").distinct(), ["text_key"], "left_semi")
-        .distinct()
-        .mapInArrow(partial(_list_terms, policy=policy), "text_key BINARY, term STRING")
-    )
-
-    def discloses(shared_docs: Column) -> Column:
-        information = F.log(n_docs / F.col("entity_docs"))
-        return F.log(shared_docs / F.col("term_docs")) + information >= policy.max_disclosure * information
-
-    meetings = materialize(
-        balanced_join(balanced_join(terms, term_counts, ["term"]), mentions, ["text_key"]).where(
-            discloses(F.least("entity_docs", "term_docs"))
-        )
-    )
+    prior = F.col("entity_docs") / n_docs
+    given_term = (F.col("shared_docs") + policy.smoothing * prior) / (F.col("term_docs") + policy.smoothing)
     revealing = (
-        meetings.groupBy("entity", "term", "entity_docs", "term_docs")
+        meetings.groupBy("class", "term", "entity_docs")
         .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
-        .where((F.col("texts") >= policy.min_texts) & discloses(F.col("shared_docs")))
-        .select("entity", "term")
-    )
-    return (
-        balanced_join(meetings, revealing, ["entity", "term"], "left_semi")
-        .groupBy("text_key")
-        .agg(F.collect_set("term").alias("revealing"))
+        .where(F.col("texts") >= policy.min_texts)
+        .transform(balanced_join, term_counts, ["term"])
+        .where(F.log(given_term / prior) >= -policy.max_disclosure * F.log(prior))
+        .select("class", "term")
     )
+    found = lookup_join(meetings, revealing, ["class", "term"], "left_semi", "text_key")
+    return found.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
 
 
 def _term_spans(text: pa.Array, revealing: set[str], policy: Policy) -> Iterator[tuple]:
@@ -205,8 +220,8 @@ def _rewritten(text: Column, revealing: Column, policy: Policy) -> Column:
     @F.arrow_udf(f"STRUCT<text STRING, spans {_SPANS}>")
     def rewritten(texts: pa.Array, term_lists: pa.Array) -> pa.Array:
         spans, results = [[] for _ in range(len(texts))], []
-        for row, kind, match in detect(texts, policy.detectors()):
-            spans[row].append((kind, *match.span(), f"[{kind.upper()}]"))
+        for row, kind, match in detect(texts, (*policy.detectors(), *policy.masked)):
+            spans[row].append((kind, *span_of(match), f"[{kind.upper()}]"))
         for row, found in enumerate(spans):
             original = texts[row].as_py()
             if terms := term_lists[row].as_py():
@@ -222,18 +237,20 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each document's ``doc_id``, sanitised ``text`` and replaced ``spans``, and the input ``row`` as a struct.
 
     Entities are replaced by their kind, as in ``[EMAIL]``. In the documents that mention an entity, the terms that
-    reveal it are ``generalised`` or ``removed``. Spans refer to the original text; entities come first, by kind.
+    reveal it or its circle are ``generalised`` or ``removed``; a term exactly at the threshold reveals. Spans refer to
+    the original text, which is searched whole; entities come first, by kind.
 
     A document without entities is returned as it is, with no spans, and is never shuffled. That includes null and
     empty texts. Every input row gives one row, also with a null or repeated id. Copies count in the probabilities,
     but as one text for ``min_texts``. An entity that all documents hold carries no information to reveal.
     """
     rows = wrapped(docs).withColumn("entities", evaluated_once(_entities(F.col("text"), policy)))
-    holders = materialize(rows.where(F.size("entities") > 0).select("row", text_key().alias("text_key"), "entities"))
+    is_clean = F.col("entities").isNull()
+    holders = materialize(rows.where(~is_clean).select("row", text_key().alias("text_key"), "entities"))
     changed = (
         balanced_join(holders.drop("entities"), _revealing_terms(docs, holders, policy), ["text_key"], "left")
         .select("row", _rewritten(whole_text("row.text"), F.col("revealing"), policy).alias("result"))
         .select(F.col("row.doc_id").cast("long").alias("doc_id"), "result.text", "result.spans", "row")
     )
-    clean = rows.where(F.size("entities") == 0).select("doc_id", "row.text", F.array().cast(_SPANS), "row")
+    clean = rows.where(is_clean).select("doc_id", "row.text", F.array().cast(_SPANS), "row")
     return changed.union(clean)

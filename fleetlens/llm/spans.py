@@ -26,6 +26,11 @@ class Detector:
         return filter(self.accept, re.finditer(self.pattern, text))
 
 
+def span_of(match: re.Match) -> tuple[int, int]:
+    """The span of the group ``value`` if the pattern has one, and else of the whole match."""
+    return match.span(match.re.groupindex.get("value", 0))
+
+
 def detect(texts: pa.Array, detectors: Sequence[Detector]) -> Iterator[tuple[int, str, re.Match]]:
     """The row, kind and match of everything found, by detector and then by row and position."""
     for detector in detectors:

@@ -6,7 +6,7 @@ import random
 import re
 
 from fleetlens.llm import queries
-from fleetlens.llm.personal_data import Policy, sanitise
+from fleetlens.llm.personal_data import Policy, entity_classes, sanitise
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, prose
 
 BACKGROUND = [f"{prose(seed, 12)} wrote to the doctor" for seed in range(200)]
@@ -24,6 +24,18 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert result[3:] == ["Quillfeather wrote once to [EMAIL]", "Zyxwick is a lovely word", *BACKGROUND]
 
 
+def test_two_texts_with_one_address_or_one_domain_are_evidence(spark):
+    texts = ["Zyxwick wrote z@a.example", "to Zyxwick z@a.example", "Quill wrote p@b.example", "to Quill q@b.example"]
+    assert sanitised(spark, texts + BACKGROUND) == ["[REMOVED] wrote [EMAIL]", "to [REMOVED] [EMAIL]"] * 2 + BACKGROUND
+
+
+def test_the_addresses_of_a_list_are_paired_with_its_terms_as_a_few_classes(spark):
+    addresses = [f"email:{n}@mail.example" for n in range(2000)]
+    versions = [(bytes([n]), addresses[:n] + addresses[n + 1 :]) for n in range(3)]
+    classes = entity_classes(documents(spark, versions, "text_key BINARY, entities ARRAY<STRING>"), 100, Policy())
+    assert [len(row.classes) for row in classes.collect()] == [3, 3, 3]
+
+
 def test_copies_are_no_evidence(spark):
     assert sanitised(spark, ["Zyxwick: z@mail.example"] * 5 + BACKGROUND)[0] == "Zyxwick: [EMAIL]"
 
@@ -39,12 +51,16 @@ def test_disclosure_agrees_with_plain_counts(spark):
     owners = [draw.choice([None] * 12 + [0, 1, 2, 3]) for _ in range(400)]
     hints = [draw.randrange(40) if owner is None else owner * draw.randint(1, 2) for owner in owners]
     terms = [{f"t{draw.randrange(60)}", f"t{100 + hint}"} for hint in hints]
-    texts = [" ".join([f"n{n}", *terms[n], *([] if o is None else [f"10.0.0.{o}"])]) for n, o in enumerate(owners)]
+    addresses = ["" if owner is None else f"10.0.{owner // 2}.{owner}" for owner in owners]
+    texts = [" ".join([f"n{n}", *terms[n], address]) for n, address in enumerate(addresses)]
 
-    def reveals(term: str, owner: int) -> bool:
+    def discloses(term: str, entity: set[int]) -> bool:
         owners_with = [other for other, held in zip(owners, terms) if term in held]
-        prior, both = owners.count(owner) / len(owners), owners_with.count(owner)
-        return both >= 3 and math.log(both / len(owners_with) / prior) >= -0.75 * math.log(prior)
+        prior, both = sum(map(owners.count, entity)) / len(owners), sum(map(owners_with.count, entity))
+        return both >= 2 and math.log((both + prior) / (len(owners_with) + 1) / prior) >= -0.75 * math.log(prior)
+
+    def reveals(term: str, owner: int) -> bool:
+        return discloses(term, {owner}) or discloses(term, {owner, owner ^ 1})
 
     rows = sanitise(numbered(spark, texts), Policy(max_disclosure=0.75)).collect()
     found = {(row.doc_id, texts[row.doc_id][s.start : s.end]) for row in rows for s in row.spans if s.kind != "ip"}
