@@ -27,6 +27,8 @@ LONG_LIST = 8
 TILE_SETS = 1024
 # Lists are searched exhaustively once they have no more pairs left than this per entry.
 PAIRS_PER_ENTRY = 16
+# Before such a search each set is reduced to this many 64-bit words, by which most pairs are ruled out in their tile.
+PARITY_WORDS = 8
 
 _ENTRY = ["signature", "node", "size", "reach"]
 
@@ -99,9 +101,29 @@ class SetJoin:
             .selectExpr("a", "b", "in_both / in_either AS similarity")
         )
 
+    def candidates(self, lists: DataFrame) -> DataFrame:
+        """The pairs ``a`` and ``b`` from different groups of a list that no exact bound rules out.
+
+        Texts made from one template share every list. So each shingle flips one bit of its set's ``parity``, and two
+        sets differ in at least as many shingles as their parities do in bits (Sandes et al., "Bitmap filter", 2020).
+        """
+        ticket, words = F.xxhash64("shingle"), range(PARITY_WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(ticket, 58).cast("int"))
+        flipped = (F.bit_xor(F.when(F.pmod(ticket, F.lit(PARITY_WORDS)) == word, bit).otherwise(0)) for word in words)
+        parities = (
+            self.sets.join(lists.select("node").distinct(), "node", "left_semi")
+            .selectExpr("node", "size - size(shingles) AS n_own", "explode(shingles) AS shingle")
+            .groupBy("node", "n_own")
+            .agg(F.array(*flipped).alias("parity"))
+        )
+        part, whole = self.threshold.as_integer_ratio()
+        differing = " + ".join(["n_own + other.n_own", *(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in words)])
+        may_link = F.expr(f"({differing}) * {whole + part} <= (size + other.size) * {whole - part}")
+        return _all_pairs(materialize(balanced_join(lists, parities, ["node"])), may_link)
+
     def links(self, boundary: int) -> DataFrame:
         """All similar pairs, each once."""
-        return self.verified(_all_pairs(_open_lists(self.entries(boundary).withColumn("group", F.col("node")))))
+        return self.verified(self.candidates(_open_lists(self.entries(boundary).withColumn("group", F.col("node")))))
 
     def groups(self, boundary: int) -> DataFrame:
         """Every linked ``node`` with the ``group`` that links connect it to, found without listing all of them.
@@ -122,7 +144,7 @@ class SetJoin:
             if pairs_left <= PAIRS_PER_ENTRY * n_entries or pairs_left > 0.9 * pairs_before:
                 break
             pairs_before = pairs_left
-        found = materialize(self.verified(_all_pairs(lists)))
+        found = materialize(self.verified(self.candidates(lists)))
         return groups if found.isEmpty() else _components(links.union(found))
 
 
@@ -180,7 +202,7 @@ def _star_pairs(lists: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _all_pairs(lists: DataFrame) -> DataFrame:
+def _all_pairs(lists: DataFrame, may_link: Column) -> DataFrame:
     """Pair the outsiders of each list with its members from other groups. A long list is spread over tiles."""
 
     def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
@@ -190,10 +212,10 @@ def _all_pairs(lists: DataFrame) -> DataFrame:
 
     keys = ["signature", "members_tile", "outsiders_tile"]
     outsiders = tiled(lists.where("group != main"), "outsiders", "members")
-    outsiders = outsiders.select(*keys, F.struct("node", "size", "reach", "group").alias("other"))
+    outsiders = outsiders.select(*keys, F.struct("node", "size", "reach", "group", "n_own", "parity").alias("other"))
     return (
         balanced_join(tiled(lists, "members", "outsiders"), outsiders, keys)
-        .where(_in_reach("other") & F.expr("group = main OR node < other.node"))
+        .where(_in_reach("other") & F.expr("group = main OR node < other.node") & may_link)
         .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
         .distinct()
     )

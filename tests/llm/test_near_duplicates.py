@@ -7,6 +7,8 @@ import pytest
 from fleetlens.llm import queries, set_join
 from fleetlens.llm.near_duplicates import drop_near_duplicates, similar_groups, similar_pairs
 from fleetlens.llm.set_join import SetJoin
+from fleetlens.llm.shingle_sets import ordered_sets
+from fleetlens.sources.scratch import materialize
 from tests.llm.corpora import documents, in_order, numbered, prose
 
 
@@ -97,3 +99,13 @@ def test_odd_rows(odd_docs, as_if_huge):
 
 def test_no_documents(no_docs):
     assert similar_groups(no_docs).collect() == similar_pairs(no_docs).collect() == []
+
+
+def test_forms_from_one_template_lose_no_link_and_few_pairs_reach_verification(spark):
+    fields = [[f"{prose(n, 8)} {choice}{n}" for choice in ("yes", "no")] for n in range(24)]
+    draw = random.Random(0)
+    texts = list(dict.fromkeys(" ".join(map(draw.choice, fields)) for _ in range(400)))
+    sets = materialize(ordered_sets(numbered(spark, texts), 0, 4, Fraction(85, 100)))
+    join, links = SetJoin(sets, Fraction(85, 100)), all_links(texts, 4, 85)
+    candidates = materialize(join.candidates(set_join._open_lists(join.entries(0).selectExpr("*", "node AS group"))))
+    assert 0 < len(links) == join.verified(candidates).count() and candidates.count() < 0.02 * 400 * 399 / 2
