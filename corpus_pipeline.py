@@ -8,53 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import language, packing
+from fleetlens.llm.corpus import use_small_batches
 from fleetlens.llm.decontamination import decontaminate
 from fleetlens.llm.near_duplicates import drop_near_duplicates
-from fleetlens.llm.personal_data import sanitise
+from fleetlens.llm.personal_data import Policy, sanitise
+from fleetlens.llm.secret_scan import EVIDENT_SECRETS
 from fleetlens.sources.scratch import output_folder, scratch_scope
 
 END_OF_DOCUMENT = 1
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """A batch is held both by the JVM, outside its heap, and by a Python worker. A size that the user set stays."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the documents, and drop those in which no language is more likely than not.
+    """Learn the languages of the documents, and drop those in which no language has a probability of one half.
 
     That drops null and empty texts and those without a letter. A null or wrong ``lang`` is no reason to drop a row.
+    A text of any length is judged whole, one that ties between two languages stays, and repeated rows stay or go alike.
     """
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return language.keep_identified(docs, language.train(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep one with the smallest id. Blank texts all stay."""
-    _use_small_batches(spark)
+    """Of each group of copies, near copies and repeated rows, keep one with the smallest id.
+
+    Ids that tie go by the digest of their text. Texts of any length are compared whole; null and blank ones all stay.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text quotes an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop every row whose text, however long, quotes an item of the table ``benchmark`` anywhere.
+
+    Null and empty texts stay, and repeated rows stay or go alike.
+    """
     return decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and what reveals it, and correct ``n_chars`` where the text changed. Every row stays."""
-    _use_small_batches(spark)
+    """Replace secrets, personal data and what reveals it, and correct ``n_chars`` where the text changed.
+
+    Every row stays, repeated ones too. Texts of any length are searched whole, and null and empty ones are unchanged.
+    """
+    use_small_batches(spark)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars")))
-    return sanitise(docs).select(row.alias("row")).select("row.*")
+    return sanitise(docs, Policy(masked=EVIDENT_SECRETS)).select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row with their token ids, sequence and offset. A null or empty text is just the end id."""
-    _use_small_batches(spark)
+    """The pieces of every row, repeated ones too, with their token ids, sequence and offset.
+
+    A null or empty text is just the end id, and one that is longer than a sequence is cut into several pieces.
+    """
+    use_small_batches(spark)
     return packing.pack(packing.cut_pieces(docs, END_OF_DOCUMENT))
 
 
