@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetlens.llm.secret_scan import SHAPES
+from fleetlens.llm.spans import detect
 from fleetlens.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashing_columns
 
@@ -15,12 +17,12 @@ def folder(spark, tmp_path) -> str:
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, encode):
-    # The address is made up for the test.
+    # The address and the credentials are made up for the test.
     planted = {
         10: prose(10, 200),
         11: prose(10, 200) + " again",
         12: f"{prose(12, 50)} {ITEM}",
-        13: f"{prose(13, 50)} someone@mail.example",
+        13: f"{prose(13, 50)} someone@mail.example token=madeUp123 db://me:made-up@host pwd: required",
         14: "12 34 !!",
     }
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *planted.items()]))
@@ -39,11 +41,29 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, encode):
     assert ids("near_duplicates") == in_order([*always, (12,)])
     assert ids("decontamination") == ids("personal_data") == in_order(always)
     (changed,) = set(results["personal_data"]) - set(results["decontamination"])
-    assert changed.text == f"{prose(13, 50)} [EMAIL]" and changed.n_chars == len(changed.text)
+    assert changed.text == f"{prose(13, 50)} [EMAIL] [SECRET] db://me:[SECRET]@host pwd: required"
+    assert changed.n_chars == len(changed.text)
     n_tokens = sum(len(encode(row.text)) + 1 for row in results["personal_data"])
     assert sum(row.length for row in results["packing"]) == n_tokens
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "decontamination", "personal_data", "packing"])
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, folder, odd_docs, name):
+    result, rows = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, folder), odd_docs.collect()
+    if name == "packing":
+        assert result.where("piece = 0").count() == len(rows) and result.where("length = 1").count() == 4
+    else:
+        assert in_order(result.collect()) == in_order(set(rows) if name == "near_duplicates" else rows)
+
+
+def test_no_secret_of_the_sample_survives(spark, sample_fleet, sample_table):
+    def n_secrets(docs) -> int:
+        return len(list(detect(docs.toArrow()["text"].combine_chunks(), SHAPES)))
+
+    docs = sample_table("documents")
+    assert n_secrets(docs) > 0 == n_secrets(corpus_pipeline.hide_personal_data(spark, docs, sample_fleet))
+
+
 def test_no_documents_give_no_sequences(spark, folder, no_docs):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)

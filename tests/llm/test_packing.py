@@ -53,6 +53,21 @@ def test_a_plan_holds_every_item_once(histogram, large_share, n_groups):
     assert placed == histogram
 
 
+def fewest_sequences(lengths: list[int], capacity: int, used: tuple[int, ...] = ()) -> int:
+    """Try every sequence, and a new one, for every item."""
+    if not lengths:
+        return len(used)
+    first, *rest = lengths
+    ways = {(*used[:n], fill + first, *used[n + 1 :]) for n, fill in enumerate((*used, 0)) if fill + first <= capacity}
+    return min(fewest_sequences(rest, capacity, way) for way in ways)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(5, 70), max_size=9))
+def test_a_plan_is_within_one_sequence_of_the_exhaustive_optimum(lengths):
+    assert 0 <= n_sequences(plan_packing(Counter(lengths), 100, 0.2, 50)) - fewest_sequences(lengths, 100) <= 1
+
+
 def test_configurations_reach_the_optimum_where_best_fit_alone_does_not():
     histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
     assert n_sequences(best_fit([], histogram, 100)) == 1100
