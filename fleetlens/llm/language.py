@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import constant
 from fleetlens.llm.batches import counted, list_array, slices, text_slices
-from fleetlens.llm.corpus import ids_and_texts, shuffle_partitions, whole_text, wrapped
+from fleetlens.llm.corpus import ids_and_texts, whole_text, wrapped
 from fleetlens.llm.ftrl import Ftrl, fit, softmax
 from fleetlens.llm.words import folded
 from fleetlens.sources.scratch import materialize
@@ -97,23 +97,25 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + n_docs) / (1 + docs_with))).astype(np.float32)
 
 
-def lowest_tickets(tickets: DataFrame, count: int) -> DataFrame:
-    """That many of the lowest distinct ``ticket`` values of each ``lang``, numbered by ``turn``.
+def shortlisted(tickets: DataFrame, count: int) -> DataFrame:
+    """The lowest distinct ``ticket`` values of each ``lang``: that many if it has them, and about twice at most.
 
-    One language may hold most of the corpus. Its tickets are therefore thinned out in many lots side by side, and
-    only the lowest of each lot meet in one task.
+    One language may hold most of the corpus, so its tickets are not sorted. They are hashes, and are counted in
+    ranges that double in size from the lowest number up. The ranges are taken until they hold enough.
     """
-    lot = F.pmod("ticket", F.lit(shuffle_partitions(tickets.sparkSession)))
-    drawn = tickets.select("lang", "ticket").distinct()
-    for group in (["lang", lot], ["lang"]):
-        turn = F.row_number().over(Window.partitionBy(*group).orderBy("ticket"))
-        drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= count)
-    return drawn
+    level = F.length(F.bin(F.col("ticket").bitwiseXOR(-(2**63))))
+    distinct = materialize(tickets.select("lang", "ticket").distinct().withColumn("level", level))
+    n_lower = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+    levels = distinct.groupBy("lang", "level").count().withColumn("n_lower", n_lower).where(F.col("n_lower") < count)
+    return distinct.join(F.broadcast(levels), ["lang", "level"], "left_semi").drop("level")
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """The distinct texts of each language that have the lowest tickets, numbered by ``turn``."""
     rows = labelled.withColumn("ticket", F.xxhash64("text"))
-    return rows.join(F.broadcast(materialize(lowest_tickets(rows, per_language))), ["lang", "ticket"]).distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
+    drawn = shortlisted(rows, per_language).withColumn("turn", turn).where(F.col("turn") <= per_language)
+    return rows.join(F.broadcast(materialize(drawn)), ["lang", "ticket"]).distinct()
 
 
 def _featurise(batches: Iterator[pa.RecordBatch], idf: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,5 @@
 import math
 import random
-import re
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetlens.llm import language, queries
 from fleetlens.llm.ftrl import Ftrl, Support, fit, softmax
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, prose
-from tests.support.plans import plan_of
 
 SYLLABLES = {"aa": "ba de fi go ku la me ni po ru sa te", "bb": "ba de sch ü ung ei tz", "cc": "да ни ко ba ру"}
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING"
@@ -86,11 +84,11 @@ def test_three_hundred_languages_are_told_apart_by_a_small_model(spark):
 
 
 def test_tickets_are_thinned_out_before_a_language_meets_in_one_task(spark):
-    tickets = spark.range(30_000).selectExpr("if(id < 5, 'rare', 'common') AS lang", "-(id DIV 2) AS ticket")
-    drawn = language.lowest_tickets(tickets, 2500)
-    assert "Filter (turn" in re.split(r"Exchange hashpartitioning\(lang#\d+, \d+\)", plan_of(drawn))[1]
-    expected = [("common", n - 14_999, n + 1) for n in range(2500)] + [("rare", n - 2, n + 1) for n in range(3)]
-    assert in_order(drawn.collect()) == in_order(expected)
+    tickets = spark.range(60_000).selectExpr("if(id < 6, 'rare', 'common') AS lang", "xxhash64(id DIV 2) AS ticket")
+    everything, drawn = set(tickets.collect()), language.shortlisted(tickets, 1500).collect()
+    for lang, (fewest, most) in {"common": (1500, 3200), "rare": (3, 3)}.items():
+        own, of_all = (sorted(row.ticket for row in rows if row.lang == lang) for rows in (drawn, everything))
+        assert fewest <= len(own) <= most and own == of_all[: len(own)]
 
 
 def test_temperature_undoes_overconfidence():
