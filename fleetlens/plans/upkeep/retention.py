@@ -30,7 +30,7 @@ def with_retention_reason(payloads: DataFrame, period: timedelta) -> DataFrame:
         .selectExpr("stack(2, first, 'first', nullif(last, first), 'last') AS (seq, reason)")
         .dropna()
     )
-    is_recent = msg.last_arrival(payloads) - F.col("received_at") <= F.lit(period)
+    is_recent = F.col("received_at") >= payloads.agg(F.max("received_at") - F.lit(period)).scalar()
     reason = F.when(is_recent, "recent").otherwise(F.coalesce("reason", F.lit(EXPIRED)))
     return lookup_join(payloads, ends, ["seq"], "left", "seq").withColumn("reason", reason)
 

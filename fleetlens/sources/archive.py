@@ -6,6 +6,7 @@ tables and none in neither, and the next move finishes the job even if it is ask
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.operators import messages as msg
@@ -34,15 +35,18 @@ class ArchivedStore:
 
     def admit(self, payloads: DataFrame) -> None:
         """Add the messages that neither table holds to the store, without rewriting it."""
-        new = msg.not_yet_in(payloads, self.stored().union(self.archived()))
         is_first = not self._store.live()
+        new = payloads if is_first else msg.not_yet_in(payloads, self.stored().union(self.archived()))
         if is_first or not new.isEmpty():
             distinct = msg.without_copies(new, *new.drop("seq").columns).select(self._schema.names)
             self._store.write(distinct.write.format("parquet"), since=0 if is_first else None)
 
     def move(self, leaving: DataFrame, staying: DataFrame) -> None:
         """Archive one part of ``stored`` and keep the other. If nothing leaves, the store is not rewritten."""
-        self._archive.add(leaving)
-        remaining = msg.not_yet_in(staying, self.archived()).select(self._schema.names)
-        if remaining.count() < self.stored().count():
+        # Archived rows name the version that they left, so what a stopped move took is found without the older ones.
+        version = str(self._store.require_live()[0].number)
+        self._archive.add(leaving, load_id=version)
+        moved = self._archive.read().where(F.col("load_id") == version).select("seq")
+        if not moved.isEmpty():
+            remaining = staying.join(moved, "seq", "left_anti").select(self._schema.names)
             self._store.write(remaining.write.format("parquet"))
