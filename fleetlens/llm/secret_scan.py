@@ -123,9 +123,10 @@ def _rated(values: DataFrame, word_ranks: DataFrame) -> DataFrame:
     values = materialize(values.distinct().withColumn("value_key", text_key("value")))
     words = word_ranks.withColumns({"length": F.length("word").cast("long"), "checksum": F.crc32("word")})
     probe = partial(_probes, lengths=words.agg(F.collect_set("length")).first()[0])
+    # The dictionary grows with the corpus, and is far larger in memory than its files suggest, so it is not broadcast.
     held = (
         values.mapInArrow(probe, "value_key BINARY, length BIGINT, checksum BIGINT")
-        .transform(balanced_join, words, ["length", "checksum"])
+        .transform(balanced_join, words.hint("merge"), ["length", "checksum"])
         .groupBy("value_key")
         .agg(F.collect_set(F.struct("word", "rank")).alias("words"))
     )
