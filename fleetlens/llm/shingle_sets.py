@@ -1,7 +1,7 @@
 """The shingle set of every distinct text, ordered by how many texts have each shingle.
 
-The counts are taken over the whole corpus without a row per shingle. Texts are dealt into blocks, each block sends
-its distinct shingles to counting buckets as packed 32-bit numbers, and only those that recur are sent back.
+The counts are taken over the whole corpus without a row per shingle. Texts are dealt into blocks, one to each station
+of a ``count_network``. Each block sends its distinct shingles through it, and only those that recur are sent back.
 """
 
 import hashlib
@@ -16,13 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import binary_array, counted, offsets_of, run_bounds, text_slices
+from fleetlens.llm.batches import counted, offsets_of, text_slices
 from fleetlens.llm.corpus import shuffle_partitions
+from fleetlens.llm.count_network import PARCELS, CountNetwork, Tally, by_station, station_of, unpack
 from fleetlens.llm.words import words_of
 
 BLOCK_BYTES = 8 << 20
 
-_PARCELS = "block BIGINT, bucket BIGINT, codes BINARY, counts BINARY"
 _SETS = "text_key BINARY, node BIGINT, size BIGINT, shingles ARRAY<BIGINT>, frequencies ARRAY<INT>"
 
 
@@ -49,38 +49,6 @@ def _block_sets(block: pa.Table, shingle_words: int) -> Iterator[np.ndarray]:
             yield from shingle_hashes(texts, shingle_words)
 
 
-def _addresses(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A bucket in the upper half and a code in the lower. Shingles that share both are counted together."""
-    return ((shingles >> 32) * n_buckets) >> 32 << 32 | shingles & 0xFFFFFFFF
-
-
-def _pack(addresses: np.ndarray, counts: np.ndarray, receiver: str, **sender: int) -> pa.Table:
-    """One row for each value in the upper half of the sorted addresses."""
-    bounds = run_bounds(addresses >> 32)
-    columns = {name: np.full(len(bounds) - 1, number) for name, number in sender.items()}
-    columns[receiver] = (addresses[bounds[:-1]] >> 32).astype(np.int64)
-    columns["codes"] = binary_array(addresses.astype(np.uint32), bounds)
-    columns["counts"] = binary_array(np.minimum(counts, 2**16 - 1).astype(np.uint16), bounds)
-    return pa.table(columns)
-
-
-def _unpack(parcels: pa.Table, sender: str) -> tuple[np.ndarray, np.ndarray]:
-    """The addresses, now with their sender in the upper half and sorted again, and the counts."""
-    parcels = parcels.sort_by(sender)
-    codes, counts = (b"".join(parcels[name].to_pylist()) for name in ("codes", "counts"))
-    senders = np.repeat(parcels[sender].to_numpy(), pc.binary_length(parcels["codes"]).to_numpy() // 4)
-    return senders.astype(np.uint64) << 32 | np.frombuffer(codes, np.uint32), np.frombuffer(counts, np.uint16)
-
-
-def _total_counts(parcels: pa.Table) -> pa.Table:
-    addresses, counts = _unpack(parcels, "block")
-    by_code = np.sort(addresses << 32 | np.arange(len(addresses), dtype=np.uint64))
-    order, bounds = by_code.astype(np.uint32), run_bounds(by_code >> 32)
-    totals = np.empty(len(addresses), np.int64)
-    totals[order] = np.repeat(np.diff(offsets_of(counts.take(order))[bounds]), np.diff(bounds))
-    return _pack(addresses[totals > 1], totals[totals > 1], "block", bucket=parcels["bucket"][0].as_py())
-
-
 def _unique_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"text": batch["text"].unique()}) for batch in batches)
 
@@ -92,30 +60,29 @@ def ordered_sets(texts: DataFrame, total_bytes: int, shingle_words: int, thresho
     where they are too few for the text to reach the threshold with any other. Counts may err upwards, which costs a
     little work and never a link: all that a search needs is that every text orders its shingles alike.
     """
-    n_blocks = max(total_bytes // BLOCK_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
+    spark = texts.sparkSession
+    n_blocks = max(total_bytes // BLOCK_BYTES, spark.sparkContext.defaultParallelism)
+    network = CountNetwork.with_at_least(n_blocks, shuffle_partitions(spark))
 
     def block_counts(block: pa.Table) -> pa.Table:
-        addresses, counts = counted(_addresses(np.concatenate(list(_block_sets(block, shingle_words))), n_blocks))
-        return _pack(addresses, counts, "bucket", block=block["block"][0].as_py())
+        addresses = network.addresses(np.concatenate(list(_block_sets(block, shingle_words))))
+        return network.pack(Tally(*counted(addresses)), station_of(block), network.top)
 
-    def block_sets(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        recurring, totals = _unpack(parcels, "bucket")
-        recurring = np.append(recurring, np.uint64(2**64 - 1))
+    def block_sets(block: pa.Table, replies: pa.Table) -> pa.Table:
+        recurring = unpack(replies, network.top)
         sizes, shared, frequencies = [], [], []
         for shingles in _block_sets(block, shingle_words):
-            addresses = _addresses(shingles, n_blocks)
-            places = np.searchsorted(recurring, addresses)
-            found = np.flatnonzero(recurring[places] == addresses)
+            found, totals = recurring.look_up(network.addresses(shingles))
             can_link = len(found) >= max(ceil(threshold * len(shingles)), 1)
-            found = found[np.argsort(totals[places[found]], kind="stable")]
+            rarest_first = np.argsort(totals, kind="stable")
             sizes.append(len(shingles))
-            shared.append(shingles[found].view(np.int64) if can_link else None)
-            frequencies.append(totals[places[found]].astype(np.int32) if can_link else None)
+            shared.append(shingles[found[rarest_first]].view(np.int64) if can_link else None)
+            frequencies.append(totals[rarest_first].astype(np.int32) if can_link else None)
         keys = [hashlib.md5(text.as_buffer(), usedforsecurity=False).digest() for text in block["text"]]
         return pa.table(
             {
                 "text_key": keys,
-                "node": (block["block"][0].as_py() << 32) + np.arange(len(block)),
+                "node": (station_of(block) << 32) + np.arange(len(block)),
                 "size": sizes,
                 "shingles": pa.array(shared, pa.list_(pa.int64())),
                 "frequencies": pa.array(frequencies, pa.list_(pa.int32())),
@@ -126,10 +93,9 @@ def ordered_sets(texts: DataFrame, total_bytes: int, shingle_words: int, thresho
     blocks = (
         texts.select("text")
         .mapInArrow(_unique_texts, "text STRING")
-        .withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)))
-        .repartition(shuffle_partitions(texts.sparkSession), "block")
+        .withColumn("station", F.pmod(F.xxhash64("text"), F.lit(network.n_stations)))
+        .transform(network.deliver)
         .distinct()
     )
-    recurring = blocks.groupBy("block").applyInArrow(block_counts, _PARCELS)
-    recurring = recurring.groupBy("bucket").applyInArrow(_total_counts, _PARCELS)
-    return blocks.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(block_sets, _SETS)
+    replies = network.replies(by_station(blocks).applyInArrow(block_counts, PARCELS), network.top)
+    return by_station(blocks).cogroup(by_station(replies)).applyInArrow(block_sets, _SETS)
