@@ -30,6 +30,29 @@ def observed(messages: DataFrame) -> DataFrame:
     )
 
 
+def ever_listed(messages: DataFrame, listings: DataFrame) -> DataFrame:
+    """Date every pair of ``sensors.listing_changes`` as ``observed`` does, and say whether it still ``is_listed``.
+
+    Both inputs feed one aggregate and nothing is joined, so on streams a batch touches only the pairs that it names.
+    """
+    message = F.struct("time_stamp", "seq", "qnwinfo").alias("message")
+    return (
+        msg.dated(messages)
+        .select(*PAIR, message)
+        .unionByName(listings, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            F.min("message").alias("first"),
+            F.max("message.time_stamp").alias("unlink_date"),
+            F.max_by("is_listed", "edition").alias("is_listed"),
+        )
+        .where(F.col("is_listed").isNotNull())
+        .transform(msg.with_operator, "first.qnwinfo", "link_operator")
+        .withColumn("link_date", F.col("first.time_stamp"))
+        .select(*LINK_COLUMNS, "is_listed")
+    )
+
+
 def merge_observed(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Combine what two batches of messages say about their pairs. The earlier batch wins an exact tie."""
     first = F.struct("link_date", "first_seq", "batch", "link_operator")

@@ -11,6 +11,7 @@ PAIR = ["human_name", "prod_name"]
 ACTIVE, ANY_STATUS = "active", "all"
 # The fields that a sensor list can be asked for, and the column that each gives.
 FIELD_COLUMNS = {"human_name": "human_name", "thing": "prod_name", "status": "status"}
+LISTING_SCHEMA = "human_name STRING, prod_name STRING, edition BIGINT, is_listed BOOLEAN"
 
 
 def flatten(records: DataFrame) -> DataFrame:
@@ -63,6 +64,22 @@ def distinct_pairs(sensors: DataFrame, history: DataFrame) -> DataFrame:
     return balanced_join(history.select(*PAIR), names(sensors), ["human_name"], "left_semi").distinct()
 
 
+def listing_changes(earlier: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows to add to the ``earlier`` ones so that exactly the given pairs are listed; none if they already are.
+
+    A pair ``is_listed`` as its row of the highest ``edition`` says. That stays true if only some rows get added.
+    """
+    edition = (earlier.agg(F.max("edition")).first()[0] or 0) + 1
+    was_listed = F.coalesce(F.max_by("is_listed", "edition"), F.lit(False))
+    return (
+        earlier.unionByName(pairs.select(*PAIR), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(was_listed.alias("was_listed"), F.bool_or(F.isnull("edition")).alias("is_wanted"))
+        .where("is_wanted != was_listed")
+        .select(*PAIR, F.lit(edition).cast("long").alias("edition"), F.col("is_wanted").alias("is_listed"))
+    )
+
+
 def active_pairs(sensors: DataFrame) -> DataFrame:
     """Each sensor with the device registered on it now, once."""
     return sensors.select(*PAIR).dropna().distinct()

@@ -1,32 +1,47 @@
 """Keep the link history and the fleet report current.
 
 The state is one row per pair. It never expires, because no event ends a link and a late message can still move one.
-The registry is taken to stand still: when it has changed, start the job on a new output folder.
+The registry is read when the job starts. The pairs that it has gained or lost since the last start enter the state as
+a second stream, ``listings``, so no batch is joined to the registry. Unlisted pairs are dated too, out of sight: one
+that is listed later appears with its whole past, and no old message is read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import links, report
-from fleetlens.operators.sensors import PAIR
+from fleetlens.operators.sensors import LISTING_SCHEMA, PAIR, listing_changes
 from fleetlens.plans.fleet import Fleet
+from fleetlens.sources import files
 from fleetlens.sources.csv_files import csv_writer
-from fleetlens.sources.scratch import materialize
+from fleetlens.sources.scratch import materialize, scratch_scope
 from fleetlens.sources.versions import KeyedTable, Versions, read_table
 from fleetlens.streaming.runner import Flow, Pace, StreamJob
 
 
-class _LiveLinks:
-    """The stored links of the listed pairs, which start out undated."""
+class LiveLinks:
+    """The table ``live_links`` in a job's output folder. A pair that the registry drops is marked, and not read."""
 
-    def __init__(self, fleet: Fleet, folder: str):
-        self._pairs = materialize(fleet.pairs)
-        self._table = KeyedTable(fleet.spark, f"{folder}/live_links", links.LINK_SCHEMA, PAIR)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, f"{folder}/live_links", f"{links.LINK_SCHEMA}, is_listed BOOLEAN", PAIR)
 
-    def update(self, observed: DataFrame, _: int) -> None:
-        self._table.upsert(self._pairs.join(observed, PAIR, "inner" if self._table.exists() else "left"))
+    def update(self, changed: DataFrame, _: int) -> None:
+        self._table.upsert(changed)
 
     def read(self) -> DataFrame:
-        return self._table.read() if self._table.exists() else self._pairs.join(self._table.read(), PAIR, "left")
+        return self._table.read().where("is_listed").select(*links.LINK_COLUMNS)
+
+
+def _listings(fleet: Fleet, folder: str) -> DataFrame:
+    """Bring the job's log of listed pairs up to date with the registry, and return it as a stream."""
+    spark, path = fleet.spark, f"{folder}/listings"
+    if files.exists(spark, path):
+        with scratch_scope(spark):
+            changes = materialize(listing_changes(spark.read.schema(LISTING_SCHEMA).parquet(path), fleet.pairs))
+            if not changes.isEmpty():
+                changes.write.parquet(path, mode="append")
+    else:
+        fleet.pairs.selectExpr(*PAIR, "1L AS edition", "true AS is_listed").write.parquet(path)
+    return spark.readStream.schema(LISTING_SCHEMA).parquet(path)
 
 
 def stream_link_history(
@@ -34,9 +49,9 @@ def stream_link_history(
 ) -> DataFrame:
     """Keep the link history in the table ``live_links`` current as messages arrive."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    observed = links.observed(job.messages)
-    live_links = _LiveLinks(Fleet(spark, data_dir), job.folder)
-    job.run(Flow("links", observed, live_links.update))
+    changes = links.ever_listed(job.messages, _listings(Fleet(spark, data_dir), job.folder))
+    live_links = LiveLinks(spark, job.folder)
+    job.run(Flow("links", changes, live_links.update))
     return live_links.read()
 
 
@@ -49,8 +64,9 @@ def stream_fleet_report(
     """
     fleet = Fleet(spark, data_dir)
     job = StreamJob(spark, data_dir, output_dir, pace)
-    things, sensors, observed = fleet.things, fleet.sensors, links.observed(job.messages)
-    live_links = _LiveLinks(fleet, job.folder)
+    things, sensors = fleet.things, fleet.sensors
+    changes = links.ever_listed(job.messages, _listings(fleet, job.folder))
+    live_links = LiveLinks(spark, job.folder)
     table, csv = Versions(spark, f"{job.folder}/report"), Versions(spark, f"{job.folder}/things")
 
     def publish() -> None:
@@ -62,7 +78,7 @@ def stream_fleet_report(
         live_links.update(changed, batch_id)
         publish()
 
-    job.run(Flow("report", observed, store))
+    job.run(Flow("report", changes, store))
     if not csv.live():
         publish()
     return read_table(spark, f"{job.folder}/report")

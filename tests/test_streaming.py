@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from fleetlens.jobs import all_jobs
+from fleetlens.plans.fleet import Fleet
 from fleetlens.sources.ledger import Ledger, quarantine_in
 from fleetlens.sources.versions import Versions
 from fleetlens.streaming import confirmations, continuity, devices, hourly, reports
 from fleetlens.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
-from tests.support.fleets import at, detail, payload, sensor, thing, update, write_tables
+from tests.support.fleets import at, detail, frame, payload, sensor, thing, update, write_tables
 from tests.support.sweeps import sweep
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -101,6 +102,35 @@ def test_listed_pairs_are_present_before_any_file_arrives(feed, tmp_path):
     assert rows == [("S", "A", None, None, None)]
 
 
+def test_links_follow_the_registry_from_one_start_to_the_next(spark, feed, monkeypatch):
+    def start_with(listed: str, **tables) -> list[tuple]:
+        pairs = frame(spark, [("S", device) for device in listed], "human_name STRING, prod_name STRING")
+        monkeypatch.setattr(Fleet, "pairs", pairs)
+        return sorted(feed(reports.stream_link_history, **tables))
+
+    sent = [payload(1, "S", "A", at(1), "20801"), payload(2, "S", "B", at(2), "20810")]
+    assert start_with("A", payloads=sent) == [("S", "A", at(1), "Orange", at(1))]
+    assert start_with("BC") == [("S", "B", at(2), "SFR", at(2)), ("S", "C", None, None, None)]
+    assert start_with("", payloads=[payload(3, "S", "A", at(3))]) == []
+    assert start_with("A") == [("S", "A", at(1), "Orange", at(3))]
+
+
+def test_a_batch_of_links_touches_only_its_own_pairs(spark, feed, monkeypatch):
+    registry = {"sensors": [sensor("S")], "sensor_details": [detail("S", *map(str, range(50)))]}
+    feed(reports.stream_link_history, **registry, payloads=[payload(n, "S", str(n), at(n)) for n in range(50)])
+    read_parquet, opened = DataFrameReader.parquet, []
+
+    def recording(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        opened.extend(pq.read_metadata(file).num_rows for file in rows.inputFiles() if spark.streams.active)
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    rows = feed(reports.stream_link_history, payloads=[payload(50, "S", "7", at(50)), payload(51, "T", "7", at(51))])
+    assert len(rows) == 50 and sum(opened) == 1
+    assert [(row[2], row[4]) for row in rows if row[1] == "7"] == [(at(7), at(50))]
+
+
 def test_a_late_message_unites_two_sessions(feed):
     apart = [payload(1, "S", "A", at(0)), payload(2, "S", "A", at(6))]
     assert len(feed(continuity.stream_link_sessions, payloads=apart)) == 2
