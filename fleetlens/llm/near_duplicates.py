@@ -30,7 +30,7 @@ def _prepare(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[Dat
     texts = ids_and_texts(docs)
     members = materialize(texts.select("doc_id", text_key().alias("text_key"), F.octet_length("text").alias("bytes")))
     total_bytes = members.agg(F.sum(F.col("bytes") + 64)).first()[0] or 0
-    sets = materialize(ordered_sets(texts, total_bytes, shingle_words, exact_threshold))
+    sets = materialize(ordered_sets(texts, total_bytes, shingle_words, exact_threshold).drop("frequencies"))
     members = balanced_join(members.drop("bytes"), sets.select("text_key", "node", "size"), ["text_key"])
     return members, SetJoin(sets.where("shingles IS NOT NULL"), exact_threshold)
 

@@ -11,31 +11,35 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import evaluated_once
+from fleetlens.llm.set_tiles import overlaps, tiled_pairs
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.joins import balanced_join
 from fleetlens.sources.scratch import materialize
 
 # No larger set is considered for enumerating subsets, which bounds the table of costs that is collected.
 MAX_SMALL_SIZE = 1024
-# Scanning a list costs its length, but no more than this: the members of long lists mostly merge early.
-LONG_LIST = 8
-# The pairs of a list are formed in tiles with about this many sets a side.
-TILE_SETS = 1024
-# Lists are searched exhaustively once they have no more pairs left than this per entry.
+# Putting a set on a list takes a few shuffles. It is taken to cost as much as this many comparisons within a list.
+ENTRY_COST = 64
+# A side of a tile has about this many sets, or fewer if they hold this many shingles.
+TILE_SETS, TILE_SHINGLES = 1024, 1 << 19
+# Lists are searched tile by tile once they have no more pairs left than this per entry.
 PAIRS_PER_ENTRY = 16
+# Each wave of that search covers this many times more tiles of the long lists than the one before it.
+WIDENING = 4
 # Before such a search each set is reduced to this many 64-bit words, by which most pairs are ruled out in their tile.
 PARITY_WORDS = 8
 
 _ENTRY = ["signature", "node", "size", "reach"]
+_MEMBER = ["node", "size", "reach", "group"]
 
 
 @dataclass(frozen=True)
 class SetJoin:
-    """``sets`` is stored, and holds ``node``, ``size``, ``shingles`` and ``frequencies``, none of them null."""
+    """``sets`` is stored, and holds ``node``, ``size`` and ``shingles``, none of them null."""
 
     sets: DataFrame
     threshold: Fraction
@@ -48,13 +52,32 @@ class SetJoin:
     def _prefix_length(self, extra: int = 0) -> Column:
         return F.expr(f"int(least(size(shingles) - {self._share_of('size')} + {1 + extra}, size(shingles)))")
 
+    def _lowest_signature(self, is_subset: bool) -> Column:
+        """The ``signature`` of either kind with the lowest hashes, and the number of ``entries`` that it stands for."""
+        length = self._prefix_length(int(is_subset))
+        lowest = F.slice(F.sort_array(F.slice("shingles", 1, length)), 1, 1 + is_subset)
+        entries = length * (length - 1) / 2 if is_subset else length.cast("double")
+        fields = {"is_subset": F.lit(is_subset), "signature": F.xxhash64(lowest), "entries": entries}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def cheapest_boundary(self) -> int:
-        """The size up to which sets count as small, so that subsets and list scans together cost the least."""
-        scanned = F.slice("frequencies", 1, self._prefix_length())
-        as_large = F.aggregate(scanned, F.lit(0), lambda total, length: total + F.least(length, F.lit(LONG_LIST)))
-        as_small = self._prefix_length(1) * (self._prefix_length(1) - 1) / 2
-        by_size = self.sets.where(F.col("size") <= MAX_SMALL_SIZE).groupBy("size")
-        costs = by_size.agg(F.sum(as_small), F.sum(as_large)).collect()
+        """The size up to which sets count as small, so that subsets and list scans together cost the least.
+
+        An entry costs ``ENTRY_COST`` and the length of its list. Lengths are measured without forming the lists: two
+        sets have the same lowest signature about as often as they share a signature, as in min-wise hashing. So subsets
+        are chosen where they split long lists, and not for near copies, which share their subsets too.
+        """
+        length = F.sum("sets").over(Window.partitionBy("is_subset", "signature"))
+        costs = (
+            self.sets.where(F.col("size") <= MAX_SMALL_SIZE)
+            .select("size", F.inline(F.array(self._lowest_signature(True), self._lowest_signature(False))))
+            .groupBy("is_subset", "signature", "size")
+            .agg(F.count("*").alias("sets"), F.sum("entries").alias("entries"))
+            .withColumn("cost", F.col("entries") * (ENTRY_COST + length))
+            .groupBy("size")
+            .agg(F.expr("sum(cost) FILTER (WHERE is_subset)"), F.expr("sum(cost) FILTER (WHERE NOT is_subset)"))
+            .collect()
+        )
 
         def cost(boundary: int) -> float:
             # A small set that may pair with a large one is in the inverted lists too.
@@ -88,21 +111,29 @@ class SetJoin:
             listed(subsets, F.xxhash64("earlier", "shingle"), "n_shared - place + 1")
         )
 
+    def _similar(self, compared: DataFrame) -> DataFrame:
+        part, whole = self.threshold.as_integer_ratio()
+        similar = compared.where(f"in_both * {whole} >= in_either * {part}")
+        return similar.selectExpr("a", "b", "in_both / in_either AS similarity")
+
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes ``a`` and ``b`` that meet the threshold, with their ``similarity``."""
+        """The pairs of nodes ``a`` and ``b`` that meet the threshold, with their ``similarity``.
+
+        The shingles of ``a`` travel to ``b``, so this is for pairs that name each ``a`` once.
+        """
         for end in "ab":
             sets = self.sets.select("node", "size", "shingles").toDF(end, f"size_{end}", f"shingles_{end}")
             pairs = balanced_join(pairs, sets, [end])
         overlap = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-        return (
-            pairs.withColumn("in_both", evaluated_once(overlap))
-            .withColumn("in_either", F.expr("size_a + size_b - in_both"))
-            .where(f"in_both * {self.threshold.denominator} >= in_either * {self.threshold.numerator}")
-            .selectExpr("a", "b", "in_both / in_either AS similarity")
-        )
+        pairs = pairs.withColumn("in_both", evaluated_once(overlap))
+        return self._similar(pairs.withColumn("in_either", F.expr("size_a + size_b - in_both")))
 
-    def candidates(self, lists: DataFrame) -> DataFrame:
-        """The pairs ``a`` and ``b`` from different groups of a list that no exact bound rules out.
+    def verified_in_tiles(self, candidates: DataFrame) -> DataFrame:
+        """Like ``verified``, for the result of ``candidates``, which may name a set any number of times."""
+        return self._similar(overlaps(candidates, self.sets))
+
+    def candidates(self, lists: DataFrame, width: int | None = None) -> DataFrame:
+        """The ``tiled_pairs`` from different groups of a list that no exact bound rules out.
 
         Texts made from one template share every list. So each shingle flips one bit of its set's ``parity``, and two
         sets differ in at least as many shingles as their parities do in bits (Sandes et al., "Bitmap filter", 2020).
@@ -119,32 +150,42 @@ class SetJoin:
         part, whole = self.threshold.as_integer_ratio()
         differing = " + ".join(["n_own + other.n_own", *(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in words)])
         may_link = F.expr(f"({differing}) * {whole + part} <= (size + other.size) * {whole - part}")
-        return _all_pairs(materialize(balanced_join(lists, parities, ["node"])), may_link)
+        lists = materialize(balanced_join(lists, parities, ["node"]))
+        return tiled_pairs(lists, [*_MEMBER, "n_own", "parity"], _in_reach("other") & may_link, width)
 
     def links(self, boundary: int) -> DataFrame:
         """All similar pairs, each once."""
-        return self.verified(self.candidates(_open_lists(self.entries(boundary).withColumn("group", F.col("node")))))
+        lists = _open_lists(self.entries(boundary).withColumn("group", F.col("node")))
+        return self.verified_in_tiles(self.candidates(lists))
 
     def groups(self, boundary: int) -> DataFrame:
         """Every linked ``node`` with the ``group`` that links connect it to, found without listing all of them.
 
         A thousand near copies have half a million links, and a thousand connect them. So each set is first compared
-        with one central set of its lists, for as long as that pays. Then only pairs from different groups are left.
+        with one central set of its lists, for as long as that pays. Long lists are then searched in ever wider waves
+        of tiles, in which a family that has no centre grows together. Only pairs from different groups are ever
+        compared, and the last search takes all that are left.
         """
         lists = _open_lists(self.entries(boundary).withColumn("group", F.col("node")))
-        links, pairs_before = None, float("inf")
+        links, pairs_before, width = None, float("inf"), 0
         for attempt in count():
-            found = materialize(self.verified(_star_pairs(lists, attempt)))
+            if width:
+                found = materialize(self.verified_in_tiles(self.candidates(lists, width)))
+            else:
+                found = materialize(self.verified(_star_pairs(lists, attempt)))
             links = links.union(found) if attempt else found
             groups = _components(links)
-            lists = _open_lists(with_group(lists.select(*_ENTRY), groups))
-            n_entries, pairs_left = lists.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
+            lists = _open_lists(with_group(lists.where(F.col("outsiders_tiles") > width).select(*_ENTRY), groups))
+            left = lists.agg(F.count("*"), F.sum(F.col("outsiders").cast("double")), F.max("outsiders_tiles"))
+            n_entries, pairs_left, full_width = left.first()
             if not n_entries:
                 return groups
-            if pairs_left <= PAIRS_PER_ENTRY * n_entries or pairs_left > 0.9 * pairs_before:
-                break
+            if width or pairs_left <= PAIRS_PER_ENTRY * n_entries or pairs_left > 0.9 * pairs_before:
+                width = max(width * WIDENING, 1)
+                if width * WIDENING >= full_width:
+                    break
             pairs_before = pairs_left
-        found = materialize(self.verified(self.candidates(lists)))
+        found = materialize(self.verified_in_tiles(self.candidates(lists)))
         return groups if found.isEmpty() else _components(links.union(found))
 
 
@@ -156,8 +197,9 @@ def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _open_lists(entries: DataFrame) -> DataFrame:
     """The stored entries that may still link to another ``group`` of their list.
 
-    Each learns the number of ``members`` of its list, its ``main`` group, which has most of them, and how many are
-    ``outsiders`` to that. A set that cannot reach even the smallest of a list is not counted and not kept.
+    Each learns the ``main`` group of its list, which has the most members, how many are ``outsiders`` to that, and
+    into how many tiles either side is cut. A set that cannot reach even the smallest of a list is not counted and not
+    kept. Lists with the same members, such as those of a shared passage, become one under a new signature.
     """
     bounds = entries.groupBy("signature").agg(
         F.min("size").alias("least_size"),
@@ -169,17 +211,27 @@ def _open_lists(entries: DataFrame) -> DataFrame:
         .where("reach >= least_size AND size <= most_reach")
         .select(*_ENTRY, "group")
     )
+    load = F.expr(f"least(greatest(size, {TILE_SHINGLES // TILE_SETS}), {TILE_SHINGLES})")
     census = (
         viable.groupBy("signature", "group")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.sum(load).alias("load"), F.bit_xor(F.xxhash64("node")).alias("roll"))
         .groupBy("signature")
         .agg(
-            F.sum("n").alias("members"),
             (F.sum("n") - F.max("n")).alias("outsiders"),
-            F.max(F.struct("n", "group"))["group"].alias("main"),
+            F.max(F.struct("n", "group", "load")).alias("main"),
+            F.sum("load").alias("load"),
+            F.bit_xor("roll").alias("roll"),
         )
+        .where("outsiders > 0")
     )
-    return materialize(balanced_join(viable, census.where("outsiders > 0"), ["signature"]))
+    summary = {
+        "signature": F.col("roll"),
+        "main": F.col("main.group"),
+        "members_tiles": F.ceil(F.col("load") / TILE_SHINGLES),
+        "outsiders_tiles": F.ceil((F.col("load") - F.col("main.load")) / TILE_SHINGLES),
+    }
+    lists = balanced_join(viable, census, ["signature"]).withColumns(summary)
+    return materialize(lists.groupBy(*summary, "outsiders", "node", "size", "group").agg(F.max("reach").alias("reach")))
 
 
 def _in_reach(other: str) -> Column:
@@ -192,7 +244,7 @@ def _star_pairs(lists: DataFrame, seed: int) -> DataFrame:
     centres = (
         lists.where("group != main")
         .groupBy("signature")
-        .agg(F.max_by(F.struct("node", "size", "reach", "group"), merit).alias("centre"))
+        .agg(F.max_by(F.struct(*_MEMBER), merit).alias("centre"))
     )
     return (
         balanced_join(lists, centres, ["signature"])
@@ -202,25 +254,6 @@ def _star_pairs(lists: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _all_pairs(lists: DataFrame, may_link: Column) -> DataFrame:
-    """Pair the outsiders of each list with its members from other groups. A long list is spread over tiles."""
-
-    def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        own_tiles, opposite_tiles = (F.ceil(F.col(side) / TILE_SETS) for side in (own, opposite))
-        rows = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64("node"), own_tiles))
-        return rows.withColumn(f"{opposite}_tile", F.explode(F.sequence(F.lit(0), opposite_tiles - 1)))
-
-    keys = ["signature", "members_tile", "outsiders_tile"]
-    outsiders = tiled(lists.where("group != main"), "outsiders", "members")
-    outsiders = outsiders.select(*keys, F.struct("node", "size", "reach", "group", "n_own", "parity").alias("other"))
-    return (
-        balanced_join(tiled(lists, "members", "outsiders"), outsiders, keys)
-        .where(_in_reach("other") & F.expr("group = main OR node < other.node") & may_link)
-        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-        .distinct()
-    )
-
-
 def _components(links: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("string(a) AS a", "string(b) AS b"))
     return components.selectExpr("bigint(node) AS node", "bigint(component) AS group")

@@ -14,6 +14,13 @@ def prose(seed: int, n_words: int, syllables: str = "ba de fi go ku la me ni po
     return " ".join("".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(n_words))
 
 
+def forms(n_forms: int, n_fields: int) -> list[str]:
+    """Different texts from one template, whose fields are each filled in one of two ways."""
+    fields = [[f"{prose(n, 8)} {choice}{n}" for choice in ("yes", "no")] for n in range(n_fields)]
+    draw = random.Random(0)
+    return list(dict.fromkeys(" ".join(map(draw.choice, fields)) for _ in range(n_forms)))
+
+
 def documents(spark: SparkSession, rows: list[tuple] | dict, schema: str = "doc_id BIGINT, text STRING") -> DataFrame:
     return spark.createDataFrame(list(rows.items()) if isinstance(rows, dict) else rows, schema).coalesce(3)
 

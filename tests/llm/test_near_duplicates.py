@@ -7,9 +7,10 @@ import pytest
 from fleetlens.llm import queries, set_join
 from fleetlens.llm.near_duplicates import drop_near_duplicates, similar_groups, similar_pairs
 from fleetlens.llm.set_join import SetJoin
+from fleetlens.llm.set_tiles import sets_by_tile
 from fleetlens.llm.shingle_sets import ordered_sets
 from fleetlens.sources.scratch import materialize
-from tests.llm.corpora import documents, in_order, numbered, prose
+from tests.llm.corpora import documents, forms, in_order, numbered, prose
 
 
 def shingles(text: str | None, size: int) -> set:
@@ -54,23 +55,30 @@ def test_links_and_groups_are_exact_for_any_boundary(spark, monkeypatch, percent
     assert sorted(similar_groups(*arguments).collect()) == all_groups(texts, 2, percent)
 
 
-def test_the_boundary_follows_the_costs(spark):
-    def boundary(frequency: int) -> int:
-        rows = [(size, size, list(range(size)), [frequency] * size) for size in (10, 40, 400)]
-        sets = spark.createDataFrame(rows, "node LONG, size LONG, shingles ARRAY<LONG>, frequencies ARRAY<INT>")
+def test_the_boundary_follows_the_lengths_of_the_lists(spark):
+    def boundary(n_sets: int, size: int, first: str, second: str) -> int:
+        shingles = f"array({first}, 100000 + {second}) || sequence(200003L, 200000 + {size}) AS shingles"
+        sets = spark.range(n_sets).selectExpr("id AS node", f"{size}L AS size", shingles)
         return SetJoin(sets, Fraction(4, 5)).cheapest_boundary()
 
-    assert [boundary(frequency) for frequency in (2, 3, 100)] == [0, 12, 50]
+    short_lists, near_copies, split_by_subsets = ("id DIV 2", "id DIV 2"), ("0", "0"), ("id % 10", "id DIV 10")
+    assert boundary(20_000, 10, *short_lists) == boundary(20_000, 10, *near_copies) == 0
+    assert [boundary(2000, size, *split_by_subsets) for size in (10, 100)] == [12, 0]
+    assert [boundary(20_000, size, *split_by_subsets) for size in (100, 400)] == [125, 0]
 
 
 def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
-    compared, verified = [], SetJoin.verified
+    compared = []
 
-    def counting(join: SetJoin, pairs):
-        compared.append(pairs.count())
-        return verified(join, pairs)
+    def counting(verify):
+        def counted(join: SetJoin, pairs):
+            compared.append(pairs.count())
+            return verify(join, pairs)
 
-    monkeypatch.setattr(SetJoin, "verified", counting)
+        return counted
+
+    for name in ("verified", "verified_in_tiles"):
+        monkeypatch.setattr(SetJoin, name, counting(getattr(SetJoin, name)))
     words = prose(0, 150).split()
     crowd = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
     sharing_a_passage = [f"{prose(1, 60)} {prose(n, 12)}" for n in range(2, 502)]
@@ -101,11 +109,43 @@ def test_no_documents(no_docs):
     assert similar_groups(no_docs).collect() == similar_pairs(no_docs).collect() == []
 
 
+def join_and_lists(spark, texts: list[str]) -> tuple:
+    threshold = Fraction(85, 100)
+    join = SetJoin(materialize(ordered_sets(numbered(spark, texts), 0, 4, threshold)), threshold)
+    return join, set_join._open_lists(join.entries(0).selectExpr("*", "node AS group"))
+
+
 def test_forms_from_one_template_lose_no_link_and_few_pairs_reach_verification(spark):
-    fields = [[f"{prose(n, 8)} {choice}{n}" for choice in ("yes", "no")] for n in range(24)]
-    draw = random.Random(0)
-    texts = list(dict.fromkeys(" ".join(map(draw.choice, fields)) for _ in range(400)))
-    sets = materialize(ordered_sets(numbered(spark, texts), 0, 4, Fraction(85, 100)))
-    join, links = SetJoin(sets, Fraction(85, 100)), all_links(texts, 4, 85)
-    candidates = materialize(join.candidates(set_join._open_lists(join.entries(0).selectExpr("*", "node AS group"))))
-    assert 0 < len(links) == join.verified(candidates).count() and candidates.count() < 0.02 * 400 * 399 / 2
+    texts = forms(400, 24)
+    (join, lists), links = join_and_lists(spark, texts), all_links(texts, 4, 85)
+    candidates = materialize(join.candidates(lists))
+    assert 0 < len(links) == join.verified_in_tiles(candidates).count() and candidates.count() < 0.02 * 400 * 399 / 2
+
+
+def test_long_forms_travel_once_per_tile_and_tiles_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "TILE_SHINGLES", 100_000)
+    join, lists = join_and_lists(spark, forms(200, 240))
+    candidates = materialize(join.candidates(lists))
+    tiles = sets_by_tile(candidates, join.sets).groupBy("tile").agg({"*": "count", "size": "sum"}).collect()
+    assert sum(tile["count(1)"] for tile in tiles) < candidates.count() / 2
+    assert max(tile["sum(size)"] for tile in tiles) < 3 * 100_000
+
+
+def test_the_lists_of_a_shared_passage_become_one(spark):
+    _, lists = join_and_lists(spark, [f"{prose(0, 500)} ending{n}" for n in range(20)])
+    assert lists.count() == 20
+
+
+def test_a_family_without_a_centre_is_searched_in_waves_and_loses_no_link(spark, monkeypatch):
+    searches, candidates = [], SetJoin.candidates
+
+    def recording(join: SetJoin, lists, width=None):
+        searches.append((width, lists.groupBy().sum("outsiders").first()[0]))
+        return candidates(join, lists, width)
+
+    monkeypatch.setattr(SetJoin, "candidates", recording)
+    monkeypatch.setattr(set_join, "TILE_SETS", 32)
+    texts = forms(900, 19)
+    assert sorted(similar_groups(numbered(spark, texts), 4, 0.82).collect()) == all_groups(texts, 4, 82)
+    (first_width, pairs_at_first), (last_width, pairs_at_last) = searches[0], searches[-1]
+    assert (first_width, last_width) == (1, None) and pairs_at_last < pairs_at_first / 10
