@@ -138,20 +138,20 @@ class SetJoin:
         Texts made from one template share every list. So each shingle flips one bit of its set's ``parity``, and two
         sets differ in at least as many shingles as their parities do in bits (Sandes et al., "Bitmap filter", 2020).
         """
-        ticket, words = F.xxhash64("shingle"), range(PARITY_WORDS)
+        ticket, words = F.xxhash64("shingle"), [f"parity_{n}" for n in range(PARITY_WORDS)]
+        place = F.pmod(ticket, F.lit(PARITY_WORDS))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(ticket, 58).cast("int"))
-        flipped = (F.bit_xor(F.when(F.pmod(ticket, F.lit(PARITY_WORDS)) == word, bit).otherwise(0)) for word in words)
         parities = (
             self.sets.join(lists.select("node").distinct(), "node", "left_semi")
             .selectExpr("node", "size - size(shingles) AS n_own", "explode(shingles) AS shingle")
             .groupBy("node", "n_own")
-            .agg(F.array(*flipped).alias("parity"))
+            .agg(*(F.bit_xor(F.when(place == n, bit).otherwise(0)).alias(word) for n, word in enumerate(words)))
         )
         part, whole = self.threshold.as_integer_ratio()
-        differing = " + ".join(["n_own + other.n_own", *(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in words)])
-        may_link = F.expr(f"({differing}) * {whole + part} <= (size + other.size) * {whole - part}")
+        differing = " + ".join(["n_own + other_n_own", *(f"bit_count({word} ^ other_{word})" for word in words)])
+        may_link = F.expr(f"({differing}) * {whole + part} <= (size + other_size) * {whole - part}")
         lists = materialize(balanced_join(lists, parities, ["node"]))
-        return tiled_pairs(lists, [*_MEMBER, "n_own", "parity"], _in_reach("other") & may_link, width)
+        return tiled_pairs(lists, [*_MEMBER, "n_own", *words], _in_reach("other_") & may_link, width)
 
     def links(self, boundary: int) -> DataFrame:
         """All similar pairs, each once."""
@@ -234,8 +234,9 @@ def _open_lists(entries: DataFrame) -> DataFrame:
     return materialize(lists.groupBy(*summary, "outsiders", "node", "size", "group").agg(F.max("reach").alias("reach")))
 
 
-def _in_reach(other: str) -> Column:
-    return F.expr(f"group != {other}.group AND size <= {other}.reach AND {other}.size <= reach")
+def _in_reach(prefix: str) -> Column:
+    """Whether an entry may link to the one whose fields have that prefix."""
+    return F.expr(f"group != {prefix}group AND size <= {prefix}reach AND {prefix}size <= reach")
 
 
 def _star_pairs(lists: DataFrame, seed: int) -> DataFrame:
@@ -248,7 +249,7 @@ def _star_pairs(lists: DataFrame, seed: int) -> DataFrame:
     )
     return (
         balanced_join(lists, centres, ["signature"])
-        .where(_in_reach("centre"))
+        .where(_in_reach("centre."))
         .groupBy(F.col("node").alias("a"))
         .agg(F.mode("centre.node", deterministic=True).alias("b"))
     )

@@ -15,17 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import offsets_of
+from fleetlens.llm.corpus import shuffle_partitions
 from fleetlens.operators.joins import balanced_join
 
 _OVERLAP = ["a", "b", "in_both", "in_either"]
 _SETS_PER_BATCH = 256
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Tiles are much work for their bytes. A stated number of tasks keeps Spark from merging them into a few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def tiled_pairs(lists: DataFrame, fields: list[str], may_link: Column, width: int | None = None) -> DataFrame:
     """Each pair ``a`` and ``b`` of a member and an outsider that ``may_link``, once, with a ``tile`` where they met.
 
-    The condition sees the member's columns, and the outsider's ``fields`` in the struct ``other``. With a ``width``,
-    a member meets only so many parts of the outsiders.
+    The condition sees the member's columns, and the outsider's ``fields`` with the prefix ``other_``. With a
+    ``width``, a member meets only so many parts of the outsiders.
     """
 
     def dealt(rows: DataFrame, side: str) -> DataFrame:
@@ -37,12 +43,14 @@ def tiled_pairs(lists: DataFrame, fields: list[str], may_link: Column, width: in
     members = dealt(lists, "members").withColumn("outsiders_tile", F.expr("(members_tile + shift) % outsiders_tiles"))
     met_by = F.expr("sequence(pmod(outsiders_tile - shift, outsiders_tiles), members_tiles - 1, outsiders_tiles)")
     outsiders = dealt(lists.where("group != main"), "outsiders").withColumn("members_tile", F.explode(met_by))
+    outsiders = outsiders.select(*keys, *(F.col(name).alias(f"other_{name}") for name in fields))
     # Tiles are ordered by their lists, so the pairs of a set gather in the first few of its lists.
     tile = F.expr("signature ^ (members_tile * outsiders_tiles + outsiders_tile)")
     return (
-        balanced_join(members, outsiders.select(*keys, F.struct(*fields).alias("other")), keys)
-        .where(F.expr("group = main OR node < other.node") & may_link)
-        .groupBy(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+        _spread(members, *keys)
+        .join(_spread(outsiders, *keys).hint("merge"), keys)
+        .where(F.expr("group = main OR node < other_node") & may_link)
+        .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .agg(F.min(tile).alias("tile"))
     )
 
@@ -88,5 +96,5 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """For the ``tiled_pairs`` ``a`` and ``b``, how many shingles are ``in_both`` and ``in_either``."""
-    tiles = sets_by_tile(pairs, sets).repartition("tile").sortWithinPartitions("tile", "node")
+    tiles = _spread(sets_by_tile(pairs, sets), "tile").sortWithinPartitions("tile", "node")
     return tiles.mapInArrow(_overlaps, ", ".join(f"{name} BIGINT" for name in _OVERLAP))

@@ -11,6 +11,7 @@ from fleetlens.llm.set_tiles import sets_by_tile
 from fleetlens.llm.shingle_sets import ordered_sets
 from fleetlens.sources.scratch import materialize
 from tests.llm.corpora import documents, forms, in_order, numbered, prose
+from tests.support.plans import plan_of
 
 
 def shingles(text: str | None, size: int) -> set:
@@ -131,9 +132,11 @@ def test_long_forms_travel_once_per_tile_and_tiles_stay_small(spark, monkeypatch
     assert max(tile["sum(size)"] for tile in tiles) < 3 * 100_000
 
 
-def test_the_lists_of_a_shared_passage_become_one(spark):
-    _, lists = join_and_lists(spark, [f"{prose(0, 500)} ending{n}" for n in range(20)])
+def test_the_lists_of_a_shared_passage_become_one_whose_tiles_are_never_broadcast(spark):
+    join, lists = join_and_lists(spark, [f"{prose(0, 500)} ending{n}" for n in range(20)])
+    plan = plan_of(join.candidates(lists))
     assert lists.count() == 20
+    assert "REPARTITION_BY_NUM" in plan and "Broadcast" not in plan
 
 
 def test_a_family_without_a_centre_is_searched_in_waves_and_loses_no_link(spark, monkeypatch):
