@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import evaluated_once
 from fleetlens.llm.batches import list_array, offsets_of, slices
 from fleetlens.llm.corpus import ids_and_texts, text_key, whole_text, wrapped
+from fleetlens.llm.disclosure import revealing_terms
 from fleetlens.llm.spans import Detector, detect, span_of
 from fleetlens.llm.words import Words, folded, terms_of
-from fleetlens.operators.joins import balanced_join, lookup_join
+from fleetlens.operators.joins import balanced_join
 from fleetlens.sources.scratch import materialize
 
 REMOVED = "[REMOVED]"
 STEM_LENGTH = 3
 # The leading digits that name the issuer of a card, or the country and area of a phone.
 CIRCLE_DIGITS = {"card": 6, "phone": 4}
+# A text with more classes of entities than this is a hub of ``disclosure``, whose terms are put in classes too.
+HUB_CLASSES = 32
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, replacement STRING>>"
@@ -163,11 +166,12 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Dat
     texts = holders.select("text_key", whole_text("row.text").alias("text")).distinct()
     texts = materialize(texts.join(entity_classes(holders, n_docs, policy), "text_key"))
     schema = f"{texts.drop('text').schema.toDDL()}, terms ARRAY<STRING>"
-    meetings = (
-        texts.mapInArrow(partial(_list_terms, policy=policy), schema)
-        .select("text_key", "copies", "terms", F.inline("classes"))
-        .select("text_key", "copies", "class", "entity_docs", F.explode("terms").alias("term"))
+    is_hub = F.size("classes") > HUB_CLASSES
+    ordinary, hubs = (
+        texts.where(kind).mapInArrow(partial(_list_terms, policy=policy), schema) for kind in (~is_hub, is_hub)
     )
+    if texts.where(is_hub).isEmpty():
+        hubs = None
     term_counts = (
         ids_and_texts(docs)
         .select("text")
@@ -178,15 +182,8 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Dat
     )
     prior = F.col("entity_docs") / n_docs
     given_term = (F.col("shared_docs") + policy.smoothing * prior) / (F.col("term_docs") + policy.smoothing)
-    revealing = (
-        meetings.groupBy("class", "term", "entity_docs")
-        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-        .transform(balanced_join, term_counts, ["term"])
-        .where(F.log(given_term / prior) >= -policy.max_disclosure * F.log(prior))
-        .select("class", "term")
-    )
-    found = lookup_join(meetings, revealing, ["class", "term"], "left_semi", "text_key")
+    discloses = F.log(given_term / prior) >= -policy.max_disclosure * F.log(prior)
+    found = revealing_terms(ordinary, hubs, term_counts, discloses, policy.min_texts)
     return found.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
 
 
