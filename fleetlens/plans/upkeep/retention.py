@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import messages as msg
-from fleetlens.operators.joins import lookup_join
+from fleetlens.operators.joins import lookup_join, split_by_key
 from fleetlens.operators.sensors import PAIR
 from fleetlens.sources.archive import ArchivedStore
 from fleetlens.sources.schemas import schema_of
-from fleetlens.sources.scratch import output_folder
+from fleetlens.sources.scratch import materialize, output_folder
 from fleetlens.sources.tables import read_input
 
 EXPIRED = "expired"
@@ -20,10 +20,11 @@ def with_retention_reason(payloads: DataFrame, period: timedelta) -> DataFrame:
     """Add why each message stays: it is ``recent``, or the ``first`` or ``last`` of its pair. The rest has ``expired``.
 
     Age counts from the latest arrival, not from the clock, so a rerun decides the same. Pairs are reduced before
-    their shuffle and joined back by ``seq``, so a busy pair is no hot key.
+    their shuffle and joined back by ``seq``, so a busy pair is no hot key. Only the messages that may be a first or
+    last one enter that join; the rest is never shuffled.
     """
     place = F.struct("time_stamp", "seq")
-    ends = (
+    ends = materialize(
         msg.dated(msg.from_payloads(payloads))
         .groupBy(*PAIR)
         .agg(F.min(place)["seq"].alias("first"), F.max(place)["seq"].alias("last"))
@@ -32,7 +33,9 @@ def with_retention_reason(payloads: DataFrame, period: timedelta) -> DataFrame:
     )
     is_recent = F.col("received_at") >= payloads.agg(F.max("received_at") - F.lit(period)).scalar()
     reason = F.when(is_recent, "recent").otherwise(F.coalesce("reason", F.lit(EXPIRED)))
-    return lookup_join(payloads, ends, ["seq"], "left", "seq").withColumn("reason", reason)
+    candidates, others = split_by_key(payloads, ends, "seq")
+    looked_up = lookup_join(candidates, ends, ["seq"], "left", "seq")
+    return looked_up.unionByName(others, allowMissingColumns=True).withColumn("reason", reason)
 
 
 def payload_retention(

@@ -5,6 +5,8 @@ often it is asked. Then the store is replaced, in one step, by what stays. A sto
 tables and none in neither, and the next move finishes the job even if it is asked to move nothing.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,9 @@ from fleetlens.sources.ledger import message_ledger
 from fleetlens.sources.tables import empty_table
 from fleetlens.sources.versions import Versions
 
+# About the most messages that one task sorts on their way into the archive, so that it does not spill.
+MESSAGES_PER_TASK = 1_000_000
+
 
 class ArchivedStore:
     """The tables ``payload_store`` and ``payload_archive`` of a folder."""
@@ -38,15 +43,21 @@ class ArchivedStore:
         is_first = not self._store.live()
         new = payloads if is_first else msg.not_yet_in(payloads, self.stored().union(self.archived()))
         if is_first or not new.isEmpty():
-            distinct = msg.without_copies(new, *new.drop("seq").columns).select(self._schema.names)
+            distinct = msg.once_each(new).select(self._schema.names)
             self._store.write(distinct.write.format("parquet"), since=0 if is_first else None)
 
     def move(self, leaving: DataFrame, staying: DataFrame) -> None:
         """Archive one part of ``stored`` and keep the other. If nothing leaves, the store is not rewritten."""
         # Archived rows name the version that they left, so what a stopped move took is found without the older ones.
         version = str(self._store.require_live()[0].number)
-        self._archive.add(leaving, load_id=version)
-        moved = self._archive.read().where(F.col("load_id") == version).select("seq")
+        was_stopped = not self._moved_from(version).isEmpty()
+        tasks = max(math.ceil(self.stored().count() / MESSAGES_PER_TASK), self._spark.sparkContext.defaultParallelism)
+        self._archive.add(leaving, load_id=version, has_copies=False, tasks=tasks)
+        moved = self._moved_from(version)
         if not moved.isEmpty():
-            remaining = staying.join(moved, "seq", "left_anti").select(self._schema.names)
-            self._store.write(remaining.write.format("parquet"))
+            # Only a stopped move can have archived messages that this one is asked to keep.
+            remaining = staying.join(moved, "seq", "left_anti") if was_stopped else staying
+            self._store.write(remaining.select(self._schema.names).write.format("parquet"))
+
+    def _moved_from(self, version: str) -> DataFrame:
+        return self._archive.read().where(F.col("load_id") == version).select("seq")

@@ -86,19 +86,33 @@ class Ledger:
         self.add(records, load_id)
         return self._near(records).where(F.col("load_id") == load_id).select(*self._columns)
 
-    def add(self, records: DataFrame, load_id: str | None = None, *, by_key_alone: bool = False) -> str:
+    def add(
+        self,
+        records: DataFrame,
+        load_id: str | None = None,
+        *,
+        by_key_alone: bool = False,
+        has_copies: bool = True,
+        tasks: int | None = None,
+    ) -> str:
         """Insert the new records, counting copies once, and return the id of the load.
 
         ``by_key_alone`` is for records from another source, which may file a stored record under another partition.
+        ``has_copies=False`` is for records from a table that holds each once, and spares the search for copies.
+        ``tasks`` is for a large load: it is cut into so many even ranges, each sorted and written by one task.
         """
         load_id = load_id or uuid.uuid4().hex
         identity = [self._key] if by_key_alone else [self._key, *self._digest, self._partition]
-        new = self._partitioned(records).dropDuplicates(identity)
+        new = self._partitioned(records)
+        if has_copies:
+            new = new.dropDuplicates(identity)
         if files.exists(self._spark, self.path):
             # Not an anti-join, which Catalyst could move in front of the removal of copies.
             stored = self._near(records, in_any_partition=by_key_alone).select(*identity, "load_id")
             new = new.join(stored, identity, "left").where(F.col("load_id").isNull())
         new = new.withColumn("load_id", F.lit(load_id)).select(self._empty.columns)
+        if tasks:
+            new = new.repartitionByRange(tasks, self._partition, self._key)
         files.append_parquet(new.sortWithinPartitions(self._partition, self._key), self.path, self._partition)
         return load_id
 

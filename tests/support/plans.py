@@ -2,6 +2,8 @@
 
 import contextlib
 import io
+import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +13,10 @@ from fleetlens.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTIN
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0", SLICE_ROWS_SETTING: "8"}
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan; after an action on this very frame, the one that adaptive execution settled on."""
     with contextlib.redirect_stdout(io.StringIO()) as output:
-        frame.explain()
+        frame.explain(mode)
     return output.getvalue()
 
 
@@ -30,3 +32,26 @@ def record_written_plans(spark, monkeypatch) -> list[str]:
 
     monkeypatch.setattr(frame_type, "write", property(write))
     return plans
+
+
+class Exchange(NamedTuple):
+    kind: str
+    size: float
+    rows: float
+
+
+def record_exchanges(spark, monkeypatch) -> list[Exchange]:
+    """A list that receives each ``Shuffle`` and ``Broadcast`` of everything written from now on, with its bytes."""
+    exchanges, units = [], ["B", "KiB", "MiB", "GiB"]
+    stage = r"(Shuffle|Broadcast)QueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w+), rowCount=([^),]+)"
+    frame_type = type(spark.range(0))
+    open_writer = frame_type.write.fget
+
+    def write(frame: DataFrame):
+        frame.collect()
+        for kind, size, unit, rows in re.findall(stage, plan_of(frame, "formatted")):
+            exchanges.append(Exchange(kind, float(size) * 1024 ** units.index(unit), float(rows)))
+        return open_writer(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return exchanges
