@@ -42,7 +42,9 @@ def _refine(texts: DataFrame, growth: list[tuple[int, int]]) -> DataFrame:
     second_end = border(F.col("second") + 1) + F.col("first_growth") + F.col("second_growth")
     kept = (part(F.lit(0), first_start), part(first_end, second_start), part(second_end, F.length("rest")))
     return (
-        texts.select("text", "bucket", "rest", _each_of(growth, "first_growth", "second_growth"))
+        # Few bytes of text make much work here, so they are dealt out to all cores whatever their size.
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text", "bucket")
+        .select("text", "bucket", "rest", _each_of(growth, "first_growth", "second_growth"))
         .select("*", _each_of(_LEFT_OUT, "first", "second"))
         .where((length >= 0) & (first_start <= first_end) & (second_start <= second_end))
         .select(
@@ -53,6 +55,15 @@ def _refine(texts: DataFrame, growth: list[tuple[int, int]]) -> DataFrame:
     )
 
 
+def _join_buckets(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``bucket`` by a shuffle, never through the driver.
+
+    A text is filed under up to 364 buckets. The planner sizes these rows like the texts they came from, or by their
+    well-compressed files, and would broadcast hundreds of times what it means to.
+    """
+    return balanced_join(left, right.hint("merge"), ["bucket"], how)
+
+
 def close_spellings(probes: DataFrame, entries: DataFrame, bucket_size: int = 256) -> DataFrame:
     """Every ``probe``, ``entry`` and their ``distance``, where that is at most two. Pairs may be repeated.
 
@@ -65,15 +76,15 @@ def close_spellings(probes: DataFrame, entries: DataFrame, bucket_size: int = 25
     candidates, unsettled = [], True
     while unsettled:
         probes = _refine(probes, _GROWTH)
-        probed = balanced_join(_refine(entries, [(0, 0)]), probes.select("bucket").distinct(), ["bucket"], "left_semi")
+        probed = _join_buckets(_refine(entries, [(0, 0)]), probes.select("bucket").distinct(), "left_semi")
         entries = materialize(probed.distinct())
         buckets = entries.groupBy("bucket").agg(is_crowded.alias("crowded"))
-        filed = balanced_join(probes, buckets, ["bucket"]).distinct()
+        filed = _join_buckets(probes, buckets).distinct()
         probes, unsettled = materialize_and_count(filed, F.col("crowded"))
         settled = probes.where(~F.col("crowded")).select("bucket", F.col("text").alias("probe"))
-        candidates.append(balanced_join(settled, entries.select("bucket", F.col("text").alias("entry")), ["bucket"]))
+        candidates.append(_join_buckets(settled, entries.select("bucket", F.col("text").alias("entry"))))
         probes = probes.where("crowded")
-        entries = balanced_join(entries, buckets.where("crowded"), ["bucket"], "left_semi")
+        entries = _join_buckets(entries, buckets.where("crowded"), "left_semi")
     return (
         reduce(DataFrame.union, candidates)
         .select("probe", "entry", F.levenshtein("probe", "entry", MAX_EDITS).alias("distance"))

@@ -1,15 +1,19 @@
 """How much the jobs shuffle, sort and broadcast. All names and messages are made up for the tests."""
 
+from hashlib import sha1
+
 import pytest
 
 from fleetlens.operators import joins
 from fleetlens.operators.messages import once_each
+from fleetlens.plans.upkeep.key_repair import payload_key_repair
 from fleetlens.plans.upkeep.retention import payload_retention
 from tests.support.compare import assert_same_rows
-from tests.support.fleets import at, frame, payload, write_tables
+from tests.support.fleets import at, detail, frame, payload, sensor, write_tables
 from tests.support.plans import record_exchanges
 
 N_MESSAGES, IMAGE = 1000, "x" * 2000
+NAMES = [sha1(bytes([n])).hexdigest()[:24] for n in range(20)]
 
 
 @pytest.fixture
@@ -18,6 +22,16 @@ def wide_messages(tmp_path) -> str:
     return write_tables(tmp_path, payloads=messages + messages[::100])
 
 
+@pytest.fixture
+def misspelt_names(tmp_path) -> str:
+    return write_tables(
+        tmp_path,
+        sensors=[sensor(name) for name in NAMES],
+        sensor_details=[detail(name, "A") for name in NAMES],
+        payloads=[payload(n, name.upper(), "A", at(n)) for n, name in enumerate(NAMES)],
+    )
+
+
 @pytest.mark.parametrize("words", [1, joins.MAX_FILTER_WORDS])
 def test_each_message_is_kept_once_however_full_the_filter_is(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
@@ -30,3 +44,10 @@ def test_retention_shuffles_only_the_messages_that_leave(spark, as_if_huge, monk
     places = payload_retention(spark, wide_messages).groupBy("place").count()
     assert_same_rows(places, [("store", 302), ("archive", 698)])
     assert 0 < sum(size for kind, size, _ in exchanges if kind == "Shuffle") < N_MESSAGES * len(IMAGE)
+
+
+def test_key_repair_broadcasts_no_spelling_variants(spark, monkeypatch, misspelt_names):
+    exchanges = record_exchanges(spark, monkeypatch)
+    repaired = payload_key_repair(spark, misspelt_names).select("outcome", "sensor")
+    assert_same_rows(repaired, [("respelt", name) for name in NAMES])
+    assert max(rows for kind, _, rows in exchanges if kind == "Broadcast") <= len(NAMES)
