@@ -6,6 +6,7 @@ import pytest
 
 from fleetlens.operators import joins
 from fleetlens.operators.messages import once_each
+from fleetlens.plans.audits.assignments import sensor_name_matches
 from fleetlens.plans.upkeep.key_repair import payload_key_repair
 from fleetlens.plans.upkeep.retention import payload_retention
 from tests.support.compare import assert_same_rows
@@ -51,3 +52,9 @@ def test_key_repair_broadcasts_no_spelling_variants(spark, monkeypatch, misspelt
     repaired = payload_key_repair(spark, misspelt_names).select("outcome", "sensor")
     assert_same_rows(repaired, [("respelt", name) for name in NAMES])
     assert max(rows for kind, _, rows in exchanges if kind == "Broadcast") <= len(NAMES)
+
+
+def test_name_matching_broadcasts_no_spelling_variants(spark, monkeypatch, misspelt_names):
+    exchanges = record_exchanges(spark, monkeypatch)
+    assert_same_rows(sensor_name_matches(spark, misspelt_names), [(name.upper(), 1, name, 0) for name in NAMES])
+    assert max(rows for kind, _, rows in exchanges if kind == "Broadcast") <= len(NAMES)
