@@ -35,10 +35,11 @@ class SegmentStore:
         """Replace the store by the payloads' ``n_messages`` distinct messages, at most ``capacity`` to a segment.
 
         The sort has as many ranges as the fewest possible segments, and a range leaves at most one segment unfilled,
-        so there are under twice that many. Ranges are drawn over the whole order, so a busy pair spans many tasks.
+        so there are under twice that many. Ranges are drawn over the whole order, so a busy pair spans many tasks,
+        and a task sorts about ``capacity`` messages however large the store is.
         """
         order = [F.asc_nulls_last(name) for name in STORE_ORDER]
-        distinct = msg.without_copies(payloads, *payloads.drop("seq").columns)
+        distinct = msg.once_each(payloads)
         ranges = distinct.repartitionByRange(math.ceil(n_messages / capacity) or 1, *order).sortWithinPartitions(*order)
         with self._versions.bundle() as folder:
             ranges.write.option("maxRecordsPerFile", capacity).parquet(f"{folder}/segments")
@@ -48,19 +49,16 @@ class SegmentStore:
 
     def _write_index(self, folder: str) -> None:
         """Describe the files as they were written, reading only their keys."""
+        stored, file = self._spark.read.parquet(f"{folder}/segments"), F.col("_metadata.file_name").alias("file")
         stretches = materialize(
-            self._spark.read.parquet(f"{folder}/segments")
-            .groupBy(F.col("_metadata.file_name").alias("file"), *_PAIR)
-            .agg(
-                F.count("*").alias("messages"),
-                F.count("time_stamp").alias("dated"),
-                F.min(_place_in_order()).alias("first"),
-            )
+            stored.groupBy(file, *_PAIR).agg(F.count("*").alias("messages"), F.count("time_stamp").alias("dated"))
         )
+        # A file is in order, so its first row is its least. As an aggregate, that would sort all messages once more.
+        firsts = stored.where(F.col("_metadata.row_index") == 0).select(file, _place_in_order().alias("first"))
+        sizes = stretches.groupBy("file").agg(F.lit(0).alias("store"), F.sum("messages").alias("messages"))
         numbers = {"segment": count_before(), "first_position": count_before(F.col("messages"))}
         (
-            stretches.groupBy("file")
-            .agg(F.lit(0).alias("store"), F.sum("messages").alias("messages"), F.min("first").alias("first"))
+            materialize(sizes.join(firsts, "file"))
             .transform(over_groups, ["store"], ["first"], **numbers)
             .select("file", F.col("segment").cast("int"), "first_position", "messages")
             .write.parquet(f"{folder}/catalog")

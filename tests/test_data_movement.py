@@ -1,5 +1,6 @@
 """How much the jobs shuffle, sort and broadcast. All names and messages are made up for the tests."""
 
+import re
 from hashlib import sha1
 
 import pytest
@@ -7,11 +8,12 @@ import pytest
 from fleetlens.operators import joins
 from fleetlens.operators.messages import once_each
 from fleetlens.plans.audits.assignments import sensor_name_matches
+from fleetlens.plans.upkeep.compaction import payload_store_compaction
 from fleetlens.plans.upkeep.key_repair import payload_key_repair
 from fleetlens.plans.upkeep.retention import payload_retention
 from tests.support.compare import assert_same_rows
 from tests.support.fleets import at, detail, frame, payload, sensor, write_tables
-from tests.support.plans import record_exchanges
+from tests.support.plans import record_exchanges, record_written_plans
 
 N_MESSAGES, IMAGE = 1000, "x" * 2000
 NAMES = [sha1(bytes([n])).hexdigest()[:24] for n in range(20)]
@@ -58,3 +60,11 @@ def test_name_matching_broadcasts_no_spelling_variants(spark, monkeypatch, missp
     exchanges = record_exchanges(spark, monkeypatch)
     assert_same_rows(sensor_name_matches(spark, misspelt_names), [(name.upper(), 1, name, 0) for name in NAMES])
     assert max(rows for kind, _, rows in exchanges if kind == "Broadcast") <= len(NAMES)
+
+
+def test_compaction_sorts_messages_only_within_their_ranges(spark, monkeypatch, wide_messages):
+    plans = record_written_plans(spark, monkeypatch)
+    stored = payload_store_compaction(spark, wide_messages).select("seq", "position")
+    assert_same_rows(stored, [(n, n) for n in range(N_MESSAGES)])
+    steps = " ".join(re.findall(r"\b(Sort|Exchange|BroadcastHashJoin|FileScan|AdaptiveSparkPlan)\b", "\n".join(plans)))
+    assert "Sort Exchange" in steps and "Sort FileScan" not in steps
