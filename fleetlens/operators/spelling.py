@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import balanced_join
+from fleetlens.operators.joins import shuffled_join
 from fleetlens.sources.scratch import materialize, materialize_and_count
 
 MAX_EDITS = 2
@@ -61,7 +61,7 @@ def _join_buckets(left: DataFrame, right: DataFrame, how: str = "inner") -> Data
     A text is filed under up to 364 buckets. The planner sizes these rows like the texts they came from, or by their
     well-compressed files, and would broadcast hundreds of times what it means to.
     """
-    return balanced_join(left, right.hint("merge"), ["bucket"], how)
+    return shuffled_join(left, right, ["bucket"], how)
 
 
 def close_spellings(probes: DataFrame, entries: DataFrame, bucket_size: int = 256) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.names import folded_name
 from fleetlens.operators import messages as msg
-from fleetlens.operators.joins import balanced_join, lookup_join
+from fleetlens.operators.joins import balanced_join, lookup_join, shuffled_join
 from fleetlens.operators.sensors import PAIR, names
 from fleetlens.operators.spelling import close_spellings
+from fleetlens.plans.audits.registry import tally
 from fleetlens.plans.fleet import Fleet
 from fleetlens.sources.scratch import materialize
 
@@ -43,9 +44,15 @@ def unlisted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_names(messages: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Each unregistered name in the messages with the closest registered one, if that is at most two edits away."""
+    """Each unregistered name in the messages with the closest registered one, if that is at most two edits away.
+
+    The registry grows with the fleet and is never broadcast. The messages are read twice instead: a count by name
+    shows which names the registry lacks, and only those are then looked up.
+    """
     folded = folded_name(F.col("human_name"))
-    strays = lookup_join(messages.dropna(subset="human_name"), names(sensors), ["human_name"], "left_anti", "seq")
+    named = messages.dropna(subset="human_name")
+    unregistered = tally(["human_name"], sent=named, records=sensors).where(F.col("records") == 0)
+    strays = lookup_join(named, unregistered.select("human_name"), ["human_name"], "left_semi", "seq")
     unknown = materialize(
         strays.groupBy("human_name").agg(F.count_distinct("seq").alias("messages")).withColumn("probe", folded)
     )
@@ -54,11 +61,11 @@ def suggest_names(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     )
     closest = (
         close_spellings(unknown.select("probe").distinct(), registered.select("entry"))
-        .transform(balanced_join, registered, ["entry"])
+        .transform(shuffled_join, registered, ["entry"])
         .groupBy("probe")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
-    matched = balanced_join(unknown, closest, ["probe"], "left")
+    matched = shuffled_join(unknown, closest, ["probe"], "left")
     return matched.select("human_name", "messages", "best.suggestion", "best.distance")
 
 

@@ -11,6 +11,7 @@ from fleetlens.plans.audits.assignments import sensor_name_matches
 from fleetlens.plans.upkeep.compaction import payload_store_compaction
 from fleetlens.plans.upkeep.key_repair import payload_key_repair
 from fleetlens.plans.upkeep.retention import payload_retention
+from fleetlens.sources.scratch import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.fleets import at, detail, frame, payload, sensor, write_tables
 from tests.support.plans import record_exchanges, record_written_plans
@@ -35,6 +36,13 @@ def misspelt_names(tmp_path) -> str:
     )
 
 
+@pytest.fixture
+def two_unregistered_names(tmp_path) -> str:
+    sent = [*NAMES * (N_MESSAGES // len(NAMES)), NAMES[0][1:], NAMES[0][1:], "stranger", None]
+    messages = [payload(n, name, "A", at(n / 10)) for n, name in enumerate(sent)]
+    return write_tables(tmp_path, sensors=[sensor(name) for name in (*NAMES, *NAMES, None)], payloads=messages * 2)
+
+
 @pytest.mark.parametrize("words", [1, joins.MAX_FILTER_WORDS])
 def test_each_message_is_kept_once_however_full_the_filter_is(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
@@ -62,6 +70,22 @@ def test_name_matching_broadcasts_no_spelling_variants(spark, monkeypatch, missp
     assert max(rows for kind, _, rows in exchanges if kind == "Broadcast") <= len(NAMES)
 
 
+def test_name_matching_broadcasts_only_the_unregistered_names(spark, monkeypatch, two_unregistered_names):
+    exchanges = record_exchanges(spark, monkeypatch)
+    matches = materialize(sensor_name_matches(spark, two_unregistered_names))
+    assert_same_rows(matches, [(NAMES[0][1:], 2, NAMES[0], 1), ("stranger", 1, None, None)])
+    assert [rows for kind, _, rows in exchanges if kind == "Broadcast"] == [2]
+    assert max(rows for kind, _, rows in exchanges if kind == "Shuffle") < N_MESSAGES
+
+
+def test_a_large_registry_makes_name_matching_shuffle_no_more(spark, configure, monkeypatch, two_unregistered_names):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", joins.BROADCAST_BYTES_SETTING: "500"})
+    exchanges = record_exchanges(spark, monkeypatch)
+    matches = materialize(sensor_name_matches(spark, two_unregistered_names))
+    assert_same_rows(matches, [(NAMES[0][1:], 2, NAMES[0], 1), ("stranger", 1, None, None)])
+    assert max(rows for kind, _, rows in exchanges if kind == "Shuffle") < N_MESSAGES
+
+
 def test_compaction_sorts_messages_only_within_their_ranges(spark, monkeypatch, wide_messages):
     plans = record_written_plans(spark, monkeypatch)
     stored = payload_store_compaction(spark, wide_messages).select("seq", "position")
