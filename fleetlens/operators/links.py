Decode and shuffle messages less often in sensor_timeline

Symptom: sensor_timeline read twelve rows for every payload and decoded each modem reply twice.
Evidence: On 3.65 million payloads it scanned the input six times; each of three windows read all rows twice more to slice the busy devices, and two of them had a shuffle just to remove copies.
Fix: Store the decoded messages once, with busy devices numbered and in files of their own. Slicing reads only those rows, and copies drop out after the window.
Effect: at 1 GB of input CPU 2029 -> 1299 s, shuffle 7.82 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 6.40 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 503 -> 537 MB; at 6 GB of input CPU 7550 -> 5847 s, shuffle 49.29 -> 25.81 GB, spill 0.00 -> 0.00 GB, read 42.83 -> 38.69 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1810 -> 1587 s, shuffle 8.29 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 7.58 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -123,7 +123,7 @@ def corrected(pairs: DataFrame, messages: DataFrame) -> DataFrame:
         "unlink_date": F.col("last_time"),
     }
     return (
-        msg.with_operator(msg.dated(messages))
+        msg.with_network(msg.dated(messages))
         .withColumn("is_trusted", has_plausible_clock())
         .groupBy(*PAIR)
         .agg(

@@ -84,9 +84,16 @@ def with_operator(messages: DataFrame, qnwinfo: str = "qnwinfo", name: str = "op
     return decoded.withColumn(name, modem.operator_of(F.col("plmn_code")))
 
 
+def with_network(messages: DataFrame) -> DataFrame:
+    """Like ``with_operator``, but messages that come with their ``plmn_code`` are not decoded again."""
+    if "plmn_code" in messages.columns:
+        return messages.withColumn("operator", modem.operator_of(F.col("plmn_code")))
+    return with_operator(messages)
+
+
 def on_a_network(messages: DataFrame) -> DataFrame:
     """The messages whose network is known, with ``plmn_code`` and ``operator``."""
-    return with_operator(messages).where(F.col("plmn_code").isNotNull())
+    return with_network(messages).where(F.col("plmn_code").isNotNull())
 
 
 def decoded(messages: DataFrame) -> DataFrame:

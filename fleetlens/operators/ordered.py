@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import evaluated_once
-from fleetlens.operators.joins import SAMPLES_PER_SLICE, balanced_join, slice_rows
+from fleetlens.operators.joins import SAMPLES_PER_SLICE, balanced_join, hot_keys, slice_rows
 from fleetlens.sources.scratch import materialize
 
 # Bounds what is collected and broadcast. Beyond it, slices grow longer instead of more numerous.
@@ -73,6 +73,14 @@ def count_in_group(condition: Column | bool = True) -> Measure:
     )
 
 
+def busy_row_number(rows: DataFrame, key: str) -> Column:
+    """A number of its own for each row whose key has more than a slice of rows; otherwise null. Store it before use.
+
+    As the last column of an order it tells copies apart, so that a flood of them is cut like any other large group.
+    """
+    return F.when(F.xxhash64(key).isin(hot_keys([rows], key)), F.monotonically_increasing_id())
+
+
 def over_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -80,6 +88,7 @@ def over_groups(
     *,
     drop_copies: bool = False,
     cuts_from: DataFrame | None = None,
+    busy: str | None = None,
     rows_per_slice: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
@@ -87,17 +96,20 @@ def over_groups(
 
     The order must tell the rows of a group apart, except for identical rows if ``drop_copies`` is set. The rows are
     read up to three times. If they are costly, pass a cheap table with about the same keys and order as
-    ``cuts_from``, and they are computed only once.
+    ``cuts_from``, and they are computed only once. If they are stored with a ``busy_row_number``, name it as
+    ``busy``, and only the rows that have one are read more than once.
     """
     rows_per_slice = rows_per_slice or slice_rows(rows.sparkSession)
-    cuts = _draw_cuts(rows if cuts_from is None else cuts_from, keys, order, rows_per_slice)
+    may_be_large = F.col(busy).isNotNull() if busy else F.lit(True)
+    cuts = _draw_cuts(rows.where(may_be_large) if cuts_from is None else cuts_from, keys, order, rows_per_slice)
     if cuts_from is not None and cuts.most_per_group:
         rows = materialize(rows)
     distinct_rows = rows.distinct() if drop_copies else rows
     if cuts.most_per_group:
         slice_keys = [*keys, "_slice"]
         summarised = distinct_rows if any(measure.counts_rows for measure in measures.values()) else rows
-        carried = _carried(cuts.number(summarised.where(cuts.may_apply()), "inner"), keys, order, measures)
+        large = summarised.where(may_be_large & cuts.may_apply())
+        carried = _carried(cuts.number(large, "inner"), keys, order, measures)
         own = _within(cuts.number(distinct_rows, "left"), slice_keys, order, measures)
         result = balanced_join(own, F.broadcast(carried), slice_keys, "left")
     else:
@@ -107,10 +119,12 @@ def over_groups(
     return result.select(*rows.columns, *combined)
 
 
-def with_median_flag(rows: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str]) -> DataFrame:
+def with_median_flag(
+    rows: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str], busy: str | None = None
+) -> DataFrame:
     """Add ``is_median``: true for the one row per group that holds its middle non-null value, the lower of two."""
-    known = F.col(value).isNotNull()
-    ranked = over_groups(rows, keys, [value, *tie_breakers], _below=count_before(known), _all=count_in_group(known))
+    known, order = F.col(value).isNotNull(), [value, *tie_breakers]
+    ranked = over_groups(rows, keys, order, busy=busy, _below=count_before(known), _all=count_in_group(known))
     is_middle = F.col("_below") == F.floor((F.col("_all") - 1) / 2)
     return ranked.select(*rows.columns, (known & is_middle).alias("is_median"))
 

@@ -38,17 +38,22 @@ def silent_sensors(spark: SparkSession, data_dir: str, *, hours: float = 72.0) -
     return overdue_sensors(fleet.sensors, fleet.messages, timedelta(hours=hours))
 
 
-def unusual_gaps(messages: DataFrame, factor: int, shortest: timedelta) -> DataFrame:
-    """The intervals between a pair's measurements that exceed both ``factor`` times its median and ``shortest``."""
-    gap, usual = F.col("gap"), F.col("usual")
+def unusual_gaps(messages: DataFrame, factor: int, shortest: timedelta, busy: str | None = None) -> DataFrame:
+    """The intervals between a pair's measurements that exceed both ``factor`` times its median and ``shortest``.
+
+    ``busy`` names the ``busy_row_number`` of stored messages. Repeats of a time are then left out after the window,
+    which spares them a shuffle of their own.
+    """
+    gap, usual, end = F.col("gap"), F.col("usual"), F.col("gap_end")
+    number = [busy] if busy else []
     intervals = materialize(
         msg.trusted(messages)
-        .select(*PAIR, F.col("time_stamp").alias("gap_end"))
-        .transform(over_groups, PAIR, ["gap_end"], drop_copies=True, gap_start=last_before(F.col("gap_end")))
-        .where(F.col("gap_start").isNotNull())
-        .select(*PAIR, "gap_start", (F.col("gap_end") - F.col("gap_start")).alias("gap"))
+        .select(*PAIR, *number, F.col("time_stamp").alias("gap_end"))
+        .transform(over_groups, PAIR, ["gap_end", *number], drop_copies=not busy, busy=busy, gap_start=last_before(end))
+        .where(F.col("gap_start") < end)
+        .select(*PAIR, *number, "gap_start", (end - F.col("gap_start")).alias("gap"))
     )
-    medians = with_median_flag(intervals, PAIR, "gap", ["gap_start"]).where("is_median")
+    medians = with_median_flag(intervals, PAIR, "gap", ["gap_start"], busy).where("is_median")
     return (
         intervals.where(gap > F.lit(shortest))
         .transform(lookup_join, medians.select(*PAIR, gap.alias("usual")), PAIR, "inner", "gap_start")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import has_plausible_clock, week_of
 from fleetlens.operators import links
+from fleetlens.operators import messages as msg
 from fleetlens.operators.joins import balanced_join, rows_of_keys
-from fleetlens.operators.ordered import count_before, over_groups
+from fleetlens.operators.ordered import busy_row_number, count_before, over_groups
 from fleetlens.operators.sensors import PAIR
 from fleetlens.plans.fleet import Fleet
 from fleetlens.plans.health.contact import unusual_gaps
@@ -36,14 +37,28 @@ def changes_while_linked(link_rows: DataFrame, periods: DataFrame) -> DataFrame:
     return joined.where(F.col("valid_from").between(F.col("link_date"), F.col("unlink_date")))
 
 
+def _decoded_once(messages: DataFrame) -> DataFrame:
+    """Store what links, gaps and network changes need of the messages. Busy devices get files of their own."""
+    dated = msg.identified(messages).where(F.col("time_stamp").isNotNull())
+    decoded = (
+        msg.with_operator(dated)
+        .select("seq", *PAIR, "time_stamp", "received_at", "plmn_code")
+        .withColumn("busy_row", busy_row_number(dated, "prod_name"))
+        .withColumn("is_busy", F.col("busy_row").isNotNull())
+    )
+    return materialize(decoded, partition_by=["is_busy"])
+
+
 def timeline(pairs: DataFrame, messages: DataFrame, updates: DataFrame) -> DataFrame:
     """The numbered events of the distinct pairs. The messages and updates must be all those of the pairs' devices."""
-    flagged = messages.withColumn("is_trusted", has_plausible_clock())
+    decoded = _decoded_once(messages)
+    # A message with a wrong clock can precede a change of network, but is no event of its own pair.
+    named_if_trusted = decoded.withColumn("human_name", F.when(has_plausible_clock(), F.col("human_name")))
     link_rows, gaps, switches, periods = side_by_side(
         pairs.sparkSession,
-        lambda: materialize(links.corrected(pairs, messages)),
-        lambda: materialize(unusual_gaps(messages, GAP_FACTOR, SHORTEST_GAP)),
-        lambda: network_changes(flagged, "human_name", "is_trusted").where("is_trusted"),
+        lambda: materialize(links.corrected(pairs, decoded).select(*links.LINK_COLUMNS)),
+        lambda: materialize(unusual_gaps(decoded, GAP_FACTOR, SHORTEST_GAP, busy="busy_row")),
+        lambda: msg.of_pairs(network_changes(named_if_trusted, "human_name", busy="busy_row")),
         lambda: status_periods(updates),
     )
     events = [

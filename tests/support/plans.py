@@ -34,6 +34,11 @@ def record_written_plans(spark, monkeypatch) -> list[str]:
     return plans
 
 
+def scans_of(plans: list[str], folder: str) -> list[str]:
+    """The schema that each scan of a folder reads. ``spark.sql.maxMetadataStringLength`` must fit the whole path."""
+    return re.findall(rf"FileScan .*/{folder}[]/].*ReadSchema: (.*)", "\n".join(plans))
+
+
 class Exchange(NamedTuple):
     kind: str
     size: float

@@ -7,14 +7,16 @@ import pytest
 
 from fleetlens.operators import joins
 from fleetlens.operators.messages import once_each
+from fleetlens.operators.ordered import busy_row_number
 from fleetlens.plans.audits.assignments import sensor_name_matches
+from fleetlens.plans.lifecycle.timeline import sensor_timeline
 from fleetlens.plans.upkeep.compaction import payload_store_compaction
 from fleetlens.plans.upkeep.key_repair import payload_key_repair
 from fleetlens.plans.upkeep.retention import payload_retention
 from fleetlens.sources.scratch import materialize
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_definition, assert_same_rows
 from tests.support.fleets import at, detail, frame, payload, sensor, write_tables
-from tests.support.plans import record_exchanges, record_written_plans
+from tests.support.plans import record_exchanges, record_written_plans, scans_of
 
 N_MESSAGES, IMAGE = 1000, "x" * 2000
 NAMES = [sha1(bytes([n])).hexdigest()[:24] for n in range(20)]
@@ -43,6 +45,19 @@ def two_unregistered_names(tmp_path) -> str:
     return write_tables(tmp_path, sensors=[sensor(name) for name in (*NAMES, *NAMES, None)], payloads=messages * 2)
 
 
+@pytest.fixture
+def uneven_senders(tmp_path, configure) -> str:
+    """Quiet devices, a busy one, one that floods with copies, and messages that lack a field. All arrive twice."""
+    configure({joins.SLICE_ROWS_SETTING: "48", "spark.sql.maxMetadataStringLength": "1000"})
+    days = dict.fromkeys(NAMES, [*range(18), 30]) | {"busy": [*range(150), 170]}
+    sent = [("S", name, at(day), "20801" if day < 17 else "20810") for name in days for day in days[name]]
+    sent += [(None, NAMES[1], at(3), "20815"), ("S", None, at(3), "20815"), ("S", NAMES[2], None, "20815")]
+    sent += [("S", NAMES[3], at(day), None) for day in (0, 30, 40)]
+    messages = [payload(seq, *message) for seq, message in enumerate(sent)]
+    registry = {"sensors": [sensor("S")], "sensor_details": [detail("S", *days)], "thing_updates": []}
+    return write_tables(tmp_path, **registry, payloads=messages * 2 + messages[17:19] * 100)
+
+
 @pytest.mark.parametrize("words", [1, joins.MAX_FILTER_WORDS])
 def test_each_message_is_kept_once_however_full_the_filter_is(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
@@ -50,6 +65,24 @@ def test_each_message_is_kept_once_however_full_the_filter_is(spark, monkeypatch
     assert_same_rows(once_each(frame(spark, rows + rows[:20] + rows[:5], "id STRING, seq BIGINT")), rows)
 
 
+def test_the_timeline_decodes_the_messages_once(spark, monkeypatch, uneven_senders):
+    plans = record_written_plans(spark, monkeypatch)
+    assert_matches_definition(sensor_timeline(spark, uneven_senders), "sensor_timeline", uneven_senders)
+    assert len(scans_of(plans, "payloads.parquet")) == 1
+
+
+def test_the_timeline_shuffles_the_messages_once_per_window(spark, monkeypatch, uneven_senders):
+    exchanges = record_exchanges(spark, monkeypatch)
+    sensor_timeline(spark, uneven_senders)
+    assert sum(kind == "Shuffle" and rows > N_MESSAGES / 2 for kind, _, rows in exchanges) == 3
+
+
+def test_only_the_rows_of_busy_keys_are_numbered_and_copies_apart(spark, as_if_huge):
+    rows = frame(spark, [("flood",), (None,)] * 9 + [("quiet",)] * 8, "key STRING")
+    numbered = materialize(rows.withColumn("number", busy_row_number(rows, "key")))
+    assert_same_rows(numbered.dropna(subset="number").distinct().groupBy("key").count(), [("flood", 9), (None, 9)])
+
+
 def test_retention_shuffles_only_the_messages_that_leave(spark, as_if_huge, monkeypatch, wide_messages):
     exchanges = record_exchanges(spark, monkeypatch)
     places = payload_retention(spark, wide_messages).groupBy("place").count()
