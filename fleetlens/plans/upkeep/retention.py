@@ -16,26 +16,49 @@ from fleetlens.sources.tables import read_input
 EXPIRED = "expired"
 
 
-def with_retention_reason(payloads: DataFrame, period: timedelta) -> DataFrame:
-    """Add why each message stays: it is ``recent``, or the ``first`` or ``last`` of its pair. The rest has ``expired``.
+class RetentionRule:
+    """What keeps a message in a store: its age, or being the first or last of its pair. Both are worked out once.
 
     Age counts from the latest arrival, not from the clock, so a rerun decides the same. Pairs are reduced before
-    their shuffle and joined back by ``seq``, so a busy pair is no hot key. Only the messages that may be a first or
-    last one enter that join; the rest is never shuffled.
+    their shuffle and joined back by ``seq``, so a busy pair is no hot key.
+    """
+
+    def __init__(self, payloads: DataFrame, period: timedelta):
+        place = F.struct("time_stamp", "seq")
+        self.ends = materialize(
+            msg.dated(msg.from_payloads(payloads))
+            .groupBy(*PAIR)
+            .agg(F.min(place)["seq"].alias("first"), F.max(place)["seq"].alias("last"))
+            .selectExpr("stack(2, first, 'first', nullif(last, first), 'last') AS (seq, reason)")
+            .dropna()
+        )
+        # The cutoff is passed as text because a datetime literal would be read in the local time zone.
+        oldest_recent = (F.max("received_at") - F.lit(period)).cast("string")
+        cutoff, self.messages, numbered = payloads.agg(oldest_recent, F.count("*"), F.count("seq")).first()
+        self._cutoff = F.lit(cutoff).cast("timestamp_ntz")
+        self.all_have_seq = numbered == self.messages
+
+    def by_age(self, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The recent messages with that ``reason``, and all others."""
+        arrival = F.col("received_at")
+        recent = payloads.where(arrival >= self._cutoff).withColumn("reason", F.lit("recent"))
+        return recent, payloads.where((arrival < self._cutoff) | arrival.isNull())
+
+    def look_up(self, older: DataFrame) -> DataFrame:
+        """Add the ``reason`` of messages that are not recent."""
+        return lookup_join(older, self.ends, ["seq"], "left", "seq").fillna({"reason": EXPIRED})
+
+
+def with_retention_reason(payloads: DataFrame, rule: RetentionRule) -> DataFrame:
+    """Add why each message stays: it is ``recent``, or the ``first`` or ``last`` of its pair. The rest has ``expired``.
+
+    Only the older messages that may be a first or last one are joined, and just once; the rest is never shuffled.
+    Selecting the expired messages, or all others, takes one scan of the payloads.
     """
-    place = F.struct("time_stamp", "seq")
-    ends = materialize(
-        msg.dated(msg.from_payloads(payloads))
-        .groupBy(*PAIR)
-        .agg(F.min(place)["seq"].alias("first"), F.max(place)["seq"].alias("last"))
-        .selectExpr("stack(2, first, 'first', nullif(last, first), 'last') AS (seq, reason)")
-        .dropna()
-    )
-    is_recent = F.col("received_at") >= payloads.agg(F.max("received_at") - F.lit(period)).scalar()
-    reason = F.when(is_recent, "recent").otherwise(F.coalesce("reason", F.lit(EXPIRED)))
-    candidates, others = split_by_key(payloads, ends, "seq")
-    looked_up = lookup_join(candidates, ends, ["seq"], "left", "seq")
-    return looked_up.unionByName(others, allowMissingColumns=True).withColumn("reason", reason)
+    recent, older = rule.by_age(payloads)
+    candidates, others = split_by_key(older, rule.ends, "seq")
+    expired = others.withColumn("reason", F.lit(EXPIRED))
+    return recent.unionByName(materialize(rule.look_up(candidates))).unionByName(expired)
 
 
 def payload_retention(
@@ -51,8 +74,13 @@ def payload_retention(
     payloads, period = read_input(spark, data_dir, "payloads"), timedelta(days=days)
     store = ArchivedStore(spark, output_folder(spark, output_dir), schema_of(spark, "payloads"))
     store.admit(payloads)
-    judged, has_expired = with_retention_reason(store.stored(), period), F.col("reason") == EXPIRED
-    store.move(leaving=judged.where(has_expired), staying=judged.where(~has_expired))
+    rule = RetentionRule(store.stored(), period)
+    judged, has_expired = with_retention_reason(store.stored(), rule), F.col("reason") == EXPIRED
+    store.move(leaving=judged.where(has_expired), staying=judged.where(~has_expired), messages=rule.messages)
+    if not rule.all_have_seq:
+        # A message without seq cannot be looked up, so it may have left although it was an end of its pair.
+        rule = RetentionRule(store.stored(), period)
+    recent, older = rule.by_age(store.stored())
     keys = ["seq", "id", "human_name", "time_stamp", "received_at"]
-    kept = with_retention_reason(store.stored(), period).select(*keys, F.lit("store").alias("place"), "reason")
+    kept = recent.unionByName(rule.look_up(older)).select(*keys, F.lit("store").alias("place"), "reason")
     return kept.union(store.archived().select(*keys, F.lit("archive"), F.lit(EXPIRED)))

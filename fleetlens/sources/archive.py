Judge the stored messages once in payload_retention

Symptom: payload_retention read about sixteen rows for every payload.
Evidence: On 3.65 million payloads, the archive's range sample, the archive write and the store rewrite each scanned the store twice and repeated the same lookup; the cutoff was computed three times and the ends of all pairs twice.
Fix: Work out the cutoff, the count and the pairs' ends once, and store the few looked-up messages. Each write then takes one scan, and the result is labelled by the same rule.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1316 -> 959 s, shuffle 3.20 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 14.45 -> 12.68 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5745 -> 4262 s, shuffle 21.25 -> 17.75 GB, spill 1.68 -> 1.41 GB, read 84.11 -> 74.39 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1109 -> 1109 MB; with hot keys, at 1 GB of input CPU 1366 -> 1232 s, shuffle 3.78 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 11.91 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -46,12 +46,16 @@ class ArchivedStore:
             distinct = msg.once_each(new).select(self._schema.names)
             self._store.write(distinct.write.format("parquet"), since=0 if is_first else None)
 
-    def move(self, leaving: DataFrame, staying: DataFrame) -> None:
-        """Archive one part of ``stored`` and keep the other. If nothing leaves, the store is not rewritten."""
+    def move(self, leaving: DataFrame, staying: DataFrame, messages: int | None = None) -> None:
+        """Archive one part of ``stored`` and keep the other. If nothing leaves, the store is not rewritten.
+
+        Pass the number of stored ``messages`` if it is known, and they are not counted again.
+        """
         # Archived rows name the version that they left, so what a stopped move took is found without the older ones.
         version = str(self._store.require_live()[0].number)
         was_stopped = not self._moved_from(version).isEmpty()
-        tasks = max(math.ceil(self.stored().count() / MESSAGES_PER_TASK), self._spark.sparkContext.defaultParallelism)
+        messages = self.stored().count() if messages is None else messages
+        tasks = max(math.ceil(messages / MESSAGES_PER_TASK), self._spark.sparkContext.defaultParallelism)
         self._archive.add(leaving, load_id=version, has_copies=False, tasks=tasks)
         moved = self._moved_from(version)
         if not moved.isEmpty():

@@ -90,6 +90,17 @@ def test_retention_shuffles_only_the_messages_that_leave(spark, as_if_huge, monk
     assert 0 < sum(size for kind, size, _ in exchanges if kind == "Shuffle") < N_MESSAGES * len(IMAGE)
 
 
+def test_retention_finds_the_ends_once_and_scans_the_store_once_per_write(spark, configure, monkeypatch, wide_messages):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = record_written_plans(spark, monkeypatch)
+    payload_retention(spark, wide_messages)
+    scans = [len(scans_of([plan], "payload_store")) for plan in plans]
+    assert max(scans) == 1 and sum(scans) == 4
+    assert sum("partial_min" in plan for plan in plans) == 1
+    *_, leaving, staying = (plan for plan, count in zip(plans, scans) if count)
+    assert "LessThan(received_at" in leaving and "GreaterThanOrEqual(received_at" in staying
+
+
 def test_key_repair_broadcasts_no_spelling_variants(spark, monkeypatch, misspelt_names):
     exchanges = record_exchanges(spark, monkeypatch)
     repaired = payload_key_repair(spark, misspelt_names).select("outcome", "sensor")

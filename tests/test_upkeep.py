@@ -52,6 +52,20 @@ def test_retention_keeps_what_is_recent_or_dates_a_link(spark, tmp_path):
     check()
 
 
+@pytest.mark.parametrize(
+    "seqs, arrivals, reasons",
+    [
+        ([None, 2, 3, 4], [at(0), at(50), at(2), at(3)], ["expired", "recent", "expired", "last"]),
+        ([None, 2, 3, 4], [None] * 4, ["expired", "expired", "expired", "first"]),
+        ([1, 2, 3, 4], [None, None, at(50), at(3)], ["first", "expired", "recent", "last"]),
+    ],
+)
+def test_retention_loses_no_message_that_lacks_a_seq_or_an_arrival(spark, tmp_path, seqs, arrivals, reasons):
+    messages = [payload(seq, "S", "A", at(day), received_at=arrivals[day]) for day, seq in enumerate(seqs)]
+    found = payload_retention(spark, write_tables(tmp_path, payloads=messages * 2))
+    assert_same_rows(found.select("seq", "reason"), list(zip(seqs, reasons)))
+
+
 def test_a_stopped_move_loses_nothing_and_the_link_history_survives(spark, awkward_fleet, tmp_path):
     store = ArchivedStore(spark, str(tmp_path), INPUT_SCHEMAS["payloads"])
     everything = defined_rows(awkward_fleet, "payloads_in_store_order", "SELECT * EXCLUDE (position) FROM defined")
