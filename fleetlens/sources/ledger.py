Scan a batch's new rows less often in stream_operator_hourly

Symptom: stream_operator_hourly read about eleven rows for every payload.
Evidence: On 3.65 million payloads in one batch, five full scans served only to find the weeks, days and key ranges of rows that had just been written.
Fix: A ledger lists a load by its id without searching key ranges, and its first load without searching partitions. The batch is summed per hour and operator once, and the affected days and hours come from those sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1123 -> 1059 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.41 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4805 -> 4580 s, shuffle 11.68 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 34.35 -> 20.78 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1121 -> 1016 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.21 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -82,9 +82,14 @@ class Ledger:
         return self.read(partitions).where(in_ranges_of(records, self._key))
 
     def add_and_list(self, records: DataFrame, load_id: str) -> DataFrame:
-        """Insert the new records, and return those that this load brought, also in an attempt that was stopped."""
+        """Insert the new records, and return those that this load brought, also in an attempt that was stopped.
+
+        The id must belong to these records alone. A file holds one load, so the scan skips those of other loads.
+        """
+        is_first = not files.exists(self._spark, self.path)
         self.add(records, load_id)
-        return self._near(records).where(F.col("load_id") == load_id).select(*self._columns)
+        partitions = None if is_first else records.agg(F.collect_set(self._partition_value)).first()[0]
+        return self.read(partitions).where(F.col("load_id") == load_id).select(*self._columns)
 
     def add(
         self,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import day_of, has_plausible_clock, hour_of
 from fleetlens.operators import messages as msg
 from fleetlens.sources.ledger import Ledger, message_ledger
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.versions import KeyedTable
 from fleetlens.streaming.runner import Flow, Pace, StreamJob
 
@@ -38,17 +39,19 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
-def raised_counts(stored: DataFrame, new_messages: DataFrame, new_senders: DataFrame) -> DataFrame:
-    """All counts of the hours with new messages. A device is a new sender once per hour and operator."""
-    additions = new_messages.selectExpr("hour_start", "operator", "1L", "0L").union(
-        new_senders.selectExpr("hour_start", "operator", "0L", "1L")
-    )
-    return (
-        stored.join(new_messages.select("hour_start").distinct(), "hour_start", "left_semi")
-        .union(additions)
-        .groupBy("hour_start", "operator")
-        .agg(F.sum("messages").alias("messages"), F.sum("things").alias("things"))
-    )
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "operator").agg(*(F.sum(name).alias(name) for name in ("messages", "things")))
+
+
+def added_counts(new_messages: DataFrame, new_senders: DataFrame) -> DataFrame:
+    """What a batch adds to the counts. A device is a new sender once per hour and operator."""
+    messages = new_messages.selectExpr("hour_start", "operator", "1L AS messages", "0L AS things")
+    return _summed(messages.union(new_senders.selectExpr("hour_start", "operator", "0L", "1L")))
+
+
+def raised_counts(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """All counts of the hours with ``added_counts``."""
+    return _summed(stored.join(additions, "hour_start", "left_semi").union(additions))
 
 
 def stream_operator_hourly(
@@ -70,8 +73,9 @@ def stream_operator_hourly(
         new_messages = counted.add_and_list(on_time, str(batch_id))
         hour = (24 * F.unix_date(day) + F.hour("hour_start")).cast("long")
         new_senders = senders.add_and_list(msg.identified(new_messages).withColumn("hour", hour), str(batch_id))
-        (days,) = new_messages.agg(F.collect_set(day)).first()
-        table.upsert(raised_counts(table.read(days.__contains__), new_messages, new_senders), batch_id)
+        additions = materialize(added_counts(new_messages, new_senders))
+        (days,) = additions.agg(F.collect_set(day)).first()
+        table.upsert(raised_counts(table.read(days.__contains__), additions), batch_id)
 
     job.run(Flow("operator_hourly", classify(job.messages), store))
     return table.read()

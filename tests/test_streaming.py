@@ -18,6 +18,7 @@ from fleetlens.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.support.fleets import at, detail, frame, payload, sensor, thing, update, write_tables
+from tests.support.plans import plan_of, record_written_plans, scans_of
 from tests.support.sweeps import sweep
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -167,6 +168,28 @@ def test_misdated_messages_are_set_aside_and_make_no_other_late(spark, feed, tmp
     assert_same_rows(set_aside.select("seq", "reason"), list(enumerate(measured)))
 
 
+def test_hourly_counts_scan_a_batch_s_new_messages_only_as_needed(spark, configure, feed, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, frame_type = record_written_plans(spark, monkeypatch), type(spark.range(0))
+    first = frame_type.first
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return first(rows)
+
+    monkeypatch.setattr(frame_type, "first", recording)
+    earlier = [payload(1, "S", "A", at(), "20801"), payload(2, None, None, at()), payload(9, "S", "A", at(1))]
+    unchanged = [(at(), None, 1, 0), (at(1), None, 1, 1)]
+    assert_same_rows(feed(hourly.stream_operator_hourly, payloads=earlier * 2), [(at(), "Orange", 1, 1), *unchanged])
+    assert len(scans_of(plans, "hourly_messages")) == 2
+
+    plans.clear()
+    later = [*earlier, payload(3, "S", "A", at(minutes=5), "20801"), payload(4, "S", "B", at(), "20801")]
+    assert_same_rows(feed(hourly.stream_operator_hourly, payloads=later), [(at(), "Orange", 3, 2), *unchanged])
+    # A later batch also looks up the stored keys, and finds the days and hours of its senders.
+    assert sum(bool(scans_of([plan], "hourly_messages")) for plan in plans) == 6
+
+
 @pytest.mark.parametrize(
     "name", ["stream_install_confirmation", "stream_silence_alerts", "stream_operator_hourly", "stream_link_sessions"]
 )
